@@ -1,0 +1,103 @@
+"""Boosted trees for one region of checked size, fitted inside a Spark task.
+
+MLlib fits one model per job and cannot be called from a task, so it would take a job per tree level
+and region. This follows the same recipe as ``GBTClassifier`` and gives nodes in the same layout.
+It is shipped to executors by value and must not import the rest of the package.
+"""
+
+from collections.abc import Mapping
+
+import numpy as np
+import pandas as pd
+
+NODE_COLUMNS = ["node", "feature", "threshold", "left", "right", "value", "gain"]
+SMALLEST_GAIN = 1e-9
+
+
+def fit_nodes(
+    features: np.ndarray, labels: np.ndarray, is_train: np.ndarray, settings: Mapping[str, float]
+) -> pd.DataFrame:
+    """Boost each training label against the rest, and keep the rounds up to the best one."""
+    present, counts = np.unique(labels[is_train], return_counts=True)
+    boost = np.where(present == settings["top"], settings["spike_weight"], 1.0)
+    is_label = labels == present[:, None]
+    weight = is_train * ((boost * counts.sum() / (len(counts) * counts)) @ is_label)
+
+    levels = np.linspace(0, 1, settings["bins"])
+    edges = [np.unique(np.quantile(each, levels, method="lower")) for each in features[is_train].T]
+    bins = np.stack([np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)])
+
+    signs, margins = np.where(is_label, 1.0, -1.0), np.zeros(is_label.shape)
+    nodes, losses = [], []
+    for current in range(settings["rounds"]):
+        scale = settings["rate"] if current else 1.0
+        targets = 4 * signs / (1 + np.exp(2 * signs * margins)) if current else signs
+        for label, target, margin in zip(present, targets, margins, strict=True):
+            tree = _grow_tree(bins, edges, target, weight, settings["depth"], scale)
+            margin += _leaf_values(np.array(tree), features)
+            nodes += [(label, current, *node) for node in tree]
+        own = (_shares(margins) * is_label).sum(axis=0)[~is_train]
+        losses.append(-np.log(np.maximum(own, settings["smallest_probability"])).mean())
+        if current - np.argmin(losses) == settings["patience"]:
+            break
+    table = pd.DataFrame(nodes, columns=["label", "round", *NODE_COLUMNS])
+    return table[table["round"] <= np.argmin(losses)]
+
+
+def probabilities(nodes: pd.DataFrame, features: np.ndarray, classes: int) -> np.ndarray:
+    """One row of class probabilities per row of ``features``; 0 for a label without trees."""
+    present = np.unique(nodes["label"])
+    margins = np.zeros((classes, len(features)))
+    for (label, _), tree in nodes.sort_values("node").groupby(["label", "round"]):
+        margins[label] += _leaf_values(tree[NODE_COLUMNS].to_numpy(float), features)
+    result = np.zeros((len(features), classes))
+    result[:, present] = _shares(margins[present]).T
+    return result
+
+
+def _shares(margins: np.ndarray) -> np.ndarray:
+    chances = 1 / (1 + np.exp(-2 * margins))
+    return chances / chances.sum(axis=0)
+
+
+def _leaf_values(tree: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Walk all rows down one tree, whose row ``i`` holds the ``NODE_COLUMNS`` of node ``i``."""
+    _, feature, threshold, left, right, value, _ = tree.T
+    at = np.zeros(len(features), dtype=int)
+    while len(moving := np.flatnonzero(feature[at] >= 0)):
+        node = at[moving]
+        goes_left = features[moving, feature[node].astype(int)] <= threshold[node]
+        at[moving] = np.where(goes_left, left[node], right[node])
+    return value[at]
+
+
+def _grow_tree(
+    bins: np.ndarray,
+    edges: list[np.ndarray],
+    target: np.ndarray,
+    weight: np.ndarray,
+    depth: int,
+    scale: float,
+) -> list[tuple]:
+    """A weighted least-squares tree over the rows that have weight, numbered level by level."""
+    width = max(map(len, edges))
+    waiting, tree = [(np.flatnonzero(weight), 0)], []
+    for node, (rows, level) in enumerate(waiting):
+        mean = np.average(target[rows], weights=weight[rows])
+        gains = np.zeros((1, 1))
+        if level < depth:
+            mass, pull = (
+                np.stack([np.bincount(each, amount, width) for each in bins[:, rows]]).cumsum(1)
+                for amount in (weight[rows], weight[rows] * (target[rows] - mean))
+            )
+            balance = mass * (mass[:, -1:] - mass) / mass[:, -1:]
+            gains = np.divide(pull**2, balance, out=np.zeros_like(pull), where=balance > 0)
+        feature, edge = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[feature, edge] < SMALLEST_GAIN:
+            tree.append((node, -1, np.nan, -1, -1, mean * scale, 0.0))
+            continue
+        split = (feature, edges[feature][edge], len(waiting), len(waiting) + 1)
+        tree.append((node, *split, mean * scale, gains[feature, edge] * scale))
+        goes_left = bins[feature, rows] <= edge
+        waiting += [(rows[goes_left], level + 1), (rows[~goes_left], level + 1)]
+    return tree
