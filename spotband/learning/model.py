@@ -59,11 +59,16 @@ class RegimeModel:
         for label, booster in self.boosters.items():
             examples = apply_booster(booster, examples, probabilityCol=f"_against_rest_{label}")
             chances[label] = vector_to_array(F.col(f"_against_rest_{label}"))[1]
-        names = [f"_chance_{label}" for label in range(self.regimes.count)]
-        total = sum(map(F.col, names))
+        unscaled = F.col("_chances")
+        scaled = F.aggregate(
+            unscaled,
+            F.lit(0.0),
+            lambda total, chance: total + chance,
+            lambda total: F.transform(unscaled, lambda chance: chance / total),
+        )
         return (
-            examples.withColumns(dict(zip(names, chances, strict=True)))
-            .withColumn("probability", F.array(*(F.col(name) / total for name in names)))
+            examples.withColumn("_chances", F.array(*chances))
+            .withColumn("probability", scaled)
             .select(*kept, most_likely("probability").alias("prediction"), "probability")
         )
 

@@ -1,6 +1,6 @@
 """Classifying network-constraint records and totalling them per interval."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from spotband.functions.categories import (
     operator_suffix,
 )
 from spotband.functions.times import month_of
-from spotband.functions.values import constant, is_binding, magnitude, nan_to_null, zero_fill
+from spotband.functions.values import constant, is_binding, magnitude, nan_to_null
 from spotband.operators.intervals import dedupe_last_wins, has_interval
 from spotband.operators.joins import join_side_table
 from spotband.sources.tables import InputError
@@ -22,8 +22,6 @@ TYPE_COLUMNS = ("limittype", "constrainttype")
 
 # Every category becomes a column, so a vocabulary beyond this is refused as a data error.
 MAX_CATEGORIES = 10_000
-# Up to this many categories, one conditional sum each beats Spark's two-shuffle pivot.
-FEW_CATEGORIES = 48
 
 
 def resolve_type_column(lookup: DataFrame) -> DataFrame:
@@ -89,36 +87,29 @@ def fit_vocabulary(classified: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(row.category for row in found))
 
 
-def category_totals(classified: DataFrame) -> DataFrame:
-    """The number of ``records`` and their signed ``total`` per interval and category."""
-    return (
-        classified.where(has_interval())
-        .groupBy(*INTERVAL, "category")
-        .agg(F.count("*").alias("records"), F.sum(zero_fill("marginalvalue")).alias("total"))
-    )
-
-
 def pivot_sum(classified: DataFrame, categories: Sequence[str]) -> DataFrame:
     """One row per interval: its number of ``records``, and ``totals`` in the order of
     ``categories``. A category without records gives 0; an unlisted one enters no total.
+
+    One filtered sum per category shuffles a single row per interval. ``pivot`` would shuffle twice,
+    the first time nearly every record.
     """
-    slot = F.array_position(constant(list(categories), "array<string>"), F.col("category"))
-    slotted = classified.where(has_interval()).withColumn("slot", slot.cast("int"))
-    slots = range(1, len(categories) + 1)
-    if len(categories) <= FEW_CATEGORIES:
-        sums = [f"sum(if(slot = {each}, marginalvalue, null))" for each in slots]
-        return slotted.groupBy(*INTERVAL).agg(F.count("*").alias("records"), _totals(sums))
-    cells = slotted.groupBy(*INTERVAL, "slot").agg(
-        F.count("*").alias("records"), F.sum("marginalvalue").alias("total")
-    )
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "total")))
+    slot = F.array_position(constant(list(categories), "array<string>"), F.col("category")) - 1
+    sums = [f"sum(marginalvalue) FILTER (WHERE slot = {i})" for i in range(len(categories))]
     return (
-        cells.groupBy(*INTERVAL)
-        .agg(F.sum("records").alias("records"), by_slot.alias("by_slot"))
-        .select(*INTERVAL, "records", _totals([f"by_slot[{each}]" for each in slots]))
+        classified.where(has_interval())
+        .withColumn("slot", slot.cast("int"))
+        .groupBy(*INTERVAL)
+        .agg(F.count("*").alias("records"), totals_array(sums))
     )
 
 
+def totals_array(expressions: Iterable[str]) -> Column:
+    """SQL expressions as the array ``totals``, with 0 for null."""
+    filled = ", ".join(f"coalesce({each}, 0d)" for each in expressions)
+    return F.expr(f"array({filled})").cast("array<double>").alias("totals")
+
+
 def spread_totals(totals: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The result of :func:`pivot_sum` with one named column per category."""
     named = (F.col("totals")[i].alias(name) for i, name in enumerate(feature_names(categories)))
@@ -179,8 +170,3 @@ def _register(lookup: DataFrame) -> DataFrame:
         "limittype",
         operator_suffix("constrainttype").alias("suffix"),
     )
-
-
-def _totals(sums: Sequence[str]) -> Column:
-    filled = ", ".join(f"coalesce({each}, 0d)" for each in sums)
-    return F.expr(f"array({filled})").cast("array<double>").alias("totals")

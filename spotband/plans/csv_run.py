@@ -19,12 +19,20 @@ from spotband.sources.extracts import (
     FEEDS,
     Feed,
     accepted_rows,
+    lines_of_folders,
     parse_lines,
-    read_extract_folders,
     rejected_lines,
 )
 from spotband.sources.sinks import write_parquet
-from spotband.sources.tables import LINES, LOOKUP, Market, read_lookup, read_table, scan
+from spotband.sources.tables import (
+    LINES,
+    LOOKUP,
+    Market,
+    locate_lookup,
+    read_lookup,
+    read_table,
+    scan,
+)
 
 
 @dataclass(frozen=True)
@@ -43,15 +51,14 @@ class Extracts:
     def in_folder(cls, folder: str) -> "Extracts":
         return cls(LINES.path_in(folder), LOOKUP.path_in(folder))
 
-    @property
-    def paths(self) -> list[str]:
+    def paths(self, spark: SparkSession) -> list[str]:
         lines = [self.lines] if isinstance(self.lines, str) else self.lines.values()
-        return [*lines, self.lookup]
+        return [*lines, locate_lookup(spark, self.lookup)]
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.lines, str):
             return read_table(spark, self.lines, LINES)
-        return read_extract_folders(spark, self.lines)
+        return lines_of_folders(spark.read, [(feed, self.lines[feed.name]) for feed in self.feeds])
 
 
 def build_csv_matrix(
@@ -63,7 +70,10 @@ def build_csv_matrix(
 ) -> FeatureMatrix:
     """Write the ``train`` and ``validation`` CSV folders, and unusable lines to ``quarantine``."""
     lookup = read_lookup(spark, extracts.lookup)
-    parsed = checkpoint(parse_lines(extracts.read_lines(spark), extracts.feeds))
+    # Any distinct number will do: it only lets identical lines spread over several tasks.
+    number = F.monotonically_increasing_id()
+    lines = parse_lines(extracts.read_lines(spark), extracts.feeds)
+    parsed = checkpoint(lines.withColumn("line_seq", number))
     prices, summaries, records = (accepted_rows(parsed, feed) for feed in extracts.feeds)
     market = Market(
         prices.withColumnRenamed("line_seq", "price_seq"),
@@ -96,7 +106,7 @@ def run_to_report(
     def judge() -> None:
         evaluate(spark, matrix, RegimeModel.load(spark, f"{training}/{MODEL}"), evaluation)
 
-    inputs = (_fingerprint(spark, extracts.paths), extracts, variant, settings)
+    inputs = (_fingerprint(spark, extracts.paths(spark)), extracts, variant, settings)
     build = partial(build_csv_matrix, spark, extracts, matrix, variant, settings)
     built = _run_unless_done(spark, matrix, inputs, build)
     fit = partial(train, spark, matrix, training, trainer)

@@ -1,5 +1,6 @@
 """How constraint records become feature columns: fitted once, then applied to any data."""
 
+import logging
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from spotband.operators.spikes import TOP_K, heaviest_constraints, training_spik
 from spotband.operators.tiers import fit_thresholds, fit_thresholds_of_subsets
 from spotband.sources.sinks import write_parquet
 
+log = logging.getLogger(__name__)
+
 
 class Variant(NamedTuple):
     """Which refinements are made to the base categories."""
@@ -99,7 +102,9 @@ def fit_encoding(
     if variant.tiered:
         encoding = replace(encoding, thresholds=fit_thresholds(encoding.refine(classified)))
     encoding = replace(encoding, directional=variant.directional)
-    return replace(encoding, categories=fit_vocabulary(encoding.refine(classified)))
+    encoding = replace(encoding, categories=fit_vocabulary(encoding.refine(classified)))
+    log.info("Fitted %s", encoding)
+    return encoding
 
 
 def variant_vocabularies(classified: DataFrame, top_ids: tuple[str, ...]) -> DataFrame:

@@ -19,7 +19,7 @@ from spotband.sources.extracts import (
     rejected_lines,
 )
 from spotband.sources.store import StreamedStore
-from spotband.sources.tables import schema_of
+from spotband.sources.tables import LINES, schema_of
 
 QUARANTINE, AUDIT = "quarantine", "audit"
 FILE = ("file_name", "feed")
@@ -34,6 +34,8 @@ BOOKKEEPING = {
 class ExtractStore(StreamedStore):
     """A table named after each feed, ``quarantine`` and ``audit``."""
 
+    sources = (LINES,)
+
     def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS) -> None:
         typed = {feed.name: f"line_seq bigint, {schema_of(feed.columns)}" for feed in feeds}
         super().__init__(spark, root, {**typed, **BOOKKEEPING})

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spotband.operators.intervals import current_prices, has_interval
 from spotband.session import concurrently
@@ -23,9 +22,7 @@ class PriceStore(Store):
 
     def upsert(self, delivery: str, prices: DataFrame) -> bool:
         """Merge a named delivery into the days it touches; false if it was applied before."""
-        if "price_status" not in prices.columns:
-            prices = prices.withColumn("price_status", F.lit(None).cast("string"))
-        prices = prices.select(*PRICES.columns)
+        prices = PRICES.declared(prices)
         jobs = [partial(self._merge, prices), partial(self._quarantine, prices)]
         return self.apply_once(delivery, partial(concurrently, self.spark, jobs))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spotband.columns import DAY, INTERVAL, REGION, ROW_KEY, TIME
 from spotband.functions.times import day_of
-from spotband.operators.constraints import category_totals, classify_records, fit_vocabulary
+from spotband.operators.constraints import classify_records, fit_vocabulary, pivot_sum, totals_array
 from spotband.operators.intervals import has_interval
 from spotband.plans.encoding import ConstraintEncoding
 from spotband.plans.matrix import (
@@ -20,7 +20,7 @@ from spotband.plans.matrix import (
     select_features,
 )
 from spotband.session import concurrently
-from spotband.sources.store import Store, days_of, on_days
+from spotband.sources.store import Store, on_days
 from spotband.sources.tables import INTERVAL_SCHEMA, MEASURES, PRICES, SUMMARIES, Market
 
 CALENDAR = "calendar"
@@ -30,11 +30,10 @@ _PREVIOUS = ", ".join([f"{TIME}: timestamp_ntz", *(f"{n}: double" for n in (*LAG
 MATRIX_TABLES = {
     "prices": PRICES.schema,
     "summaries": SUMMARIES.schema,
-    "totals": f"{INTERVAL_SCHEMA}, category string, total double",
-    "categories": "category string",
+    "totals": f"{INTERVAL_SCHEMA}, totals array<double>",
     CALENDAR: CALENDAR_SCHEMA,
     "matrix": f"price_seq bigint, summary_seq bigint, {INTERVAL_SCHEMA}, rrp double, "
-    f"previous struct<{_PREVIOUS}>, totals map<string, double>",
+    f"previous struct<{_PREVIOUS}>, totals array<double>",
 }
 
 
@@ -66,8 +65,8 @@ def plan_refresh(store: Store, new_rows: DataFrame, touched: Collection[str]) ->
 class MatrixStore(Store):
     """The basic matrix with one-row lags, and the inputs that later deliveries must be joined to.
 
-    Constraint totals are stored by category name, so a new category rewrites no history: it shows
-    as 0 in older rows when the matrix is read.
+    Constraint totals are stored in the order in which their categories first arrived. A new
+    category therefore rewrites no history: older arrays are just shorter, and read as 0 there.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -77,42 +76,39 @@ class MatrixStore(Store):
         """Apply a named delivery of new input rows; false if it was applied before."""
         return self.apply_once(delivery, partial(self._refresh, market))
 
+    @property
     def layout(self) -> MatrixLayout:
         """The layout with every category seen so far."""
-        categories = fit_vocabulary(self.read("categories"))
-        return MatrixLayout(LAGGED, ConstraintEncoding(categories=categories))
+        return MatrixLayout(LAGGED, ConstraintEncoding(categories=tuple(sorted(self._slots))))
 
     def matrix(self) -> DataFrame:
         """The keyed matrix rows, as a full build over all deliveries would give them."""
-        layout = self.layout()
-        dense = [F.coalesce(F.col("totals")[c], F.lit(0.0)) for c in layout.encoding.categories]
-        rows = self.read("matrix").withColumn("totals", F.array(*dense).cast("array<double>"))
-        return rows.select(*ROW_KEY, *select_features(layout))
+        slots = map(self._slots.index, self.layout.encoding.categories)
+        totals = totals_array(f"get(totals, {slot})" for slot in slots)
+        rows = self.read("matrix").withColumn("totals", totals)
+        return rows.select(*ROW_KEY, *select_features(self.layout))
 
-    def _refresh(self, market: Market) -> None:
-        classified = classify_records(market.records, market.lookup)
-        additions = {
-            "prices": market.prices.where(has_interval()),
-            "summaries": market.summaries.where(has_interval()),
-            "totals": category_totals(classified),
-            "categories": classified.select("category").distinct(),
-        }
-        find_days = partial(days_of, market.prices, market.summaries, market.records)
-        writes = (partial(self.append, table, rows) for table, rows in additions.items())
-        touched, *_ = concurrently(self.spark, [find_days, *writes])
+    @property
+    def _slots(self) -> list[str]:
+        return self.properties.setdefault("categories", [])
 
+    def _refresh(self, market: Market) -> None:
+        additions = [
+            partial(self._add_records, market),
+            partial(self.append, "prices", PRICES.declared(market.prices).where(has_interval())),
+            partial(self.append, "summaries", market.summaries.where(has_interval())),
+        ]
+        touched = set().union(*concurrently(self.spark, additions))
         scope = plan_refresh(self, self._spine(touched), touched)
         lagged = lagged_spine(self._spine(scope.needed)).where(on_days(scope.stale))
-        self.replace("matrix", join_wide_features(lagged, self._totals(scope.needed)))
+        sums = totals_array(f"sum(get(totals, {slot}))" for slot in range(len(self._slots)))
+        totals = self.read("totals", scope.needed).groupBy(*INTERVAL).agg(sums)
+        self.replace("matrix", join_wide_features(lagged, totals))
+
+    def _add_records(self, market: Market) -> set[str]:
+        classified = classify_records(market.records, market.lookup)
+        self._slots.extend(sorted(set(fit_vocabulary(classified)) - set(self._slots)))
+        return self.append("totals", pivot_sum(classified, self._slots))
 
     def _spine(self, days: Collection[str]) -> DataFrame:
         return coded_spine(self.read("prices", days), self.read("summaries", days))
-
-    def _totals(self, days: Collection[str]) -> DataFrame:
-        return (
-            self.read("totals", days)
-            .groupBy(*INTERVAL, "category")
-            .agg(F.sum("total").alias("total"))
-            .groupBy(*INTERVAL)
-            .agg(F.map_from_entries(F.collect_list(F.struct("category", "total"))).alias("totals"))
-        )

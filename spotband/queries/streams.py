@@ -8,17 +8,8 @@ from spotband.plans.training import MODEL
 from spotband.queries import sql
 from spotband.queries.models import QUICK_STANDARD, fit_and_save
 from spotband.session import scratch_folder
-from spotband.sources.tables import (
-    FORECASTS,
-    LINES,
-    LOOKUP,
-    PRICES,
-    RECORDS,
-    SUMMARIES,
-    load,
-    load_market,
-)
-from spotband.streaming.runner import deliver, stream_folder
+from spotband.sources.tables import LOOKUP, load, load_market
+from spotband.streaming.runner import catch_up
 from spotband.streaming.tables import (
     CategoryTotalsTable,
     ConfusionTable,
@@ -31,7 +22,7 @@ from spotband.streaming.tables import (
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The per-file audit, after streaming all extract lines into typed tables and a quarantine."""
     store = ExtractStore(spark, scratch_folder(spark, "stream-extracts"))
-    deliver(stream_folder(spark, folder, LINES), store).awaitTermination()
+    catch_up(store, folder)
     return store.read(AUDIT)
 
 
@@ -45,7 +36,7 @@ FROM parsed_lines GROUP BY file_name, feed"""
 def stream_price_region_join(spark: SparkSession, folder: str) -> DataFrame:
     """The price stream joined to the summary stream, however late either side comes."""
     store = SpineTable(spark, scratch_folder(spark, "stream-spine"))
-    deliver(stream_folder(spark, folder, PRICES, SUMMARIES), store).awaitTermination()
+    catch_up(store, folder)
     return store.read("spine")
 
 
@@ -53,7 +44,7 @@ def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Signed totals per interval and category, kept current from the constraint stream."""
     lookup = load(spark, folder, LOOKUP)
     store = CategoryTotalsTable(spark, scratch_folder(spark, "stream-totals"), lookup)
-    deliver(stream_folder(spark, folder, RECORDS), store).awaitTermination()
+    catch_up(store, folder)
     return store.read("totals")
 
 
@@ -66,7 +57,7 @@ FROM classified WHERE {sql.KEYED} GROUP BY ALL"""
 def stream_price_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Each interval's price, regime and previous price, corrected by late and revised prices."""
     store = PriceLagsTable(spark, scratch_folder(spark, "stream-lags"))
-    deliver(stream_folder(spark, folder, PRICES), store).awaitTermination()
+    catch_up(store, folder)
     return store.lags()
 
 
@@ -79,7 +70,7 @@ FROM history WHERE lag_time IS NOT NULL"""
 def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's confusion counts, kept current from the forecast and price streams."""
     store = ConfusionTable(spark, scratch_folder(spark, "stream-confusion"))
-    deliver(stream_folder(spark, folder, FORECASTS, PRICES), store).awaitTermination()
+    catch_up(store, folder)
     return store.read("counts")
 
 
@@ -92,5 +83,5 @@ def stream_regime_scoring(spark: SparkSession, folder: str) -> DataFrame:
     market, output = load_market(spark, folder), scratch_folder(spark, "stream-forecasts")
     fit_and_save(market, "basic", QUICK_STANDARD, output)
     store = ForecastTable(spark, output, f"{output}/{MODEL}", market)
-    deliver(stream_folder(spark, folder, PRICES), store).awaitTermination()
+    catch_up(store, folder)
     return store.read("forecasts").drop(TIME)

@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spotband.columns import REGION, TIME
 from spotband.functions.times import parse_timestamp
@@ -51,27 +52,30 @@ CONSTRAINT_FEED = Feed(
 FEEDS = (PRICE_FEED, SUMMARY_FEED, CONSTRAINT_FEED)
 
 
-def read_extract_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The lines of all files, given one folder (or file, or pattern) per feed name."""
-    return reduce(
-        DataFrame.union,
-        (
-            describe_lines(scan(spark.read.format("text"), folder, f"{feed} extracts"), feed)
-            for feed, folder in folders.items()
-        ),
-    )
-
+def lines_of_folders(
+    reader: DataFrameReader | DataStreamReader, folders: Sequence[tuple[Feed, str]]
+) -> DataFrame:
+    """The lines of all files, as a batch or a stream, given a folder or pattern per feed.
 
-def describe_lines(text: DataFrame, feed: str) -> DataFrame:
-    """Turn a text source into extract lines. File names start with their region: ``DOV1_...``."""
-    file_name = F.col("_metadata.file_name")
-    return text.select(
-        F.monotonically_increasing_id().alias("line_seq"),
-        file_name.alias("file_name"),
-        F.lit(feed).alias("feed"),
-        F.substring_index(file_name, "_", 1).alias(REGION),
-        F.col("value").alias("line"),
-    )
+    A file's name identifies it and starts with its region, as in ``DOV1_price_001.csv``. Fields are
+    taken by position, so a header that contradicts the feed fails the job. Files are read in
+    parallel pieces, so their lines have no ``line_seq``.
+    """
+    file_name, line = F.col("_metadata.file_name"), F.col("value")
+
+    def lines_of(feed: Feed, folder: str) -> DataFrame:
+        header = ",".join(feed.fields).upper()
+        contradicts = line.startswith(HEADER_START) & ~F.lit(header).startswith(F.upper(line))
+        problem = F.format_string("Header %s of %s is not %s", line, file_name, F.lit(header))
+        return scan(reader.format("text"), folder, f"{feed.name} extracts").select(
+            F.lit(None).cast("bigint").alias("line_seq"),
+            file_name.alias("file_name"),
+            F.lit(feed.name).alias("feed"),
+            F.substring_index(file_name, "_", 1).alias(REGION),
+            F.when(contradicts, F.raise_error(problem)).otherwise(line).alias("line"),
+        )
+
+    return reduce(DataFrame.union, (lines_of(*each) for each in folders))
 
 
 def parse_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -7,6 +7,7 @@ rewritten or removed, so readers are never disturbed.
 """
 
 import copy
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
@@ -20,7 +21,9 @@ from spotband.columns import DAY, TIME
 from spotband.functions.times import day_of
 from spotband.functions.values import constant
 from spotband.sources import files
-from spotband.sources.tables import small_table
+from spotband.sources.tables import Table, small_table
+
+log = logging.getLogger(__name__)
 
 # The one partition of a table that has no time column.
 UNDATED = "undated"
@@ -66,6 +69,11 @@ class Store:
         """The names of the deliveries and streams that were applied."""
         return list(self._state["applied"])
 
+    @property
+    def properties(self) -> dict:
+        """Small JSON values that are published together with the tables."""
+        return self._state["properties"]
+
     def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
         """The table, or some days of it. Inside a delivery this includes its own writes."""
         paths = [
@@ -84,6 +92,7 @@ class Store:
         A stream passes its name and the rising number of its batch. Returns whether it ran.
         """
         if self._state["applied"].get(delivery, -1) >= batch:
+            log.info("Skipping %s (batch %d): already in %s", delivery, batch, self.root)
             return False
         before = copy.deepcopy(self._state)
         try:
@@ -97,13 +106,15 @@ class Store:
             raise
         return True
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, as part of a delivery."""
+    def append(self, table: str, rows: DataFrame) -> set[str]:
+        """Add rows, as part of a delivery, and return the days they lie on."""
         current = self._state["tables"][table]
-        for day, folder in self._write(table, rows).items():
+        written = self._write(table, rows)
+        for day, folder in written.items():
             current.setdefault(day, []).append(folder)
         if scattered := {day for day in current if len(current[day]) > MAX_FOLDERS_PER_DAY}:
             self.replace(table, self.read(table, scattered))
+        return set(written)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days they cover, as part of a delivery."""
@@ -127,12 +138,15 @@ class Store:
         folder = f"{self.root}/versions"
         versions = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
         if not versions:
-            return {"version": 0, "applied": {}, "tables": {name: {} for name in self._schemas}}
+            tables = {name: {} for name in self._schemas}
+            return {"version": 0, "applied": {}, "properties": {}, "tables": tables}
         return files.read_json(self.spark, f"{folder}/{versions[-1]}")
 
 
 class StreamedStore(Store, ABC):
-    """A store that a stream can feed."""
+    """A store that a stream of its ``sources`` can feed."""
+
+    sources: tuple[Table, ...]
 
     @abstractmethod
     def add(self, batch: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from spotband.columns import REGION, TIME
 from spotband.functions.values import as_column
@@ -44,17 +44,28 @@ def schema_of(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declared columns and types. Further columns are allowed and pass through."""
+    """A table's declared columns and types. Further columns are allowed and pass through.
+
+    ``sequence`` gives the order of arrival. ``free_text`` says that further columns are prose,
+    which may span lines in CSV.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     sequence: str | None = None
+    free_text: bool = False
 
     @property
     def schema(self) -> str:
         return schema_of(self.columns)
 
+    def declared(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns, with null in an optional one that ``rows`` lack."""
+        for name in set(self.optional) - set(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(self.columns[name]))
+        return rows.select(*self.columns)
+
     def path_in(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
@@ -87,6 +98,7 @@ LOOKUP = Table(
     },
     optional=("limittype", "constrainttype"),
     sequence="lookup_seq",
+    free_text=True,
 )
 LINES = Table(
     "extract_lines",
@@ -161,34 +173,50 @@ def read_market(spark: SparkSession, paths: MarketPaths) -> Market:
 def read_table(
     spark: SparkSession, path: str, table: Table, region: str | None = None
 ) -> DataFrame:
-    """Read a Parquet table and check it; ``region`` stands in for an absent region column."""
-    rows = scan(spark.read.format("parquet"), path, table.name)
+    """Read and check a table: CSV if the path ends in ``.csv``, else Parquet.
+
+    ``region`` stands in for an absent region column.
+    """
+    if path.endswith(".csv"):
+        rows = scan_csv(spark, path, table)
+    else:
+        rows = scan(spark.read.format("parquet"), path, table.name)
     if region is not None and REGION not in map(str.lower, rows.columns):
         rows = rows.withColumn(REGION, F.lit(region))
     return conform(rows, table)
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read the constraint register from Parquet, or from the CSV file of the same name.
+    """Read the constraint register, from the file that :func:`locate_lookup` chooses."""
+    return read_table(spark, locate_lookup(spark, path), LOOKUP)
 
-    The CSV file is used only if it is named directly or the Parquet file is absent. A Parquet file
-    that cannot be read is an error: falling back would silently use an older register.
+
+def locate_lookup(spark: SparkSession, path: str) -> str:
+    """The register's path, or the CSV file of the same name if the Parquet file is absent.
+
+    A Parquet file that cannot be read stays an error: falling back would silently use a register
+    that may be older.
     """
-    csv_path = path if path.endswith(".csv") else path.removesuffix(".parquet") + ".csv"
-    if path != csv_path and (files.exists(spark, path) or not files.exists(spark, csv_path)):
-        return read_table(spark, path, LOOKUP)
-    return read_lookup_csv(spark, csv_path)
+    csv_path = path.removesuffix(".parquet") + ".csv"
+    return csv_path if not files.exists(spark, path) and files.exists(spark, csv_path) else path
 
 
-def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the constraint register from CSV with a header; descriptions may span lines."""
+def scan_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read clean CSV with a header. Declared columns get their types and others inferred ones.
+
+    A malformed value is an error; :mod:`spotband.sources.extracts` is for dirty files.
+    """
     reader = spark.read.format("csv").options(
-        header=True, multiLine=True, enforceSchema=False, **CSV_DIALECT
+        header=True, enforceSchema=False, mode="FAILFAST", multiLine=table.free_text, **CSV_DIALECT
     )
-    rows = scan(reader, path, LOOKUP.name)
-    if LOOKUP.sequence in map(str.lower, rows.columns):
-        rows = rows.withColumn(LOOKUP.sequence, F.col(LOOKUP.sequence).cast("bigint"))
-    return conform(rows, LOOKUP)
+    found = scan(reader.option("inferSchema", not table.free_text), path, table.name).schema
+    # Times stay text here, so that both date formats are understood.
+    declared = {**table.columns, TIME: "string"}
+    schema = StructType()
+    for field in found:
+        ddl = declared.get(field.name.lower())
+        schema.add(field.name, DataType.fromDDL(ddl) if ddl else field.dataType)
+    return reader.schema(schema).load(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

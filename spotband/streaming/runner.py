@@ -1,6 +1,6 @@
 """Reading tables as streams and delivering their batches to a store."""
 
-import re
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,31 +14,29 @@ from spotband.sources.tables import Table, scan
 SOURCE = "_source"
 
 
-def stream_table(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at ``path`` as a stream with the table's declared schema."""
-    reader = spark.readStream.format("parquet").schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = re.sub(r"([^/]+)$", r"{\1}", path)
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    return scan(reader.option("maxFileAge", "36500d"), path, table.name)
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A file stream reader that never passes over a file for being old, as Spark's default does."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, *tables: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, tables: Sequence[Table], files_per_batch: int | None = None
 ) -> DataFrame:
-    """Tables of a folder as one stream; :func:`rows_of` takes a batch apart again."""
-    streams = (
-        stream_table(spark, table.path_in(folder), table, files_per_batch).withColumn(
-            SOURCE, F.lit(table.name)
-        )
-        for table in tables
-    )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+    """Parquet tables of a folder, read with their declared schemas, as one stream.
+
+    :func:`rows_of` takes a batch apart again.
+    """
+
+    def stream_of(table: Table) -> DataFrame:
+        path = table.path_in(folder)
+        if files.is_file(spark, path):
+            # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        reader = stream_reader(spark, files_per_batch).format("parquet").schema(table.schema)
+        return scan(reader, path, table.name).withColumn(SOURCE, F.lit(table.name))
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(stream_of, tables))
 
 
 def rows_of(batch: DataFrame, table: Table) -> DataFrame:
@@ -63,3 +61,9 @@ def deliver(stream: DataFrame, store: StreamedStore, every: str | None = None) -
         .trigger(**trigger)
         .start()
     )
+
+
+def catch_up(store: StreamedStore, folder: str, files_per_batch: int | None = None) -> None:
+    """Stream whatever is new in the store's source tables, and return when it is applied."""
+    stream = stream_folder(store.spark, folder, store.sources, files_per_batch)
+    deliver(stream, store).awaitTermination()

@@ -11,7 +11,7 @@ from spotband.functions.regimes import THREE_REGIMES
 from spotband.functions.times import calendar_features, interval_length
 from spotband.functions.values import zero_fill
 from spotband.learning.model import feature_vector
-from spotband.operators.constraints import category_totals, classify_records
+from spotband.operators.constraints import classify_records
 from spotband.operators.forecasts import MODEL, outcomes, settle, valid_forecasts
 from spotband.operators.intervals import (
     current_prices,
@@ -26,7 +26,15 @@ from spotband.plans.refresh import CALENDAR, CALENDAR_SCHEMA, plan_refresh
 from spotband.plans.training import Forecaster
 from spotband.session import concurrently
 from spotband.sources.store import StreamedStore, days_of, on_days
-from spotband.sources.tables import FORECASTS, INTERVAL_SCHEMA, MEASURES, PRICES, SUMMARIES, Market
+from spotband.sources.tables import (
+    FORECASTS,
+    INTERVAL_SCHEMA,
+    MEASURES,
+    PRICES,
+    RECORDS,
+    SUMMARIES,
+    Market,
+)
 from spotband.streaming.runner import rows_of
 
 _PRICE_COLUMNS = (*INTERVAL, "price_seq", "rrp")
@@ -40,6 +48,8 @@ class SpineTable(StreamedStore):
     A pair is added by the batch that brings its later half.
     """
 
+    sources = (PRICES, SUMMARIES)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         measures = ", ".join(f"{name} double" for name in MEASURES)
         schemas = {
@@ -66,16 +76,20 @@ class SpineTable(StreamedStore):
 class CategoryTotalsTable(StreamedStore):
     """``totals``: records and signed total per interval and category, from constraint records."""
 
+    sources = (RECORDS,)
+
     def __init__(self, spark: SparkSession, root: str, lookup: DataFrame) -> None:
         schema = f"{INTERVAL_SCHEMA}, category string, records bigint, total double"
         super().__init__(spark, root, {"totals": schema})
         self.lookup = lookup
 
     def add(self, batch: DataFrame) -> None:
-        arrived = category_totals(classify_records(batch, self.lookup))
+        arrived = classify_records(batch.where(has_interval()), self.lookup).select(
+            *INTERVAL, "category", F.lit(1), zero_fill("marginalvalue")
+        )
         merged = (
             self.read("totals", days_of(batch))
-            .unionByName(arrived)
+            .union(arrived)
             .groupBy(*INTERVAL, "category")
             .agg(F.sum("records").alias("records"), F.sum("total").alias("total"))
         )
@@ -85,6 +99,8 @@ class CategoryTotalsTable(StreamedStore):
 class PriceLagsTable(StreamedStore):
     """Each interval's current price and the price before it, from the price stream."""
 
+    sources = (PRICES,)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         intervals = f"{_PRICE_SCHEMA}, previous struct<{TIME}: timestamp_ntz, rrp: double>"
         super().__init__(spark, root, {"intervals": intervals, CALENDAR: CALENDAR_SCHEMA})
@@ -119,6 +135,8 @@ class ConfusionTable(StreamedStore):
     waiting forecasts and moves those whose price was revised.
     """
 
+    sources = (FORECASTS, PRICES)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         schemas = {
             "predictions": f"model_name string, classes int, {INTERVAL_SCHEMA}, prediction int",
@@ -159,6 +177,8 @@ class ForecastTable(StreamedStore):
     The static tables are read only for the days of the batch, and nothing is fitted.
     """
 
+    sources = (PRICES,)
+
     def __init__(self, spark: SparkSession, root: str, model_folder: str, static: Market) -> None:
         self.forecaster = Forecaster.load(spark, model_folder)
         self.summaries = static.summaries
