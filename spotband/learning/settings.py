@@ -11,6 +11,7 @@ class TrainerSettings:
 
     Classes are weighted equally, and the top regime by ``spike_weight`` on top of that. The search
     for the best round ends after ``patience`` rounds without a lower validation loss.
+    ``min_leaf_rows`` keeps a tree from memorising a handful of heavily weighted spikes.
     """
 
     name: str = "standard"
@@ -20,12 +21,13 @@ class TrainerSettings:
     depth: int = 8
     patience: int = 50
     spike_weight: float = 1.0
+    min_leaf_rows: int = 20
     bins: int = 128
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.depth, self.patience) < 1:
-            raise ValueError("Rounds, depth and patience must be at least 1")
+        if min(self.rounds, self.depth, self.patience, self.min_leaf_rows) < 1:
+            raise ValueError("Rounds, depth, patience and leaf size must be at least 1")
         if not 0 < self.rate <= 1 or self.spike_weight <= 0:
             raise ValueError("The rate must lie in (0, 1] and the spike weight be positive")
 

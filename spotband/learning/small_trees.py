@@ -33,7 +33,7 @@ def fit_nodes(
         scale = settings["rate"] if current else 1.0
         targets = 4 * signs / (1 + np.exp(2 * signs * margins)) if current else signs
         for label, target, margin in zip(present, targets, margins, strict=True):
-            tree = _grow_tree(bins, edges, target, weight, settings["depth"], scale)
+            tree = _grow_tree(bins, edges, target, weight, scale, settings)
             margin += _leaf_values(np.array(tree), features)
             nodes += [(label, current, *node) for node in tree]
         own = (_shares(margins) * is_label).sum(axis=0)[~is_train]
@@ -76,8 +76,8 @@ def _grow_tree(
     edges: list[np.ndarray],
     target: np.ndarray,
     weight: np.ndarray,
-    depth: int,
     scale: float,
+    settings: Mapping[str, float],
 ) -> list[tuple]:
     """A weighted least-squares tree over the rows that have weight, numbered level by level."""
     width = max(map(len, edges))
@@ -85,13 +85,15 @@ def _grow_tree(
     for node, (rows, level) in enumerate(waiting):
         mean = np.average(target[rows], weights=weight[rows])
         gains = np.zeros((1, 1))
-        if level < depth:
-            mass, pull = (
-                np.stack([np.bincount(each, amount, width) for each in bins[:, rows]]).cumsum(1)
-                for amount in (weight[rows], weight[rows] * (target[rows] - mean))
+        if level < settings["depth"]:
+            own_bins = bins.take(rows, axis=1)
+            size, mass, pull = (
+                np.stack([np.bincount(each, amount, width) for each in own_bins]).cumsum(axis=1)
+                for amount in (None, weight[rows], weight[rows] * (target[rows] - mean))
             )
+            allowed = np.minimum(size, len(rows) - size) >= settings["min_leaf_rows"]
             balance = mass * (mass[:, -1:] - mass) / mass[:, -1:]
-            gains = np.divide(pull**2, balance, out=np.zeros_like(pull), where=balance > 0)
+            gains = np.divide(pull**2, balance, out=np.zeros_like(pull), where=allowed)
         feature, edge = np.unravel_index(gains.argmax(), gains.shape)
         if gains[feature, edge] < SMALLEST_GAIN:
             tree.append((node, -1, np.nan, -1, -1, mean * scale, 0.0))

@@ -160,6 +160,23 @@ def best_thresholds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """Per class and band of stated probability, how often the class really came about.
+
+    Class weights inflate the probabilities of rare regimes; this shows by how much.
+    """
+    band = F.least(F.floor(F.col("value") * bands), F.lit(bands - 1)).cast("int")
+    return (
+        _one_against_rest(scored, by)
+        .groupBy(*by, "classes", "class_index", band.alias("band"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg("value").alias("mean_probability"),
+            (F.count_if("positive") / F.count("*")).alias("observed_share"),
+        )
+    )
+
+
 def round_scores(rows: DataFrame, decimals: int = 4) -> DataFrame:
     """Precision, recall and F1 rounded for people to read."""
     return rows.withColumns({name: F.round(name, decimals) for name in SCORES})

@@ -1,6 +1,6 @@
-"""Checks to run on the inputs before a matrix is built from them."""
+"""Checks of the inputs before a matrix is built, and of a matrix before it is trained on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spotband.columns import DAY, INTERVAL, REGION, TIME
 from spotband.functions.times import day_of, interval_length, is_off_grid
-from spotband.functions.values import nan_to_null
-from spotband.operators.intervals import has_interval, with_previous_interval
+from spotband.functions.values import constant, nan_to_null
+from spotband.operators.intervals import TRAIN, VALIDATION, has_interval, with_previous_interval
 
 
 def count_defects(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -64,6 +64,30 @@ def find_gaps(prices: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
+def compare_splits(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Per feature, its mean and its share of non-zero values in the train and validation rows.
+
+    ``shift`` is the change of the mean in training standard deviations. It is null for a feature
+    that was constant in training, which no model can have learned anything from.
+    """
+    value = F.col("value")
+    parts = {split: F.when(F.col("split") == split, value) for split in (TRAIN, VALIDATION)}
+    values = F.array(*features.values()).cast("array<double>")
+    per_feature = (
+        rows.select("split", F.posexplode(values).alias("place", "value"))
+        .groupBy("place")
+        .agg(
+            *(F.avg(own).alias(f"{split}_mean") for split, own in parts.items()),
+            *(F.avg((own != 0).cast("int")).alias(f"{n}_active") for n, own in parts.items()),
+            F.try_divide(
+                F.avg(parts[VALIDATION]) - F.avg(parts[TRAIN]), F.stddev_pop(parts[TRAIN])
+            ).alias("shift"),
+        )
+    )
+    name = constant(list(features), "array<string>")[F.col("place")]
+    return per_feature.select(name.alias("feature"), "*").drop("place")
+
+
 def _rows_per_interval(**tables: DataFrame) -> DataFrame:
     """Each table's row count per interval. One aggregation replaces joins that would multiply."""
     tagged = (

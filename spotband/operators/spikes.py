@@ -1,6 +1,7 @@
 """Price spikes, and the constraints that weigh most while they last."""
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -48,13 +49,20 @@ def semi_join_spikes(records: DataFrame, spikes: DataFrame) -> DataFrame:
     return join_side_table(identified, spikes, INTERVAL, "left_semi")
 
 
+def filter_training_spikes(
+    spine: DataFrame, boundary: datetime | None, min_price: float = SPIKE_PRICE
+) -> DataFrame:
+    """The spike intervals strictly before ``boundary``."""
+    return spike_intervals(spine.where(F.col(TIME) < wall_clock(boundary)), min_price)
+
+
 def training_spike_records(
     spine: DataFrame, records: DataFrame, ratio: float = TRAIN_RATIO, min_price: float = SPIKE_PRICE
 ) -> DataFrame:
     """The records in spikes before the split boundary; later prices have no influence."""
-    in_training = F.col(TIME) < wall_clock(split_boundary(spine, ratio))
-    spikes = spike_intervals(spine.where(in_training), min_price)
-    return semi_join_spikes(records.where(in_training), spikes)
+    boundary = split_boundary(spine, ratio)
+    earlier = records.where(F.col(TIME) < wall_clock(boundary))
+    return semi_join_spikes(earlier, filter_training_spikes(spine, boundary, min_price))
 
 
 def sum_abs_by_key(records: DataFrame, keys: Sequence[str]) -> DataFrame:

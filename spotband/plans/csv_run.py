@@ -103,7 +103,7 @@ def run_to_report(
     """
     matrix, training, evaluation = (f"{output}/{n}" for n in ("matrix", "training", "evaluation"))
 
-    def judge() -> None:
+    def assess() -> None:
         evaluate(spark, matrix, RegimeModel.load(spark, f"{training}/{MODEL}"), evaluation)
 
     inputs = (_fingerprint(spark, extracts.paths(spark)), extracts, variant, settings)
@@ -111,7 +111,7 @@ def run_to_report(
     built = _run_unless_done(spark, matrix, inputs, build)
     fit = partial(train, spark, matrix, training, trainer)
     trained = _run_unless_done(spark, training, (built, trainer), fit)
-    _run_unless_done(spark, evaluation, trained, judge)
+    _run_unless_done(spark, evaluation, trained, assess)
     return read_report(spark, evaluation)
 
 

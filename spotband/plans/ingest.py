@@ -58,7 +58,8 @@ class ExtractStore(StreamedStore):
 
     def verdicts(self, feed: Feed) -> DataFrame:
         """Every loaded data line of a feed with its verdict, and its values if it was accepted."""
-        accepted = self.read(feed.name).select("line_seq", F.lit(OK).alias("verdict"), *feed.columns)
+        verdict = F.lit(OK).alias("verdict")
+        accepted = self.read(feed.name).select("line_seq", verdict, *feed.columns)
         of_file = [name for name in feed.columns if name not in feed.fields]
         rejected = self.read(QUARANTINE).where(F.col("feed") == feed.name)
         return accepted.unionByName(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spotband.columns import ARRIVAL, INTERVAL, REGION, ROW_KEY, TIME
+from spotband.columns import ARRIVAL, REGION, ROW_KEY, TIME
 from spotband.functions.categories import encode_status, feature_names
 from spotband.functions.times import calendar_features
 from spotband.functions.values import as_column, zero_fill

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotband.columns import REGION
+from spotband.operators import spikes, tiers
 from spotband.operators.constraints import (
     binding_activity,
     classify_records,
@@ -15,13 +16,7 @@ from spotband.operators.constraints import (
 )
 from spotband.operators.intervals import join_price_region, split_boundary
 from spotband.operators.quantiles import approximate_quantiles
-from spotband.operators.tiers import (
-    TIER_QUANTILES,
-    filter_binding,
-    tier_profile,
-    tier_quantiles,
-    tier_shift,
-)
+from spotband.plans.encoding import ConstraintEncoding
 from spotband.queries import sql
 from spotband.session import checkpoint, scratch_folder
 from spotband.sources.sinks import write_parquet
@@ -93,9 +88,39 @@ def binding_constraints_approx(spark: SparkSession, folder: str) -> DataFrame:
     return binding_activity(classify_constraints(spark, folder))
 
 
+def sum_abs_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every constraint's summed magnitude over the whole history."""
+    scores = spikes.sum_abs_by_key(_identified_records(spark, folder), ["constraintid"])
+    return scores.withColumn("score", F.col("score").cast("double"))
+
+
+CONSTRAINT_WEIGHTS_SQL = f"""SELECT constraintid, {sql.EXACT_SCORE}::DOUBLE AS score
+FROM dispatch_constraint WHERE constraintid IS NOT NULL GROUP BY constraintid"""
+
+
+def top_k_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 heaviest constraints over the whole history, to set beside those of the spikes."""
+    return spikes.heaviest_constraints(_identified_records(spark, folder))
+
+
+HEAVIEST_CONSTRAINTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY score DESC, constraintid)::INT AS rank, *
+FROM ({CONSTRAINT_WEIGHTS_SQL}) QUALIFY rank <= 20"""
+
+
+def filter_binding(spark: SparkSession, folder: str) -> DataFrame:
+    """The binding ``Other`` records, from which the tier thresholds are taken."""
+    return tiers.filter_binding(classify_constraints(spark, folder)).select(*RECORDS.columns)
+
+
+BINDING_OTHER_SQL = f"""WITH {sql.CLASSIFIED}
+SELECT regionid, settlementdate, constraintid, marginalvalue
+FROM classified WHERE category = 'Other' AND marginalvalue <> 0"""
+
+
 def tier_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The exact percentiles of binding ``Other`` magnitudes that define the four tiers."""
-    return tier_quantiles(classify_constraints(spark, folder))
+    return tiers.tier_quantiles(classify_constraints(spark, folder))
 
 
 _QUANTILES = """count(*) AS n, quantile_cont(abs(marginalvalue), 0.5::DOUBLE) AS q50,
@@ -107,7 +132,7 @@ TIER_THRESHOLDS_SQL = f"WITH {sql.CLASSIFIED} SELECT {_QUANTILES}"
 
 def tier_thresholds_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Exact tier thresholds for every region, as if each were built alone."""
-    return tier_quantiles(classify_constraints(spark, folder), REGION)
+    return tiers.tier_quantiles(classify_constraints(spark, folder), REGION)
 
 
 REGIONAL_TIER_THRESHOLDS_SQL = f"""WITH {sql.CLASSIFIED}
@@ -116,13 +141,22 @@ SELECT regionid, {_QUANTILES} AND regionid IS NOT NULL GROUP BY regionid"""
 
 def tier_thresholds_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The tier thresholds from one pass, within a rank error of 0.1%."""
-    binding = filter_binding(classify_constraints(spark, folder))
-    return approximate_quantiles(binding, F.abs("marginalvalue"), TIER_QUANTILES)
+    binding = tiers.filter_binding(classify_constraints(spark, folder))
+    return approximate_quantiles(binding, F.abs("marginalvalue"), tiers.TIER_QUANTILES)
+
+
+def assign_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every constraint record with its category, ``Other`` being refined by magnitude."""
+    classified = classify_constraints(spark, folder)
+    return ConstraintEncoding(thresholds=tiers.fit_thresholds(classified)).refine(classified)
+
+
+TIERED_RECORDS_SQL = f"WITH {sql.CLASSIFIED} {sql.tiered('classified')}"
 
 
 def tier_direction_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How records, ids and cost spread over tiered categories and directions."""
-    return tier_profile(classify_constraints(spark, folder))
+    return tiers.tier_profile(classify_constraints(spark, folder))
 
 
 TIER_PROFILE_SQL = f"""WITH {sql.CLASSIFIED}
@@ -136,7 +170,7 @@ def tier_leakage_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How many records change tier when thresholds are fitted on the training period only."""
     market = load_market(spark, folder)
     boundary = split_boundary(join_price_region(market.prices, market.summaries))
-    return tier_shift(classify_records(market.records, market.lookup), boundary)
+    return tiers.tier_shift(classify_records(market.records, market.lookup), boundary)
 
 
 TIER_SHIFT_SQL = f"""WITH {sql.CLASSIFIED}, {sql.BOUNDARY},
@@ -148,3 +182,7 @@ fitted AS (
 SELECT period, {sql.tier("from_all")} AS tier_all, {sql.tier("from_training")} AS tier_train,
     count(*) AS records
 FROM fitted GROUP BY ALL"""
+
+
+def _identified_records(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, RECORDS).where(F.col("constraintid").isNotNull())

@@ -78,8 +78,8 @@ FROM settled GROUP BY model_name, classes"""
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and false alarms by alert probability; also written as CSV."""
     sweeps = checkpoint(metrics.sweep_thresholds(_settled(spark, folder), BY_MODEL))
-    readable = metrics.round_scores(sweeps).orderBy(*forecasts.MODEL, "class_index", "threshold_pct")
-    write_csv(readable, scratch_folder(spark, "thresholds"), "sweeps")
+    ordered = sweeps.orderBy(*forecasts.MODEL, "class_index", "threshold_pct")
+    write_csv(metrics.round_scores(ordered), scratch_folder(spark, "thresholds"), "sweeps")
     return sweeps
 
 
@@ -119,6 +119,18 @@ QUALIFY row_number() OVER (
     PARTITION BY model_name, classes, class_index ORDER BY f1 DESC, chance DESC) = 1"""
 
 
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, regime and tenth of the probability scale: stated against observed frequency."""
+    return metrics.calibration(_settled(spark, folder), BY_MODEL)
+
+
+CALIBRATION_SQL = f"""WITH {_AGAINST_REST}
+SELECT model_name, classes, class_index, least(floor(chance * 10), 9)::INT AS band,
+    count(*) AS forecasts, avg(chance) AS mean_probability,
+    avg((label = class_index)::INT) AS observed_share
+FROM against_rest GROUP BY ALL"""
+
+
 def spike_onset_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's recall of newly starting spikes and of spikes already under way."""
     return forecasts.recall_by_spike_phase(*load_all(spark, folder, FORECASTS, PRICES))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spotband.columns import ARRIVAL
 from spotband.operators.constraints import classify_records
 from spotband.operators.intervals import join_price_region
+from spotband.operators.quality import compare_splits
 from spotband.operators.spikes import TOP_K
 from spotband.plans.csv_run import Extracts, build_csv_matrix
 from spotband.plans.encoding import VARIANTS, fit_top_ids, save_vocabularies, variant_vocabularies
-from spotband.plans.matrix import FeatureMatrix, build_matrix, write_matrix
+from spotband.plans.matrix import FeatureMatrix, build_matrix, read_matrix, write_matrix
 from spotband.plans.scoring import freeze_and_transform
 from spotband.queries import sql
 from spotband.session import scratch_folder
@@ -147,6 +148,20 @@ SELECT variant, category,
 FROM all_variants GROUP BY variant, category"""
 
 
+def numeric_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The basic matrix as a trainer reads it back: the target and one named column per feature."""
+    _, output = build_and_write(spark, folder, "basic")
+    written = read_matrix(spark, output)
+    return written.train.union(written.validation)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the basic matrix moves between the train and validation rows."""
+    matrix = build_matrix(load_market(spark, folder))
+    features = zip(matrix.layout.feature_names, matrix.layout.feature_columns(), strict=True)
+    return compare_splits(matrix.rows, dict(features))
+
+
 def _keyed_rows(spark: SparkSession, folder: str, variant: str) -> DataFrame:
     matrix, _ = build_and_write(spark, folder, variant)
     return matrix.rows.drop("position")

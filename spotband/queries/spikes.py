@@ -2,25 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotband.operators import spikes
 from spotband.operators.constraints import classify_records
-from spotband.operators.intervals import join_price_region
+from spotband.operators.intervals import join_price_region, split_boundary
 from spotband.operators.prices import binding_before_regimes
-from spotband.operators.spikes import (
-    heaviest_constraints,
-    heaviest_constraints_by_region,
-    heaviest_constraints_sketched,
-    spike_runs,
-    training_spike_records,
-)
 from spotband.queries import sql
 from spotband.sources.tables import LOOKUP, PRICES, RECORDS, SUMMARIES, load_all
 
 
+def filter_training_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The intervals of the training period in which the price spikes."""
+    spine = join_price_region(*load_all(spark, folder, PRICES, SUMMARIES))
+    return spikes.filter_training_spikes(spine, split_boundary(spine))
+
+
+TRAINING_SPIKES_SQL = f"WITH {sql.SPIKE_RECORDS} SELECT * FROM spikes"
+
+
 def semi_join_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The constraint records that lie in a price spike of the training period."""
     prices, summaries, records = load_all(spark, folder, PRICES, SUMMARIES, RECORDS)
     spine = join_price_region(prices, summaries)
-    return training_spike_records(spine, records.select(*RECORDS.columns))
+    return spikes.training_spike_records(spine, records.select(*RECORDS.columns))
 
 
 SPIKE_RECORDS_SQL = f"""WITH {sql.SPIKE_RECORDS}
@@ -29,7 +32,7 @@ SELECT regionid, settlementdate, constraintid, marginalvalue FROM spike_records"
 
 def top_spike_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 constraints with the largest magnitudes during training-period spikes."""
-    return heaviest_constraints(semi_join_spikes(spark, folder))
+    return spikes.heaviest_constraints(semi_join_spikes(spark, folder))
 
 
 HEAVIEST_IN_SPIKES_SQL = f"WITH {sql.TOP_IDS} SELECT * FROM top_ids"
@@ -37,13 +40,13 @@ HEAVIEST_IN_SPIKES_SQL = f"WITH {sql.TOP_IDS} SELECT * FROM top_ids"
 
 def top_spike_constraints_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The same ranking from a sketch, for very many ids; off by at most 0.01% of all weight."""
-    return heaviest_constraints_sketched(semi_join_spikes(spark, folder))
+    return spikes.heaviest_constraints_sketched(semi_join_spikes(spark, folder))
 
 
 def top_spike_constraints_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's 20 heaviest constraints during its own training-period spikes."""
     prices, summaries, records = load_all(spark, folder, PRICES, SUMMARIES, RECORDS)
-    return heaviest_constraints_by_region(join_price_region(prices, summaries), records)
+    return spikes.heaviest_constraints_by_region(join_price_region(prices, summaries), records)
 
 
 REGIONAL_HEAVIEST_IN_SPIKES_SQL = f"""WITH {sql.SPINE},
@@ -63,7 +66,7 @@ WHERE constraintid IS NOT NULL GROUP BY regionid, constraintid QUALIFY rank <= 2
 
 def spike_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Unbroken runs of spike prices with their length, peak and heaviest constraint."""
-    return spike_runs(*load_all(spark, folder, PRICES, RECORDS))
+    return spikes.spike_runs(*load_all(spark, folder, PRICES, RECORDS))
 
 
 SPIKE_EPISODES_SQL = f"""WITH {sql.CURRENT_PRICES},

@@ -7,15 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from spotband.sources.tables import FORECASTS, LINES, LOOKUP, PRICES, RECORDS, SUMMARIES
-
-TABLES = (PRICES, SUMMARIES, RECORDS, LOOKUP, LINES, FORECASTS)
+from tests.markets import TABLES
 
 
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in TABLES.values():
             path = Path(table.path_in(folder))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
