@@ -1,16 +1,12 @@
 """The command line: one subcommand per job."""
 
-import inspect
 import logging
-import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from spotband import queries
 from spotband.functions.regimes import Regimes
 from spotband.learning.settings import PRESETS, TrainerSettings
 from spotband.plans import experiments, scoring, tuning
@@ -21,6 +17,7 @@ from spotband.plans.matrix import FeatureMatrix, MatrixSettings, build_matrix, w
 from spotband.plans.price_store import PriceStore
 from spotband.plans.refresh import MatrixStore
 from spotband.plans.training import read_report, train_and_evaluate
+from spotband.queries import catalogue
 from spotband.session import build_session
 from spotband.sources import tables
 from spotband.sources.extracts import FEEDS, Feed, lines_of_folders
@@ -127,7 +124,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""
-    write_parquet(_queries()[args.name](spark, args.inputs), args.output, args.name).show()
+    write_parquet(catalogue()[args.name](spark, args.inputs), args.output, args.name).show()
 
 
 SELF_CONTAINED_STREAMS = {
@@ -192,7 +189,7 @@ def build_parser() -> ArgumentParser:
         refresh: {**MARKET, **DELIVERY},
         stream_extracts: {**FOLDERS, **PACE},
         stream: {**STREAM, **INPUTS, **PACE},
-        query: {"name": {"choices": sorted(_queries())}, **INPUTS},
+        query: {"name": {"choices": sorted(catalogue())}, **INPUTS},
     }
     parser = ArgumentParser(prog="spotband")
     subcommands = parser.add_subparsers(required=True, metavar="command")
@@ -248,14 +245,3 @@ def _extracts(args: Namespace) -> Extracts:
 
 def _given(args: Namespace, *names: str) -> dict:
     return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
-
-
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``(spark, folder)`` in the modules of the queries package."""
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters) == ["spark", "folder"]
-            if function.__module__ == info.name and takes_folder and not name.startswith("_"):
-                found[name] = function
-    return found

@@ -15,7 +15,7 @@ MINUTES_PER_DAY = 1440
 SATURDAY = 5
 
 # yyyy-MM-dd HH:mm:ss or yyyy/MM/dd HH:mm:ss, and nothing around it.
-TIME_PATTERN = r"\A\d{4}([-/])\d{2}\1\d{2} \d{2}:\d{2}:\d{2}\z"
+TIME_PATTERN = r"\A(?!0000)\d{4}([-/])\d{2}\1\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_timestamp(text: ColumnLike) -> Column:

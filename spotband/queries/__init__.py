@@ -4,3 +4,21 @@ Queries that also write files put them in a new folder below ``spark.checkpoint.
 in :mod:`spotband.plans` to choose the place. A ``*_SQL`` constant beside a query states the same
 result in plain DuckDB SQL, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name: the public functions of ``(spark, folder)`` in this package."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            takes_folder = list(inspect.signature(function).parameters) == ["spark", "folder"]
+            if function.__module__ == module.name and takes_folder and not name.startswith("_"):
+                found[name] = function
+    return found

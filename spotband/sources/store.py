@@ -56,7 +56,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]) -> None:
         self.spark = spark
         self.root = root
-        self._schemas = schemas
+        self._schemas = {table: StructType.fromDDL(ddl) for table, ddl in schemas.items()}
         self._state = self._latest_state()
 
     @property
@@ -83,7 +83,7 @@ class Store:
             for folder in folders
         ]
         if not paths:
-            return small_table(self.spark, [], self._schemas[table])
+            return small_table(self.spark, [], self._schemas[table].toDDL())
         return self.spark.read.schema(self._schemas[table]).parquet(*paths)
 
     def apply_once(self, delivery: str, change: Callable[[], None], batch: int = 0) -> bool:
@@ -121,18 +121,36 @@ class Store:
         written = self._write(table, rows)
         self._state["tables"][table].update({day: [folder] for day, folder in written.items()})
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that are no longer part of any table, for a retention job to dispose of.
+
+        Ask while no delivery is running, since its unpublished folders would be among them.
+        """
+        unused = []
+        for table, days in self._state["tables"].items():
+            current = {folder for folders in days.values() for folder in folders}
+            for name in files.list_names(self.spark, f"{self.root}/{table}"):
+                written = set(self._folders_by_day(table, name).values())
+                unused += [f"{self.root}/{table}/{folder}" for folder in written - current]
+        return sorted(unused)
+
     def _write(self, table: str, rows: DataFrame) -> dict[str, str]:
-        folder = uuid.uuid4().hex
-        path = f"{self.root}/{table}/{folder}"
-        rows = rows.to(StructType.fromDDL(self._schemas[table]))
-        if TIME not in rows.columns:
-            rows.write.parquet(path)
-            return {UNDATED: folder}
-        # Rebalancing gives a small day one file and spreads a crowded day over many tasks.
-        dated = rows.withColumn(DAY, day_of(TIME)).hint("rebalance", DAY)
-        dated.write.partitionBy(DAY).parquet(path)
-        parts = (name for name in files.list_names(self.spark, path) if name.startswith(f"{DAY}="))
-        return {name.removeprefix(f"{DAY}="): f"{folder}/{name}" for name in parts}
+        name = uuid.uuid4().hex
+        rows = rows.to(self._schemas[table])
+        writer = rows.write
+        if TIME in rows.columns:
+            # Rebalancing gives a small day one file and spreads a crowded day over many tasks.
+            dated = rows.withColumn(DAY, day_of(TIME)).hint("rebalance", DAY)
+            writer = dated.write.partitionBy(DAY)
+        writer.parquet(f"{self.root}/{table}/{name}")
+        return self._folders_by_day(table, name)
+
+    def _folders_by_day(self, table: str, name: str) -> dict[str, str]:
+        if TIME not in self._schemas[table].names:
+            return {UNDATED: name}
+        inside = files.list_names(self.spark, f"{self.root}/{table}/{name}")
+        days = (each.removeprefix(f"{DAY}=") for each in inside if each.startswith(f"{DAY}="))
+        return {day: f"{name}/{DAY}={day}" for day in days}
 
     def _latest_state(self) -> dict:
         folder = f"{self.root}/versions"

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -59,3 +60,26 @@ def empty(tmp_path_factory):
 @pytest.fixture(scope="session")
 def worked(tmp_path_factory):
     return markets.write_tables(tmp_path_factory.mktemp("worked"), markets.worked_rows())
+
+
+@pytest.fixture(scope="module")
+def running_queries(spark, request):
+    """Starts the queries of all selected tests of a module; one alone would leave cores idle."""
+
+    def run(query, folder):
+        rows = query(spark, folder)
+        return rows.columns, rows.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        running = {}
+        for test in request.session.items:
+            if test.module is request.module and (mark := test.get_closest_marker("runs")):
+                query, tables = mark.args
+                running[test.nodeid] = pool.submit(run, query, request.getfixturevalue(tables))
+        yield running
+
+
+@pytest.fixture
+def result(running_queries, request):
+    """Column names and rows of the query that the test's ``runs`` mark names."""
+    return running_queries[request.node.nodeid].result()

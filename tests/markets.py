@@ -140,3 +140,34 @@ def _extract_line(rng: random.Random, times: list[datetime]) -> tuple:
     line = mostly([",".join(fields)], ["", "SETTLEMENTDATE,X", time, ",".join([*fields, "", ""])])
     owner = pick(["CSV1", "CSV2"])
     return f"{owner}_{feed}_00{pick([1, 2])}.csv", feed, owner, line
+
+
+def export_csv(tables: str, folder: Path) -> Path:
+    """Write the extract lines as real files, in a folder per feed, and the register as CSV."""
+    lines = pq.read_table(LINES.path_in(tables)).to_pandas().sort_values("line_seq")
+    for (feed, name), own in lines.groupby(["feed", "file_name"]):
+        (folder / feed).mkdir(exist_ok=True)
+        (folder / feed / name).write_text("".join(f"{line}\n" for line in own["line"]))
+    pq.read_table(LOOKUP.path_in(tables)).to_pandas().to_csv(folder / "lookup.csv", index=False)
+    return folder
+
+
+def in_deliveries(rows: dict[str, list[tuple]]) -> list[dict[str, list[tuple]]]:
+    """Three deliveries of :func:`awkward_rows`: mostly the last weeks, then mostly the first days,
+    then only the day between them. The register comes whole with the first.
+    """
+    rng = random.Random(5)
+
+    def turn(name: str, row: tuple) -> int:
+        day = next((value.day for value in row if isinstance(value, datetime)), None)
+        if name == LOOKUP.name:
+            return 0
+        if day is None:
+            return rng.randrange(3)
+        return 2 if day == 12 else int((day < 12) == (rng.random() < 0.8))
+
+    deliveries = [{name: [] for name in rows} for _ in range(3)]
+    for name, own in rows.items():
+        for row in own:
+            deliveries[turn(name, row)][name].append(row)
+    return deliveries

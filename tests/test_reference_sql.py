@@ -12,7 +12,7 @@ from spotband.queries import (
     spikes,
     streams,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = {
     matrices.matrix_basic: matrices.BASIC_MATRIX_SQL,
@@ -75,10 +75,16 @@ STATEMENTS = {
     streams.stream_price_lags: streams.PRICE_LAGS_SQL,
     streams.stream_confusion_counts: streams.CONFUSION_COUNTS_SQL,
 }
+CASES = [
+    pytest.param(sql, name, marks=pytest.mark.runs(query, name), id=f"{query.__name__}-{name}")
+    for query, sql in STATEMENTS.items()
+    for name in ("one_day", "awkward", "empty")
+]
 
 
-@pytest.mark.parametrize("tables", ["one_day", "awkward", "empty"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+@pytest.mark.parametrize(("statement", "tables"), CASES)
+def test_query_matches_its_sql(request, result, statement, tables):
+    columns, rows = result
+    expected_columns, expected_rows = run_sql(statement, request.getfixturevalue(tables))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
