@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 
 from spotband.functions.regimes import Regimes
 from spotband.learning.settings import PRESETS, TrainerSettings
-from spotband.plans import experiments, scoring, tuning
+from spotband.plans import experiments, regions, scoring, tuning
 from spotband.plans.csv_run import Extracts, build_csv_matrix, run_to_report
 from spotband.plans.encoding import VARIANTS
 from spotband.plans.ingest import ExtractStore
-from spotband.plans.matrix import FeatureMatrix, MatrixSettings, build_matrix, write_matrix
+from spotband.plans.matrix import (
+    FeatureMatrix,
+    MatrixSettings,
+    build_matrix,
+    read_matrix,
+    read_matrix_files,
+    write_matrix,
+)
 from spotband.plans.price_store import PriceStore
 from spotband.plans.refresh import MatrixStore
 from spotband.plans.training import read_report, train_and_evaluate
@@ -41,7 +48,11 @@ def csv_matrix(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train, save and evaluate a model on a written matrix."""
     settings = _trainer(args)
-    train_and_evaluate(spark, args.matrix, args.output, settings, diagnostics=True)
+    if args.validation:
+        written = read_matrix_files(spark, args.matrix, args.validation)
+    else:
+        written = read_matrix(spark, args.matrix)
+    train_and_evaluate(written, args.output, settings, diagnostics=True)
     read_report(spark, f"{args.output}/{settings.name}").show(truncate=False)
 
 
@@ -70,11 +81,16 @@ def transform(spark: SparkSession, args: Namespace) -> None:
 def per_region(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate a separate model for every region."""
     built = _matrix(spark, args)
-    experiments.train_each_region(
+    regions.train_each_region(
         built.rows, built.layout, _trainer(args), args.output, args.train_ratio
     )
 
 
+def score_by_region(spark: SparkSession, args: Namespace) -> None:
+    """Score raw tables with the saved model of each row's region."""
+    regions.score_each_region(_market(spark, args), args.models, args.output)
+
+
 def backtest(spark: SparkSession, args: Namespace) -> None:
     """Retrain on a growing history and predict each following period."""
     experiments.walk_forward(_matrix(spark, args), _trainer(args), args.output, args.folds)
@@ -149,6 +165,10 @@ SHAPE = {
     "--steps": {"type": int, "default": MatrixSettings.steps, "help": "rows to lag by"},
     "--train-ratio": {"type": float, "default": MatrixSettings.train_ratio},
 }
+WRITTEN = {
+    "--matrix": {"required": True, "help": "output of a matrix job, or a table of train rows"},
+    "--validation": {"help": "the validation rows, if --matrix is a table made elsewhere"},
+}
 TRAINER_OVERRIDES = {"rounds": int, "rate": float, "depth": int, "patience": int, "seed": int}
 TRAINER = {
     "--preset": {"choices": PRESETS, "default": "standard"},
@@ -176,12 +196,13 @@ def build_parser() -> ArgumentParser:
     commands = {
         matrix: {**MARKET, **SHAPE, "--format": {"choices": WRITERS, "default": "parquet"}},
         csv_matrix: {**EXTRACTS, **SHAPE},
-        train: {"--matrix": {"required": True, "help": "output of a matrix job"}, **TRAINER},
+        train: {**WRITTEN, **TRAINER},
         csv_report: {**EXTRACTS, **SHAPE, **TRAINER},
         score: {**MARKET, "--model": {"required": True, "help": "folder of a saved model"}},
         freeze: {**MARKET, **SHAPE},
         transform: {**MARKET, "--layout": {"required": True, "help": "path of a layout.json"}},
         per_region: {**MARKET, **SHAPE, **TRAINER},
+        score_by_region: {**MARKET, "--models": {"required": True, "help": "output of per-region"}},
         backtest: {**MARKET, **SHAPE, **TRAINER, "--folds": {"type": int, "default": 5}},
         tune: {**MARKET, **SHAPE, **TRAINER, **GRID, "--folds": {"type": int, "default": 3}},
         ingest: FOLDERS,

@@ -39,6 +39,13 @@ class Regimes:
         price = zero_fill(price)
         return sum((price >= cut).cast("int") for cut in self.cuts)
 
+    def to_json(self) -> dict:
+        return {"cuts": self.cuts, "regimes": self.names}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "Regimes":
+        return cls(tuple(saved["cuts"]), tuple(saved["regimes"]))
+
 
 # The two schemes of price bands, with their cuts in price per MWh.
 THREE_REGIMES = Regimes((117.0, SPIKE_PRICE), ("Normal", "High", "Spike"))

@@ -48,6 +48,11 @@ class RegimeModel:
     features: tuple[str, ...]
     boosters: Mapping[int, GBTClassificationModel]
 
+    @property
+    def rounds(self) -> int:
+        """The number of trees per booster."""
+        return max((booster.getNumTrees for booster in self.boosters.values()), default=0)
+
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace the feature vector with ``prediction`` and one ``probability`` per regime.
 
@@ -75,8 +80,7 @@ class RegimeModel:
     def save(self, spark: SparkSession, folder: str, **extra: dict) -> None:
         """Write the boosters, and a description with the cuts, the features and ``extra``."""
         description = {
-            "cuts": self.regimes.cuts,
-            "regimes": self.regimes.names,
+            **self.regimes.to_json(),
             "labels": list(self.boosters),
             "features": self.features,
             **extra,
@@ -94,7 +98,7 @@ class RegimeModel:
         paths = [_booster_path(folder, label) for label in saved["labels"]]
         boosters = concurrently(spark, (partial(GBTClassificationModel.load, p) for p in paths))
         return cls(
-            Regimes(tuple(saved["cuts"]), tuple(saved["regimes"])),
+            Regimes.from_json(saved),
             tuple(saved["features"]),
             dict(zip(saved["labels"], boosters, strict=True)),
         )

@@ -100,6 +100,12 @@ def class_report(counts: DataFrame, names: Column, by: Sequence[str] = ()) -> Da
     return per_class.unionByName(overall.select(*by, "classes", F.inline("lines")))
 
 
+def report_per_group(scored: DataFrame, regimes: Regimes, group: str) -> DataFrame:
+    """The :func:`class_report` of each value of the column ``group``, all with the same regimes."""
+    counts = confusion_counts(scored.withColumn("classes", F.lit(regimes.count)), [group])
+    return class_report(counts, F.lit(list(regimes.names)), [group]).drop("classes")
+
+
 def sweep_thresholds(
     scored: DataFrame, by: Sequence[str] = (), percentages: Sequence[int] = SWEEP_PERCENTAGES
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from spotband.learning.model import RegimeModel
 from spotband.learning.settings import STANDARD, TrainerSettings
 from spotband.plans.encoding import Variant
-from spotband.plans.matrix import FeatureMatrix, MatrixSettings, build_matrix, write_matrix
+from spotband.plans.matrix import (
+    FeatureMatrix,
+    MatrixSettings,
+    build_matrix,
+    read_matrix,
+    write_matrix,
+)
 from spotband.plans.training import MODEL, evaluate, read_report, train
 from spotband.session import checkpoint, concurrently
 from spotband.sources import files
@@ -20,7 +26,8 @@ from spotband.sources.extracts import (
     Feed,
     accepted_rows,
     lines_of_folders,
-    parse_lines,
+    lines_of_other_feeds,
+    parse_feed,
     rejected_lines,
 )
 from spotband.sources.sinks import write_parquet
@@ -69,12 +76,16 @@ def build_csv_matrix(
     settings: MatrixSettings = MatrixSettings(),
 ) -> FeatureMatrix:
     """Write the ``train`` and ``validation`` CSV folders, and unusable lines to ``quarantine``."""
-    lookup = read_lookup(spark, extracts.lookup)
-    # Any distinct number will do: it only lets identical lines spread over several tasks.
-    number = F.monotonically_increasing_id()
-    lines = parse_lines(extracts.read_lines(spark), extracts.feeds)
-    parsed = checkpoint(lines.withColumn("line_seq", number))
-    prices, summaries, records = (accepted_rows(parsed, feed) for feed in extracts.feeds)
+    lines, lookup = extracts.read_lines(spark), read_lookup(spark, extracts.lookup)
+
+    def parse(feed: Feed) -> DataFrame:
+        # Any distinct number will do: it only lets identical lines spread over several tasks.
+        number = F.monotonically_increasing_id()
+        return checkpoint(parse_feed(lines, feed).withColumn("line_seq", number))
+
+    parsed = concurrently(spark, (partial(parse, feed) for feed in extracts.feeds))
+    prices, summaries, records = map(accepted_rows, parsed, extracts.feeds)
+    rejected = map(rejected_lines, [*parsed, lines_of_other_feeds(lines, extracts.feeds)])
     market = Market(
         prices.withColumnRenamed("line_seq", "price_seq"),
         summaries.withColumnRenamed("line_seq", "summary_seq"),
@@ -82,7 +93,7 @@ def build_csv_matrix(
         lookup,
     )
     build = partial(build_matrix, market, variant, replace(settings, ties_by_value=True))
-    quarantine = partial(write_parquet, rejected_lines(parsed), output, "quarantine")
+    quarantine = partial(write_parquet, reduce(DataFrame.union, rejected), output, "quarantine")
     matrix, _ = concurrently(spark, [build, quarantine])
     write_matrix(matrix, output, "csv")
     return matrix
@@ -103,13 +114,16 @@ def run_to_report(
     """
     matrix, training, evaluation = (f"{output}/{n}" for n in ("matrix", "training", "evaluation"))
 
+    def fit() -> None:
+        train(read_matrix(spark, matrix), training, trainer)
+
     def assess() -> None:
-        evaluate(spark, matrix, RegimeModel.load(spark, f"{training}/{MODEL}"), evaluation)
+        model = RegimeModel.load(spark, f"{training}/{MODEL}")
+        evaluate(read_matrix(spark, matrix), model, evaluation)
 
     inputs = (_fingerprint(spark, extracts.paths(spark)), extracts, variant, settings)
     build = partial(build_csv_matrix, spark, extracts, matrix, variant, settings)
     built = _run_unless_done(spark, matrix, inputs, build)
-    fit = partial(train, spark, matrix, training, trainer)
     trained = _run_unless_done(spark, training, (built, trainer), fit)
     _run_unless_done(spark, evaluation, trained, assess)
     return read_report(spark, evaluation)

@@ -32,7 +32,7 @@ from spotband.plans.encoding import ConstraintEncoding, Variant, fit_encoding, f
 from spotband.session import concurrently
 from spotband.sources import files
 from spotband.sources.sinks import WRITERS
-from spotband.sources.tables import CSV_DIALECT, InputError, Market
+from spotband.sources.tables import CSV_DIALECT, InputError, Market, scan
 
 TARGET = "Target_RRP"
 CALENDAR = ("time_sin", "time_cos", "Weekday", "IsWeekend")
@@ -127,11 +127,18 @@ class FeatureMatrix:
 
 @dataclass(frozen=True)
 class WrittenMatrix:
-    """The two parts of a matrix as they lie on disk: the target and the named features."""
+    """The two parts of a matrix as they lie on disk: the target and the named features.
+
+    ``layout`` is unknown for files that were made elsewhere.
+    """
 
     train: DataFrame
     validation: DataFrame
-    layout: MatrixLayout
+    layout: MatrixLayout | None = None
+
+    @property
+    def features(self) -> list[str]:
+        return [name for name in self.train.columns if name != TARGET]
 
 
 def coded_spine(prices: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -243,3 +250,17 @@ def read_matrix(spark: SparkSession, folder: str) -> WrittenMatrix:
     reader = reader.options(header=True, **CSV_DIALECT)
     train, validation = (reader.load(f"{folder}/{split}") for split in (TRAIN, VALIDATION))
     return WrittenMatrix(train, validation, MatrixLayout.from_json(manifest["layout"]))
+
+
+def read_matrix_files(spark: SparkSession, train: str, validation: str) -> WrittenMatrix:
+    """Open two numeric CSV or Parquet tables with a ``Target_RRP`` column as a matrix."""
+
+    def read(path: str, name: str) -> DataFrame:
+        reader = spark.read.format("csv" if path.endswith(".csv") else "parquet")
+        rows = scan(reader.options(header=True, **CSV_DIALECT), path, name)
+        return rows.select(*(zero_fill(column).alias(column) for column in rows.columns))
+
+    matrix = WrittenMatrix(read(train, TRAIN), read(validation, VALIDATION))
+    if TARGET not in matrix.train.columns or matrix.train.columns != matrix.validation.columns:
+        raise InputError(f"Both matrix parts need the same columns, {TARGET} among them")
+    return matrix

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from spotband.learning.boosting import Fit
 from spotband.learning.settings import AGGRESSIVE, SIX_BANDS, STANDARD, TrainerSettings
 from spotband.operators.intervals import VALIDATION
-from spotband.plans import experiments, training, tuning
+from spotband.plans import experiments, regions, training, tuning
 from spotband.plans.csv_run import Extracts, run_to_report
 from spotband.plans.encoding import VARIANTS
-from spotband.plans.matrix import FeatureMatrix, build_matrices, build_matrix
+from spotband.plans.matrix import FeatureMatrix, build_matrices, build_matrix, read_matrix
 from spotband.plans.scoring import score_market
 from spotband.queries.matrices import build_and_write
 from spotband.session import scratch_folder
@@ -96,7 +96,7 @@ def compare_history_length(spark: SparkSession, folder: str) -> DataFrame:
 def model_per_region(spark: SparkSession, folder: str) -> DataFrame:
     """Validation scores of a separate standard model for every region."""
     matrix, output = _basic_matrix(spark, folder), scratch_folder(spark, "regions")
-    return experiments.train_each_region(matrix.rows, matrix.layout, QUICK_STANDARD, output)
+    return regions.train_each_region(matrix.rows, matrix.layout, QUICK_STANDARD, output)
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,5 +133,5 @@ def _train_and_score(
 ) -> DataFrame:
     """The written parts have no keys, so the keyed validation rows are scored afterwards."""
     matrix, output = build_and_write(spark, folder, variant)
-    fit = training.train_and_evaluate(spark, output, output, settings, diagnostics)
+    fit = training.train_and_evaluate(read_matrix(spark, output), output, settings, diagnostics)
     return training.Forecaster(fit.model, matrix.layout).score(matrix.part(VALIDATION))

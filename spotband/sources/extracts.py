@@ -79,15 +79,15 @@ def lines_of_folders(
 
 
 def parse_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Every line with its ``verdict`` and the typed columns of its feed.
+    """Every line with its ``verdict`` and the typed columns of its feed."""
+    parts = [*(parse_feed(lines, feed) for feed in feeds), lines_of_other_feeds(lines, feeds)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
-    Lines of any other feed get the verdict ``bad_feed``.
-    """
-    unknown = lines.where(~F.col("feed").isin([feed.name for feed in feeds])).withColumn(
-        "verdict", F.when(_holds_no_data(), SKIPPED).otherwise("bad_feed")
-    )
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, [*(parse_feed(lines, feed) for feed in feeds), unknown])
+
+def lines_of_other_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The lines that belong to none of ``feeds``; those with data get the verdict ``bad_feed``."""
+    unknown = lines.where(~F.col("feed").isin([feed.name for feed in feeds]))
+    return unknown.withColumn("verdict", F.when(_holds_no_data(), SKIPPED).otherwise("bad_feed"))
 
 
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -27,7 +27,7 @@ def read_report(folder):
 @pytest.fixture(scope="module")
 def trained(spark, one_day, tmp_path_factory):
     folder = tmp_path_factory.mktemp("trained")
-    run(f"matrix --inputs {one_day} --variant directional", folder)
+    run(f"matrix --inputs {one_day} --variant tiered", folder)
     run(f"train --matrix {folder} {BRIEF}", folder)
     run(f"train --matrix {folder} {BRIEF} --preset six_regimes --cuts -9 0 40 90 400", folder)
     return folder
@@ -64,6 +64,24 @@ def test_a_matrix_from_single_region_csv_files(worked, tmp_path):
     assert train["Constraint_Voltage_Stability_Lag1"].tolist() == [-3, 0, 0, 0]
 
 
+def test_training_on_files_made_elsewhere(trained, tmp_path):
+    for part in ("train", "validation"):
+        pd.read_parquet(trained / part).to_csv(tmp_path / f"{part}.csv", index=False)
+    parts = f"--matrix {tmp_path}/train.csv --validation {tmp_path}/validation.csv"
+    run(f"train {parts} {BRIEF}", tmp_path)
+    own, usual = (read_report(folder / "standard" / "report") for folder in (tmp_path, trained))
+    assert own["support"].tolist() == usual["support"].tolist()
+
+
+def test_saved_regional_models_score_as_they_did_in_training(one_day, tmp_path):
+    run(f"per-region --inputs {one_day} {BRIEF}", tmp_path)
+    run(f"score-by-region --inputs {one_day} --models {tmp_path}", tmp_path / "again")
+    first, again = (pd.read_parquet(each / "scores") for each in (tmp_path, tmp_path / "again"))
+    both = first.merge(again, on=["price_seq", "summary_seq"])
+    assert len(again) > len(both) == len(first)
+    assert list(map(list, both["probability_x"])) == list(map(list, both["probability_y"]))
+
+
 def test_a_missing_input_gives_status_one(tmp_path, caplog):
     assert main(["matrix", "--inputs", str(tmp_path), "--output", str(tmp_path)]) == 1
     assert "dispatch_price is missing" in caplog.text
@@ -79,7 +97,6 @@ def test_a_frozen_layout_can_be_applied_again(one_day, tmp_path):
     ("command", "expected"),
     [
         ("score --inputs {tables} --model {model}", "scores"),
-        ("per-region --inputs {tables} " + BRIEF, "models"),
         ("backtest --inputs {tables} --folds 2 " + BRIEF, "report"),
         ("tune --inputs {tables} --depths 1 2 --rates 0.1 --spike-weights 1 " + BRIEF, "trials"),
         ("csv-matrix --lookup {csv}/lookup.csv " + FOLDERS, "quarantine"),
