@@ -18,6 +18,7 @@ from spotband.operators.ordering import (
     range_blocks,
     running_sums,
 )
+from spotband.session import checkpoint
 
 TRAIN_RATIO = 0.8
 TRAIN, VALIDATION = "train", "validation"
@@ -111,34 +112,32 @@ def split_at(train_rows: Column) -> Column:
     return F.when(F.col("position") < train_rows, TRAIN).otherwise(VALIDATION)
 
 
-def distinct_intervals(spine: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct times, each with its 0-based ``position`` and their number, per ``by`` key."""
-    times = day_blocks(spine.select(*by, TIME).distinct())
-    return running_sums(times, by, [TIME], {"seen": F.lit(1)}).select(
-        *by,
-        TIME,
-        (F.col("seen") - 1).alias("position"),
-        F.col("seen_total").alias("distinct_times"),
-    )
+def number_times(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each time's 0-based ``position`` and the number of ``distinct_times``, per ``by`` key.
 
+    ``rows`` must hold one row per key and time.
+    """
+    counted = running_sums(day_blocks(rows), by, [TIME], {"position": F.lit(1)})
+    numbered = counted.withColumn("position", F.col("position") - 1)
+    return numbered.withColumnRenamed("position_total", "distinct_times")
 
-def split_boundaries(
-    spine: DataFrame, ratio: float = TRAIN_RATIO, by: Sequence[str] = ()
-) -> DataFrame:
-    """The first time after the training period, as ``boundary``, per ``by`` key.
+
+def distinct_intervals(spine: DataFrame) -> DataFrame:
+    """The distinct times of all regions, numbered."""
+    return number_times(checkpoint(spine.select(TIME).distinct()))
+
+
+def boundary_position(ratio: float) -> Column:
+    """Among numbered times, the position of the first one after the training period.
 
     This counts distinct times rather than rows, so no interval falls on both sides.
     """
     if not 0 <= ratio < 1:
         raise ValueError(f"A boundary needs a train ratio from 0 to below 1, not {ratio}")
-    return (
-        distinct_intervals(spine, by)
-        .where(F.col("position") == F.floor(F.col("distinct_times") * ratio))
-        .select(*by, "distinct_times", F.col(TIME).alias("boundary"))
-    )
+    return F.floor(F.col("distinct_times") * ratio)
 
 
 def split_boundary(spine: DataFrame, ratio: float = TRAIN_RATIO) -> datetime | None:
-    """The boundary over all regions, or ``None`` for an empty spine."""
-    found = split_boundaries(spine, ratio).collect()
-    return found[0].boundary if found else None
+    """The first time after the training period, or ``None`` for an empty spine."""
+    found = distinct_intervals(spine).where(F.col("position") == boundary_position(ratio)).collect()
+    return found[0][TIME] if found else None

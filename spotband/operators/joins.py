@@ -31,17 +31,15 @@ def join_on_hash(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str)
 
 
 def join_side_table(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Compute ``side`` once and broadcast it if it measures small; otherwise shuffle both inputs.
-
-    The columns of ``side`` must be strings or of fixed width.
-    """
-    side = checkpoint(side)
-    if _size_in_bytes(side) <= BROADCAST_LIMIT_BYTES:
-        side = F.broadcast(side)
-    return join_on_hash(rows, side, on, how)
+    """Compute ``side`` once and broadcast it if it is small; otherwise shuffle both inputs."""
+    return join_on_hash(rows, broadcast_if_small(checkpoint(side)), on, how)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    row_size = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(rows.columns)
-    return rows.agg(F.sum(row_size)).collect()[0][0] or 0
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure checkpointed rows of strings and fixed-width values, and mark them for broadcast if
+    they stay within the limit.
+    """
+    texts = [field.name for field in stored.schema if isinstance(field.dataType, StringType)]
+    row_size = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(stored.columns)
+    size = stored.agg(F.sum(row_size)).collect()[0][0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored

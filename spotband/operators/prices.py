@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spotband.columns import INTERVAL, REGION, TIME
 from spotband.functions.regimes import THREE_REGIMES, Regimes
 from spotband.functions.times import day_of, month_of
-from spotband.functions.values import is_binding, nan_to_null, ratio, zero_fill
+from spotband.functions.values import constant, is_binding, nan_to_null, ratio, zero_fill
+from spotband.operators.constraints import fit_vocabulary, pivot_sum
 from spotband.operators.intervals import current_prices, has_interval, with_previous_interval
 from spotband.operators.joins import join_on_hash
 from spotband.operators.metrics import confusion_counts, confusion_grid
@@ -83,30 +84,22 @@ def binding_before_regimes(
     prices: DataFrame, classified: DataFrame, regimes: Regimes = THREE_REGIMES
 ) -> DataFrame:
     """Per category and regime, the share of intervals just before that regime in which it binds."""
-    followed = checkpoint(
-        _successions(prices).select(
-            REGION, F.col("previous")[TIME].alias(TIME), regimes.label("rrp").alias("next_label")
-        )
+    categories = fit_vocabulary(classified)
+    as_counts = classified.where(is_binding("marginalvalue")).withColumn("marginalvalue", F.lit(1))
+    followed = _successions(prices).select(
+        REGION, F.col("previous")[TIME].alias(TIME), regimes.label("rrp").alias("next_label")
     )
-    # Records that do not bind lose their interval, and so leave one row per category.
-    binds = is_binding("marginalvalue") & has_interval()
-    bindings = classified.select(
-        "category", *(F.when(binds, F.col(name)).alias(name) for name in INTERVAL)
-    ).distinct()
-    by_label = F.array(*(F.count_if(F.col("next_label") == i) for i in range(regimes.count)))
-    binding = (
-        join_on_hash(bindings, followed, INTERVAL, "left")
-        .groupBy("category")
-        .agg(by_label.alias("by_label"))
-        .select("category", F.posexplode("by_label").alias("next_label", "binding_intervals"))
+    per_category = F.array(*(F.count_if(F.col("totals")[i] > 0) for i in range(len(categories))))
+    named = F.map_from_arrays(
+        constant(list(categories), "array<string>"), per_category.cast("array<bigint>")
     )
-    totals = followed.groupBy("next_label").agg(F.count("*").alias("intervals"))
-    return binding.join(totals, "next_label").select(
-        "category",
-        "next_label",
-        "intervals",
-        "binding_intervals",
-        ratio("binding_intervals", "intervals").alias("binding_share"),
+    return (
+        join_on_hash(followed, pivot_sum(as_counts, categories), INTERVAL, "left")
+        .groupBy("next_label")
+        .agg(F.count("*").alias("intervals"), named.alias("binding"))
+        .select("*", F.explode("binding").alias("category", "binding_intervals"))
+        .select("category", "next_label", "intervals", "binding_intervals")
+        .withColumn("binding_share", ratio("binding_intervals", "intervals"))
     )
 
 

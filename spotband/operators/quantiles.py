@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotband.operators.joins import join_side_table
+from spotband.operators.joins import broadcast_if_small, join_on_hash
 from spotband.operators.ordering import range_blocks, running_sums
 from spotband.session import checkpoint
 
@@ -81,9 +81,8 @@ def _bins_holding(
 def _rank_values(binned: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:
     """The distinct values of ``bins``; ``reached`` counts the bin's values up to each of them."""
     keys = [*by, "bin"]
-    counted = (
-        join_side_table(binned, bins, keys, "inner").groupBy(*keys, "n", "below", "value").count()
-    )
+    candidates = join_on_hash(binned, broadcast_if_small(bins), keys, "inner")
+    counted = candidates.groupBy(*keys, "n", "below", "value").count()
     if bins.where(F.col("size") > CROWDED_BIN).isEmpty():
         in_bin = Window.partitionBy(*keys).orderBy("value")
         return counted.withColumn("reached", F.sum("count").over(in_bin))

@@ -1,10 +1,9 @@
 """Price spikes, and the constraints that weigh most while they last."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotband.columns import INTERVAL, REGION, TIME
@@ -13,56 +12,55 @@ from spotband.functions.times import interval_length
 from spotband.functions.values import exact_magnitude, wall_clock, zero_fill
 from spotband.operators.intervals import (
     TRAIN_RATIO,
+    boundary_position,
     current_prices,
-    split_boundaries,
+    has_interval,
+    number_times,
     split_boundary,
     with_previous_interval,
 )
-from spotband.operators.joins import join_side_table
+from spotband.operators.joins import broadcast_if_small, join_on_hash, join_side_table
 from spotband.operators.ordering import day_blocks, running_sums
 from spotband.session import checkpoint
 
 TOP_K = 20
 
 
-def spike_intervals(spine: DataFrame, min_price: float = SPIKE_PRICE) -> DataFrame:
-    """The distinct intervals in which some joined price reaches ``min_price``."""
-    return spine.where(F.col("rrp") >= min_price).select(*INTERVAL).distinct()
-
-
 def spikes_around_boundary(spine: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
     """One row: the end of the training period and the number of spikes on either side of it."""
-    found = split_boundaries(spine, ratio).collect()
-    distinct_times, boundary = found[0] if found else (0, None)
-    in_training = F.col(TIME) < wall_clock(boundary)
-    return spike_intervals(spine).agg(
-        F.lit(distinct_times).cast("bigint").alias("distinct_times"),
-        wall_clock(boundary).alias("boundary"),
-        F.count_if(in_training).alias("train_spikes"),
-        F.count_if(~in_training).alias("later_spikes"),
+    outline = _times_and_spikes(spine, SPIKE_PRICE)
+    boundary = wall_clock(split_boundary(outline, ratio))
+    return outline.agg(
+        F.count_distinct(TIME).alias("distinct_times"),
+        boundary.alias("boundary"),
+        F.count_if(has_interval() & (F.col(TIME) < boundary)).alias("train_spikes"),
+        F.count_if(has_interval() & (F.col(TIME) >= boundary)).alias("later_spikes"),
     )
 
 
+def filter_training_spikes(
+    spine: DataFrame, ratio: float = TRAIN_RATIO, min_price: float = SPIKE_PRICE
+) -> tuple[DataFrame, Column]:
+    """The distinct intervals before the split boundary in which some joined price reaches
+    ``min_price``, and the condition of lying before that boundary.
+    """
+    outline = _times_and_spikes(spine, min_price)
+    in_training = F.col(TIME) < wall_clock(split_boundary(outline, ratio))
+    return outline.where(has_interval() & in_training), in_training
+
+
 def semi_join_spikes(records: DataFrame, spikes: DataFrame) -> DataFrame:
     """The records with an id that lie in one of the intervals of ``spikes``."""
     identified = records.where(F.col("constraintid").isNotNull())
     return join_side_table(identified, spikes, INTERVAL, "left_semi")
 
 
-def filter_training_spikes(
-    spine: DataFrame, boundary: datetime | None, min_price: float = SPIKE_PRICE
-) -> DataFrame:
-    """The spike intervals strictly before ``boundary``."""
-    return spike_intervals(spine.where(F.col(TIME) < wall_clock(boundary)), min_price)
-
-
 def training_spike_records(
     spine: DataFrame, records: DataFrame, ratio: float = TRAIN_RATIO, min_price: float = SPIKE_PRICE
 ) -> DataFrame:
     """The records in spikes before the split boundary; later prices have no influence."""
-    boundary = split_boundary(spine, ratio)
-    earlier = records.where(F.col(TIME) < wall_clock(boundary))
-    return semi_join_spikes(earlier, filter_training_spikes(spine, boundary, min_price))
+    spikes, in_training = filter_training_spikes(spine, ratio, min_price)
+    return semi_join_spikes(records.where(in_training), spikes)
 
 
 def sum_abs_by_key(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,9 +117,12 @@ def heaviest_constraints_by_region(
     spine: DataFrame, records: DataFrame, k: int = TOP_K, ratio: float = TRAIN_RATIO
 ) -> DataFrame:
     """Each region's heaviest constraints during the spikes before its own split boundary."""
-    boundaries = split_boundaries(spine, ratio, [REGION])
-    spikes = join_side_table(spike_intervals(spine), boundaries, [REGION], "inner")
-    training_spikes = spikes.where(F.col(TIME) < F.col("boundary")).select(*INTERVAL)
+    peaks = checkpoint(spine.groupBy(*INTERVAL).agg(F.max("rrp").alias("rrp")))
+    training_spikes = (
+        number_times(peaks, [REGION])
+        .where((F.col("position") < boundary_position(ratio)) & (F.col("rrp") >= SPIKE_PRICE))
+        .select(*INTERVAL)
+    )
     scores = (
         semi_join_spikes(records, training_spikes)
         .groupBy(REGION, "constraintid")
@@ -152,7 +153,7 @@ def spike_runs(prices: DataFrame, records: DataFrame, min_price: float = SPIKE_P
     spikes = checkpoint(numbered.select(*episode, TIME, "rrp"))
 
     identified = records.where(F.col("constraintid").isNotNull())
-    in_spikes = join_side_table(identified, spikes.drop("rrp"), INTERVAL, "inner")
+    in_spikes = join_on_hash(identified, broadcast_if_small(spikes.drop("rrp")), INTERVAL, "inner")
     heaviest = top_k_ranked(sum_abs_by_key(in_spikes, [*episode, "constraintid"]), 1, episode)
     runs = spikes.groupBy(*episode).agg(
         F.min(TIME).alias("start_time"),
@@ -162,3 +163,11 @@ def spike_runs(prices: DataFrame, records: DataFrame, min_price: float = SPIKE_P
     )
     causes = heaviest.select(*episode, F.col("constraintid").alias("top_constraintid"))
     return runs.join(causes, episode, "left").drop("episode")
+
+
+def _times_and_spikes(spine: DataFrame, min_price: float) -> DataFrame:
+    """The spike intervals, and every other time under a null region: all that the boundary and the
+    spikes need, from a single join.
+    """
+    spike_region = F.when(F.col("rrp") >= min_price, F.col(REGION))
+    return checkpoint(spine.select(spike_region.alias(REGION), TIME).distinct())

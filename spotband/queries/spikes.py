@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotband.operators import spikes
 from spotband.operators.constraints import classify_records
-from spotband.operators.intervals import join_price_region, split_boundary
+from spotband.operators.intervals import join_price_region
 from spotband.operators.prices import binding_before_regimes
 from spotband.queries import sql
 from spotband.sources.tables import LOOKUP, PRICES, RECORDS, SUMMARIES, load_all
@@ -13,7 +13,8 @@ from spotband.sources.tables import LOOKUP, PRICES, RECORDS, SUMMARIES, load_all
 def filter_training_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The intervals of the training period in which the price spikes."""
     spine = join_price_region(*load_all(spark, folder, PRICES, SUMMARIES))
-    return spikes.filter_training_spikes(spine, split_boundary(spine))
+    intervals, _ = spikes.filter_training_spikes(spine)
+    return intervals
 
 
 TRAINING_SPIKES_SQL = f"WITH {sql.SPIKE_RECORDS} SELECT * FROM spikes"
