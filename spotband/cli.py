@@ -225,13 +225,13 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a subcommand. A missing or malformed input is reported in one line, with status 1."""
+    """Run a subcommand. A bad input or an occupied output is reported in one line: status 1."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spotband").setLevel(logging.INFO)
     try:
         args.job(SparkSession.getActiveSession() or build_session(), args)
-    except tables.InputError as error:
+    except (tables.InputError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -17,10 +17,12 @@ from spotband.functions.regimes import Regimes, most_likely
 from spotband.functions.values import ColumnLike, as_column, constant, ratio
 from spotband.session import concurrently
 from spotband.sources import files
+from spotband.sources.sinks import result_folder
 from spotband.sources.tables import InputError, small_table
 
 FEATURES = "features"
 DESCRIPTION = "model.json"
+BOOSTER = "booster-{}"
 
 NODE_SCHEMA = (
     "label int, round int, node int, feature int, threshold double, "
@@ -85,17 +87,18 @@ class RegimeModel:
             "features": self.features,
             **extra,
         }
-        writes = (
-            partial(booster.write().overwrite().save, _booster_path(folder, label))
-            for label, booster in self.boosters.items()
-        )
+
+        def write(label: int) -> None:
+            path = result_folder(spark, folder, BOOSTER.format(label))
+            self.boosters[label].write().overwrite().save(path)
+
         with files.finishing(spark, f"{folder}/{DESCRIPTION}", description):
-            concurrently(spark, writes)
+            concurrently(spark, (partial(write, label) for label in self.boosters))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RegimeModel":
         saved = read_description(spark, folder)
-        paths = [_booster_path(folder, label) for label in saved["labels"]]
+        paths = [f"{folder}/{BOOSTER.format(label)}" for label in saved["labels"]]
         boosters = concurrently(spark, (partial(GBTClassificationModel.load, p) for p in paths))
         return cls(
             Regimes.from_json(saved),
@@ -111,7 +114,7 @@ class RegimeModel:
         """
         nodes = small_table(spark, [], NODE_SCHEMA)
         for label, booster in self.boosters.items():
-            saved = spark.read.schema(SAVED_NODES).parquet(f"{_booster_path(folder, label)}/data")
+            saved = spark.read.schema(SAVED_NODES).parquet(f"{folder}/{BOOSTER.format(label)}/data")
             node = F.col("nodeData")
             scale = constant(booster.treeWeights, "array<double>")[F.col("treeID")]
             nodes = nodes.union(
@@ -160,7 +163,3 @@ def feature_gains(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
         .withColumn("gain", ratio("total_gain", "splits"))
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("gain"), "feature")))
     )
-
-
-def _booster_path(folder: str, label: int) -> str:
-    return f"{folder}/booster-{label}"

@@ -12,7 +12,7 @@ from spotband.functions.values import as_column, nan_to_null
 from spotband.operators.joins import join_on_hash
 from spotband.operators.ordering import (
     Numbered,
-    day_blocks,
+    interval_blocks,
     lag_rows,
     number_rows,
     range_blocks,
@@ -74,7 +74,8 @@ def with_previous_interval(intervals: DataFrame, values: Sequence[str] = ()) ->
 
     ``intervals`` must hold one row per region and time.
     """
-    return lag_rows(day_blocks(intervals), [REGION], [TIME], [TIME, *values], {"previous": 1})
+    blocked = interval_blocks(intervals, [REGION])
+    return lag_rows(blocked, [REGION], [TIME], [TIME, *values], {"previous": 1})
 
 
 def lag_features(
@@ -117,7 +118,7 @@ def number_times(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``rows`` must hold one row per key and time.
     """
-    counted = running_sums(day_blocks(rows), by, [TIME], {"position": F.lit(1)})
+    counted = running_sums(interval_blocks(rows, by), by, [TIME], {"position": F.lit(1)})
     numbered = counted.withColumn("position", F.col("position") - 1)
     return numbered.withColumnRenamed("position_total", "distinct_times")
 

@@ -2,10 +2,8 @@
 
 A window partitioned by region would send a whole region to one task. These operators cut every
 series into *blocks*, do the window work inside each block, and pass only a few rows per block to a
-second window that links the blocks. A block is any column that never falls along the series:
-
-* the calendar day, for series with one row per time, where the clock limits a block's size;
-* a sampled key range (:func:`range_blocks`), which stays balanced under any skew.
+second window that links the blocks. A block is any column that never falls along the series;
+:func:`interval_blocks` and :func:`range_blocks` add one that stays small under any skew.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotband.columns import TIME
-from spotband.functions.times import day_of
+from spotband.functions.times import day_of, is_off_grid
 from spotband.functions.values import ColumnLike, as_column, constant
 from spotband.session import checkpoint
 
 BLOCK = "_block"
+# A natural group, such as a day or a histogram bin, is cut into ranges beyond this many rows.
+CROWDED_BLOCK = 2_000_000
 
 
 class Numbered(NamedTuple):
@@ -29,9 +29,16 @@ class Numbered(NamedTuple):
     total: int
 
 
-def day_blocks(intervals: DataFrame) -> DataFrame:
-    """Use the calendar day as the block. Only for rows that are distinct per series and time."""
-    return intervals.withColumn(BLOCK, day_of(TIME))
+def interval_blocks(intervals: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Cut rows that are distinct per series and time into calendar days, which needs no shuffle.
+
+    The grid allows a day 288 rows. Only off-grid times can crowd it, so they are counted, and if
+    some day has too many the rows are cut into ranges instead.
+    """
+    strays = intervals.where(is_off_grid(TIME)).groupBy(*series, day_of(TIME)).count()
+    if strays.where(F.col("count") > CROWDED_BLOCK).isEmpty():
+        return intervals.withColumn(BLOCK, day_of(TIME))
+    return range_blocks(intervals, [*series, TIME])
 
 
 def range_blocks(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotband.operators.joins import broadcast_if_small, join_on_hash
-from spotband.operators.ordering import range_blocks, running_sums
+from spotband.operators.ordering import CROWDED_BLOCK, range_blocks, running_sums
 from spotband.session import checkpoint
 
 # Bins per unit of log(1 + |value|); all finite doubles fit in about 180,000 of them.
 BINS_PER_LOG_UNIT = 128
-# A bin with more values than this is ranked across several tasks.
-CROWDED_BIN = 2_000_000
 # The sketch's rank error is the inverse of this.
 SKETCH_ACCURACY = 10_000
 
@@ -83,7 +81,7 @@ def _rank_values(binned: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataF
     keys = [*by, "bin"]
     candidates = join_on_hash(binned, broadcast_if_small(bins), keys, "inner")
     counted = candidates.groupBy(*keys, "n", "below", "value").count()
-    if bins.where(F.col("size") > CROWDED_BIN).isEmpty():
+    if bins.where(F.col("size") > CROWDED_BLOCK).isEmpty():
         in_bin = Window.partitionBy(*keys).orderBy("value")
         return counted.withColumn("reached", F.sum("count").over(in_bin))
     blocked = range_blocks(counted, [*keys, "value"])

@@ -20,7 +20,7 @@ from spotband.operators.intervals import (
     with_previous_interval,
 )
 from spotband.operators.joins import broadcast_if_small, join_on_hash, join_side_table
-from spotband.operators.ordering import day_blocks, running_sums
+from spotband.operators.ordering import interval_blocks, running_sums
 from spotband.session import checkpoint
 
 TOP_K = 20
@@ -149,7 +149,8 @@ def spike_runs(prices: DataFrame, records: DataFrame, min_price: float = SPIKE_P
             *INTERVAL, "rrp", F.when(continues, 0).otherwise(1).alias("starts")
         )
     )
-    numbered = running_sums(day_blocks(flagged), [REGION], [TIME], {"episode": F.col("starts")})
+    blocked = interval_blocks(flagged, [REGION])
+    numbered = running_sums(blocked, [REGION], [TIME], {"episode": F.col("starts")})
     spikes = checkpoint(numbered.select(*episode, TIME, "rrp"))
 
     identified = records.where(F.col("constraintid").isNotNull())

@@ -18,7 +18,7 @@ from spotband.operators.intervals import TRAIN_RATIO, VALIDATION
 from spotband.operators.metrics import report_per_group
 from spotband.plans.matrix import MatrixLayout, transform_market
 from spotband.sources import files
-from spotband.sources.sinks import write_parquet
+from spotband.sources.sinks import result_folder, write_parquet
 from spotband.sources.tables import Market
 
 MODELS = "models"
@@ -37,13 +37,13 @@ def train_each_region(
 
     Writes ``models`` with a folder per region, the validation ``scores`` and a ``report``.
     """
-    regimes = settings.regimes
+    spark, regimes = rows.sparkSession, settings.regimes
     examples = _examples(rows, layout, regimes, train_ratio)
     nodes = fit_regional_nodes(examples, layout.feature_names, settings)
     description = {**regimes.to_json(), "layout": layout.to_json()}
-    with files.finishing(rows.sparkSession, f"{output}/{DESCRIPTION}", description):
+    with files.finishing(spark, f"{output}/{DESCRIPTION}", description):
         writer = nodes.withColumn(FOLDER_COLUMN, F.col(REGION)).write.partitionBy(FOLDER_COLUMN)
-        writer.mode("overwrite").parquet(f"{output}/{MODELS}")
+        writer.mode("overwrite").parquet(result_folder(spark, output, MODELS))
 
     scores = _write_scores(examples.where(F.col("split") == VALIDATION), regimes, output, output)
     write_parquet(report_per_group(scores.dropna(), regimes, REGION), output, "report")

@@ -1,25 +1,36 @@
 """Result tables.
 
-Every result gets a named subfolder of the job's output folder. A rerun replaces that result and
-leaves the output folder, and anything else in it, alone.
+Every result gets a named subfolder of the job's output folder. A rerun replaces that result. It
+never touches the output folder itself or anything in it that this library did not write.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spotband.functions.values import ColumnLike
+from spotband.sources import files
 from spotband.sources.tables import CSV_DIALECT
 
 
+def result_folder(spark: SparkSession, output: str, name: str) -> str:
+    """The path ``output/name``, marked as a result that later runs may replace."""
+    path, mark = f"{output}/{name}", f"{output}/.{name}.spotband"
+    if not files.exists(spark, mark):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier result and will not be replaced")
+        files.write_json(spark, mark, name)
+    return path
+
+
 def write_parquet(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write ``output/name`` as Parquet and return a reader of what was written."""
-    path = f"{output}/{name}"
+    path = result_folder(rows.sparkSession, output, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write ``output/name`` as CSV files with headers and return a reader of what was written."""
-    path = f"{output}/{name}"
+    path = result_folder(rows.sparkSession, output, name)
     options = {"header": "true", **CSV_DIALECT}
     rows.write.mode("overwrite").options(**options).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**options).csv(path)

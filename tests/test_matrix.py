@@ -141,6 +141,14 @@ def test_written_parts_are_numeric_in_time_order_and_replaced(basic, tmp_path, f
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_of_other_origin_is_never_replaced(basic, tmp_path):
+    (tmp_path / "train").mkdir()
+    (tmp_path / "train" / "timetable.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_matrix(basic, str(tmp_path))
+    assert (tmp_path / "train" / "timetable.txt").exists()
+
+
 def test_a_half_replaced_matrix_cannot_be_read(spark, basic, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

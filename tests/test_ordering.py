@@ -1,15 +1,17 @@
 """The block-wise operators against plain Python over the whole series."""
 
 import random
+from datetime import timedelta
 from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spotband.operators import quantiles
+from spotband.operators import ordering, quantiles
 from spotband.operators.ordering import BLOCK, lag_rows, number_rows, range_blocks, running_sums
 from spotband.sources.tables import small_table
+from tests.markets import at
 
 SCHEMA = "series string, step int, value int"
 
@@ -77,9 +79,18 @@ def test_one_hot_key_is_spread_over_all_blocks(spark):
     assert max(size for _, size in sizes) < 1500
 
 
-@pytest.mark.parametrize("crowded_from", [quantiles.CROWDED_BIN, 3])
+@pytest.mark.parametrize(("crowded_from", "blocks"), [(1000, 1), (100, 4)])
+def test_a_day_crowded_with_off_grid_times_is_cut_further(spark, monkeypatch, crowded_from, blocks):
+    monkeypatch.setattr(ordering, "CROWDED_BLOCK", crowded_from)
+    burst = [("R1", at(0) + timedelta(microseconds=i)) for i in range(400)]
+    intervals = small_table(spark, burst, "regionid string, settlementdate timestamp_ntz")
+    blocked = ordering.interval_blocks(intervals, ["regionid"])
+    assert blocked.select(BLOCK).distinct().count() == blocks
+
+
+@pytest.mark.parametrize("crowded_from", [quantiles.CROWDED_BLOCK, 3])
 def test_exact_quantiles_equal_numpy(spark, monkeypatch, crowded_from):
-    monkeypatch.setattr(quantiles, "CROWDED_BIN", crowded_from)
+    monkeypatch.setattr(quantiles, "CROWDED_BLOCK", crowded_from)
     rng = np.random.default_rng(3)
     groups = {
         "heavy tail": rng.standard_cauchy(1001),
