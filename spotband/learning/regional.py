@@ -1,8 +1,8 @@
 """One model per region, for any number of regions of any size.
 
 Regions that fit comfortably in a task are all trained in one grouped stage. A larger region never
-meets in one task: MLlib trains it across the cluster. Either way the result is rows of one table of
-tree nodes, so no model passes through the application's memory for longer than its own fit.
+meets in one task: MLlib trains it across the cluster. Either way a model becomes rows of one table
+of tree nodes, which is joined to the rows to be scored rather than collected.
 """
 
 from collections.abc import Sequence

@@ -7,8 +7,9 @@ from spotband.functions.regimes import SIX_REGIMES, THREE_REGIMES, Regimes
 
 @dataclass(frozen=True)
 class TrainerSettings:
-    """``name`` is the subfolder for the trainer's outputs, so presets never overwrite each other.
+    """How to train a model.
 
+    ``name`` is the subfolder for the trainer's outputs, so presets never overwrite each other.
     Classes are weighted equally, and the top regime by ``spike_weight`` on top of that. The search
     for the best round ends after ``patience`` rounds without a lower validation loss.
     ``min_leaf_rows`` keeps a tree from memorising a handful of heavily weighted spikes.

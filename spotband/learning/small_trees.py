@@ -79,7 +79,11 @@ def _grow_tree(
     scale: float,
     settings: Mapping[str, float],
 ) -> list[tuple]:
-    """A weighted least-squares tree over the rows that have weight, numbered level by level."""
+    """A weighted least-squares tree over the rows that have weight, numbered level by level.
+
+    For every feature and bin edge, ``size``, ``mass`` and ``pull`` are the number, the weight and
+    the weighted deviation from the node's mean of the rows that would go left.
+    """
     width = max(map(len, edges))
     waiting, tree = [(np.flatnonzero(weight), 0)], []
     for node, (rows, level) in enumerate(waiting):

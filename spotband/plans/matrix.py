@@ -43,8 +43,10 @@ MANIFEST = "matrix.json"
 
 @dataclass(frozen=True)
 class MatrixSettings:
-    """``ties_by_value`` orders rows of one region and time by their values instead of by arrival,
-    for inputs whose order of arrival means nothing.
+    """How many rows to lag by, and which share of the rows trains.
+
+    ``ties_by_value`` orders rows of one region and time by their values instead of by arrival, for
+    inputs whose order of arrival means nothing.
     """
 
     steps: int = 1

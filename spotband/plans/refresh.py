@@ -67,6 +67,7 @@ class MatrixStore(Store):
 
     Constraint totals are stored in the order in which their categories first arrived. A new
     category therefore rewrites no history: older arrays are just shorter, and read as 0 there.
+    Only the declared price and summary columns are kept.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -1,4 +1,4 @@
-"""Common table expressions that several reference SQL statements share (DuckDB dialect)."""
+"""Common table expressions that the queries' SQL statements share (DuckDB dialect)."""
 
 
 def present(value: str) -> str:

@@ -11,7 +11,6 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +30,9 @@ UNDATED = "undated"
 MAX_FOLDERS_PER_DAY = 16
 
 
-def days_of(*tables: DataFrame) -> set[str]:
-    """The calendar days on which any of the tables has a row, as ISO text."""
-    times = reduce(DataFrame.union, (rows.select(TIME) for rows in tables))
-    days = times.dropna().select(day_of(TIME).alias(DAY)).distinct()
+def days_of(rows: DataFrame) -> set[str]:
+    """The calendar days on which there is a row, as ISO text."""
+    days = rows.select(day_of(TIME).alias(DAY)).dropna().distinct()
     return {row[DAY] for row in days.select(F.col(DAY).cast("string")).collect()}
 
 
