@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from spotband.plans.encoding import VARIANTS
-from spotband.plans.experiments import fit_on_matrix, train_each_region
+from spotband.plans.experiments import fit_on_matrix
 from spotband.plans.matrix import build_matrix
+from spotband.plans.regions import train_each_region
 from spotband.plans.scoring import score_market
 from spotband.plans.training import Forecaster
 from spotband.queries import matrices, models, series, streams
