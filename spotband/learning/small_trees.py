@@ -24,7 +24,10 @@ def fit_nodes(
     weight = is_train * ((boost * counts.sum() / (len(counts) * counts)) @ is_label)
 
     levels = np.linspace(0, 1, settings["bins"])
-    edges = [np.unique(np.quantile(each, levels, method="lower")) for each in features[is_train].T]
+    edges = [
+        np.unique(np.quantile(values, levels, weights=weight[is_train], method="inverted_cdf"))
+        for values in features[is_train].T
+    ]
     bins = np.stack([np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)])
 
     signs, margins = np.where(is_label, 1.0, -1.0), np.zeros(is_label.shape)

@@ -248,8 +248,10 @@ def read_matrix(spark: SparkSession, folder: str) -> WrittenMatrix:
     manifest = files.read_finished(spark, f"{folder}/{MANIFEST}")
     if manifest is None:
         raise InputError(f"No completely written feature matrix in {folder}")
-    reader = spark.read.format(manifest["format"]).schema(manifest["schema"])
-    reader = reader.options(header=True, **CSV_DIALECT)
+    schema = manifest["schema"]
+    header_spans_lines = len(schema.splitlines()) > 1
+    reader = spark.read.format(manifest["format"]).schema(schema)
+    reader = reader.options(header=True, multiLine=header_spans_lines, **CSV_DIALECT)
     train, validation = (reader.load(f"{folder}/{split}") for split in (TRAIN, VALIDATION))
     return WrittenMatrix(train, validation, MatrixLayout.from_json(manifest["layout"]))
 

@@ -172,6 +172,14 @@ def test_odd_and_clashing_names_survive_a_round_trip(spark, awkward, tmp_path, f
     assert_same_rows(written.train.collect(), expected.collect())
 
 
+def test_a_category_with_a_line_break_survives_csv(spark, market, tmp_path):
+    lookup = market.lookup.withColumn("limittype", F.lit("two\nlines"))
+    built = build_matrix(replace(market, lookup=lookup))
+    write_matrix(built, str(tmp_path), "csv")
+    expected = built.part("train").select(*built.layout.wide_columns())
+    assert_same_rows(read_matrix(spark, str(tmp_path)).train.collect(), expected.collect())
+
+
 def test_numeric_matrix_and_drift_follow_from_the_keyed_rows(spark, awkward):
     _, keyed = run_sql(matrices.BASIC_MATRIX_SQL, awkward)
     flat = [(*row[5:-2], *row[-2], row[-1]) for row in keyed]
