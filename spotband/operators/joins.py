@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from spotband.session import checkpoint
+from spotband.session import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 BYTES_PER_FIELD = 16
+SALT = "_salt"
 
 
 def join_on_hash(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -35,11 +36,28 @@ def join_side_table(rows: DataFrame, side: DataFrame, on: Sequence[str], how: st
     return join_on_hash(rows, broadcast_if_small(checkpoint(side)), on, how)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure checkpointed rows of strings and fixed-width values, and mark them for broadcast if
-    they stay within the limit.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Column
+) -> DataFrame:
+    """An inner or left join to a lookup with few rows per key, in which no key can fill a task.
+
+    The rows of a key are dealt over all partitions by ``spread_by``, such as their id. A lookup row
+    is copied only to the partitions that ask for it, so rare keys are not copied at all. ``rows``
+    is read twice.
     """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn(SALT, salt)
+    copies = salted.select(*on, SALT).distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, SALT], how).drop(SALT)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark checkpointed rows for broadcast if they stay within the limit."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure checkpointed rows of strings and fixed-width values against the broadcast limit."""
     texts = [field.name for field in stored.schema if isinstance(field.dataType, StringType)]
     row_size = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(stored.columns)
-    size = stored.agg(F.sum(row_size)).collect()[0][0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+    return (stored.agg(F.sum(row_size)).collect()[0][0] or 0) <= BROADCAST_LIMIT_BYTES

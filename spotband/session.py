@@ -1,10 +1,12 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +34,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("spotband").config(map=chosen).getOrCreate()
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library; a cluster gets it by ``--py-files``."""
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, *paths]))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, registered as Spark's checkpoint directory.
 

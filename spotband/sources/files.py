@@ -30,6 +30,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI of an existing path, with the default file system and mount points resolved."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON document."""
     file_system, location = _locate(spark, path)
