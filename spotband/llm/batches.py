@@ -17,7 +17,8 @@ from spotband.session import expose_library
 ID = "doc_id"
 TEXT = "text"
 
-SLICE_BYTES = 2 << 20
+# Small enough for the arrays made from a slice to stay in the processor's cache.
+SLICE_BYTES = 256 << 10
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 

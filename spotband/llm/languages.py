@@ -86,7 +86,7 @@ def fit_languages(
             for lang in batch.column(0).unique():
                 letters, _ = _letters(texts.filter(pc.equal(batch.column(0), lang)))
                 for buckets in _ngram_buckets(letters):
-                    counts[lang.as_py()] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+                    np.add.at(counts[lang.as_py()], buckets, 1)
         for lang, by_bucket in counts.items():
             seen = np.flatnonzero(by_bucket[1:]) + 1
             yield pa.repeat(lang, len(seen)), seen, by_bucket[seen]

@@ -10,6 +10,7 @@ import heapq
 from collections.abc import Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 LONG_WORD = 48
@@ -24,8 +25,8 @@ class PairAgenda:
 
     def __init__(self, merges: Mapping[tuple[int, int], tuple[int, int]]):
         self.merges = merges
-        packed = sorted((_pack(*pair), _pack(*merge)) for pair, merge in merges.items())
-        self.pairs, self.entries = np.array([*packed, (NO_MERGE, NO_MERGE)]).T.copy()
+        self.pairs = pd.Index([_pack(*pair) for pair in merges], np.int64)
+        self.entries = np.array([*(_pack(*merge) for merge in merges.values()), NO_MERGE])
 
     def merge_words(self, symbols: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """The final symbols of words that lie one after another in ``symbols``."""
@@ -74,8 +75,10 @@ class PairAgenda:
         best = (agendas >> SYMBOL_BITS).argmin(axis=1)
         entries = agendas[np.arange(len(rows)), best]
         busy = entries != NO_MERGE
+        stays = busy[:, None] & (np.arange(rows.shape[1]) != best[:, None])
         best, words = best[busy], np.arange(busy.sum())
-        rows, agendas = _without(rows[busy], best), _without(agendas[busy], best)
+        rows = rows[stays].reshape(len(words), rows.shape[1] - 1)
+        agendas = agendas[stays[:, :-1]].reshape(len(words), agendas.shape[1] - 1)
         rows[words, best] = entries[busy] & SYMBOL_MASK
         for place in (best - 1, best):
             inside = (place >= 0) & (place < agendas.shape[1])
@@ -84,15 +87,9 @@ class PairAgenda:
         return busy, rows, agendas
 
     def _entries(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = _pack(left, right)
-        places = np.searchsorted(self.pairs, pairs)
-        return np.where(self.pairs[places] == pairs, self.entries[places], NO_MERGE)
+        """An unknown pair has the place -1, where ``NO_MERGE`` stands."""
+        return self.entries[self.pairs.get_indexer(_pack(left, right).ravel())]
 
 
 def _pack(high: int | np.ndarray, low: int | np.ndarray) -> int | np.ndarray:
     return high << SYMBOL_BITS | low
-
-
-def _without(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The rows without the element at each one's place."""
-    return np.where(np.arange(rows.shape[1] - 1) < places[:, None], rows[:, :-1], rows[:, 1:])

@@ -28,8 +28,6 @@ MEASURES = (
     "n_passage_words",
     "longest_repeat",
 )
-# Small enough for the sorting to stay in the processor's cache.
-SORTED_AT_ONCE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -97,7 +95,7 @@ def _measured(
         return [pa.StructArray.from_arrays(_measure(texts, rules), MEASURES)]
 
     added = f"{name} struct<{', '.join(f'{measure}: bigint' for measure in MEASURES)}>"
-    return annotate(docs, text, measure_repetition, added, keep, slice_bytes=SORTED_AT_ONCE_BYTES)
+    return annotate(docs, text, measure_repetition, added, keep)
 
 
 def _measure(texts: pa.StringArray, rules: QualityRules) -> list[np.ndarray]:

@@ -1,6 +1,6 @@
 """Finding and redacting credentials through a trigram inverted index.
 
-The index is partitioned by document, as in code search engines: each segment of a few megabytes has
+The index is partitioned by document, as in code search engines: each segment of documents has
 its own postings. Every rule's Boolean trigram query is answered from them, and its regular
 expression runs only on the candidates; a rule without mandatory trigrams runs on every text. A scan
 builds and asks the index in one pass without a shuffle, so no frequent trigram can crowd a task.
@@ -37,6 +37,7 @@ from spotband.operators.joins import broadcast_if_small
 from spotband.session import checkpoint
 
 PLACEHOLDER = "<SECRET>"
+STORED_SEGMENT_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def trigram_postings(docs: DataFrame, key: str = ID, text: str = TEXT) -> DataFr
 
     def index_segments(batches: Batches) -> Iterator[Columns]:
         first_segment = TaskContext.get().partitionId() << 32
-        for segment, (batch, texts) in enumerate(slices(batches, 1), first_segment):
+        segments = slices(batches, 1, STORED_SEGMENT_BYTES)
+        for segment, (batch, texts) in enumerate(segments, first_segment):
             index = SegmentIndex(utf8(texts))
             keys = pa.ListArray.from_arrays(index.offsets, batch.column(0).take(index.holders))
             yield np.full(len(keys), segment), index.trigrams, keys

@@ -27,7 +27,7 @@ from spotband.llm.words import expand_words
 from spotband.session import expose_library
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-ENCODED_AT_ONCE_BYTES = 4 << 20
+ENCODED_AT_ONCE_BYTES = 1 << 20
 DECODED_AT_ONCE_IDS = 1 << 20
 
 # The library gives one replacement character for each byte that is not part of a character.

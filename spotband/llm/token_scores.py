@@ -7,7 +7,7 @@ most frequent token has just one row per block, so no key is hot.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,7 +22,9 @@ from spotband.llm.batches import ID, ROW_BYTES, TEXT, Batches, Columns, map_batc
 from spotband.session import expose_library
 
 BLOCK_BYTES = 64 << 20
-LOOKED_UP_AT_ONCE_BYTES = 4 << 20
+# Texts are split in slices that stay in the processor's cache, and hashed in much longer runs.
+SPLIT_AT_ONCE_BYTES = 64 << 10
+HASHED_AT_ONCE = 3_000_000
 # A task hands on its partial counts when it holds so many distinct tokens.
 COUNTED_AT_ONCE = 1_000_000
 
@@ -46,11 +48,11 @@ def count_tokens(docs: DataFrame, tokens: Tokens, text: str = TEXT) -> DataFrame
     """Every distinct ``token`` and its count ``n``; tasks add up their own before the shuffle."""
 
     def count_in_task(batches: Batches) -> Iterator[Columns]:
-        for counts in _partial_counts(slices(batches, 0), tokens):
+        for counts in _partial_counts(batches, tokens):
             yield from (batch.columns for batch in counts.to_batches(1 << 16))
 
     schema = f"token {tokens.data_type}, n bigint"
-    partial = map_batches(docs.select(valid_text(text)), count_in_task, schema)
+    partial = map_batches(docs.select(valid_text(text).alias(TEXT)), count_in_task, schema)
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 
@@ -95,7 +97,7 @@ def _answers(blocks: GroupedData, table: TokenTable, column: str) -> DataFrame:
     tokens = table.tokens
 
     def distinct_tokens(block: pa.Table) -> pa.Table:
-        counts = pa.concat_tables(_partial_counts(slices(block.to_batches(), TEXT), tokens))
+        counts = pa.concat_tables(_partial_counts(block.to_batches(), tokens))
         wanted = pc.unique(counts["token"])
         return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "token": wanted})
 
@@ -103,35 +105,42 @@ def _answers(blocks: GroupedData, table: TokenTable, column: str) -> DataFrame:
     return wanted.join(table.rows, "token").withColumnRenamed("token", column)
 
 
-def _partial_counts(
-    pieces: Iterable[tuple[pa.RecordBatch, pa.StringArray]], tokens: Tokens
-) -> Iterator[pa.Table]:
-    def added(tables: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(tables).group_by("token", use_threads=False)
-        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-
-    held: list[pa.Table] = []
-    for _, texts in pieces:
-        held.append(pa.table(pc.value_counts(tokens.split(texts).values).flatten(), ["token", "n"]))
-        if sum(map(len, held[1:])) > COUNTED_AT_ONCE:
-            held = [added(held)]
-            if len(held[0]) > COUNTED_AT_ONCE:
-                yield held.pop()
+def _token_runs(batches: Batches, tokens: Tokens) -> Iterator[pa.ChunkedArray]:
+    """The token lists of consecutive texts, a bounded number of tokens at a time."""
+    run, size = [], 0
+    for _, texts in slices(batches, TEXT, SPLIT_AT_ONCE_BYTES):
+        run.append(tokens.split(texts))
+        if (size := size + len(run[-1].values)) >= HASHED_AT_ONCE:
+            yield pa.chunked_array(run)
+            run, size = [], 0
+    if run:
+        yield pa.chunked_array(run)
+
+
+def _partial_counts(batches: Batches, tokens: Tokens) -> Iterator[pa.Table]:
+    held = None
+    for run in _token_runs(batches, tokens):
+        counts = pa.table(pc.value_counts(pc.list_flatten(run)).flatten(), ["token", "n"])
+        if held:
+            both = pa.concat_tables([held, counts]).group_by("token", use_threads=False)
+            counts = both.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        if len(held := counts) > COUNTED_AT_ONCE:
+            yield held
+            held = None
     if held:
-        yield added(held)
+        yield held
 
 
-def _block_scores(
-    block: pa.Table, answered: pa.Table, tokens: Tokens, unlisted: float
-) -> pa.ChunkedArray:
+def _block_scores(block: pa.Table, answered: pa.Table, tokens: Tokens, unlisted: float) -> pa.Array:
     listed, values = (column.combine_chunks() for column in answered.drop_null().columns)
     values = np.append(values.to_numpy(), unlisted)
     scores = []
-    for _, texts in slices(block.to_batches(), TEXT, LOOKED_UP_AT_ONCE_BYTES):
-        split = tokens.split(texts)
-        offsets = split.offsets.to_numpy().astype(np.int64)
-        places = pc.index_in(split.values, listed).fill_null(len(listed)).to_numpy()
-        sums = [np.add.reduceat(term, offsets[:-1]) for term in (places < len(listed), values[places])]
-        names = ["n_tokens", "n_listed", "log10_p"]
-        scores.append(pa.StructArray.from_arrays([np.diff(offsets), *sums], names))
-    return pa.chunked_array(scores)
+    for run in _token_runs(block.to_batches(), tokens):
+        found = pc.index_in(pc.list_flatten(run), listed)
+        for split in run.chunks:
+            offsets = split.offsets.to_numpy().astype(np.int64)
+            places, found = found[: offsets[-1]].fill_null(len(listed)).to_numpy(), found[offsets[-1] :]
+            terms = (places < len(listed), values[places])
+            sums = [np.diff(offsets), *(np.add.reduceat(term, offsets[:-1]) for term in terms)]
+            scores.append(pa.StructArray.from_arrays(sums, ["n_tokens", "n_listed", "log10_p"]))
+    return pa.concat_arrays(scores)
