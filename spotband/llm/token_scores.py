@@ -52,7 +52,7 @@ def count_tokens(docs: DataFrame, tokens: Tokens, text: str = TEXT) -> DataFrame
             yield from (batch.columns for batch in counts.to_batches(1 << 16))
 
     schema = f"token {tokens.data_type}, n bigint"
-    partial = map_batches(docs.select(valid_text(text).alias(TEXT)), count_in_task, schema)
+    partial = map_batches(docs.select(valid_text(text)), count_in_task, schema)
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 
@@ -69,7 +69,7 @@ def score_documents(
     texts are shuffled once, however many tables there are.
     """
     expose_library(docs.sparkSession)
-    rows = docs.select(as_column(key).alias("key"), valid_text(text).alias(TEXT))
+    rows = docs.select(valid_text(text).alias(TEXT), as_column(key).alias("key"))
     size = rows.agg(F.sum(F.zeroifnull(F.octet_length(TEXT)) + ROW_BYTES)).first()[0] or 0
     n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("key", TEXT), F.lit(n_blocks))).groupBy("block")
@@ -106,9 +106,9 @@ def _answers(blocks: GroupedData, table: TokenTable, column: str) -> DataFrame:
 
 
 def _token_runs(batches: Batches, tokens: Tokens) -> Iterator[pa.ChunkedArray]:
-    """The token lists of consecutive texts, a bounded number of tokens at a time."""
+    """The token lists of the texts in the first column, a bounded number of tokens at a time."""
     run, size = [], 0
-    for _, texts in slices(batches, TEXT, SPLIT_AT_ONCE_BYTES):
+    for _, texts in slices(batches, 0, SPLIT_AT_ONCE_BYTES):
         run.append(tokens.split(texts))
         if (size := size + len(run[-1].values)) >= HASHED_AT_ONCE:
             yield pa.chunked_array(run)
