@@ -10,6 +10,7 @@ import codecs
 import re
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -106,7 +107,7 @@ class PieceCodec:
         self.surfaces = pa.array(
             surfaces.get(id_) or library.decode([id_]).encode() for id_ in range(self.size)
         )
-        self.silent = {id_ for id_ in range(self.size) if library.is_control(id_)}
+        self.is_control = np.array([library.is_control(id_) for id_ in range(self.size)])
         adds_space = library.normalize("a").startswith(SPACE)
         self.opening = {id_ for name, id_ in self.pieces.items() if adds_space and name[0] == SPACE}
 
@@ -126,12 +127,15 @@ class PieceCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids, without the space that encoding puts before the first word."""
-        flat, offsets = ids.flatten(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.surfaces.take(flat)), b"")
-        rows, texts = np.split(flat.to_numpy(), offsets[1:-1]), []
-        for row, surface in zip(rows, joined.to_pylist(), strict=True):
-            first = next((id_ for id_ in row if id_ not in self.silent), None)
-            texts.append(surface[first in self.opening :].decode(errors="replace_each_byte"))
+        flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        # A control id shows nothing, but the bytes on its two sides do not form one character.
+        cuts = np.union1d(offsets, np.flatnonzero(self.is_control[flat]))
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, self.surfaces.take(flat)), b"")
+        stretches = [stretch.decode(errors="replace_each_byte") for stretch in joined.to_pylist()]
+        rows, texts = np.split(flat, offsets[1:-1]), []
+        for row, (start, stop) in zip(rows, pairwise(np.searchsorted(cuts, offsets)), strict=True):
+            first = next((id_ for id_ in row if not self.is_control[id_]), None)
+            texts.append("".join(stretches[start:stop])[first in self.opening :])
         decoded = pa.array(texts, pa.string())
         if self.verify:
             expected = [self.library.decode(row) if len(row) else "" for row in rows]
