@@ -87,7 +87,7 @@ def score_documents(
         return pa.table({"key": block["key"], **scores})
 
     score_type = "struct<n_tokens: bigint, n_listed: bigint, log10_p: double>"
-    schema = ", ".join([f"key {rows.dtypes[0][1]}", *(f"{name} {score_type}" for name in tables)])
+    schema = ", ".join([f"key {dict(rows.dtypes)['key']}", *(f"{name} {score_type}" for name in tables)])
     scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
     return scored.withColumnRenamed("key", key)
 
