@@ -8,7 +8,7 @@ from spotband.functions.regimes import is_valid_probability, log_loss, most_like
 from spotband.functions.times import day_of
 from spotband.functions.values import ratio
 from spotband.operators.intervals import current_prices, dedupe_last_wins, with_previous_interval
-from spotband.operators.joins import join_on_hash
+from spotband.operators.joins import join_splitting_hot_keys
 from spotband.operators.metrics import accuracy
 
 MODEL = ("model_name", "classes")
@@ -28,7 +28,7 @@ def outcomes(prices: DataFrame) -> DataFrame:
 
 def settle(predictions: DataFrame, final_prices: DataFrame) -> DataFrame:
     """Keep the predictions whose interval has a price, and give them its ``label``."""
-    joined = join_on_hash(predictions, final_prices, INTERVAL, "inner")
+    joined = join_splitting_hot_keys(predictions, final_prices, INTERVAL, "inner")
     return joined.withColumn("label", scheme_label("classes", "rrp"))
 
 
@@ -45,10 +45,11 @@ def forecast_verdicts(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
         .when(F.col("priced").isNull(), "no_price")
         .otherwise("ok")
     )
-    judged = join_on_hash(forecasts, priced, INTERVAL, "left").withColumn("verdict", verdict)
+    joined = join_splitting_hot_keys(forecasts, priced, INTERVAL, "left")
     is_ok = F.col("verdict") == "ok"
     return (
-        judged.withColumn("classes", F.when(is_ok, F.size("probability")))
+        joined.withColumn("verdict", verdict)
+        .withColumn("classes", F.when(is_ok, F.size("probability")))
         .withColumn("label", scheme_label("classes", "rrp"))
         .select(
             "forecast_seq",

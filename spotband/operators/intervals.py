@@ -9,13 +9,13 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from spotband.columns import ARRIVAL, INTERVAL, REGION, ROW_KEY, TIME
 from spotband.functions.values import as_column, nan_to_null
-from spotband.operators.joins import join_on_hash
+from spotband.operators.joins import join_side_table, join_splitting_hot_keys
 from spotband.operators.ordering import (
     Numbered,
     interval_blocks,
     lag_rows,
+    month_blocks,
     number_rows,
-    range_blocks,
     running_sums,
 )
 from spotband.session import checkpoint
@@ -47,7 +47,8 @@ def join_price_region(prices: DataFrame, summaries: DataFrame) -> DataFrame:
             columns.append(value.alias(field.name + ending))
         return rows.select(*columns)
 
-    joined = join_on_hash(side(prices, "_x"), side(summaries, "_y"), INTERVAL, "inner")
+    sides = side(prices.where(has_interval()), "_x"), side(summaries.where(has_interval()), "_y")
+    joined = join_splitting_hot_keys(*sides, INTERVAL, "inner", other_repeats=True)
     return joined.select(*ROW_KEY, *(as_column(n) for n in joined.columns if n not in ROW_KEY))
 
 
@@ -90,7 +91,15 @@ def lag_features(
     never cross regions.
     """
     order = [TIME, *tie_break]
-    return lag_rows(range_blocks(spine, [REGION, *order]), [REGION], order, [TIME, *values], lags)
+    blocked = month_blocks(checkpoint(spine), [REGION], order)
+    return lag_rows(blocked, [REGION], order, [TIME, *values], lags)
+
+
+def without_first_rows(spine: DataFrame) -> DataFrame:
+    """The spine rows that have an earlier row in their region, found without any lag."""
+    stored, place = checkpoint(spine), F.struct(TIME, *ARRIVAL)
+    firsts = stored.groupBy(REGION).agg(F.min(place).alias("first"))
+    return join_side_table(stored, firsts.select("first.*").drop(TIME), ARRIVAL, "left_anti")
 
 
 def train_size(rows: int, ratio: float) -> int:

@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from spotband.functions.values import as_column
 from spotband.session import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 BYTES_PER_FIELD = 16
 SALT = "_salt"
 
+# A key is hot from about this many rows on, as judged by a sample of this share of the rows.
+HOT_KEY_ROWS = 1_000_000
+SAMPLED_SHARE = 0.001
+# Beyond this many, a key holds under a thousandth of the rows and is left to adaptive execution.
+MAX_HOT_KEYS = 1_000
+# An input that Spark estimates to be smaller than this cannot overfill a task, whatever its keys.
+SEARCHED_FROM_BYTES = 32 << 20
+
 
 def join_on_hash(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``on`` that matches a 64-bit hash of the key first.
@@ -31,6 +40,35 @@ def join_on_hash(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     return rows.join(keyed, condition, how).drop(*aliases.values())
 
 
+def join_splitting_hot_keys(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, other_repeats: bool = False
+) -> DataFrame:
+    """:func:`join_on_hash` for two large inputs, with hot keys split whatever the session's settings.
+
+    The rows of a hot key are dealt over all partitions, and their partners copied to each. With
+    ``other_repeats``, for inner joins only, keys that are hot in ``other`` are split as well.
+    """
+    hot_here, hot_there = hot_keys(rows, on), hot_keys(other, on) if other_repeats else []
+    salts = []
+    if hot_here:
+        salts.append(f"{SALT}_of_rows")
+        rows, other = _deal_and_copy(rows, other, F.xxhash64(*on).isin(hot_here), salts[-1])
+    # A key that is hot on both sides is spread already.
+    if hot_there := list(set(hot_there) - set(hot_here)):
+        salts.append(f"{SALT}_of_other")
+        other, rows = _deal_and_copy(other, rows, F.xxhash64(*on).isin(hot_there), salts[-1])
+    return join_on_hash(rows, other, [*on, *salts], how).drop(*salts)
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys with very many rows. The sample decides only how rows are dealt out."""
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SEARCHED_FROM_BYTES:
+        return []
+    counts = rows.select(F.xxhash64(*on).alias("key")).sample(SAMPLED_SHARE, 0).groupBy("key").count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
 def join_side_table(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Compute ``side`` once and broadcast it if it is small; otherwise shuffle both inputs."""
     return join_on_hash(rows, broadcast_if_small(checkpoint(side)), on, how)
@@ -61,3 +99,12 @@ def fits_broadcast(stored: DataFrame) -> bool:
     texts = [field.name for field in stored.schema if isinstance(field.dataType, StringType)]
     row_size = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(stored.columns)
     return (stored.agg(F.sum(row_size)).collect()[0][0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def _deal_and_copy(
+    many: DataFrame, partners: DataFrame, is_hot: Column, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    salts = shuffle_partitions(many.sparkSession)
+    own = F.pmod(F.hash(*map(as_column, many.columns)), F.lit(salts))
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return many.withColumn(salt, F.when(is_hot, own).otherwise(0)), partners.withColumn(salt, every)

@@ -3,7 +3,7 @@
 A window partitioned by region would send a whole region to one task. These operators cut every
 series into *blocks*, do the window work inside each block, and pass only a few rows per block to a
 second window that links the blocks. A block is any column that never falls along the series;
-:func:`interval_blocks` and :func:`range_blocks` add one that stays small under any skew.
+the ``*_blocks`` functions add one that stays small under any skew.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotband.columns import TIME
-from spotband.functions.times import day_of, is_off_grid
+from spotband.functions.times import day_of, is_off_grid, month_of
 from spotband.functions.values import ColumnLike, as_column, constant
 from spotband.session import checkpoint
 
@@ -41,6 +41,18 @@ def interval_blocks(intervals: DataFrame, series: Sequence[str]) -> DataFrame:
     return range_blocks(intervals, [*series, TIME])
 
 
+def month_blocks(rows: DataFrame, series: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """Cut rows whose times may repeat into calendar months, which needs no shuffle.
+
+    A series then has twelve blocks a year, however many partitions there are. If repeats crowd some
+    month, the rows are cut into ranges along ``order`` instead.
+    """
+    blocked = rows.withColumn(BLOCK, month_of(TIME))
+    if blocked.groupBy(*series, BLOCK).count().where(F.col("count") > CROWDED_BLOCK).isEmpty():
+        return blocked
+    return range_blocks(rows, [*series, *order])
+
+
 def range_blocks(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     """Cut rows into blocks of about equal size along ``order``, which must identify a row.
 

@@ -50,9 +50,13 @@ def filter_training_spikes(
 
 
 def semi_join_spikes(records: DataFrame, spikes: DataFrame) -> DataFrame:
-    """The records with an id that lie in one of the intervals of ``spikes``."""
-    identified = records.where(F.col("constraintid").isNotNull())
-    return join_side_table(identified, spikes, INTERVAL, "left_semi")
+    """The records, with or without an id, that lie in one of the intervals of ``spikes``."""
+    return join_side_table(records, spikes, INTERVAL, "left_semi")
+
+
+def identified(records: DataFrame) -> DataFrame:
+    """The records that have an id, and so can be ranked."""
+    return records.where(F.col("constraintid").isNotNull())
 
 
 def training_spike_records(
@@ -84,7 +88,7 @@ def top_k_ranked(scores: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> D
 
 def heaviest_constraints(records: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` ids with the largest summed magnitudes, ranked."""
-    return top_k_ranked(sum_abs_by_key(records, ["constraintid"]), k)
+    return top_k_ranked(sum_abs_by_key(identified(records), ["constraintid"]), k)
 
 
 def heaviest_constraints_sketched(
@@ -108,7 +112,8 @@ def heaviest_constraints_sketched(
         if len(kept):
             yield pd.DataFrame({"constraintid": kept.index, "weight": kept.to_numpy()})
 
-    weights = records.select("constraintid", F.abs(zero_fill("marginalvalue")).alias("weight"))
+    weight = F.abs(zero_fill("marginalvalue")).alias("weight")
+    weights = identified(records).select("constraintid", weight)
     summaries = weights.mapInPandas(summarise, "constraintid string, weight double")
     return top_k_ranked(summaries.groupBy("constraintid").agg(F.sum("weight").alias("score")), k)
 
@@ -124,7 +129,7 @@ def heaviest_constraints_by_region(
         .select(*INTERVAL)
     )
     scores = (
-        semi_join_spikes(records, training_spikes)
+        semi_join_spikes(identified(records), training_spikes)
         .groupBy(REGION, "constraintid")
         .agg(
             F.sum(exact_magnitude("marginalvalue")).alias("score"),
@@ -153,8 +158,8 @@ def spike_runs(prices: DataFrame, records: DataFrame, min_price: float = SPIKE_P
     numbered = running_sums(blocked, [REGION], [TIME], {"episode": F.col("starts")})
     spikes = checkpoint(numbered.select(*episode, TIME, "rrp"))
 
-    identified = records.where(F.col("constraintid").isNotNull())
-    in_spikes = join_on_hash(identified, broadcast_if_small(spikes.drop("rrp")), INTERVAL, "inner")
+    places = broadcast_if_small(spikes.drop("rrp"))
+    in_spikes = join_on_hash(identified(records), places, INTERVAL, "inner")
     heaviest = top_k_ranked(sum_abs_by_key(in_spikes, [*episode, "constraintid"]), 1, episode)
     runs = spikes.groupBy(*episode).agg(
         F.min(TIME).alias("start_time"),

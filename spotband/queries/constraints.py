@@ -90,7 +90,8 @@ def binding_constraints_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def sum_abs_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every constraint's summed magnitude over the whole history."""
-    scores = spikes.sum_abs_by_key(_identified_records(spark, folder), ["constraintid"])
+    records = spikes.identified(load(spark, folder, RECORDS))
+    scores = spikes.sum_abs_by_key(records, ["constraintid"])
     return scores.withColumn("score", F.col("score").cast("double"))
 
 
@@ -100,7 +101,7 @@ FROM dispatch_constraint WHERE constraintid IS NOT NULL GROUP BY constraintid"""
 
 def top_k_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 heaviest constraints over the whole history, to set beside those of the spikes."""
-    return spikes.heaviest_constraints(_identified_records(spark, folder))
+    return spikes.heaviest_constraints(load(spark, folder, RECORDS))
 
 
 HEAVIEST_CONSTRAINTS_SQL = f"""
@@ -182,7 +183,3 @@ fitted AS (
 SELECT period, {sql.tier("from_all")} AS tier_all, {sql.tier("from_training")} AS tier_train,
     count(*) AS records
 FROM fitted GROUP BY ALL"""
-
-
-def _identified_records(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, RECORDS).where(F.col("constraintid").isNotNull())

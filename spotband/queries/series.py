@@ -14,7 +14,7 @@ from spotband.operators import intervals
 from spotband.operators.spikes import spikes_around_boundary
 from spotband.operators.weights import balanced_weights, boost_class_weight, by_label, count_labels
 from spotband.plans.experiments import persistence_scores
-from spotband.plans.matrix import coded_spine, lagged_spine
+from spotband.plans.matrix import coded_spine
 from spotband.queries import sql
 from spotband.session import concurrently, scratch_folder
 from spotband.sources.sinks import write_parquet
@@ -42,7 +42,7 @@ CODED_SPINE_SQL = f"WITH {sql.SPINE}, {sql.CODED} SELECT * FROM coded"
 
 def interval_features(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar features, the status code and both regime labels of every price row."""
-    return load(spark, folder, PRICES).select(
+    return PRICES.declared(load(spark, folder, PRICES)).select(
         "price_seq",
         *calendar_features(TIME),
         encode_status("price_status").alias("status_code"),
@@ -123,8 +123,8 @@ FROM (SELECT DISTINCT regionid, settlementdate FROM spine WHERE rrp >= 300)"""
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Every train row's regime label, class-balanced weight and spike-heavy weight."""
-    spine = zero_fill(spark, folder).select(*ROW_KEY, "rrp")
-    labelled = lagged_spine(spine).select(*ROW_KEY, THREE_REGIMES.label("rrp").alias("label"))
+    spine = zero_fill(spark, folder).select(*ROW_KEY, THREE_REGIMES.label("rrp").alias("label"))
+    labelled = intervals.without_first_rows(spine)
     train = intervals.chronological_split(labelled).rows.where(F.col("split") == intervals.TRAIN)
     balanced = balanced_weights(count_labels(train))
     aggressive = boost_class_weight(balanced, THREE_REGIMES.top, AGGRESSIVE.spike_weight)

@@ -108,14 +108,13 @@ spikes AS (
     SELECT DISTINCT regionid, settlementdate FROM spine
     WHERE rrp >= 300 AND settlementdate < (FROM boundary)),
 spike_records AS (
-    SELECT * FROM dispatch_constraint SEMI JOIN spikes USING (regionid, settlementdate)
-    WHERE constraintid IS NOT NULL)"""
+    SELECT * FROM dispatch_constraint SEMI JOIN spikes USING (regionid, settlementdate))"""
 
 TOP_IDS = f"""{SPIKE_RECORDS},
 top_ids AS (
     SELECT row_number() OVER (ORDER BY {EXACT_SCORE} DESC, constraintid)::INT AS rank,
         constraintid, {EXACT_SCORE}::DOUBLE AS score
-    FROM spike_records GROUP BY constraintid QUALIFY rank <= 20)"""
+    FROM spike_records WHERE constraintid IS NOT NULL GROUP BY constraintid QUALIFY rank <= 20)"""
 
 VARIANTS = f"""{CLASSIFIED}, {TOP_IDS},
 basic AS (FROM classified),
