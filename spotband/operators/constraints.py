@@ -13,15 +13,17 @@ from spotband.functions.categories import (
     operator_suffix,
 )
 from spotband.functions.times import month_of
-from spotband.functions.values import constant, is_binding, magnitude, nan_to_null
+from spotband.functions.values import constant, is_binding, magnitude, nan_to_null, zero_fill
 from spotband.operators.intervals import dedupe_last_wins, has_interval
 from spotband.operators.joins import join_side_table
-from spotband.sources.tables import InputError
+from spotband.sources.tables import InputError, small_table
 
 TYPE_COLUMNS = ("limittype", "constrainttype")
 
-# Every category becomes a column, so a vocabulary beyond this is refused as a data error.
+# Every category becomes a column, so by default more than this are taken for a broken register.
 MAX_CATEGORIES = 10_000
+# Up to so many categories, a sum for each is cheaper than a second shuffle.
+DENSE_CATEGORIES = 32
 
 
 def resolve_type_column(lookup: DataFrame) -> DataFrame:
@@ -54,11 +56,11 @@ def latest_lookup(lookup: DataFrame) -> DataFrame:
     )
 
 
-def classify_records(records: DataFrame, lookup: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, lookup: DataFrame, *extra: str) -> DataFrame:
     """Give every record a ``category`` and a direction ``suffix``; NaN values become null.
 
     The last version of the record's id in the register decides. Where the register has no type,
-    the category comes from the id's spelling.
+    the category comes from the id's spelling. Of undeclared columns, only ``extra`` are kept.
     """
     joined = join_side_table(records, _register(lookup), ["constraintid"], "left")
     # A column of its own, so that the id is upper-cased once and not once per rule.
@@ -71,6 +73,7 @@ def classify_records(records: DataFrame, lookup: DataFrame) -> DataFrame:
         F.coalesce("limittype", classify_by_name("untyped_id")).alias("category"),
         F.col("limittype").isNotNull().alias("from_lookup"),
         F.coalesce("suffix", F.lit(UNKNOWN_DIRECTION)).alias("suffix"),
+        *extra,
     )
 
 
@@ -79,29 +82,36 @@ def count_by_direction(classified: DataFrame) -> DataFrame:
     return classified.groupBy("category", "suffix").agg(F.count("*").alias("records"))
 
 
-def fit_vocabulary(classified: DataFrame) -> tuple[str, ...]:
-    """The categories that occur, in code-point order."""
-    found = classified.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise InputError(f"More than {MAX_CATEGORIES} constraint categories; check the register")
+def fit_vocabulary(classified: DataFrame, max_categories: int = MAX_CATEGORIES) -> tuple[str, ...]:
+    """The categories that occur, in code-point order; more than ``max_categories`` are an error."""
+    found = classified.select("category").distinct().limit(max_categories + 1).collect()
+    if len(found) > max_categories:
+        raise InputError(f"More than {max_categories} constraint categories; raise max_categories")
     return tuple(sorted(row.category for row in found))
 
 
-def pivot_sum(classified: DataFrame, categories: Sequence[str]) -> DataFrame:
+def sum_by_category(classified: DataFrame) -> DataFrame:
+    """The number of ``records`` and their signed ``total``, per interval and category that occur."""
+    groups = classified.where(has_interval()).groupBy(*INTERVAL, "category")
+    return groups.agg(F.count("*").alias("records"), F.sum(zero_fill("marginalvalue")).alias("total"))
+
+
+def pivot_sum(
+    classified: DataFrame, categories: Sequence[str], records_per_row: Column | int = 1
+) -> DataFrame:
     """One row per interval: its number of ``records``, and ``totals`` in the order of
     ``categories``. A category without records gives 0; an unlisted one enters no total.
 
-    One filtered sum per category shuffles a single row per interval. ``pivot`` would shuffle twice,
-    the first time nearly every record.
+    The work per record does not grow with the categories. A few get a filtered sum each, which
+    shuffles one row per interval. Of many, only those that occur in an interval are summed.
     """
+    placed = classified.where(has_interval()).withColumn("records", F.lit(records_per_row))
+    if len(categories) > DENSE_CATEGORIES:
+        return _sparse_pivot(placed, categories)
     slot = F.array_position(constant(list(categories), "array<string>"), F.col("category")) - 1
     sums = [f"sum(marginalvalue) FILTER (WHERE slot = {i})" for i in range(len(categories))]
-    return (
-        classified.where(has_interval())
-        .withColumn("slot", slot.cast("int"))
-        .groupBy(*INTERVAL)
-        .agg(F.count("*").alias("records"), totals_array(sums))
-    )
+    slotted = placed.withColumn("slot", slot.cast("int"))
+    return slotted.groupBy(*INTERVAL).agg(F.sum("records").alias("records"), totals_array(sums))
 
 
 def totals_array(expressions: Iterable[str]) -> Column:
@@ -163,6 +173,27 @@ def binding_activity(classified: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
+def _sparse_pivot(placed: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Sum by interval and slot, and then fill the gaps between an interval's slots with zeros."""
+    slots = small_table(placed.sparkSession, list(enumerate(categories)), "slot int, category string")
+    cell = F.when(F.col("slot").isNotNull(), F.struct("slot", F.zeroifnull("total").alias("total")))
+    cells = F.col("cells")
+
+    def zeros_before(slot: Column, place: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), slot - F.zeroifnull(F.get(cells, place - 1).slot + 1))
+
+    filled = F.transform(cells, lambda own, i: F.concat(zeros_before(own.slot, i), F.array(own.total)))
+    totals = F.concat(F.flatten(filled), zeros_before(F.lit(len(categories)), F.size(cells)))
+    return (
+        placed.join(F.broadcast(slots), "category", "left")
+        .groupBy(*INTERVAL, "slot")
+        .agg(F.sum("records").alias("records"), F.sum("marginalvalue").alias("total"))
+        .groupBy(*INTERVAL)
+        .agg(F.sum("records").alias("records"), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .select(*INTERVAL, "records", totals.alias("totals"))
+    )
+
+
 def _register(lookup: DataFrame) -> DataFrame:
     latest = dedupe_last_wins(resolve_type_column(lookup), ["genconid"], "lookup_seq", TYPE_COLUMNS)
     return latest.select(

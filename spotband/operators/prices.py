@@ -7,7 +7,6 @@ from spotband.columns import INTERVAL, REGION, TIME
 from spotband.functions.regimes import THREE_REGIMES, Regimes
 from spotband.functions.times import day_of, month_of
 from spotband.functions.values import constant, is_binding, nan_to_null, ratio, zero_fill
-from spotband.operators.constraints import fit_vocabulary, pivot_sum
 from spotband.operators.intervals import current_prices, has_interval, with_previous_interval
 from spotband.operators.joins import join_on_hash
 from spotband.operators.metrics import confusion_counts, confusion_grid
@@ -84,22 +83,26 @@ def binding_before_regimes(
     prices: DataFrame, classified: DataFrame, regimes: Regimes = THREE_REGIMES
 ) -> DataFrame:
     """Per category and regime, the share of intervals just before that regime in which it binds."""
-    categories = fit_vocabulary(classified)
-    as_counts = classified.where(is_binding("marginalvalue")).withColumn("marginalvalue", F.lit(1))
-    followed = _successions(prices).select(
-        REGION, F.col("previous")[TIME].alias(TIME), regimes.label("rrp").alias("next_label")
-    )
-    per_category = F.array(*(F.count_if(F.col("totals")[i] > 0) for i in range(len(categories))))
-    named = F.map_from_arrays(
-        constant(list(categories), "array<string>"), per_category.cast("array<bigint>")
+    followed = checkpoint(
+        _successions(prices).select(
+            REGION, F.col("previous")[TIME].alias(TIME), regimes.label("rrp").alias("next_label")
+        )
     )
+    intervals = dict(followed.groupBy("next_label").count().collect())
+    # A record that does not bind loses its interval, and so only keeps its category in the result.
+    where_binding = (F.when(is_binding("marginalvalue"), F.col(n)).alias(n) for n in INTERVAL)
+    bound = classified.select(*where_binding, "category").distinct()
+    per_label = F.array(*(F.count_if(F.col("next_label") == i) for i in range(regimes.count)))
+    sizes = constant([intervals.get(i) for i in range(regimes.count)], "array<bigint>")
     return (
-        join_on_hash(followed, pivot_sum(as_counts, categories), INTERVAL, "left")
-        .groupBy("next_label")
-        .agg(F.count("*").alias("intervals"), named.alias("binding"))
-        .select("*", F.explode("binding").alias("category", "binding_intervals"))
-        .select("category", "next_label", "intervals", "binding_intervals")
+        join_on_hash(bound, followed, INTERVAL, "left")
+        .groupBy("category")
+        .agg(per_label.alias("binding"))
+        .select("category", F.posexplode(sizes).alias("next_label", "intervals"), "binding")
+        .where(F.col("intervals").isNotNull())
+        .withColumn("binding_intervals", F.get("binding", "next_label"))
         .withColumn("binding_share", ratio("binding_intervals", "intervals"))
+        .drop("binding")
     )
 
 

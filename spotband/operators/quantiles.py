@@ -17,21 +17,34 @@ BINS_PER_LOG_UNIT = 128
 SKETCH_ACCURACY = 10_000
 
 
+def histogram_bin(value: Column) -> Column:
+    """The bin of a value; it never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT)
+
+
 def exact_quantiles(
-    rows: DataFrame, value: Column, quantiles: Mapping[str, float], by: Sequence[str] = ()
+    rows: DataFrame,
+    value: Column,
+    quantiles: Mapping[str, float],
+    by: Sequence[str] = (),
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Count the non-null values as ``n`` and give each named quantile, per non-null ``by`` key.
 
     A quantile is the value at 0-based position ``p * (n - 1)``, interpolated linearly. The first
     pass over the rows builds a histogram and finds the bins that hold those positions. The second
     ranks only the values in these bins, so the bulk of the data is scanned but never shuffled.
+    An ``outline`` saves the first pass: each of its rows stands for ``size`` rows of its bin.
     """
-    values = rows.select(*by, value.alias("value")).where(F.col("value").isNotNull())
-    binned = values.withColumn(
-        "bin", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BINS_PER_LOG_UNIT)
-    )
+
+    def with_bins(source: DataFrame, *kept: Column) -> DataFrame:
+        values = source.select(*by, *kept, value.alias("value")).where(F.col("value").isNotNull())
+        return values.withColumn("bin", histogram_bin(F.col("value")))
+
+    sized = rows.withColumn("size", F.lit(1)) if outline is None else outline
     positions = {name: (F.col("n") - 1) * p for name, p in quantiles.items()}
-    ranked = _rank_values(binned, checkpoint(_bins_holding(binned, positions, by)), by)
+    deciding = checkpoint(_bins_holding(with_bins(sized, F.col("size")), positions, by))
+    ranked = _rank_values(with_bins(rows), deciding, by)
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("below") + F.col("reached") > rank, F.col("value")))
@@ -64,7 +77,7 @@ def _bins_holding(
 ) -> DataFrame:
     """The bins that hold a neighbour of some position, with the number of values ``below`` them."""
     group = Window.partitionBy(*by)
-    histogram = binned.groupBy(*by, "bin").agg(F.count("*").alias("size"))
+    histogram = binned.groupBy(*by, "bin").agg(F.sum("size").alias("size"))
     placed = histogram.withColumns(
         {
             "below": F.sum("size").over(group.orderBy("bin")) - F.col("size"),

@@ -1,7 +1,8 @@
 """Magnitude tiers for the constraint records that have no better category than ``Other``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from spotband.columns import TIME
 from spotband.functions.categories import OTHER, TierThresholds, assign_tier
 from spotband.functions.values import is_binding, magnitude, wall_clock, zero_fill
-from spotband.operators.quantiles import exact_quantiles
+from spotband.operators.quantiles import exact_quantiles, histogram_bin
+from spotband.session import checkpoint
+
+Key = TypeVar("Key")
 
 # The quantile of binding magnitudes at which each tier starts.
 TIER_QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
@@ -32,13 +36,37 @@ def fit_thresholds(classified: DataFrame) -> TierThresholds | None:
     return TierThresholds(*quantiles) if n else None
 
 
+def outline_records(classified: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """A small stand-in for the records, from one pass: a row per category, direction, id among
+    ``ids`` and histogram bin of the binding ``Other`` magnitudes.
+
+    A row has the number of its records as ``size``, their least magnitude as ``marginalvalue``, and
+    their ``largest``.
+    """
+    size = magnitude("marginalvalue")
+    is_tiered = (F.col("category") == OTHER) & size.isNotNull()
+    place = F.when(is_tiered, F.when(size > 0, histogram_bin(size)).otherwise(-1))
+    listed_id = F.when(F.col("constraintid").isin(list(ids)), F.col("constraintid"))
+    groups = classified.groupBy("category", "suffix", listed_id.alias("constraintid"), place.alias("bin"))
+    extremes = F.min(size).alias("marginalvalue"), F.max(size).alias("largest")
+    return checkpoint(groups.agg(F.count("*").alias("size"), *extremes).drop("bin"))
+
+
 def fit_thresholds_of_subsets(
-    classified: DataFrame, subsets: Mapping[str, Column]
-) -> dict[str, TierThresholds | None]:
-    """Tier thresholds for several, possibly overlapping, subsets in the same passes."""
+    classified: DataFrame, subsets: Mapping[Key, Column], outline: DataFrame | None = None
+) -> dict[Key, TierThresholds | None]:
+    """Tier thresholds for several, possibly overlapping, subsets in the same passes.
+
+    With the result of :func:`outline_records`, the records are read only once.
+    """
     memberships = F.array(*(F.when(member, i) for i, member in enumerate(subsets.values())))
-    tagged = classified.withColumn("subset", F.explode(memberships))
-    fitted = {i: TierThresholds(*q) for i, _, *q in tier_quantiles(tagged, "subset").collect()}
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        return filter_binding(rows).withColumn("subset", F.explode(memberships)).dropna(subset="subset")
+
+    sized = None if outline is None else tagged(outline)
+    quantiles = exact_quantiles(tagged(classified), F.abs("marginalvalue"), TIER_QUANTILES, ["subset"], sized)
+    fitted = {i: TierThresholds(*q) for i, _, *q in quantiles.collect()}
     return {name: fitted.get(i) for i, name in enumerate(subsets)}
 
 

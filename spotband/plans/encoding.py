@@ -1,7 +1,11 @@
 """How constraint records become feature columns: fitted once, then applied to any data."""
 
 import logging
+import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +18,12 @@ from spotband.functions.categories import (
     compose_category,
     promote_top_ids,
 )
-from spotband.operators.constraints import fit_vocabulary, pivot_sum
+from spotband.operators.constraints import MAX_CATEGORIES, fit_vocabulary, pivot_sum
 from spotband.operators.intervals import TRAIN_RATIO
+from spotband.operators.quantiles import BINS_PER_LOG_UNIT
 from spotband.operators.spikes import TOP_K, heaviest_constraints, training_spike_records
-from spotband.operators.tiers import fit_thresholds, fit_thresholds_of_subsets
+from spotband.operators.tiers import fit_thresholds_of_subsets, outline_records
+from spotband.session import checkpoint, concurrently
 from spotband.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
@@ -94,17 +100,47 @@ def fit_top_ids(
     return tuple(row.constraintid for row in sorted(ranked))
 
 
-def fit_encoding(
-    classified: DataFrame, variant: Variant, top_ids: tuple[str, ...] = ()
-) -> ConstraintEncoding:
-    """Fit the thresholds on what is still ``Other`` after promotion, and then the categories."""
-    encoding = ConstraintEncoding(top_ids)
-    if variant.tiered:
-        encoding = replace(encoding, thresholds=fit_thresholds(encoding.refine(classified)))
-    encoding = replace(encoding, directional=variant.directional)
-    encoding = replace(encoding, categories=fit_vocabulary(encoding.refine(classified)))
-    log.info("Fitted %s", encoding)
-    return encoding
+def fit_encodings(
+    classified: DataFrame,
+    variants: Sequence[Variant],
+    top_ids: tuple[str, ...] = (),
+    max_categories: int = MAX_CATEGORIES,
+) -> list[ConstraintEncoding]:
+    """Fit the thresholds on what is still ``Other`` after promotion, and then the categories.
+
+    All variants together take one pass over the records for their outline, and one more if any has
+    tiers. The categories are read off the outline: a tier occurs in a bin if it holds one of the
+    bin's two extremes. Only a tier narrower than a bin sends the search back to the records.
+    """
+    outline = outline_records(classified, top_ids)
+    unpromoted = {
+        variant.top_k: promote_top_ids("category", "constraintid", top_ids[: variant.top_k]) == OTHER
+        for variant in variants
+        if variant.tiered
+    }
+    fits = fit_thresholds_of_subsets(classified, unpromoted, outline) if unpromoted else {}
+    extremes = outline.withColumn("marginalvalue", F.explode(F.array("marginalvalue", "largest")))
+
+    def fit(variant: Variant) -> ConstraintEncoding:
+        thresholds = fits[variant.top_k] if variant.tiered else None
+        encoding = ConstraintEncoding(top_ids[: variant.top_k], thresholds, variant.directional)
+        examples = encoding.refine(classified if _has_narrow_tier(thresholds) else extremes)
+        encoding = replace(encoding, categories=fit_vocabulary(examples, max_categories))
+        log.info("Fitted %s", encoding)
+        return encoding
+
+    return concurrently(classified.sparkSession, (partial(fit, variant) for variant in variants))
+
+
+def totals_of_each(classified: DataFrame, encodings: Sequence[ConstraintEncoding]) -> list[DataFrame]:
+    """The totals under every encoding, cut from one long array that takes one pass to sum."""
+    if len(encodings) == 1:
+        return [encodings[0].totals(classified)]
+    tagged = (F.concat(F.lit(f"{i} "), each.category()) for i, each in enumerate(encodings))
+    names = [f"{i} {category}" for i, each in enumerate(encodings) for category in each.categories]
+    joint = checkpoint(pivot_sum(classified.withColumn("category", F.explode(F.array(*tagged))), names))
+    cuts = pairwise(accumulate((len(each.categories) for each in encodings), initial=1))
+    return [joint.withColumn("totals", F.slice("totals", start, stop - start)) for start, stop in cuts]
 
 
 def variant_vocabularies(classified: DataFrame, top_ids: tuple[str, ...]) -> DataFrame:
@@ -145,3 +181,11 @@ def save_vocabularies(vocabularies: DataFrame, output: str) -> DataFrame:
     clashes = saved.withColumn("namesakes", F.count("*").over(same_name)).where("namesakes > 1")
     write_parquet(clashes, output, "name_clashes")
     return saved
+
+
+def _has_narrow_tier(thresholds: TierThresholds | None) -> bool:
+    """Whether two thresholds might lie in one histogram bin, with a margin for rounding."""
+    return any(
+        lower < upper and math.log1p(upper) - math.log1p(lower) < 2 / BINS_PER_LOG_UNIT
+        for lower, upper in pairwise(thresholds or ())
+    )

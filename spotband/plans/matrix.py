@@ -7,17 +7,18 @@ narrow spine; the wide constraint totals are joined afterwards, at the lagged ti
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spotband.columns import ARRIVAL, REGION, ROW_KEY, TIME
+from spotband.columns import ARRIVAL, INTERVAL, REGION, ROW_KEY, TIME
 from spotband.functions.categories import encode_status, feature_names
 from spotband.functions.times import calendar_features
-from spotband.functions.values import as_column, zero_fill
-from spotband.operators.constraints import classify_records
+from spotband.functions.values import as_column, wall_clock, zero_fill
+from spotband.operators.constraints import MAX_CATEGORIES, classify_records
 from spotband.operators.intervals import (
     TRAIN,
     TRAIN_RATIO,
@@ -27,9 +28,15 @@ from spotband.operators.intervals import (
     lag_features,
     train_size,
 )
-from spotband.operators.joins import join_on_hash
-from spotband.plans.encoding import ConstraintEncoding, Variant, fit_encoding, fit_top_ids
-from spotband.session import concurrently
+from spotband.operators.joins import broadcast_if_small, join_on_hash
+from spotband.plans.encoding import (
+    ConstraintEncoding,
+    Variant,
+    fit_encodings,
+    fit_top_ids,
+    totals_of_each,
+)
+from spotband.session import checkpoint, concurrently
 from spotband.sources import files
 from spotband.sources.sinks import WRITERS
 from spotband.sources.tables import CSV_DIALECT, InputError, Market, scan
@@ -46,12 +53,13 @@ class MatrixSettings:
     """How many rows to lag by, and which share of the rows trains.
 
     ``ties_by_value`` orders rows of one region and time by their values instead of by arrival, for
-    inputs whose order of arrival means nothing.
+    inputs whose order of arrival means nothing. More than ``max_categories`` columns are an error.
     """
 
     steps: int = 1
     train_ratio: float = TRAIN_RATIO
     ties_by_value: bool = False
+    max_categories: int = MAX_CATEGORIES
 
 
 @dataclass(frozen=True)
@@ -189,38 +197,48 @@ def build_matrix(
 def build_matrices(
     market: Market, variants: Sequence[Variant], settings: MatrixSettings = MatrixSettings()
 ) -> list[FeatureMatrix]:
-    """One matrix per variant; they share the spine and its lags."""
+    """One matrix per variant; they share the spine, its lags and all passes over the records."""
     spark = market.prices.sparkSession
     spine = coded_spine(market.prices, market.summaries)
     classified = classify_records(market.records, market.lookup)
     tie_break = ("rrp", *measures_of(spine), *ARRIVAL) if settings.ties_by_value else ARRIVAL
 
-    def fit(variant: Variant) -> ConstraintEncoding:
-        top_ids = fit_top_ids(spine, market.records, variant.top_k, settings.train_ratio)
-        return fit_encoding(classified, variant, top_ids)
+    def fit() -> list[ConstraintEncoding]:
+        top_k = max(variant.top_k for variant in variants)
+        top_ids = fit_top_ids(spine, market.records, top_k, settings.train_ratio)
+        return fit_encodings(classified, variants, top_ids, settings.max_categories)
 
     lag = partial(lagged_spine, spine, settings.steps, tie_break)
-    lagged, *encodings = concurrently(spark, [lag, *(partial(fit, each) for each in variants)])
+    lagged, encodings = concurrently(spark, [lag, fit])
 
-    def assemble(encoding: ConstraintEncoding) -> FeatureMatrix:
+    def assemble(encoding: ConstraintEncoding, totals: DataFrame) -> FeatureMatrix:
         layout = MatrixLayout(measures_of(spine), encoding, settings.steps)
         narrow = lagged.drop(*(name for name in layout.measures if name not in tie_break))
-        joined = join_wide_features(narrow, encoding.totals(classified))
+        joined = join_wide_features(narrow, totals)
         ordered, size = chronological_split(joined, settings.train_ratio, tie_break)
         rows = ordered.select(*ROW_KEY, "split", *select_features(layout), "position")
         return FeatureMatrix(rows, layout, size, train_size(size, settings.train_ratio))
 
-    return concurrently(spark, (partial(assemble, encoding) for encoding in encodings))
+    fitted = zip(encodings, totals_of_each(classified, encodings), strict=True)
+    return concurrently(spark, (partial(assemble, *each) for each in fitted))
+
 
+def transform_market(
+    market: Market, layout: MatrixLayout, since: datetime | None = None
+) -> DataFrame:
+    """Keyed matrix rows in a layout that was fitted earlier. Nothing is learned from the data.
 
-def transform_market(market: Market, layout: MatrixLayout) -> DataFrame:
-    """Keyed matrix rows in a layout that was fitted earlier. Nothing is learned from the data."""
+    With ``since``, only rows from that time on are built, and only the records they need are summed.
+    """
     spine = coded_spine(market.prices, market.summaries)
     if missing := [name for name in layout.measures if name not in spine.columns]:
         raise InputError(f"The inputs lack columns of the fitted layout: {', '.join(missing)}")
-    totals = layout.encoding.totals(classify_records(market.records, market.lookup))
-    joined = join_wide_features(lagged_spine(spine, layout.steps), totals)
-    return joined.select(*ROW_KEY, *select_features(layout))
+    lagged, records = lagged_spine(spine, layout.steps), market.records
+    if since:
+        lagged = checkpoint(lagged.where(F.col(TIME) >= wall_clock(since)))
+        records = _records_reached(records, lagged, since)
+    totals = layout.encoding.totals(classify_records(records, market.lookup))
+    return join_wide_features(lagged, totals).select(*ROW_KEY, *select_features(layout))
 
 
 def write_matrix(matrix: FeatureMatrix, output: str, file_format: str = "parquet") -> None:
@@ -268,3 +286,14 @@ def read_matrix_files(spark: SparkSession, train: str, validation: str) -> Writt
     if TARGET not in matrix.train.columns or matrix.train.columns != matrix.validation.columns:
         raise InputError(f"Both matrix parts need the same columns, {TARGET} among them")
     return matrix
+
+
+def _records_reached(records: DataFrame, lagged: DataFrame, since: datetime) -> DataFrame:
+    """The records from ``since`` on, and those of the few earlier intervals that the lags reach."""
+    is_late = F.col(TIME) >= wall_clock(since)
+    reached = lagged.select(REGION, F.col("previous")[TIME].alias(TIME)).where(~is_late)
+    reached = checkpoint(reached.distinct().withColumn("is_reached", F.lit(True)))
+    earliest = reached.agg(F.min(TIME)).collect()[0][0] or since
+    recent = records.where(F.col(TIME) >= wall_clock(earliest))
+    marked = join_on_hash(recent, broadcast_if_small(reached), INTERVAL, "left")
+    return marked.where(is_late | F.col("is_reached")).drop("is_reached")

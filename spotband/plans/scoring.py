@@ -9,7 +9,7 @@ from spotband.columns import ROW_KEY, TIME
 from spotband.functions.values import wall_clock
 from spotband.operators.constraints import classify_records
 from spotband.operators.intervals import TRAIN_RATIO, chronological_split, split_boundary
-from spotband.plans.encoding import Variant, fit_encoding, fit_top_ids
+from spotband.plans.encoding import Variant, fit_encodings, fit_top_ids
 from spotband.plans.matrix import (
     MatrixLayout,
     MatrixSettings,
@@ -50,7 +50,8 @@ def freeze_and_transform(
     boundary = split_boundary(spine, settings.train_ratio)
     earlier = market.records.where(F.col(TIME) < wall_clock(boundary))
     top_ids = fit_top_ids(spine, earlier, variant.top_k, settings.train_ratio)
-    encoding = fit_encoding(classify_records(earlier, market.lookup), variant, top_ids)
+    classified = classify_records(earlier, market.lookup)
+    [encoding] = fit_encodings(classified, [variant], top_ids, settings.max_categories)
     layout = MatrixLayout(measures_of(spine), encoding, settings.steps)
     files.write_json(spark, f"{output}/{LAYOUT}", layout.to_json())
     return transform_with_saved_layout(market, f"{output}/{LAYOUT}", output, boundary)
@@ -67,8 +68,7 @@ def transform_with_saved_layout(
     layout = MatrixLayout.from_json(files.read_json(spark, layout_path))
 
     def write_rows() -> DataFrame:
-        rows = transform_market(market, layout)
-        rows = checkpoint(rows.where(F.col(TIME) >= wall_clock(since)) if since else rows)
+        rows = checkpoint(transform_market(market, layout, since))
         write_parquet(rows.select(*ROW_KEY, *layout.wide_columns()), output, "matrix")
         return rows
 
