@@ -1,6 +1,7 @@
 """Missing values, safe arithmetic and literals."""
 
 import json
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -46,6 +47,16 @@ def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def count_leading(ordered: Column, passes: Callable[[Column], Column], most: int) -> Column:
+    """By bisection, how many elements pass a test that only a leading run of at most ``most`` can."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        return count + F.when(passes(F.get(ordered, count + stride - 1)), stride).otherwise(0)
+
+    strides = [1 << power for power in reversed(range(max(most, 1).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal of any size, sent to the JVM in one piece and folded by the optimizer."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

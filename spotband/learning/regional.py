@@ -1,38 +1,39 @@
-"""One model per region, for any number of regions of any size.
+"""One boosted-tree model per region, all fitted together from aggregates keyed by region.
 
-Regions that fit comfortably in a task are all trained in one grouped stage. A larger region never
-meets in one task: MLlib trains it across the cluster. Either way a model becomes rows of one table
-of tree nodes, which is joined to the rows to be scored rather than collected.
+The method is that of the single model: a booster per label against the rest, with least-squares trees
+on binned features. A level of all trees of all regions takes one aggregate, so the number of jobs does
+not depend on the regions, and no task holds a region. Sums are taken in fixed point, so a region's
+model depends on its own rows alone, and not even on how they are partitioned.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from spotband.columns import ARRIVAL, REGION, TIME
-from spotband.functions.regimes import SMALLEST_PROBABILITY, Regimes, most_likely
-from spotband.learning import small_trees
-from spotband.learning.boosting import CONCURRENT_FITS, fit_model
-from spotband.learning.model import FEATURES, NODE_SCHEMA
+from spotband.functions.regimes import Regimes, log_loss, most_likely
+from spotband.functions.values import count_leading, ratio
+from spotband.learning.model import NODE_SCHEMA
 from spotband.learning.settings import TrainerSettings
+from spotband.learning.trees import LEAF, VALUES, as_trees, chance_of, follow_trees, residual, step_size
+from spotband.operators import joins
 from spotband.operators.intervals import TRAIN, TRAIN_RATIO, split_at
 from spotband.operators.ordering import range_blocks, running_sums
-from spotband.session import checkpoint, concurrently, scratch_folder
+from spotband.session import checkpoint
+from spotband.sources.tables import small_table
 
-cloudpickle.register_pickle_by_value(small_trees)
-
-VALUES = "values"
-# The most feature values (8 bytes each) that one task holds at a time.
-MAX_VALUES_IN_TASK = 20_000_000
 REGIONAL_NODE_SCHEMA = f"{REGION} string, {NODE_SCHEMA}"
+# Bin edges come from at most this many evenly spaced train rows of a region; the trees use all rows.
+EDGE_ROWS = 10_000
+# Where a table is too large to broadcast, this many rows of a region share a copy of their part.
+ROWS_PER_COPY = 100_000
+NODE_BYTES = 100
+FIXED_POINT = 1 << 20
+
+_BOOSTER = [REGION, "tree_label"]
+_NODE = [*_BOOSTER, "node"]
 
 
 def split_each_region(rows: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
@@ -48,81 +49,199 @@ def split_each_region(rows: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
     )
 
 
-def fit_regional_nodes(
-    examples: DataFrame,
-    features: Sequence[str],
-    settings: TrainerSettings,
-    max_values: int = MAX_VALUES_IN_TASK,
-) -> DataFrame:
-    """The tree nodes of every region that has train rows.
+def fit_regional_nodes(examples: DataFrame, settings: TrainerSettings) -> DataFrame:
+    """The tree nodes of every region that has train rows, up to the region's own best round.
 
-    ``examples`` come from :func:`split_each_region`, with a ``label`` and an array of ``values``.
+    ``examples`` come from :func:`split_each_region`, with a ``label`` and an array of ``values``. A
+    region drops out of the fit when its patience ends.
     """
-    recipe = {
-        **asdict(settings),
-        "top": settings.regimes.top,
-        "smallest_probability": SMALLEST_PROBABILITY,
-    }
-
-    def fit_small(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("position")
-        is_train = (rows["split"] == TRAIN).to_numpy()
-        if not is_train.any():
-            return pd.DataFrame()
-        values, labels = np.stack(rows[VALUES]), rows["label"].to_numpy()
-        return small_trees.fit_nodes(values, labels, is_train, recipe).assign(**{REGION: key[0]})
-
-    is_small = F.col("region_rows") * len(features) <= max_values
-    needed = [REGION, "position", "split", "label", VALUES]
-    small = examples.where(is_small).select(*needed).groupBy(REGION)
-    nodes = small.applyInPandas(fit_small, REGIONAL_NODE_SCHEMA)
-    large = examples.where(~is_small).select(*needed)
-    # There are at most as many large regions as the input would fill tasks.
-    regions = [row[REGION] for row in large.select(REGION).distinct().collect()]
-    return nodes.union(_fit_large(large, regions, features, settings)) if regions else nodes
-
-
-def predict_regional(
-    examples: DataFrame, nodes: DataFrame, regimes: Regimes, max_values: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
+    regions = _Regions.of(examples.where(F.col("split") == TRAIN))
+    if not regions.count:
+        return small_table(examples.sparkSession, [], REGIONAL_NODE_SCHEMA)
+    edges = checkpoint(_bin_edges(examples, settings.bins))
+    rows = checkpoint(_rows_per_booster(examples, edges, regions, settings))
+    trees, best = [], None
+    for number in range(settings.rounds):
+        rows, nodes = _grow_trees(rows, number, regions, settings)
+        trees.append(nodes)
+        best = checkpoint(_best_rounds(rows, number, best))
+        if number >= settings.patience:
+            patient = best.where(F.col("best.round") > number - settings.patience).select(REGION)
+            if patient.isEmpty():
+                break
+            rows = regions.join(rows, patient, [REGION], "inner", NODE_BYTES)
+
+    kept = reduce(DataFrame.union, trees).join(best, REGION).where("round <= best.round")
+    return kept.join(edges, [REGION, "feature"], "left").select(
+        REGION,
+        F.col("tree_label").alias("label"),
+        "round",
+        "node",
+        "feature",
+        F.get("edges", "bin").alias("threshold"),
+        (F.col("node") * 2).alias("left"),
+        (F.col("node") * 2 + 1).alias("right"),
+        "value",
+        "gain",
+    )
+
+
+def predict_regional(examples: DataFrame, nodes: DataFrame, regimes: Regimes) -> DataFrame:
     """Replace ``values`` with the ``prediction`` and ``probability`` of the row's own region.
 
-    Both are null for a region without a model. Regions are scored in slices of bounded size, each
-    with its own copy of the region's nodes.
+    Both are null for a region without a model. A row meets each tree of its region in a join, and the
+    leaves are summed again before the next shuffle.
     """
-    classes = regimes.count
-    kept = [field for field in examples.schema if field.name != VALUES]
-    sliced = examples.withColumn("slice", F.floor(F.col("position") * F.size(VALUES) / max_values))
-    slices = sliced.select(REGION, F.col("slice").alias("copy")).distinct()
-    copies = nodes.join(slices, REGION).groupBy(REGION, "copy")
-
-    def predict(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
-        probability = None
-        if len(trees):
-            probability = list(small_trees.probabilities(trees, np.stack(rows[VALUES]), classes))
-        return rows.drop(columns=[VALUES, "slice"]).assign(probability=probability)
-
-    schema = StructType(kept).add("probability", ArrayType(DoubleType()))
-    scored = sliced.groupBy(REGION, "slice").cogroup(copies).applyInPandas(predict, schema)
+    sizes = nodes.groupBy(REGION).agg(F.count("*").alias("nodes"), F.max("node").alias("last"))
+    most_nodes, last_node = sizes.agg(F.max("nodes"), F.max("last")).first()
+    trees, model_bytes = as_trees(nodes, [REGION]), NODE_BYTES * (most_nodes or 0)
+    pairs = _Regions.of(nodes).join(examples, trees, [REGION], "left", model_bytes)
+    followed, path = follow_trees(pairs, depth=(last_node or 1).bit_length() - 1)
+
+    margins = (F.sum(F.when(F.col("tree_label") == i, path[-1].value)) for i in range(regimes.count))
+    chances = [F.zeroifnull(chance_of(margin)) for margin in margins]
+    scaled = F.array(*(F.try_divide(chance, sum(chances)) for chance in chances))
+    probability = F.when(F.count("tree_label") > 0, scaled).alias("probability")
+    scored = followed.groupBy(*examples.drop(VALUES).columns).agg(probability)
     return scored.withColumn("prediction", most_likely("probability"))
 
 
-def _fit_large(
-    examples: DataFrame, regions: Sequence[str], features: Sequence[str], settings: TrainerSettings
+@dataclass(frozen=True)
+class _Regions:
+    """How many regions there are and how long their names can be, which bounds tables per region."""
+
+    count: int
+    name_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Regions":
+        count, name_bytes = rows.agg(F.count_distinct(REGION), F.max(F.octet_length(REGION))).first()
+        return cls(count, name_bytes or 0)
+
+    def join(self, rows: DataFrame, side: DataFrame, on: list[str], how: str, size: int) -> DataFrame:
+        """Join to a table with at most ``size`` bytes per region, besides the names in its rows."""
+        names = size // NODE_BYTES * self.name_bytes
+        if self.count * (size + names) <= joins.BROADCAST_LIMIT_BYTES:
+            return rows.join(F.broadcast(side), on, how)
+        return joins.join_salted(rows, side, on, how, F.floor(F.col("position") / ROWS_PER_COPY))
+
+
+def _bin_edges(examples: DataFrame, bins: int) -> DataFrame:
+    """Per region and feature, ascending ``edges`` at quantiles, each halfway to the next value."""
+    is_drawn = F.col("position") % F.ceil(F.col("region_rows") / EDGE_ROWS) == 0
+    seen, distinct = F.col("seen"), F.col("distinct")
+
+    def edge(step: Column) -> Column:
+        quantile = F.get(seen, (F.size(seen) * step / bins).cast("int"))
+        return quantile / 2 + F.get(distinct, F.array_position(distinct, quantile).cast("int")) / 2
+
+    edges = F.array_distinct(F.array_compact(F.transform(F.lit(list(range(bins))), edge)))
+    return (
+        examples.where((F.col("split") == TRAIN) & is_drawn)
+        .select(REGION, F.posexplode(VALUES).alias("feature", "value"))
+        .groupBy(REGION, "feature")
+        .agg(F.sort_array(F.collect_list("value")).alias("seen"))
+        .withColumn("distinct", F.array_distinct(seen))
+        .select(REGION, "feature", edges.alias("edges"))
+    )
+
+
+def _rows_per_booster(
+    examples: DataFrame, edges: DataFrame, regions: _Regions, settings: TrainerSettings
 ) -> DataFrame:
-    """Fit with MLlib. The examples are first written by region, so each fit reads only its own."""
-    spark = examples.sparkSession
-    folder = scratch_folder(spark, "large-regions")
-    examples.withColumn("key", F.hash(REGION)).write.partitionBy("key").parquet(f"{folder}/rows")
-    stored = spark.read.parquet(f"{folder}/rows").withColumn(FEATURES, array_to_vector(VALUES))
-    is_train = F.col("split") == TRAIN
-
-    def fit(number: int, region: str) -> None:
-        own = stored.where((F.col("key") == F.hash(F.lit(region))) & (F.col(REGION) == region))
-        model = fit_model(own.where(is_train), own.where(~is_train), features, settings).model
-        model.save(spark, f"{folder}/models/{number}")
-        nodes = model.saved_nodes(spark, f"{folder}/models/{number}")
-        nodes.withColumn(REGION, F.lit(region)).write.parquet(f"{folder}/nodes/{number}")
-
-    concurrently(spark, (partial(fit, *each) for each in enumerate(regions)), CONCURRENT_FITS)
-    return spark.read.schema(REGIONAL_NODE_SCHEMA).parquet(f"{folder}/nodes/*")
+    """Every example with its ``bins`` and ``weight``, once for each label that its region trains on."""
+    counts = examples.where(F.col("split") == TRAIN).groupBy(REGION, "label").count()
+    sizes = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("sizes")
+    by_feature = F.sort_array(F.collect_list(F.struct("feature", "edges"))).edges.alias("edges")
+    known = counts.groupBy(REGION).agg(sizes, F.sum("count").alias("train_rows"))
+    known = known.join(edges.groupBy(REGION).agg(by_feature), REGION)
+    features = edges.agg(F.max("feature") + 1).first()[0] or 0
+
+    def edges_below(value: Column, ascending: Column) -> Column:
+        return count_leading(ascending, lambda edge: edge < value, settings.bins)
+
+    boost = F.when(F.col("label") == settings.regimes.top, settings.spike_weight).otherwise(1.0)
+    weight = boost * F.col("train_rows") / F.size("sizes") / F.col("sizes")[F.col("label")]
+    size = features * (NODE_BYTES + 8 * settings.bins)
+    return (
+        regions.join(examples, known, [REGION], "inner", size)
+        .withColumns({"bins": F.zip_with(VALUES, "edges", edges_below), "weight": weight})
+        .select(REGION, "position", "split", "label", "bins", "weight", F.explode(F.map_keys("sizes")))
+        .withColumnRenamed("col", "tree_label")
+        .withColumn("margin", F.lit(0.0))
+    )
+
+
+def _grow_trees(
+    rows: DataFrame, number: int, regions: _Regions, settings: TrainerSettings
+) -> tuple[DataFrame, DataFrame]:
+    """One round: the rows with their new margins, and the nodes. Node n has children 2n and 2n + 1."""
+    has_label, scale = F.col("label") == F.col("tree_label"), step_size(number, settings.rate)
+    target = residual(has_label, "margin") if number else has_label.cast("double") * 2 - 1
+    columns, levels = rows.columns, []
+    rows = rows.withColumns({"node": F.lit(1), "step": F.lit(0.0)})
+    for level in range(settings.depth):
+        splits = checkpoint(_best_splits(rows, target, scale, settings.min_leaf_rows))
+        levels.append(splits.drop("children"))
+        side = (F.get("bins", "feature") > F.col("bin")).cast("int")
+        size = NODE_BYTES * settings.regimes.count << level
+        rows = checkpoint(
+            regions.join(rows, splits, _NODE, "left", size).select(
+                *columns,
+                (F.col("node") * 2 + side).alias("node"),
+                F.coalesce(F.get("children", side), "value", "step").alias("step"),
+            )
+        )
+    leaves = splits.select(*_NODE, F.posexplode("children").alias("side", "value"))
+    leaves = leaves.withColumns({"node": F.expr("node * 2 + side"), "feature": F.lit(LEAF)}).drop("side")
+    nodes = reduce(DataFrame.union, levels).unionByName(leaves, allowMissingColumns=True)
+    moved = rows.withColumn("margin", F.expr("margin + step")).select(*columns)
+    return moved, checkpoint(nodes.withColumn("round", F.lit(number)).hint("rebalance"))
+
+
+def _best_splits(rows: DataFrame, target: Column, scale: float, min_rows: int) -> DataFrame:
+    """Per open node: its ``value``, and the split with the highest gain and its ``children``'s values.
+
+    Ties go to the first feature and bin. A node that no split improves is a leaf.
+    """
+    terms = {"n": F.lit(1), "w": _fixed(F.col("weight")), "t": _fixed(F.col("weight") * target)}
+    feature = Window.partitionBy(*_NODE, "feature")
+    sides = (
+        rows.where((F.col("split") == TRAIN) & F.col("node").isNotNull())
+        .withColumns(terms)
+        .select(*_NODE, *terms, F.posexplode("bins").alias("feature", "bin"))
+        .groupBy(*_NODE, "feature", "bin")
+        .agg(*(F.sum(name).alias(name) for name in terms))
+        .repartition(*_NODE)
+        .withColumns({f"left_{name}": F.sum(name).over(feature.orderBy("bin")) for name in terms})
+        .withColumns({f"all_{name}": F.sum(name).over(feature) for name in terms})
+    )
+    left, right = F.expr("left_t / left_w"), F.expr("try_divide(all_t - left_t, all_w - left_w)")
+    gain = F.expr("left_w / all_w * (all_w - left_w)") * (left - right) ** 2 / FIXED_POINT
+    helps = F.expr(f"least(left_n, all_n - left_n) >= {min_rows}") & (gain * FIXED_POINT > 1)
+    split = F.struct("feature", "bin", gain.alias("gain"), left.alias("left"), right.alias("right"))
+    best = F.max_by(split, F.when(helps, F.struct(gain, -F.col("feature"), -F.col("bin"))))
+    return sides.groupBy(*_NODE).agg(
+        (F.max(F.expr("all_t / all_w")) * scale).alias("value"),
+        F.coalesce(best.feature, F.lit(LEAF)).alias("feature"),
+        best.bin.alias("bin"),
+        (best.gain * scale).alias("gain"),
+        F.when(best.isNotNull(), F.array(best.left * scale, best.right * scale)).alias("children"),
+    )
+
+
+def _best_rounds(rows: DataFrame, number: int, so_far: DataFrame | None) -> DataFrame:
+    """Per region, the first ``best.round`` with the lowest summed validation loss."""
+    chance = chance_of("margin")
+    own = F.sum(F.when(F.col("label") == F.col("tree_label"), chance))
+    losses = rows.where(F.col("split") != TRAIN).groupBy(REGION, "position")
+    losses = losses.agg(_fixed(log_loss(ratio(own, F.sum(chance)))).alias("loss"))
+    latest = F.struct(F.sum("loss").alias("loss"), F.lit(number).alias("round"))
+    current = losses.groupBy(REGION).agg(latest.alias("best"))
+    if so_far is None:
+        return current
+    return current.union(so_far).groupBy(REGION).agg(F.min("best").alias("best"))
+
+
+def _fixed(value: Column) -> Column:
+    return F.rint(value * FIXED_POINT).cast("bigint")

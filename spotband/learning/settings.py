@@ -12,7 +12,8 @@ class TrainerSettings:
     ``name`` is the subfolder for the trainer's outputs, so presets never overwrite each other.
     Classes are weighted equally, and the top regime by ``spike_weight`` on top of that. The search
     for the best round ends after ``patience`` rounds without a lower validation loss.
-    ``min_leaf_rows`` keeps a tree from memorising a handful of heavily weighted spikes.
+    A larger ``min_leaf_rows`` keeps a tree from memorising a few heavily weighted spikes; the
+    ``tune`` job chooses it on training folds.
     """
 
     name: str = "standard"
@@ -22,7 +23,7 @@ class TrainerSettings:
     depth: int = 8
     patience: int = 50
     spike_weight: float = 1.0
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
     bins: int = 128
     seed: int = 42
 

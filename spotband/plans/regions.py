@@ -8,12 +8,12 @@ from spotband.functions.regimes import Regimes
 from spotband.learning.model import DESCRIPTION, read_description
 from spotband.learning.regional import (
     REGIONAL_NODE_SCHEMA,
-    VALUES,
     fit_regional_nodes,
     predict_regional,
     split_each_region,
 )
 from spotband.learning.settings import TrainerSettings
+from spotband.learning.trees import VALUES
 from spotband.operators.intervals import TRAIN_RATIO, VALIDATION
 from spotband.operators.metrics import report_per_group
 from spotband.plans.matrix import MatrixLayout, transform_market
@@ -39,8 +39,8 @@ def train_each_region(
     """
     spark, regimes = rows.sparkSession, settings.regimes
     examples = _examples(rows, layout, regimes, train_ratio)
-    nodes = fit_regional_nodes(examples, layout.feature_names, settings)
-    description = {**regimes.to_json(), "layout": layout.to_json()}
+    nodes = fit_regional_nodes(examples, settings).repartition(REGION)
+    description = {**regimes.to_json(), "layout": layout.to_json(), "train_ratio": train_ratio}
     with files.finishing(spark, f"{output}/{DESCRIPTION}", description):
         writer = nodes.withColumn(FOLDER_COLUMN, F.col(REGION)).write.partitionBy(FOLDER_COLUMN)
         writer.mode("overwrite").parquet(result_folder(spark, output, MODELS))
@@ -51,11 +51,14 @@ def train_each_region(
 
 
 def score_each_region(market: Market, model_folder: str, output: str) -> DataFrame:
-    """Score every matrix row of ``market`` with its region's saved model, and write ``scores``."""
+    """Score every matrix row of ``market`` with its region's saved model, and write ``scores``.
+
+    Nothing is fitted. ``split`` tells which rows the models of this history trained on.
+    """
     saved = read_description(market.prices.sparkSession, model_folder)
     layout, regimes = MatrixLayout.from_json(saved["layout"]), Regimes.from_json(saved)
-    examples = _examples(transform_market(market, layout), layout, regimes, train_ratio=0)
-    return _write_scores(examples, regimes, model_folder, output)
+    examples = _examples(transform_market(market, layout), layout, regimes, saved["train_ratio"])
+    return _write_scores(examples, regimes, model_folder, output, "split")
 
 
 def _examples(
@@ -66,8 +69,10 @@ def _examples(
     return split_each_region(rows.select(*ROW_KEY, label, values), train_ratio)
 
 
-def _write_scores(examples: DataFrame, regimes: Regimes, models: str, output: str) -> DataFrame:
+def _write_scores(
+    examples: DataFrame, regimes: Regimes, models: str, output: str, *extra: str
+) -> DataFrame:
     nodes = examples.sparkSession.read.schema(REGIONAL_NODE_SCHEMA).parquet(f"{models}/{MODELS}")
     scored = predict_regional(examples, nodes.drop(FOLDER_COLUMN), regimes)
-    arranged = scored.select(*ROW_KEY, "label", "prediction", "probability")
+    arranged = scored.select(*ROW_KEY, *extra, "label", "prediction", "probability")
     return write_parquet(arranged, output, "scores")

@@ -18,7 +18,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for module in pkgutil.iter_modules(__path__, f"{__name__}."):
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters) == ["spark", "folder"]
+            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
             if function.__module__ == module.name and takes_folder and not name.startswith("_"):
                 found[name] = function
     return found

@@ -1,9 +1,12 @@
 """Training, comparing and applying regime models.
 
-These queries give a quick answer: they use every row, but shorten the presets to a few shallow
-rounds. ``python -m spotband train`` runs the presets in full.
+Every query takes its trainer as ``settings`` and uses all rows. The defaults give an answer within a
+minute or so on small data; pass a preset of :mod:`spotband.learning.settings` for a full run.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,101 +16,149 @@ from spotband.operators.intervals import VALIDATION
 from spotband.plans import experiments, regions, training, tuning
 from spotband.plans.csv_run import Extracts, run_to_report
 from spotband.plans.encoding import VARIANTS
+from spotband.plans.explanations import explain_spike_scores
 from spotband.plans.matrix import FeatureMatrix, build_matrices, build_matrix, read_matrix
 from spotband.plans.scoring import score_market
 from spotband.queries.matrices import build_and_write
 from spotband.session import scratch_folder
 from spotband.sources.tables import Market, load_market
 
-QUICK_ROUNDS, QUICK_DEPTH = 5, 4
+QUICK_ROUNDS, QUICK_DEPTH = 20, 4
 QUICK_STANDARD = STANDARD.shortened(QUICK_ROUNDS, QUICK_DEPTH)
 QUICK_AGGRESSIVE = AGGRESSIVE.shortened(QUICK_ROUNDS, QUICK_DEPTH + 2)
 QUICK_SIX_BANDS = SIX_BANDS.shortened(QUICK_ROUNDS, QUICK_DEPTH)
-CURVE_TRAINER = STANDARD.shortened(2 * QUICK_ROUNDS, QUICK_DEPTH)
+# For the queries that fit a model per region or per candidate.
+QUICK_MANY = STANDARD.shortened(QUICK_ROUNDS // 2, QUICK_DEPTH)
+CURVE_TRAINER = replace(STANDARD.shortened(30, QUICK_DEPTH), patience=5)
 
 COUNTS = ("support", "predicted", "hits")
 
 
-def model_standard(spark: SparkSession, folder: str) -> DataFrame:
+def model_standard(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_STANDARD
+) -> DataFrame:
     """Validation scores of the class-balanced model of normal, high and spike prices."""
-    return _train_and_score(spark, folder, "basic", QUICK_STANDARD)
+    return _train_and_score(spark, folder, "basic", settings)
 
 
-def model_aggressive(spark: SparkSession, folder: str) -> DataFrame:
+def model_aggressive(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_AGGRESSIVE
+) -> DataFrame:
     """Validation scores of the deeper model that gives spikes five times their weight."""
-    return _train_and_score(spark, folder, "basic", QUICK_AGGRESSIVE)
+    return _train_and_score(spark, folder, "basic", settings)
 
 
-def model_six_regimes(spark: SparkSession, folder: str) -> DataFrame:
+def model_six_regimes(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_SIX_BANDS
+) -> DataFrame:
     """Validation scores of the six-band model; also writes alert sweeps and feature gains."""
-    return _train_and_score(spark, folder, "tiered", QUICK_SIX_BANDS, diagnostics=True)
+    return _train_and_score(spark, folder, "tiered", settings, diagnostics=True)
 
 
-def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and validation log loss of the standard model, round by round."""
-    fit = experiments.fit_on_matrix(_basic_matrix(spark, folder), CURVE_TRAINER)
-    settings = {"max_rounds": CURVE_TRAINER.rounds, "patience": CURVE_TRAINER.patience}
-    return fit.curve_table(spark).withColumns({n: F.lit(value) for n, value in settings.items()})
+def learning_curve(
+    spark: SparkSession, folder: str, settings: TrainerSettings = CURVE_TRAINER
+) -> DataFrame:
+    """Train and validation log loss of the standard model, round by round until patience ends."""
+    fit = experiments.fit_on_matrix(_basic_matrix(spark, folder), settings)
+    shown = {"max_rounds": settings.rounds, "patience": settings.patience}
+    return fit.curve_table(spark).withColumns({n: F.lit(value) for n, value in shown.items()})
 
 
-def feature_importance_gain(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance_gain(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_SIX_BANDS
+) -> DataFrame:
     """The features of the six-band model, ranked by how much their splits improve the fit."""
     output = scratch_folder(spark, "gains")
-    fit = fit_and_save(load_market(spark, folder), "tiered", QUICK_SIX_BANDS, output)
+    fit = fit_and_save(load_market(spark, folder), "tiered", settings, output)
     return training.write_feature_gains(spark, fit.model, output)
 
 
-def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_STANDARD
+) -> DataFrame:
     """The whole history, scored from the raw tables by a model that was saved and loaded again."""
     market, output = load_market(spark, folder), scratch_folder(spark, "scoring")
-    fit_and_save(market, "top_k", QUICK_STANDARD, output)
+    fit_and_save(market, "top_k", settings, output)
     return score_market(market, f"{output}/{training.MODEL}", output)
 
 
-def csv_to_report_run(spark: SparkSession, folder: str) -> DataFrame:
+def explain_spike_forecasts(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_STANDARD
+) -> DataFrame:
+    """How much each feature raises or lowers a saved model's spike score, per validation row."""
+    market, output = load_market(spark, folder), scratch_folder(spark, "explanations")
+    fit_and_save(market, "basic", settings, output)
+    return explain_spike_scores(market, f"{output}/{training.MODEL}", output)
+
+
+def csv_to_report_run(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_STANDARD
+) -> DataFrame:
     """The class report of the standard model, run all the way from raw CSV extracts."""
     output = scratch_folder(spark, "csv-run")
-    return run_to_report(spark, Extracts.in_folder(folder), output, QUICK_STANDARD)
+    return run_to_report(spark, Extracts.in_folder(folder), output, settings)
 
 
-def compare_matrix_variants(spark: SparkSession, folder: str) -> DataFrame:
+def compare_matrix_variants(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_SIX_BANDS
+) -> DataFrame:
     """The six-band model on each of the four matrices, judged on the same validation rows."""
     built = build_matrices(load_market(spark, folder), list(VARIANTS.values()))
     matrices = dict(zip(VARIANTS, built, strict=True))
-    output = scratch_folder(spark, "variants")
-    scores = experiments.compare_variants(matrices, QUICK_SIX_BANDS, output)
+    scores = experiments.compare_variants(matrices, settings, scratch_folder(spark, "variants"))
     return scores.select("variant", "label", "features", *COUNTS, "f1")
 
 
-def compare_trainers(spark: SparkSession, folder: str) -> DataFrame:
+def compare_trainers(
+    spark: SparkSession,
+    folder: str,
+    settings: Sequence[TrainerSettings] = (QUICK_STANDARD, QUICK_AGGRESSIVE),
+) -> DataFrame:
     """The standard against the aggressive trainer: what spike recall costs in precision."""
-    trainers, output = [QUICK_STANDARD, QUICK_AGGRESSIVE], scratch_folder(spark, "trainers")
-    scores = experiments.compare_settings(_basic_matrix(spark, folder), trainers, output)
+    output = scratch_folder(spark, "trainers")
+    scores = experiments.compare_settings(_basic_matrix(spark, folder), settings, output)
     return scores.select("trainer", "label", "train_weight", *COUNTS, "precision", "recall")
 
 
-def compare_history_length(spark: SparkSession, folder: str) -> DataFrame:
+def compare_history_length(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_STANDARD
+) -> DataFrame:
     """The standard model on all train rows against one on their last quarter."""
     shares = {"full": 1.0, "last_quarter": 0.25}
-    scores = experiments.compare_histories(_basic_matrix(spark, folder), QUICK_STANDARD, shares)
+    scores = experiments.compare_histories(_basic_matrix(spark, folder), settings, shares)
     return scores.select("history", "label", "train_rows", *COUNTS, "f1")
 
 
-def model_per_region(spark: SparkSession, folder: str) -> DataFrame:
+def model_per_region(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_MANY
+) -> DataFrame:
     """Validation scores of a separate standard model for every region."""
     matrix, output = _basic_matrix(spark, folder), scratch_folder(spark, "regions")
-    return regions.train_each_region(matrix.rows, matrix.layout, QUICK_STANDARD, output)
+    return regions.train_each_region(matrix.rows, matrix.layout, settings, output)
 
 
-def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def score_by_region(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_MANY
+) -> DataFrame:
+    """The whole history, scored from the raw tables by the saved model of each row's region."""
+    matrix, output = _basic_matrix(spark, folder), scratch_folder(spark, "regions")
+    regions.train_each_region(matrix.rows, matrix.layout, settings, f"{output}/training")
+    return regions.score_each_region(load_market(spark, folder), f"{output}/training", output)
+
+
+def walk_forward_backtest(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_STANDARD
+) -> DataFrame:
     """Each fifth of the history but the first, scored by a model of everything before it."""
     output = scratch_folder(spark, "backtest")
-    return experiments.walk_forward(_basic_matrix(spark, folder), QUICK_STANDARD, output)
+    return experiments.walk_forward(_basic_matrix(spark, folder), settings, output)
 
 
-def tune_trainer(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidates of depth, rate and spike weight, ranked on chronological folds; saves the best."""
-    grid = tuning.candidate_grid(QUICK_STANDARD, (3, 5), (0.03, 0.3), (1, 5))
+def tune_trainer(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_MANY
+) -> DataFrame:
+    """Depths, rates, spike weights and leaf sizes, ranked on chronological folds; saves the best."""
+    grid = tuning.candidate_grid(settings, (2, 4), (0.03, 0.3), (1, 5), (1, 20))
     return tuning.tune(_basic_matrix(spark, folder), grid, scratch_folder(spark, "tuning"))
 
 

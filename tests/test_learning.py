@@ -8,11 +8,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from spotband.functions.regimes import log_loss
-from spotband.learning import boosting
+from spotband.learning import boosting, regional
 from spotband.learning.boosting import early_stopping, fit_model
 from spotband.learning.model import FEATURES, RegimeModel, feature_gains
 from spotband.learning.regional import fit_regional_nodes, predict_regional, split_each_region
 from spotband.learning.settings import AGGRESSIVE, STANDARD
+from spotband.operators import joins
+from spotband.session import checkpoint
 from spotband.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.markets import at
@@ -72,13 +74,13 @@ def test_the_search_stops_early_and_keeps_the_best_round(spark, tmp_path, monkey
 
     monkeypatch.setattr(boosting, "train_classifier", record_length)
     fit = fit_model(clean, validation, NAMES, replace(SHORT, rounds=1000, patience=1))
-    assert lengths == [3, 9, 27]
-    assert lengths[-2] < len(fit.curve) <= lengths[-1]
+    assert lengths == [2] and 9 < len(fit.curve) <= 27
+    in_one_go = fit_model(clean, None, NAMES, replace(SHORT, rounds=fit.best_round + 1)).model
     assert 0 < fit.best_round == len(fit.curve) - 2
 
     fit.model.save(spark, str(tmp_path))
     best = fit.curve[fit.best_round]
-    for model in (fit.model, RegimeModel.load(spark, str(tmp_path))):
+    for model in (fit.model, RegimeModel.load(spark, str(tmp_path)), in_one_go):
         assert {booster.getNumTrees for booster in model.boosters.values()} == {best.round + 1}
         assert mean_loss(model, validation) == pytest.approx(best.validation_loss, abs=1e-12)
         assert mean_loss(model, clean) == pytest.approx(best.train_loss, abs=1e-12)
@@ -107,19 +109,48 @@ def test_probabilities_sum_to_one_when_training_lacks_labels(train, labels, expe
     assert np.isfinite(fit.curve).all()
 
 
-def test_a_region_gets_the_same_model_in_a_task_as_from_mllib(spark):
-    one_label = [(*row[:4], 2, row[5]) for row in made_up("calm", 30, seed=5)]
-    rows = [*made_up("R1", 700, seed=3), *made_up("", 500, seed=4), *one_label]
-    split = split_each_region(small_table(spark, [*rows, *made_up("new", 1, seed=6)], SCHEMA))
-    validation = split.where("split = 'validation'")
+def regional_scores(spark, rows, settings):
+    split = split_each_region(small_table(spark, rows, SCHEMA))
+    nodes = checkpoint(fit_regional_nodes(split, settings))
+    scored = predict_regional(split.where("split = 'validation'"), nodes, settings.regimes)
+    return scored.select("regionid", "price_seq", "prediction", "probability").collect()
 
-    def scores(max_values):
-        nodes = fit_regional_nodes(split, NAMES, SHORT, max_values)
-        scored = predict_regional(validation, nodes, SHORT.regimes, max_values)
-        return scored.select("regionid", "price_seq", "prediction", "probability").collect()
 
-    in_tasks = scores(max_values=10_000)
-    assert_same_rows(in_tasks, scores(max_values=60))
-    assert len(in_tasks) == 140 + 100 + 6 + 1
-    assert {row.prediction for row in in_tasks if row.regionid == "calm"} == {2}
-    assert [row[2:] for row in in_tasks if row.regionid == "new"] == [(None, None)]
+def test_a_region_gets_the_model_that_mllib_gives_it_alone(spark):
+    own, one_label = made_up("R1", 700, seed=3), [(*r[:4], 2, r[5]) for r in made_up("calm", 30, seed=5)]
+    rows = [*own, *made_up("", 500, seed=4), *one_label, *made_up("new", 1, seed=6)]
+    together = regional_scores(spark, rows, SHORT)
+
+    validation = examples(spark, own[560:])
+    alone = fit_model(examples(spark, own[:560]), validation, NAMES, SHORT).model.predict(validation)
+    expected = alone.select("regionid", "price_seq", "prediction", "probability").collect()
+    found = {row.price_seq: row.probability for row in together if row.regionid == "R1"}
+    assert all(found[row.price_seq] == pytest.approx(row.probability, abs=1e-5) for row in expected)
+    assert len(together) == 140 + 100 + 6 + 1
+    assert {row.prediction for row in together if row.regionid == "calm"} == {2}
+    assert [row[2:] for row in together if row.regionid == "new"] == [(None, None)]
+
+
+def test_other_regions_change_neither_scores_nor_the_number_of_steps(spark, monkeypatch):
+    def continuous(region, seed):
+        rng = np.random.default_rng(seed)
+        return [(*row[:5], (row[5] + rng.normal(size=3)).tolist()) for row in made_up(region, 400, seed)]
+
+    def counted(rows):
+        steps[-1] += 1
+        return checkpoint(rows)
+
+    monkeypatch.setattr(regional, "checkpoint", counted)
+    settings, steps = replace(SHORT, rounds=2), [0]
+    alone = regional_scores(spark, continuous("R0", 0), settings)
+    steps.append(0)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    together = regional_scores(spark, [row for n in range(9) for row in continuous(f"R{n}", n)], settings)
+    assert_same_rows([row for row in together if row.regionid == "R0"], alone)
+    assert steps[0] == steps[1]
+
+
+def test_regional_fitting_ends_with_the_last_region_s_patience(spark):
+    calm = [(*row[:4], 0, row[5]) for row in made_up("calm", 30, seed=5)]
+    scores = regional_scores(spark, calm, replace(STANDARD, depth=1, patience=1))
+    assert {tuple(row.probability) for row in scores} == {(1, 0, 0)}

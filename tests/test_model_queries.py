@@ -1,17 +1,23 @@
 """The model queries: their rows against SQL, their laws, and their held-out accuracy."""
 
+from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from spotband.learning.settings import AGGRESSIVE, SIX_BANDS, STANDARD
 from spotband.plans.encoding import VARIANTS
 from spotband.plans.experiments import fit_on_matrix
+from spotband.plans.explanations import explain_spike_scores
 from spotband.plans.matrix import build_matrix
 from spotband.plans.regions import train_each_region
 from spotband.plans.scoring import score_market
-from spotband.plans.training import Forecaster
+from spotband.plans.training import Forecaster, keyed_examples
 from spotband.queries import matrices, models, series, streams
 from spotband.sources.tables import PRICES, load_market
 from spotband.streaming.runner import catch_up
@@ -21,6 +27,12 @@ from tests.markets import awkward_rows, in_deliveries, write_tables
 
 KEY = ["price_seq", "summary_seq"]
 THREE, SIX = (117, 300), (-70, 0, 50, 100, 320)
+BRIEF, BRIEF_SIX = STANDARD.shortened(5, 4), SIX_BANDS.shortened(5, 4)
+BRIEF_AGGRESSIVE, TINY = AGGRESSIVE.shortened(5, 6), STANDARD.shortened(2, 2)
+
+
+def runs(query, tables, settings):
+    return pytest.mark.runs(partial(query, settings=settings), tables)
 
 
 def sql_frame(statement, folder):
@@ -79,17 +91,17 @@ def test_the_standard_model_predicts_held_out_regimes(table, validation):
     check_scores(table, validation, THREE, accuracy=0.9, mean_recall=0.55)
 
 
-@pytest.mark.runs(models.model_aggressive, "one_week")
+@runs(models.model_aggressive, "one_week", BRIEF_AGGRESSIVE)
 def test_the_aggressive_model_predicts_held_out_regimes(table, validation):
     check_scores(table, validation, THREE, accuracy=0.85, mean_recall=0.55)
 
 
-@pytest.mark.runs(models.model_six_regimes, "one_week")
+@runs(models.model_six_regimes, "one_week", BRIEF_SIX)
 def test_the_six_band_model_predicts_held_out_regimes(table, validation):
     check_scores(table, validation, SIX, accuracy=0.75, mean_recall=0.55)
 
 
-@pytest.mark.runs(models.learning_curve, "one_day")
+@runs(models.learning_curve, "one_day", STANDARD.shortened(10, 4))
 def test_the_learning_curve_falls(table):
     curve = table.sort_values("round")
     assert curve["round"].tolist() == list(range(curve["max_rounds"][0]))
@@ -97,7 +109,14 @@ def test_the_learning_curve_falls(table):
     assert curve.index[curve["is_best"]].tolist() == [curve["validation_loss"].idxmin()]
 
 
-@pytest.mark.runs(models.feature_importance_gain, "one_week")
+@runs(models.learning_curve, "awkward", replace(STANDARD, depth=3, rate=0.5, patience=2))
+def test_patience_ends_a_run_of_a_thousand_rounds(table):
+    curve = table.sort_values("round", ignore_index=True)
+    assert curve["round"].tolist() == list(range(len(curve))) and set(curve["max_rounds"]) == {1000}
+    assert curve.index[curve["is_best"]].tolist() == [curve["validation_loss"].idxmin()] == [len(curve) - 3]
+
+
+@runs(models.feature_importance_gain, "one_week", BRIEF_SIX)
 def test_the_last_price_has_the_highest_total_gain(table, one_week):
     gains = table.set_index("feature")
     vocabulary = sql_frame(matrices.VOCABULARY_SQL, one_week).query("variant == 'tiered'")
@@ -108,13 +127,13 @@ def test_the_last_price_has_the_highest_total_gain(table, one_week):
     assert ranked["rank"].tolist() == list(range(1, len(gains) + 1))
 
 
-@pytest.mark.runs(models.score_with_saved_model, "one_week")
+@runs(models.score_with_saved_model, "one_week", BRIEF)
 def test_the_whole_history_is_scored(table, rows):
     both = check_scores(table, rows, THREE, accuracy=0.9, mean_recall=0.7)
     assert (both["split"] == both["split_expected"]).all()
 
 
-@pytest.mark.runs(models.csv_to_report_run, "awkward")
+@runs(models.csv_to_report_run, "awkward", BRIEF)
 def test_the_csv_run_reports_on_its_validation_rows(table, awkward):
     report = table.set_index("class_name")
     held_out = sql_frame(matrices.CSV_MATRIX_SQL, awkward).query("split == 'validation'")
@@ -122,14 +141,14 @@ def test_the_csv_run_reports_on_its_validation_rows(table, awkward):
     assert report.loc["weighted avg", "recall"] == pytest.approx(report.loc["accuracy", "f1"])
 
 
-@pytest.mark.runs(models.compare_matrix_variants, "one_week")
+@runs(models.compare_matrix_variants, "one_week", BRIEF_SIX)
 def test_variants_are_compared_on_the_same_rows(table, one_week, validation):
     variants = check_comparison(table, "variant", label_counts(validation, SIX), 0.75)
     categories = sql_frame(matrices.VOCABULARY_SQL, one_week).groupby("variant").size()
     assert {name: own["features"].max() - 9 for name, own in variants.items()} == dict(categories)
 
 
-@pytest.mark.runs(models.compare_trainers, "one_week")
+@runs(models.compare_trainers, "one_week", [BRIEF, BRIEF_AGGRESSIVE])
 def test_trainers_differ_in_their_spike_weight(table, rows, validation):
     trainers = check_comparison(table, "trainer", label_counts(validation, THREE), 0.85)
     third = (len(rows) - len(validation)) / 3
@@ -137,7 +156,7 @@ def test_trainers_differ_in_their_spike_weight(table, rows, validation):
     assert trainers["aggressive"]["train_weight"].iloc[2] == pytest.approx(5 * third)
 
 
-@pytest.mark.runs(models.compare_history_length, "one_week")
+@runs(models.compare_history_length, "one_week", BRIEF)
 def test_the_short_history_is_the_last_quarter(table, rows, validation):
     histories = check_comparison(table, "history", label_counts(validation, THREE), 0.8)
     train = rows[rows["split"] == "train"]
@@ -145,33 +164,42 @@ def test_the_short_history_is_the_last_quarter(table, rows, validation):
         assert histories[name]["train_rows"].tolist() == label_counts(own, THREE)
 
 
-@pytest.mark.runs(models.model_per_region, "one_week")
+@runs(models.model_per_region, "one_week", STANDARD.shortened(3, 3))
 def test_each_region_is_split_by_itself(table, rows):
     regions = rows.groupby("regionid")
     later = rows[regions.cumcount() >= np.floor(0.8 * regions["regionid"].transform("size"))]
     check_scores(table, later, THREE, 0.85, 0.55)
 
 
-@pytest.mark.runs(models.walk_forward_backtest, "one_week")
+@runs(models.score_by_region, "one_week", TINY)
+def test_saved_regional_models_score_the_whole_history(table, rows):
+    regions = rows.groupby("regionid")
+    later = rows[regions.cumcount() >= np.floor(0.8 * regions["regionid"].transform("size"))]
+    assert len(table) == len(rows)
+    check_scores(table[table["split"] == "validation"], later, THREE, 0.85, 0.55)
+
+
+@runs(models.walk_forward_backtest, "one_week", BRIEF)
 def test_each_fold_is_predicted_once(table, rows):
     folded = rows.assign(fold=5 * rows.index // len(rows)).query("fold > 0")
     both = check_scores(table, folded, THREE, accuracy=0.85, mean_recall=0.55)
     assert (both["fold"] == both["fold_expected"]).all()
 
 
-@pytest.mark.runs(models.tune_trainer, "one_day")
-def test_tuning_gives_more_folds_to_better_candidates(table):
+@runs(models.tune_trainer, "one_day", STANDARD.shortened(1, 2))
+def test_tuning_scores_every_candidate_on_every_fold(table):
     trials = table.sort_values("rank")
-    assert len(trials[["depth", "rate", "spike_weight"]].drop_duplicates()) == 8
-    assert trials["folds"].tolist() == [2, 2, 1, 1, 1, 1, 1, 1]
-    assert trials.groupby("folds")["fold_macro_f1"].is_monotonic_decreasing.all()
+    assert len(trials[["depth", "rate", "spike_weight", "min_leaf_rows"]].drop_duplicates()) == 16
+    assert trials["folds"].tolist() == [2] * 16
+    assert trials["fold_macro_f1"].is_monotonic_decreasing
     assert trials["is_best"].tolist() == trials["validation_macro_f1"].notna().tolist()
-    assert trials["is_best"].tolist() == [True] + [False] * 7
+    assert trials["is_best"].tolist() == [True] + [False] * 15
 
 
 ROWS_FROM_NOTHING = {
     models.model_six_regimes: 0,
-    models.model_per_region: 0,
+    models.score_by_region: 0,
+    models.explain_spike_forecasts: 0,
     models.walk_forward_backtest: 0,
     models.compare_trainers: 6,
     models.csv_to_report_run: 6,
@@ -190,7 +218,7 @@ def test_empty_tables_are_no_error(table, size):
     assert len(table) == size
 
 
-@pytest.mark.runs(streams.stream_regime_scoring, "one_week")
+@runs(streams.stream_regime_scoring, "one_week", BRIEF)
 def test_streamed_forecasts_mostly_come_true(table, one_week, rows):
     assert len(table) == len(sql_frame(series.SPINE_SQL, one_week))
     timed = table.rename(columns={"forecast_time": "settlementdate"})
@@ -201,7 +229,7 @@ def test_streamed_forecasts_mostly_come_true(table, one_week, rows):
 @pytest.fixture(scope="module")
 def saved(spark, awkward, tmp_path_factory):
     matrix = build_matrix(load_market(spark, awkward), VARIANTS["top_k"])
-    forecaster = Forecaster(fit_on_matrix(matrix, models.QUICK_STANDARD).model, matrix.layout)
+    forecaster = Forecaster(fit_on_matrix(matrix, BRIEF).model, matrix.layout)
     folder = str(tmp_path_factory.mktemp("model"))
     forecaster.save(spark, folder)
     return matrix, forecaster, folder
@@ -233,8 +261,32 @@ def test_the_stream_forecasts_what_the_batch_scores(spark, awkward, saved, tmp_p
 
 def test_regional_models_are_saved_under_their_regions(saved, tmp_path):
     matrix, *_ = saved
-    scores = train_each_region(matrix.rows, matrix.layout, models.QUICK_STANDARD, str(tmp_path))
+    scores = train_each_region(matrix.rows, matrix.layout, TINY, str(tmp_path))
     modelled = {row.regionid for row in scores.dropna().collect()}
     assert (tmp_path / "models" / "region=AAA1").is_dir()
     assert len(list(tmp_path.glob("models/region=*"))) == len(modelled) > 3
     assert len(pd.read_parquet(tmp_path / "report")) == 6 * len(modelled)
+
+
+def test_contributions_add_up_to_the_spike_score_of_mllib(spark, awkward, saved, tmp_path):
+    matrix, forecaster, folder = saved
+    explained = explain_spike_scores(load_market(spark, awkward), folder, str(tmp_path)).toPandas()
+    booster = forecaster.model.boosters[2]
+    examples = keyed_examples(matrix.part("validation"), matrix.layout, forecaster.model.regimes)
+    margins = booster.transform(examples).select(*KEY, vector_to_array("rawPrediction")[1]).collect()
+    rows = explained.groupby(KEY)
+    assert len(explained) == len(margins) * len(matrix.layout.feature_names)
+    for scores in (rows["spike_score"].first(), rows["base_score"].first() + rows["contribution"].sum()):
+        assert scores.to_dict() == pytest.approx({row[:2]: 2 * row[2] for row in margins})
+    used = {matrix.layout.feature_names[number] for number in booster.featureImportances.indices}
+    assert set() < set(explained["feature"][explained["contribution"] != 0]) <= used
+
+
+def test_the_scoring_stream_carries_further_price_columns(spark, worked, tmp_path):
+    market = load_market(spark, worked)
+    market = replace(market, prices=market.prices.withColumn("eep", F.col("rrp") / 2))
+    market.prices.write.parquet(PRICES.path_in(str(tmp_path)))
+    fit = models.fit_and_save(market, "basic", TINY, str(tmp_path))
+    store = ForecastTable(spark, f"{tmp_path}/store", f"{tmp_path}/model", market)
+    catch_up(store, str(tmp_path))
+    assert "eep_Lag1" in fit.model.features and store.read("forecasts").count() == 7
