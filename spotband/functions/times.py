@@ -14,15 +14,16 @@ INTERVAL_MINUTES = 5
 MINUTES_PER_DAY = 1440
 SATURDAY = 5
 
-# yyyy-MM-dd HH:mm:ss or yyyy/MM/dd HH:mm:ss, and nothing around it.
-TIME_PATTERN = r"\A(?!0000)\d{4}([-/])\d{2}\1\d{2} \d{2}:\d{2}:\d{2}\z"
+# yyyy-MM-dd HH:mm:ss or yyyy/MM/dd HH:mm:ss, and a fraction of a second that may follow.
+TIME_PATTERN = r"(?!0000)\d{4}([-/])\d{2}\1\d{2} \d{2}:\d{2}:\d{2}"
+FRACTION_PATTERN = r"(?:\.\d{1,9})?"
 
 
-def parse_timestamp(text: ColumnLike) -> Column:
+def parse_timestamp(text: ColumnLike, fractions: bool = False) -> Column:
     """The time written in either extract format; null for other text and impossible dates."""
-    text = as_column(text)
+    text, pattern = as_column(text), TIME_PATTERN + (FRACTION_PATTERN if fractions else "")
     dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(TIME_PATTERN), dashed.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{pattern}\z"), dashed.try_cast("timestamp_ntz"))
 
 
 def interval_length(count: int = 1) -> Column:

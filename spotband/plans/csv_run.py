@@ -23,6 +23,8 @@ from spotband.session import checkpoint, concurrently
 from spotband.sources import files
 from spotband.sources.extracts import (
     FEEDS,
+    PRICE_FEED,
+    SUMMARY_FEED,
     Feed,
     accepted_rows,
     lines_of_folders,
@@ -30,10 +32,12 @@ from spotband.sources.extracts import (
     parse_feed,
     rejected_lines,
 )
+from spotband.sources.headers import read_headers
 from spotband.sources.sinks import write_parquet
 from spotband.sources.tables import (
     LINES,
     LOOKUP,
+    RECORDS,
     Market,
     locate_lookup,
     read_lookup,
@@ -41,18 +45,25 @@ from spotband.sources.tables import (
     scan,
 )
 
+SPARE = "_spare_seq"
+
 
 @dataclass(frozen=True)
 class Extracts:
     """Where the raw inputs lie.
 
-    ``lines`` is a folder of CSV files per feed name, or one Parquet table of their lines. ``feeds``
-    declares the price, summary and constraint layouts, in that order.
+    ``lines`` is a folder of CSV files per feed name, or one Parquet table of their lines. ``records`` is
+    a typed table of constraint records, for when they do not come as extracts.
     """
 
     lines: Mapping[str, str] | str
     lookup: str
-    feeds: Sequence[Feed] = FEEDS
+    records: str | None = None
+
+    @property
+    def feeds(self) -> Sequence[Feed]:
+        """The layouts of the inputs that come as extracts."""
+        return (PRICE_FEED, SUMMARY_FEED) if self.records else FEEDS
 
     @classmethod
     def in_folder(cls, folder: str) -> "Extracts":
@@ -60,7 +71,7 @@ class Extracts:
 
     def paths(self, spark: SparkSession) -> list[str]:
         lines = [self.lines] if isinstance(self.lines, str) else self.lines.values()
-        return [*lines, locate_lookup(spark, self.lookup)]
+        return [*lines, *filter(None, [self.records]), locate_lookup(spark, self.lookup)]
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.lines, str):
@@ -75,24 +86,30 @@ def build_csv_matrix(
     variant: Variant = Variant(),
     settings: MatrixSettings = MatrixSettings(),
 ) -> FeatureMatrix:
-    """Write the ``train`` and ``validation`` CSV folders, and unusable lines to ``quarantine``."""
-    lines, lookup = extracts.read_lines(spark), read_lookup(spark, extracts.lookup)
+    """Write the ``train`` and ``validation`` CSV folders, and unusable lines to ``quarantine``.
+
+    Further columns of the files are lagged too. Rows of one interval are ordered by their values,
+    unless both the price and the summary files give their order of arrival.
+    """
+    lines, feeds = read_headers(extracts.read_lines(spark), extracts.feeds)
 
     def parse(feed: Feed) -> DataFrame:
         # Any distinct number will do: it only lets identical lines spread over several tasks.
-        number = F.monotonically_increasing_id()
-        return checkpoint(parse_feed(lines, feed).withColumn("line_seq", number))
-
-    parsed = concurrently(spark, (partial(parse, feed) for feed in extracts.feeds))
-    prices, summaries, records = map(accepted_rows, parsed, extracts.feeds)
-    rejected = map(rejected_lines, [*parsed, lines_of_other_feeds(lines, extracts.feeds)])
-    market = Market(
-        prices.withColumnRenamed("line_seq", "price_seq"),
-        summaries.withColumnRenamed("line_seq", "summary_seq"),
-        records,
-        lookup,
-    )
-    build = partial(build_matrix, market, variant, replace(settings, ties_by_value=True))
+        return checkpoint(parse_feed(lines, feed).withColumn(SPARE, -1 - F.monotonically_increasing_id()))
+
+    def rows_of(typed: DataFrame, feed: Feed) -> DataFrame:
+        rows = accepted_rows(typed, feed, SPARE)
+        if feed.sequence:
+            given = [feed.sequence] if feed.sequence in feed.further else []
+            rows = rows.withColumn(feed.sequence, F.coalesce(*given, SPARE))
+        return rows.drop("line_seq", SPARE)
+
+    parsed = concurrently(spark, (partial(parse, feed) for feed in feeds))
+    rejected = map(rejected_lines, [*parsed, lines_of_other_feeds(lines, feeds)])
+    typed_records = [read_table(spark, extracts.records, RECORDS)] if extracts.records else []
+    market = Market(*map(rows_of, parsed, feeds), *typed_records, read_lookup(spark, extracts.lookup))
+    unordered = any(feed.sequence not in feed.further for feed in feeds if feed.sequence)
+    build = partial(build_matrix, market, variant, replace(settings, ties_by_value=unordered))
     quarantine = partial(write_parquet, reduce(DataFrame.union, rejected), output, "quarantine")
     matrix, _ = concurrently(spark, [build, quarantine])
     write_matrix(matrix, output, "csv")

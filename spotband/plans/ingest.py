@@ -1,14 +1,14 @@
-"""Loading CSV extracts into one typed table per feed, with a quarantine and a per-file audit."""
+"""Loading inputs into typed tables: CSV extracts with a quarantine and an audit, and Parquet."""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotband.columns import REGION, TIME
 from spotband.operators.joins import join_side_table
-from spotband.session import cached, concurrently
+from spotband.session import cached, checkpoint, concurrently
 from spotband.sources.extracts import (
     FEEDS,
     OK,
@@ -18,19 +18,33 @@ from spotband.sources.extracts import (
     parse_lines,
     rejected_lines,
 )
+from spotband.sources.headers import FILE, read_headers
+from spotband.sources.sinks import write_parquet
 from spotband.sources.store import StreamedStore
-from spotband.sources.tables import LINES, schema_of
+from spotband.sources.tables import LINES, InputError, Table, load, schema_of
 
 QUARANTINE, AUDIT = "quarantine", "audit"
-FILE = ("file_name", "feed")
 BOOKKEEPING = {
     QUARANTINE: "line_seq bigint, file_name string, feed string, "
     f"{REGION} string, verdict string, line string",
     AUDIT: "file_name string, feed string, lines bigint, skipped bigint, accepted bigint, "
-    "rejected bigint, first_time timestamp_ntz, last_time timestamp_ntz",
+    "rejected bigint, first_time timestamp_ntz, last_time timestamp_ntz, digest decimal(38, 0)",
 }
 
 
+def ingest_tables(
+    spark: SparkSession, folder: str, tables: Sequence[Table], output: str
+) -> list[DataFrame]:
+    """Rewrite a folder's Parquet tables, with all their columns, in the declared types and with times in
+    microseconds. ``output`` can then serve any job as its input folder, streams included.
+    """
+
+    def ingest(table: Table) -> DataFrame:
+        return write_parquet(load(spark, folder, table), output, f"{table.name}.parquet")
+
+    return concurrently(spark, (partial(ingest, table) for table in tables))
+
+
 class ExtractStore(StreamedStore):
     """A table named after each feed, ``quarantine`` and ``audit``."""
 
@@ -42,19 +56,32 @@ class ExtractStore(StreamedStore):
         self.feeds = feeds
 
     def load_files(self, lines: DataFrame) -> None:
-        """Load whole files. A file whose name the audit already lists for its feed is left out."""
+        """Load whole files. A file is known by its full name and a digest of its lines.
+
+        One that was loaded before is left out, and one that has changed since is an error.
+        """
         if self.version:
-            lines = join_side_table(lines, self.read(AUDIT).select(*FILE), FILE, "left_anti")
+            offered = lines.groupBy(*FILE).agg(F.sum(_line_digest()).alias("offered"))
+            known = checkpoint(offered.join(self.read(AUDIT), list(FILE)))
+            if changed := known.where("offered != digest").first():
+                raise InputError(f"{changed.file_name} has changed since it was loaded")
+            lines = join_side_table(lines, known.select(*FILE), FILE, "left_anti")
         self.apply_once("files", partial(self.add, lines), batch=self.version)
 
     def add(self, lines: DataFrame) -> None:
         """Parse lines once and add them to all tables, as part of a delivery."""
-        with cached(parse_lines(lines, self.feeds)) as parsed:
-            appended = {feed.name: accepted_rows(parsed, feed) for feed in self.feeds}
-            appended[QUARANTINE] = rejected_lines(parsed)
-            writes = [partial(self.append, table, rows) for table, rows in appended.items()]
-            audit = partial(self.replace, AUDIT, _updated_audit(self.read(AUDIT), parsed))
-            concurrently(self.spark, [*writes, audit])
+        lines, feeds = read_headers(lines.withColumn("digest", _line_digest()), self.feeds)
+        with cached(parse_lines(lines, feeds)) as parsed:
+            writes = [
+                *(partial(self.append_open, feed.name, accepted_rows(parsed, feed)) for feed in feeds),
+                partial(self.append, QUARANTINE, rejected_lines(parsed)),
+                partial(self.replace, AUDIT, _updated_audit(self.read(AUDIT), parsed)),
+            ]
+            concurrently(self.spark, writes)
+
+    def audit(self) -> DataFrame:
+        """Per file, how many lines were skipped, accepted and rejected, and the span of its times."""
+        return self.read(AUDIT).drop("digest")
 
     def verdicts(self, feed: Feed) -> DataFrame:
         """Every loaded data line of a feed with its verdict, and its values if it was accepted."""
@@ -67,6 +94,11 @@ class ExtractStore(StreamedStore):
         )
 
 
+def _line_digest() -> Column:
+    """Sums of these do not depend on the order of the lines, or on how a file was cut into pieces."""
+    return F.xxhash64("line").cast("decimal(38, 0)")
+
+
 def _updated_audit(audit: DataFrame, parsed: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
     tallies = {
@@ -75,7 +107,8 @@ def _updated_audit(audit: DataFrame, parsed: DataFrame) -> DataFrame:
         "accepted": verdict == OK,
         "rejected": ~verdict.isin(SKIPPED, OK),
     }
-    per_line = parsed.select(*FILE, *(each.cast("bigint") for each in tallies.values()), TIME, TIME)
+    flags = (each.cast("bigint") for each in tallies.values())
+    per_line = parsed.select(*FILE, *flags, TIME, TIME, "digest")
     return (
         audit.union(per_line)
         .groupBy(*FILE)
@@ -83,5 +116,6 @@ def _updated_audit(audit: DataFrame, parsed: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in tallies),
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
+            F.sum("digest").alias("digest"),
         )
     )

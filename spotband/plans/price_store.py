@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotband.operators.intervals import current_prices, has_interval
 from spotband.session import concurrently
-from spotband.sources.store import Store, days_of
+from spotband.sources.store import Store
 from spotband.sources.tables import PRICES
 
 CURRENT, QUARANTINE = "prices", "quarantine"
@@ -21,13 +21,13 @@ class PriceStore(Store):
         super().__init__(spark, root, dict.fromkeys((CURRENT, QUARANTINE), PRICES.schema))
 
     def upsert(self, delivery: str, prices: DataFrame) -> bool:
-        """Merge a named delivery into the days it touches; false if it was applied before."""
+        """Merge a named delivery into the cells it touches; false if it was applied before."""
         prices = PRICES.declared(prices)
         jobs = [partial(self._merge, prices), partial(self._quarantine, prices)]
         return self.apply_once(delivery, partial(concurrently, self.spark, jobs))
 
     def _merge(self, prices: DataFrame) -> None:
-        stored = self.read(CURRENT, days_of(prices))
+        stored = self.read(CURRENT, self.cells_of(prices.where(has_interval())))
         self.replace(CURRENT, current_prices(stored.union(prices)))
 
     def _quarantine(self, prices: DataFrame) -> None:

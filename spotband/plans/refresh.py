@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spotband.columns import DAY, INTERVAL, REGION, ROW_KEY, TIME
 from spotband.functions.times import day_of
+from spotband.functions.values import zero_fill
 from spotband.operators.constraints import classify_records, fit_vocabulary, pivot_sum, totals_array
 from spotband.operators.intervals import has_interval
 from spotband.plans.encoding import ConstraintEncoding
@@ -17,28 +18,27 @@ from spotband.plans.matrix import (
     coded_spine,
     join_wide_features,
     lagged_spine,
+    measures_of,
     select_features,
 )
 from spotband.session import concurrently
-from spotband.sources.store import Store, on_days
-from spotband.sources.tables import INTERVAL_SCHEMA, MEASURES, PRICES, SUMMARIES, Market
+from spotband.sources.store import Store, undated
+from spotband.sources.tables import INTERVAL_SCHEMA, InputError, Market
 
 CALENDAR = "calendar"
 CALENDAR_SCHEMA = f"{REGION} string, {DAY} date"
-LAGGED = ("price_status", *MEASURES)
-_PREVIOUS = ", ".join([f"{TIME}: timestamp_ntz", *(f"{n}: double" for n in (*LAGGED, "rrp"))])
 MATRIX_TABLES = {
-    "prices": PRICES.schema,
-    "summaries": SUMMARIES.schema,
+    "prices": f"price_seq bigint, {INTERVAL_SCHEMA}, rrp double",
+    "summaries": f"summary_seq bigint, {INTERVAL_SCHEMA}",
     "totals": f"{INTERVAL_SCHEMA}, totals array<double>",
     CALENDAR: CALENDAR_SCHEMA,
     "matrix": f"price_seq bigint, summary_seq bigint, {INTERVAL_SCHEMA}, rrp double, "
-    f"previous struct<{_PREVIOUS}>, totals array<double>",
+    "previous struct<rrp: double>, totals array<double>",
 }
 
 
 class Scope(NamedTuple):
-    """The days whose lags may have changed, and the days needed to compute them again."""
+    """The cells whose lags may have changed, and the cells needed to compute them again."""
 
     stale: set[str]
     needed: set[str]
@@ -47,19 +47,23 @@ class Scope(NamedTuple):
 def plan_refresh(store: Store, new_rows: DataFrame, touched: Collection[str]) -> Scope:
     """Note the days of ``new_rows`` in the store's calendar, and find what ``touched`` affects.
 
-    The calendar lists the days on which each region has rows. A changed day also changes the lag
-    at the start of the region's next listed day, however much later that is.
+    The calendar lists the days on which each region has rows; only the touched buckets of it are read.
+    A changed day also changes the lag at the start of the region's next listed day, however late.
     """
-    known = store.read(CALENDAR)
+    buckets = undated(touched)
     present = new_rows.select(REGION, day_of(TIME).alias(DAY)).distinct()
-    store.append(CALENDAR, present.join(known, [REGION, DAY], "left_anti"))
+    store.append(CALENDAR, present.join(store.read(CALENDAR, buckets), [REGION, DAY], "left_anti"))
 
-    day = F.col(DAY).cast("string")
-    day_before = F.lag(day).over(Window.partitionBy(REGION).orderBy(DAY))
-    # Pairs of days, without regions: their number is bounded by the length of the history.
-    links = store.read(CALENDAR).select(day_before, day).dropna().distinct().collect()
-    stale = {*touched, *(later for earlier, later in links if earlier in touched)}
-    return Scope(stale, stale | {earlier for earlier, later in links if later in stale})
+    cell = store.cell_of(F.col(DAY), F.col(REGION))
+    cell_before = F.lag(cell).over(Window.partitionBy(REGION).orderBy(DAY))
+    links = store.read(CALENDAR, buckets).select(cell_before.alias("earlier"), cell.alias("later"))
+
+    def with_linked(cells: Collection[str], given: str) -> set[str]:
+        linked = links.where(F.col(given).isin(sorted(cells))).drop(given).dropna().distinct()
+        return {*cells, *(found for (found,) in linked.collect())}
+
+    stale = with_linked(touched, "earlier")
+    return Scope(stale, with_linked(stale, "later"))
 
 
 class MatrixStore(Store):
@@ -67,7 +71,7 @@ class MatrixStore(Store):
 
     Constraint totals are stored in the order in which their categories first arrived. A new
     category therefore rewrites no history: older arrays are just shorter, and read as 0 there.
-    Only the declared price and summary columns are kept.
+    Likewise a further price or summary column is lagged from the delivery that first brings it.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -79,14 +83,16 @@ class MatrixStore(Store):
 
     @property
     def layout(self) -> MatrixLayout:
-        """The layout with every category seen so far."""
-        return MatrixLayout(LAGGED, ConstraintEncoding(categories=tuple(sorted(self._slots))))
+        """The layout with every measure and category seen so far."""
+        encoding = ConstraintEncoding(categories=tuple(sorted(self._slots)))
+        return MatrixLayout(tuple(self.properties.get("measures", ())), encoding)
 
     def matrix(self) -> DataFrame:
         """The keyed matrix rows, as a full build over all deliveries would give them."""
         slots = map(self._slots.index, self.layout.encoding.categories)
         totals = totals_array(f"get(totals, {slot})" for slot in slots)
-        rows = self.read("matrix").withColumn("totals", totals)
+        lagged = (zero_fill(F.col("previous")[n]).alias(n) for n in (*self.layout.measures, "rrp"))
+        rows = self.read("matrix").withColumns({"totals": totals, "previous": F.struct(*lagged)})
         return rows.select(*ROW_KEY, *select_features(self.layout))
 
     @property
@@ -96,20 +102,26 @@ class MatrixStore(Store):
     def _refresh(self, market: Market) -> None:
         additions = [
             partial(self._add_records, market),
-            partial(self.append, "prices", PRICES.declared(market.prices).where(has_interval())),
-            partial(self.append, "summaries", market.summaries.where(has_interval())),
+            partial(self.append_open, "prices", market.prices.where(has_interval())),
+            partial(self.append_open, "summaries", market.summaries.where(has_interval())),
         ]
         touched = set().union(*concurrently(self.spark, additions))
         scope = plan_refresh(self, self._spine(touched), touched)
-        lagged = lagged_spine(self._spine(scope.needed)).where(on_days(scope.stale))
+        spine = self._spine(scope.needed)
+        lagged = lagged_spine(spine).where(self.in_cells(scope.stale))
         sums = totals_array(f"sum(get(totals, {slot}))" for slot in range(len(self._slots)))
         totals = self.read("totals", scope.needed).groupBy(*INTERVAL).agg(sums)
-        self.replace("matrix", join_wide_features(lagged, totals))
+        rows = join_wide_features(lagged.select(*ROW_KEY, "rrp", "previous"), totals)
+        if lost := set(self.layout.measures) - set(measures_of(spine)):
+            raise InputError(f"The delivery would rename stored measures: {', '.join(sorted(lost))}")
+        self.properties["measures"] = measures_of(spine)
+        self.declare("matrix", rows.schema)
+        self.replace("matrix", rows)
 
     def _add_records(self, market: Market) -> set[str]:
         classified = classify_records(market.records, market.lookup)
         self._slots.extend(sorted(set(fit_vocabulary(classified)) - set(self._slots)))
         return self.append("totals", pivot_sum(classified, self._slots))
 
-    def _spine(self, days: Collection[str]) -> DataFrame:
-        return coded_spine(self.read("prices", days), self.read("summaries", days))
+    def _spine(self, cells: Collection[str]) -> DataFrame:
+        return coded_spine(self.read("prices", cells), self.read("summaries", cells))

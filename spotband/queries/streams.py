@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spotband.columns import TIME
-from spotband.plans.ingest import AUDIT, ExtractStore
+from spotband.learning.settings import TrainerSettings
+from spotband.plans.ingest import ExtractStore
 from spotband.plans.training import MODEL
 from spotband.queries import sql
 from spotband.queries.models import QUICK_STANDARD, fit_and_save
@@ -23,7 +24,7 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The per-file audit, after streaming all extract lines into typed tables and a quarantine."""
     store = ExtractStore(spark, scratch_folder(spark, "stream-extracts"))
     catch_up(store, folder)
-    return store.read(AUDIT)
+    return store.audit()
 
 
 FILE_AUDIT_SQL = f"""WITH {sql.PARSED_LINES}
@@ -45,7 +46,7 @@ def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     lookup = load(spark, folder, LOOKUP)
     store = CategoryTotalsTable(spark, scratch_folder(spark, "stream-totals"), lookup)
     catch_up(store, folder)
-    return store.read("totals")
+    return store.totals()
 
 
 CATEGORY_TOTALS_SQL = f"""WITH {sql.CLASSIFIED}
@@ -78,10 +79,12 @@ CONFUSION_COUNTS_SQL = f"""WITH {sql.JUDGED_FORECASTS}
 SELECT model_name, classes, label, prediction, count(*) AS n FROM settled GROUP BY ALL"""
 
 
-def stream_regime_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_regime_scoring(
+    spark: SparkSession, folder: str, settings: TrainerSettings = QUICK_STANDARD
+) -> DataFrame:
     """A saved standard model's forecast of the next interval, for each price of the stream."""
     market, output = load_market(spark, folder), scratch_folder(spark, "stream-forecasts")
-    fit_and_save(market, "basic", QUICK_STANDARD, output)
+    fit_and_save(market, "basic", settings, output)
     store = ForecastTable(spark, output, f"{output}/{MODEL}", market)
     catch_up(store, folder)
     return store.read("forecasts").drop(TIME)

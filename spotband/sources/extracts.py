@@ -1,11 +1,12 @@
 """Raw CSV extracts: reading their lines, and typing or rejecting each one.
 
 Extracts are read as lines rather than with the CSV reader, so that a rejected line keeps its exact
-text and gets a reason, and a header in mid-file is recognised.
+text and gets a reason, and a header in mid-file is recognised. Fields are taken in their declared
+order, unless :mod:`spotband.sources.headers` has given the lines the ``header`` of their file.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -14,10 +15,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from spotband.columns import REGION, TIME
 from spotband.functions.times import parse_timestamp
+from spotband.functions.values import as_column
 from spotband.sources.tables import MEASURES, scan
 
 OK, SKIPPED = "ok", "skipped"
-HEADER_START = "SETTLEMENTDATE"
+HEADER, HEADER_START = "header", "SETTLEMENTDATE"
+BYTE_ORDER_MARK = "\ufeff"
 
 # One field of standard CSV with the comma before it: quoted with doubled quotes inside, or bare.
 FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
@@ -26,25 +29,39 @@ DECIMAL_PATTERN = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 @dataclass(frozen=True)
 class Feed:
-    """The fields of one kind of extract, in order. The last ``optional`` ones may be absent."""
+    """The fields of one kind of extract, in order. The last ``optional`` ones may be absent.
+
+    ``sequence`` is the name by which a file may give the order of arrival. ``further`` are undeclared
+    columns that headers name; a value that is unreadable there is missing, and rejects no line.
+    """
 
     name: str
     fields: Mapping[str, str]
     optional: int = 0
+    sequence: str | None = None
+    further: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def required(self) -> list[str]:
+        """The fields that every file must have."""
+        return list(self.fields)[: len(self.fields) - self.optional]
 
     @property
     def columns(self) -> dict[str, str]:
         """The typed columns; a feed without a region field takes the region of its file."""
-        return {TIME: "timestamp_ntz", REGION: "string", **self.fields}
+        return {TIME: "timestamp_ntz", REGION: "string", **self.fields, **self.further}
 
 
 PRICE_FEED = Feed(
     "price",
     {TIME: "timestamp_ntz", REGION: "string", "rrp": "double", "price_status": "string"},
     optional=1,
+    sequence="price_seq",
 )
 SUMMARY_FEED = Feed(
-    "summary", {TIME: "timestamp_ntz", REGION: "string", **dict.fromkeys(MEASURES, "double")}
+    "summary",
+    {TIME: "timestamp_ntz", REGION: "string", **dict.fromkeys(MEASURES, "double")},
+    sequence="summary_seq",
 )
 CONSTRAINT_FEED = Feed(
     "constraint", {TIME: "timestamp_ntz", "constraintid": "string", "marginalvalue": "double"}
@@ -57,27 +74,38 @@ def lines_of_folders(
 ) -> DataFrame:
     """The lines of all files, as a batch or a stream, given a folder or pattern per feed.
 
-    A file's name identifies it and starts with its region, as in ``DOV1_price_001.csv``. Fields are
-    taken by position, so a header that contradicts the feed fails the job. Files are read in
-    parallel pieces, so their lines have no ``line_seq``.
+    ``file_name`` is the full path. Its last part starts with the region, as in ``DOV1_price_001.csv``.
+    Files are read in parallel pieces, so their lines have no ``line_seq``. A line ``is_header`` if its
+    fields include two declared names, in any case and order, quoted or not.
     """
-    file_name, line = F.col("_metadata.file_name"), F.col("value")
+    line = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
 
     def lines_of(feed: Feed, folder: str) -> DataFrame:
-        header = ",".join(feed.fields).upper()
-        contradicts = line.startswith(HEADER_START) & ~F.lit(header).startswith(F.upper(line))
-        problem = F.format_string("Header %s of %s is not %s", line, file_name, F.lit(header))
+        name = f' *"?(?:{"|".join(feed.fields)})"? *'
         return scan(reader.format("text"), folder, f"{feed.name} extracts").select(
             F.lit(None).cast("bigint").alias("line_seq"),
-            file_name.alias("file_name"),
+            F.col("_metadata.file_path").alias("file_name"),
             F.lit(feed.name).alias("feed"),
-            F.substring_index(file_name, "_", 1).alias(REGION),
-            F.when(contradicts, F.raise_error(problem)).otherwise(line).alias("line"),
+            F.substring_index("_metadata.file_name", "_", 1).alias(REGION),
+            line.alias("line"),
+            line.rlike(f"(?i)(?:^|,){name},(?:.*,)?{name}(?:,|$)").alias("is_header"),
         )
 
     return reduce(DataFrame.union, (lines_of(*each) for each in folders))
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a line as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+
+
+def unquote(written: Column) -> Column:
+    """The text of a field, or null if it is empty."""
+    inside = F.replace(written.substr(F.lit(2), F.length(written) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = written.startswith('"') & written.endswith('"')
+    return F.when(written.isin("", '""'), None).when(is_quoted, inside).otherwise(written)
+
+
 def parse_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every line with its ``verdict`` and the typed columns of its feed."""
     parts = [*(parse_feed(lines, feed) for feed in feeds), lines_of_other_feeds(lines, feeds)]
@@ -97,26 +125,35 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     ``bad_time``, ``bad_region`` and ``bad_number``. Nothing is trimmed. Empty and absent fields and
     NaN give null.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(FIELD_PATTERN), 1)
-    texts = {f"{name}_text": _unquote(F.get("fields", i)) for i, name in enumerate(feed.fields)}
-    values = {f"{n}_value": _typed(F.col(f"{n}_text"), kind) for n, kind in feed.fields.items()}
+    by_header, kinds = HEADER in lines.columns, {**feed.fields, **feed.further}
+    texts = {name: F.col(f"text_{number}") for number, name in enumerate(kinds)}
+    values = {name: F.col(f"value_{number}") for number, name in enumerate(kinds)}
+
+    def text_of(number: int, name: str) -> Column:
+        place = (F.array_position(HEADER, name) - 1).cast("int") if by_header else number
+        return unquote(F.get("fields", place))
+
     is_ok = F.col("verdict") == OK
+    typed = {REGION: F.col(REGION)} | {name: F.when(is_ok, values[name]) for name in kinds}
     return (
         lines.where(F.col("feed") == feed.name)
-        .withColumn("fields", fields)
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("verdict", _verdict(feed))
-        .withColumns({name: F.when(is_ok, F.col(f"{name}_value")) for name in feed.fields})
+        .withColumn("fields", split_fields(F.col("line")))
+        .withColumns({f"text_{i}": text_of(i, name) for i, name in enumerate(kinds)})
+        .withColumns({f"value_{i}": _typed(texts[n], kinds[n], by_header) for i, n in enumerate(kinds)})
+        .withColumn("verdict", _verdict(feed, texts, values, by_header))
         .withColumn("line", F.when(~is_ok, F.col("line")))
-        .select("line_seq", "file_name", "feed", "verdict", "line", *feed.columns)
+        .select(
+            *lines.drop(REGION, HEADER, "is_header").columns,
+            "verdict",
+            *(typed[name].alias(name) for name in feed.columns),
+        )
     )
 
 
-def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
+def accepted_rows(parsed: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     """The typed rows of one feed."""
     is_accepted = (F.col("feed") == feed.name) & (F.col("verdict") == OK)
-    return parsed.where(is_accepted).select("line_seq", *feed.columns)
+    return parsed.where(is_accepted).select("line_seq", *map(as_column, feed.columns), *extra)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -130,31 +167,30 @@ def _holds_no_data() -> Column:
     return (F.col("line") == "") | F.col("line").startswith(HEADER_START)
 
 
-def _verdict(feed: Feed) -> Column:
-    width = len(feed.fields)
-    verdict = (
-        F.when(_holds_no_data(), SKIPPED)
-        .when(~F.size("fields").between(width - feed.optional, width), "bad_fields")
-        .when(F.col(f"{TIME}_value").isNull(), "bad_time")
-    )
+def _verdict(
+    feed: Feed, texts: Mapping[str, Column], values: Mapping[str, Column], by_header: bool
+) -> Column:
+    skipped, width = _holds_no_data(), F.size("fields")
+    fits = width.between(len(feed.required), len(feed.fields))
+    if by_header:
+        cut_off = F.slice(HEADER, width + 1, F.size(HEADER))
+        optional = list(feed.fields)[len(feed.required) :]
+        fits = (width <= F.size(HEADER)) & F.forall(cut_off, lambda name: name.isin(optional))
+        skipped |= F.col("is_header")
+    verdict = F.when(skipped, SKIPPED).when(~fits, "bad_fields").when(values[TIME].isNull(), "bad_time")
     if REGION in feed.fields:
-        verdict = verdict.when(F.col(f"{REGION}_value").isNull(), "bad_region")
+        verdict = verdict.when(values[REGION].isNull(), "bad_region")
     for name, kind in feed.fields.items():
         if kind == "double":
-            unreadable = F.col(f"{name}_value").isNull() & (F.col(f"{name}_text") != "NaN")
-            verdict = verdict.when(unreadable, "bad_number")
+            verdict = verdict.when(values[name].isNull() & (texts[name] != "NaN"), "bad_number")
     return verdict.otherwise(OK)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
-
-
-def _typed(text: Column, kind: str) -> Column:
+def _typed(text: Column, kind: str, fractions: bool) -> Column:
     if kind == "timestamp_ntz":
-        return parse_timestamp(text)
+        return parse_timestamp(text, fractions)
+    if kind == "bigint":
+        return text.try_cast(kind)
     if kind == "double":
         number = text.try_cast("double")
         return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)

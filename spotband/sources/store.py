@@ -1,12 +1,12 @@
 """Parquet tables that take deliveries exactly once.
 
-A delivery writes its rows to new folders and then publishes one small JSON file that lists the
-folders now current for every table and day. A job that stops before that has changed nothing and
-can simply be run again; one that stops after it finds its delivery recorded. No file is ever
-rewritten or removed, so readers are never disturbed.
+Rows lie in *cells*: one per day and bucket of regions. A delivery writes its rows to new folders and
+then publishes one small JSON file that lists the folders now current for every table and cell. A job
+that stops before that has changed nothing and can simply be run again; one that stops after it finds
+its delivery recorded. No file is ever rewritten or removed, so readers are never disturbed.
 """
 
-import copy
+import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
@@ -16,46 +16,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotband.columns import DAY, TIME
+from spotband.columns import REGION, TIME
 from spotband.functions.times import day_of
-from spotband.functions.values import constant
 from spotband.sources import files
 from spotband.sources.tables import Table, small_table
 
 log = logging.getLogger(__name__)
 
-# The one partition of a table that has no time column.
+CELL = "cell"
+# How many buckets a new store deals its regions into; raise it with the number of regions.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.spotband.regionBuckets", 4
+# Stands for the day in the cells of a table that has no time column.
 UNDATED = "undated"
-# A day that has gathered more appended folders than this is rewritten as one.
-MAX_FOLDERS_PER_DAY = 16
+# A cell that has gathered more appended folders than this is rewritten as one.
+MAX_FOLDERS_PER_CELL = 16
 
 
-def days_of(rows: DataFrame) -> set[str]:
-    """The calendar days on which there is a row, as ISO text."""
-    days = rows.select(day_of(TIME).alias(DAY)).dropna().distinct()
-    return {row[DAY] for row in days.select(F.col(DAY).cast("string")).collect()}
-
-
-def on_days(days: Collection[str]) -> Column:
-    """Whether a row's time lies on one of the days. The enclosing range reaches a Parquet scan."""
-    if not days:
-        return F.lit(False)
-    listed = constant(sorted(days), "array<date>")
-    start = F.array_min(listed).cast("timestamp_ntz")
-    end = F.date_add(F.array_max(listed), 1).cast("timestamp_ntz")
-    return (F.col(TIME) >= start) & (F.col(TIME) < end) & F.array_contains(listed, day_of(TIME))
+def undated(cells: Collection[str]) -> set[str]:
+    """The cells of the same buckets in a table without a time column."""
+    return {f"{UNDATED}_{cell.partition('_')[2]}" for cell in cells}
 
 
 class Store:
-    """Tables below ``root`` that change together. Those with a time column are kept by day, so a
-    delivery reads and writes only the days it concerns. One job writes at a time.
+    """Tables below ``root`` that change together. A delivery reads and writes only the cells that it
+    concerns. One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]) -> None:
         self.spark = spark
         self.root = root
-        self._schemas = {table: StructType.fromDDL(ddl) for table, ddl in schemas.items()}
-        self._state = self._latest_state()
+        self._state = self._latest_state() or {
+            "version": 0,
+            "buckets": int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))),
+            "applied": {},
+            "properties": {},
+            "schemas": dict(schemas),
+            "tables": {name: {} for name in schemas},
+        }
 
     @property
     def version(self) -> int:
@@ -72,17 +69,35 @@ class Store:
         """Small JSON values that are published together with the tables."""
         return self._state["properties"]
 
-    def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
-        """The table, or some days of it. Inside a delivery this includes its own writes."""
-        paths = [
-            f"{self.root}/{table}/{folder}"
-            for day, folders in self._state["tables"][table].items()
-            if days is None or day in days
-            for folder in folders
-        ]
+    def cell_of(self, day: Column, region: Column) -> Column:
+        """The name of a cell, such as ``2024-01-05_3``."""
+        return F.concat(day.cast("string"), F.lit("_"), F.pmod(F.xxhash64(region), self._state["buckets"]))
+
+    def cells_of(self, rows: DataFrame) -> set[str]:
+        """The cells in which there is a row; there are no more than days times buckets."""
+        return {cell for (cell,) in rows.select(self._cell(rows)).dropna().distinct().collect()}
+
+    def in_cells(self, cells: Collection[str]) -> Column:
+        """Whether a row lies in one of the cells. The enclosing range of time reaches a Parquet scan."""
+        if not cells:
+            return F.lit(False)
+        first, last = (F.lit(cell.partition("_")[0]).cast("date") for cell in (min(cells), max(cells)))
+        start, end = first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz")
+        is_listed = self.cell_of(day_of(TIME), F.col(REGION)).isin(sorted(cells))
+        return (F.col(TIME) >= start) & (F.col(TIME) < end) & is_listed
+
+    def schema(self, table: str) -> StructType:
+        """The table's columns."""
+        return StructType.fromDDL(self._state["schemas"][table])
+
+    def read(self, table: str, cells: Collection[str] | None = None) -> DataFrame:
+        """The table, or some cells of it. Inside a delivery this includes its own writes."""
+        current = self._state["tables"][table]
+        wanted = current if cells is None else cells
+        paths = [f"{self.root}/{table}/{folder}" for cell in wanted for folder in current.get(cell, ())]
         if not paths:
-            return small_table(self.spark, [], self._schemas[table].toDDL())
-        return self.spark.read.schema(self._schemas[table]).parquet(*paths)
+            return small_table(self.spark, [], self._state["schemas"][table])
+        return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
     def apply_once(self, delivery: str, change: Callable[[], None], batch: int = 0) -> bool:
         """Run ``change`` and publish its writes together, unless that was done before.
@@ -92,7 +107,7 @@ class Store:
         if self._state["applied"].get(delivery, -1) >= batch:
             log.info("Skipping %s (batch %d): already in %s", delivery, batch, self.root)
             return False
-        before = copy.deepcopy(self._state)
+        before = json.dumps(self._state)
         try:
             change()
             self._state["applied"][delivery] = batch
@@ -100,24 +115,34 @@ class Store:
             path = f"{self.root}/versions/{self.version:012}.json"
             files.publish_json(self.spark, path, self._state)
         except BaseException:
-            self._state = before
+            self._state = json.loads(before)
             raise
         return True
 
+    def declare(self, table: str, schema: StructType) -> None:
+        """Give a table further columns, as part of a delivery; its older rows read null there."""
+        self._state["schemas"][table] = schema.toNullable().toDDL()
+
     def append(self, table: str, rows: DataFrame) -> set[str]:
-        """Add rows, as part of a delivery, and return the days they lie on."""
+        """Add rows, as part of a delivery, and return the cells they lie in."""
         current = self._state["tables"][table]
         written = self._write(table, rows)
-        for day, folder in written.items():
-            current.setdefault(day, []).append(folder)
-        if scattered := {day for day in current if len(current[day]) > MAX_FOLDERS_PER_DAY}:
+        for cell, folder in written.items():
+            current.setdefault(cell, []).append(folder)
+        if scattered := {cell for cell in written if len(current[cell]) > MAX_FOLDERS_PER_CELL}:
             self.replace(table, self.read(table, scattered))
         return set(written)
 
+    def append_open(self, table: str, rows: DataFrame) -> set[str]:
+        """Like :meth:`append`, but the table gains whatever further columns the rows have."""
+        widened = self.read(table, ()).unionByName(rows, allowMissingColumns=True)
+        self.declare(table, widened.schema)
+        return self.append(table, widened)
+
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the days they cover, as part of a delivery."""
+        """Make ``rows`` the whole content of the cells they cover, as part of a delivery."""
         written = self._write(table, rows)
-        self._state["tables"][table].update({day: [folder] for day, folder in written.items()})
+        self._state["tables"][table].update({cell: [folder] for cell, folder in written.items()})
 
     def superseded_folders(self) -> list[str]:
         """The data folders that are no longer part of any table, for a retention job to dispose of.
@@ -125,38 +150,38 @@ class Store:
         Ask while no delivery is running, since its unpublished folders would be among them.
         """
         unused = []
-        for table, days in self._state["tables"].items():
-            current = {folder for folders in days.values() for folder in folders}
+        for table, cells in self._state["tables"].items():
+            current = {folder for folders in cells.values() for folder in folders}
             for name in files.list_names(self.spark, f"{self.root}/{table}"):
-                written = set(self._folders_by_day(table, name).values())
+                written = set(self._folders_by_cell(table, name).values())
                 unused += [f"{self.root}/{table}/{folder}" for folder in written - current]
         return sorted(unused)
 
+    def _cell(self, rows: DataFrame) -> Column:
+        return self.cell_of(day_of(TIME) if TIME in rows.columns else F.lit(UNDATED), F.col(REGION))
+
     def _write(self, table: str, rows: DataFrame) -> dict[str, str]:
         name = uuid.uuid4().hex
-        rows = rows.to(self._schemas[table])
+        rows = rows.to(self.schema(table))
         writer = rows.write
-        if TIME in rows.columns:
-            # Rebalancing gives a small day one file and spreads a crowded day over many tasks.
-            dated = rows.withColumn(DAY, day_of(TIME)).hint("rebalance", DAY)
-            writer = dated.write.partitionBy(DAY)
+        if REGION in rows.columns:
+            # Rebalancing gives a small cell one file and spreads a crowded one over many tasks.
+            placed = rows.withColumn(CELL, self._cell(rows)).hint("rebalance", CELL)
+            writer = placed.write.partitionBy(CELL)
         writer.parquet(f"{self.root}/{table}/{name}")
-        return self._folders_by_day(table, name)
+        return self._folders_by_cell(table, name)
 
-    def _folders_by_day(self, table: str, name: str) -> dict[str, str]:
-        if TIME not in self._schemas[table].names:
+    def _folders_by_cell(self, table: str, name: str) -> dict[str, str]:
+        if REGION not in self.schema(table).names:
             return {UNDATED: name}
         inside = files.list_names(self.spark, f"{self.root}/{table}/{name}")
-        days = (each.removeprefix(f"{DAY}=") for each in inside if each.startswith(f"{DAY}="))
-        return {day: f"{name}/{DAY}={day}" for day in days}
+        cells = (each.removeprefix(f"{CELL}=") for each in inside if each.startswith(f"{CELL}="))
+        return {cell: f"{name}/{CELL}={cell}" for cell in cells}
 
-    def _latest_state(self) -> dict:
+    def _latest_state(self) -> dict | None:
         folder = f"{self.root}/versions"
         versions = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not versions:
-            tables = {name: {} for name in self._schemas}
-            return {"version": 0, "applied": {}, "properties": {}, "tables": tables}
-        return files.read_json(self.spark, f"{folder}/{versions[-1]}")
+        return files.read_json(self.spark, f"{folder}/{versions[-1]}") if versions else None
 
 
 class StreamedStore(Store, ABC):

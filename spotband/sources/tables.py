@@ -1,7 +1,7 @@
 """The input tables: their declared columns, and readers that check them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from spotband.columns import REGION, TIME
 from spotband.functions.values import as_column
 from spotband.session import concurrently
-from spotband.sources import files
+from spotband.sources import files, nanoseconds
 
 # Standard CSV: quotes are doubled, and spaces are data.
 CSV_DIALECT = {
@@ -39,7 +39,7 @@ class InputError(ValueError):
 
 def schema_of(columns: Mapping[str, str]) -> str:
     """Column names and types as a DDL string."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,12 @@ class Table:
             rows = rows.withColumn(name, F.lit(None).cast(self.columns[name]))
         return rows.select(*self.columns)
 
+    def with_measures_of(self, rows: DataFrame) -> "Table":
+        """The table with the further numeric columns of ``rows`` declared as well."""
+        numeric = (field for field in rows.schema if isinstance(field.dataType, NumericType))
+        measures = {field.name: field.dataType.simpleString() for field in numeric}
+        return replace(self, columns={**self.columns, **measures})
+
     def path_in(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
@@ -180,7 +186,7 @@ def read_table(
     if path.endswith(".csv"):
         rows = scan_csv(spark, path, table)
     else:
-        rows = scan(spark.read.format("parquet"), path, table.name)
+        rows = scan_parquet(spark, path, table)
     if region is not None and REGION not in map(str.lower, rows.columns):
         rows = rows.withColumn(REGION, F.lit(region))
     return conform(rows, table)
@@ -201,6 +207,18 @@ def locate_lookup(spark: SparkSession, path: str) -> str:
     return csv_path if not files.exists(spark, path) and files.exists(spark, csv_path) else path
 
 
+def scan_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read Parquet. Nanosecond times, as pandas writes them, are rounded down to microseconds."""
+    nanoseconds.read_as_integers(spark)
+    rows = scan(spark.read.format("parquet"), path, table.name)
+    integers = [name for name, kind in rows.dtypes if kind == "bigint" != table.columns.get(name.lower())]
+    if not (times := nanoseconds.time_columns(rows, integers)):
+        return rows
+    # Merging all files' schemas fails the job if some count their times in another unit.
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    return rows.withColumns({name: nanoseconds.to_wall_clock(name) for name in times})
+
+
 def scan_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read clean CSV with a header. Declared columns get their types and others inferred ones.
 

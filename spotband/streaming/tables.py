@@ -11,7 +11,7 @@ from spotband.functions.regimes import THREE_REGIMES
 from spotband.functions.times import calendar_features, interval_length
 from spotband.functions.values import zero_fill
 from spotband.learning.model import feature_vector
-from spotband.operators.constraints import classify_records
+from spotband.operators.constraints import classify_records, sum_by_category
 from spotband.operators.forecasts import MODEL, outcomes, settle, valid_forecasts
 from spotband.operators.intervals import (
     current_prices,
@@ -24,8 +24,8 @@ from spotband.operators.metrics import confusion_counts
 from spotband.plans.matrix import coded_spine
 from spotband.plans.refresh import CALENDAR, CALENDAR_SCHEMA, plan_refresh
 from spotband.plans.training import Forecaster
-from spotband.session import concurrently
-from spotband.sources.store import StreamedStore, days_of, on_days
+from spotband.session import checkpoint, concurrently
+from spotband.sources.store import StreamedStore
 from spotband.sources.tables import (
     FORECASTS,
     INTERVAL_SCHEMA,
@@ -60,11 +60,11 @@ class SpineTable(StreamedStore):
         super().__init__(spark, root, schemas)
 
     def add(self, batch: DataFrame) -> None:
-        keyed = batch.where(has_interval())
-        days = days_of(keyed)
+        keyed = checkpoint(batch.where(has_interval()))
+        cells = self.cells_of(keyed)
         prices, summaries = rows_of(keyed, PRICES), rows_of(keyed, SUMMARIES)
-        with_new_price = join_price_region(prices, self.read("summaries", days).union(summaries))
-        with_old_price = join_price_region(self.read("prices", days), summaries)
+        with_new_price = join_price_region(prices, self.read("summaries", cells).union(summaries))
+        with_old_price = join_price_region(self.read("prices", cells), summaries)
         additions = {
             "prices": prices,
             "summaries": summaries,
@@ -74,7 +74,10 @@ class SpineTable(StreamedStore):
 
 
 class CategoryTotalsTable(StreamedStore):
-    """``totals``: records and signed total per interval and category, from constraint records."""
+    """Records and signed total per interval and category, from constraint records.
+
+    Totals add up, so a batch appends its own sums and reads nothing that is stored.
+    """
 
     sources = (RECORDS,)
 
@@ -84,16 +87,12 @@ class CategoryTotalsTable(StreamedStore):
         self.lookup = lookup
 
     def add(self, batch: DataFrame) -> None:
-        arrived = classify_records(batch.where(has_interval()), self.lookup).select(
-            *INTERVAL, "category", F.lit(1), zero_fill("marginalvalue")
-        )
-        merged = (
-            self.read("totals", days_of(batch))
-            .union(arrived)
-            .groupBy(*INTERVAL, "category")
-            .agg(F.sum("records").alias("records"), F.sum("total").alias("total"))
-        )
-        self.replace("totals", merged)
+        self.append("totals", sum_by_category(classify_records(batch, self.lookup)))
+
+    def totals(self) -> DataFrame:
+        """One row per interval and category."""
+        sums = (F.sum(name).alias(name) for name in ("records", "total"))
+        return self.read("totals").groupBy(*INTERVAL, "category").agg(*sums)
 
 
 class PriceLagsTable(StreamedStore):
@@ -106,11 +105,11 @@ class PriceLagsTable(StreamedStore):
         super().__init__(spark, root, {"intervals": intervals, CALENDAR: CALENDAR_SCHEMA})
 
     def add(self, batch: DataFrame) -> None:
-        arrived = batch.where(has_interval()).select(*_PRICE_COLUMNS)
-        scope = plan_refresh(self, arrived, days_of(arrived))
+        arrived = checkpoint(batch.where(has_interval()).select(*_PRICE_COLUMNS))
+        scope = plan_refresh(self, arrived, self.cells_of(arrived))
         stored = self.read("intervals", scope.needed).select(*_PRICE_COLUMNS)
         lagged = with_previous_interval(current_prices(stored.union(arrived)), ["rrp"])
-        self.replace("intervals", lagged.where(on_days(scope.stale)))
+        self.replace("intervals", lagged.where(self.in_cells(scope.stale)))
 
     def lags(self) -> DataFrame:
         """Every interval but each region's earliest, with its regime and its predecessor."""
@@ -131,7 +130,7 @@ class PriceLagsTable(StreamedStore):
 class ConfusionTable(StreamedStore):
     """``counts``: each model's confusion cells, from a stream of forecasts and prices.
 
-    A batch takes out what its days counted before and adds what they count now, which settles
+    A batch takes out what its part of the store counted before and adds what they count now, which settles
     waiting forecasts and moves those whose price was revised.
     """
 
@@ -146,41 +145,41 @@ class ConfusionTable(StreamedStore):
         super().__init__(spark, root, schemas)
 
     def add(self, batch: DataFrame) -> None:
-        keyed = batch.where(has_interval())
+        keyed = checkpoint(batch.where(has_interval()))
         forecasts = valid_forecasts(rows_of(keyed, FORECASTS))
         prices = rows_of(keyed, PRICES).select(*_PRICE_COLUMNS)
-        days = days_of(keyed)
-        withdrawn = self._cells(days).withColumn("n", -F.col("n"))
+        cells = self.cells_of(keyed)
+        withdrawn = self._counts(cells).withColumn("n", -F.col("n"))
 
         def merge_prices() -> None:
-            stored = self.read("prices", days_of(prices))
+            stored = self.read("prices", self.cells_of(prices))
             self.replace("prices", current_prices(stored.union(prices)))
 
         concurrently(self.spark, [merge_prices, partial(self.append, "predictions", forecasts)])
         counts = (
             self.read("counts")
             .union(withdrawn)
-            .union(self._cells(days))
+            .union(self._counts(cells))
             .groupBy(*MODEL, "label", "prediction")
             .agg(F.sum("n").alias("n"))
         )
         self.replace("counts", counts.where(F.col("n") > 0))
 
-    def _cells(self, days: Collection[str]) -> DataFrame:
-        settled = settle(self.read("predictions", days), outcomes(self.read("prices", days)))
+    def _counts(self, cells: Collection[str]) -> DataFrame:
+        settled = settle(self.read("predictions", cells), outcomes(self.read("prices", cells)))
         return confusion_counts(settled, ["model_name"])
 
 
 class ForecastTable(StreamedStore):
     """``forecasts``: the saved model's view of the interval after each arriving price.
 
-    The static tables are read only for the days of the batch, and nothing is fitted.
+    The static tables are read only for the cells of the batch, and nothing is fitted. The stream
+    carries all numeric columns of the price table, so that the model finds its further measures.
     """
 
-    sources = (PRICES,)
-
     def __init__(self, spark: SparkSession, root: str, model_folder: str, static: Market) -> None:
         self.forecaster = Forecaster.load(spark, model_folder)
+        self.sources = (PRICES.with_measures_of(static.prices),)
         self.summaries = static.summaries
         self.classified = classify_records(static.records, static.lookup)
         schema = (
@@ -191,8 +190,8 @@ class ForecastTable(StreamedStore):
         super().__init__(spark, root, {"forecasts": schema})
 
     def add(self, batch: DataFrame) -> None:
-        layout = self.forecaster.layout
-        in_batch = on_days(days_of(batch))
+        layout, batch = self.forecaster.layout, checkpoint(batch.where(has_interval()))
+        in_batch = self.in_cells(self.cells_of(batch))
         spine = coded_spine(batch, self.summaries.where(in_batch))
         totals = layout.encoding.totals(self.classified.where(in_batch))
         forecast_time = F.col(TIME) + interval_length(layout.steps)

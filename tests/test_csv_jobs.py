@@ -5,17 +5,19 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spotband.learning.settings import STANDARD
 from spotband.plans import csv_run
 from spotband.plans.csv_run import Extracts, build_csv_matrix, run_to_report
-from spotband.plans.ingest import AUDIT, QUARANTINE, ExtractStore
+from spotband.plans.ingest import QUARANTINE, ExtractStore
 from spotband.queries.matrices import CSV_MATRIX_SQL
 from spotband.queries.streams import FILE_AUDIT_SQL
 from spotband.sources.extracts import FEEDS, PRICE_FEED, lines_of_folders
+from spotband.sources.tables import InputError
 from spotband.streaming.runner import deliver, stream_reader
 from tests.compare import assert_matches_sql, run_sql
-from tests.markets import export_csv
+from tests.markets import at, export_csv
 
 STAGES = ("matrix", "training", "evaluation")
 
@@ -24,6 +26,27 @@ def extracts_in(folder):
     return Extracts({feed.name: f"{folder}/{feed.name}" for feed in FEEDS}, f"{folder}/lookup.csv")
 
 
+def by_base_name(rows):
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
+def load_prices(spark, root, **files):
+    """Write the files, each into a folder of its own, and load these folders one after another."""
+    store = ExtractStore(spark, f"{root}/store", [PRICE_FEED])
+    for folder, text in files.items():
+        (root / folder).mkdir(exist_ok=True)
+        (root / folder / "R1_price.csv").write_text(text)
+        store.load_files(lines_of_folders(spark.read, [(PRICE_FEED, f"{root}/{folder}")]))
+    return store
+
+
+def test_the_quarantine_points_to_the_source_lines(spark, one_day, tmp_path):
+    build_csv_matrix(spark, Extracts.in_folder(one_day), str(tmp_path))
+    quarantine = pd.read_parquet(tmp_path / "quarantine")
+    found = quarantine.merge(pd.read_parquet(f"{one_day}/extract_lines.parquet"), on=["line_seq", "line"])
+    assert len(found) == len(quarantine) > 0
+
+
 def test_folders_give_the_same_matrix_as_their_lines(spark, one_day, tmp_path):
     built = build_csv_matrix(spark, extracts_in(export_csv(one_day, tmp_path)), f"{tmp_path}/out")
     rows = built.rows.drop("price_seq", "summary_seq", "position")
@@ -42,7 +65,8 @@ def test_loading_files_again_adds_no_rows(spark, tmp_path):
         store = ExtractStore(spark, f"{tmp_path}/store", [PRICE_FEED])
         store.load_files(lines_of_folders(spark.read, [(PRICE_FEED, f"{tmp_path}/in")]))
     assert store.read("price").count() == 4
-    assert sorted(store.read(QUARANTINE).select("file_name", "verdict", "line").collect()) == [
+    rejected = by_base_name(store.read(QUARANTINE))
+    assert sorted(rejected.select("file_name", "verdict", "line").collect()) == [
         ("R1_price_001.csv", "bad_number", "2024-01-05 23:45:00,R1,#ERR"),
         ("R1_price_001.csv", "bad_time", "pending,R1,1"),
         ("R1_price_002.csv", "bad_number", "2024-01-05 23:45:00,R1,#ERR"),
@@ -50,10 +74,34 @@ def test_loading_files_again_adds_no_rows(spark, tmp_path):
     ]
 
 
-def test_a_header_in_another_order_fails_the_job(spark, tmp_path):
-    (tmp_path / "R1_price.csv").write_text("SETTLEMENTDATE,RRP,REGIONID\n")
-    with pytest.raises(Exception, match="R1_price.csv is not SETTLEMENTDATE,REGIONID,RRP"):
-        lines_of_folders(spark.read, [(PRICE_FEED, str(tmp_path))]).collect()
+def test_equal_names_in_two_folders_are_two_files_and_a_change_is_an_error(spark, tmp_path):
+    january, february = "2024-01-05 23:40:00,R1,1\n", "2024-02-05 23:40:00,R1,2\n"
+    store = load_prices(spark, tmp_path, m01=january, m02=february)
+    assert sorted(row.rrp for row in store.read("price").collect()) == [1, 2]
+    with pytest.raises(InputError, match="m01/R1_price.csv has changed"):
+        load_prices(spark, tmp_path, m01=february)
+
+
+def test_every_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up lines; the last one is cut short on purpose.
+    plain = "SETTLEMENTDATE,REGIONID,RRP,PRICE_STATUS\n2024-01-05 23:40:00,R1,1\n"
+    reordered = '\ufeff"Eep","rrp","RegionId","SettlementDate"\n9,2,R1,2024/01/05 23:45:00\n9,2,R1\n'
+    store = load_prices(spark, tmp_path, plain=plain, reordered=reordered)
+    rows = store.read("price").select("settlementdate", "regionid", "rrp", "eep")
+    assert sorted(rows.collect()) == [(at(0), "R1", 1, None), (at(1), "R1", 2, 9)]
+    assert store.read(QUARANTINE).select("verdict", "line").collect() == [("bad_fields", "9,2,R1")]
+
+
+@pytest.mark.parametrize(
+    ("text", "problem"),
+    [
+        ('"SETTLEMENTDATE","REGIONID","PRICE"', "lacks required columns: rrp"),
+        ("SETTLEMENTDATE,REGIONID,RRP\nSETTLEMENTDATE,RRP,REGIONID", "has headers that differ"),
+    ],
+)
+def test_a_file_with_an_unusable_header_is_named(spark, tmp_path, text, problem):
+    with pytest.raises(InputError, match=f"broken/R1_price.csv {problem}"):
+        load_prices(spark, tmp_path, broken=text)
 
 
 def test_folders_can_be_streamed(spark, one_week, tmp_path):
@@ -62,7 +110,7 @@ def test_folders_can_be_streamed(spark, one_week, tmp_path):
     store = ExtractStore(spark, f"{tmp_path}/store")
     deliver(lines_of_folders(stream_reader(spark, 3), folders), store).awaitTermination()
     assert store.version == 2
-    assert_matches_sql(store.read(AUDIT), FILE_AUDIT_SQL, one_week)
+    assert_matches_sql(by_base_name(store.audit()), FILE_AUDIT_SQL, one_week)
 
 
 def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, one_day, tmp_path, monkeypatch):

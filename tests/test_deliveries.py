@@ -1,18 +1,30 @@
 """Stored tables under late, repeated and interrupted deliveries, in batch and on streams."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from spotband.plans.ingest import AUDIT, ExtractStore
+from spotband.plans.ingest import ExtractStore
+from spotband.plans.matrix import build_matrix
 from spotband.plans.price_store import CURRENT, QUARANTINE, PriceStore
 from spotband.plans.refresh import MatrixStore
+from spotband.plans.restatement import TOTALS, TotalsStore
 from spotband.queries import matrices, prices, series, streams
 from spotband.sources import files
 from spotband.sources import store as store_module
 from spotband.sources.store import Store
-from spotband.sources.tables import LOOKUP, PRICES, RECORDS, load, load_market, small_table
+from spotband.sources.tables import (
+    LOOKUP,
+    PRICES,
+    RECORDS,
+    SUMMARIES,
+    load,
+    load_market,
+    small_table,
+)
 from spotband.streaming.runner import catch_up
 from spotband.streaming.tables import (
     CategoryTotalsTable,
@@ -20,31 +32,36 @@ from spotband.streaming.tables import (
     PriceLagsTable,
     SpineTable,
 )
-from tests.compare import assert_matches_sql
-from tests.markets import at, awkward_rows, in_deliveries, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.markets import at, awkward_rows, in_deliveries, numbered, write_tables
 
-EVENTS = {"events": "settlementdate timestamp_ntz, n int"}
+EVENTS = {"events": "regionid string, settlementdate timestamp_ntz, n int"}
 
 
 def stop(*_):
     raise InterruptedError
 
 
+def files_of(store, table, day=""):
+    return {file for file in store.read(table).inputFiles() if f"cell={day}" in file}
+
+
 def add_event(store, delivery, interval):
-    rows = small_table(store.spark, [(at(interval), interval)], EVENTS["events"])
+    rows = small_table(store.spark, [("R1", at(interval), interval)], EVENTS["events"])
     return store.apply_once(delivery, lambda: store.append("events", rows))
 
 
-def test_a_store_reads_only_the_days_asked_for(spark, tmp_path):
+def test_a_store_reads_only_the_cells_asked_for(spark, tmp_path):
     store = Store(spark, str(tmp_path), EVENTS)
     assert add_event(store, "friday", 0) and add_event(store, "saturday", 4)
     assert not add_event(store, "friday", 1)
     assert store.deliveries == ["friday", "saturday"]
-    assert store.read("events", {"2024-01-06"}).collect() == [(at(4), 4)]
+    saturday = store.cells_of(store.read("events").where("n = 4"))
+    assert store.read("events", saturday).collect() == [("R1", at(4), 4)]
 
 
 def test_a_day_of_many_small_deliveries_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_DAY", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_CELL", 2)
     store = Store(spark, str(tmp_path), EVENTS)
     for interval in range(3):
         add_event(store, f"delivery {interval}", interval)
@@ -58,7 +75,7 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     add_event(first, "a", 0)
     with pytest.raises(FileExistsError):
         add_event(second, "b", 1)
-    assert Store(spark, str(tmp_path), EVENTS).read("events").collect() == [(at(0), 0)]
+    assert Store(spark, str(tmp_path), EVENTS).read("events").collect() == [("R1", at(0), 0)]
 
 
 def test_price_upserts_in_any_order_with_repeats_and_stops(spark, awkward, tmp_path, monkeypatch):
@@ -99,19 +116,77 @@ def test_a_refreshed_matrix_equals_a_full_build(spark, tmp_path, monkeypatch):
                 patch.setattr(Store, "replace", stop)
                 MatrixStore(spark, root).refresh(str(number), market)
         store = MatrixStore(spark, root)
-        first_day_before = store.read("matrix", {"2024-03-10"}).inputFiles()
+        first_day_before = files_of(store, "matrix", "2024-03-10")
         assert store.refresh(str(number), market)
         assert not store.refresh(str(number), market)
         assert_matches_sql(store.matrix(), full_build, so_far)
 
     assert "Unused" in store.layout.encoding.categories
-    assert store.read("matrix", {"2024-03-10"}).inputFiles() == first_day_before != []
+    assert files_of(store, "matrix", "2024-03-10") == first_day_before != set()
+
+
+def test_one_late_row_leaves_other_buckets_untouched(spark, tmp_path):
+    places = [(f"R{region}", at(288 * day)) for region in range(12) for day in range(4)]
+    history = {
+        PRICES.name: numbered([(*place, 50.0, "FIRM") for place in places]),
+        SUMMARIES.name: numbered([(*place, 1, 2, 3) for place in places]),
+        RECORDS.name: [(*place, "A", 1.0) for place in places],
+        LOOKUP.name: [],
+    }
+    market = load_market(spark, write_tables(tmp_path / "history", history))
+    nothing = dict.fromkeys(history, [])
+    one_row = {PRICES.name: [(999, *places[1], 7.0, "FIRM")], RECORDS.name: [(*places[1], "A", 2.0)]}
+    late = load_market(spark, write_tables(tmp_path / "late", nothing | one_row))
+
+    matrix, current = MatrixStore(spark, f"{tmp_path}/matrix"), PriceStore(spark, f"{tmp_path}/prices")
+    matrix.refresh("history", market)
+    current.upsert("history", market.prices)
+    before = files_of(matrix, "matrix"), files_of(current, CURRENT)
+    matrix.refresh("late", late)
+    current.upsert("late", late.prices)
+    assert list(map(len, before)) == [12, 16]
+    # The row's own day, and the next one whose lag it changes.
+    assert len(before[0] - files_of(matrix, "matrix")) == 2
+    assert len(before[1] - files_of(current, CURRENT)) == 1
+
+
+def test_a_refresh_lags_further_columns_whenever_they_appear(spark, worked, tmp_path):
+    market = load_market(spark, worked)
+    friday = market.prices.where("price_seq < 12")
+    saturday = market.prices.where("price_seq > 12").withColumn("e.ep", F.col("rrp") / 2)
+    MatrixStore(spark, str(tmp_path)).refresh("friday", replace(market, prices=friday))
+    only_prices = replace(market, summaries=market.summaries.limit(0), records=market.records.limit(0))
+    MatrixStore(spark, str(tmp_path)).refresh("saturday", replace(only_prices, prices=saturday))
+
+    everything = replace(market, prices=friday.unionByName(saturday, allowMissingColumns=True))
+    expected = build_matrix(everything).rows.drop("split", "position")
+    stored = MatrixStore(spark, str(tmp_path)).matrix()
+    assert stored.columns == expected.columns and "e.ep_lag1" in stored.columns
+    assert_same_rows(stored.collect(), expected.collect())
+
+
+def test_a_revised_register_restates_totals_once(spark, worked, tmp_path, monkeypatch):
+    records, lookup = load(spark, worked, RECORDS), load(spark, worked, LOOKUP)
+    TotalsStore(spark, str(tmp_path)).follow("first", records, lookup.where("lookup_seq != 4"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish_json", stop)
+        TotalsStore(spark, str(tmp_path)).follow("second", records, lookup)
+    store = TotalsStore(spark, str(tmp_path))
+    assert store.follow("second", records, lookup) and not store.follow("second", records, lookup)
+    assert store.follow("sent again", records, lookup) and store.restated("sent again").isEmpty()
+    assert sorted(store.restated("second").collect()) == [
+        ("R1", at(0), "Thermal", 2, 0, -3, 0),
+        ("R1", at(0), "Voltage Stability", 0, 2, 0, -3),
+    ]
+    assert_matches_sql(store.read(TOTALS), streams.CATEGORY_TOTALS_SQL, worked)
+    first = store.write_wide(str(tmp_path), "wide").orderBy("settlementdate").first()
+    assert (first.records, first.Constraint_Voltage_Stability, first.Constraint_Thermal) == (3, -3, 0)
 
 
 STREAMS = {
-    "extracts": (ExtractStore, lambda kept: kept.read(AUDIT), streams.FILE_AUDIT_SQL),
+    "extracts": (ExtractStore, ExtractStore.audit, streams.FILE_AUDIT_SQL),
     "spine": (SpineTable, lambda kept: kept.read("spine"), series.SPINE_SQL),
-    "totals": (CategoryTotalsTable, lambda kept: kept.read("totals"), streams.CATEGORY_TOTALS_SQL),
+    "totals": (CategoryTotalsTable, CategoryTotalsTable.totals, streams.CATEGORY_TOTALS_SQL),
     "lags": (PriceLagsTable, PriceLagsTable.lags, streams.PRICE_LAGS_SQL),
     "confusion": (ConfusionTable, lambda kept: kept.read("counts"), streams.CONFUSION_COUNTS_SQL),
 }

@@ -2,15 +2,19 @@
 
 import re
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from spotband.operators import joins
-from spotband.queries import constraints, forecasts, inputs, prices, spikes
+from spotband.operators import constraints as classification
+from spotband.operators import intervals, joins
+from spotband.plans.encoding import VARIANTS, fit_encodings
+from spotband.plans.matrix import build_matrices
+from spotband.queries import constraints, forecasts, inputs, prices, series, spikes
 from spotband.session import SHARED_FOLDER_SETTING, checkpoint, scratch_folder, shared_folder
-from spotband.sources.store import on_days
-from spotband.sources.tables import RECORDS, load, small_table
+from spotband.sources.store import Store
+from spotband.sources.tables import RECORDS, load, load_market, small_table
 from tests.compare import assert_same_rows
 
 
@@ -95,8 +99,71 @@ def test_top_k_per_region_is_limited_before_the_shuffle(spark, one_day, capsys):
     assert re.search(r"row_number\(\), 20, Partial", plan)
 
 
-def test_a_choice_of_days_reaches_the_scan(spark, one_day, capsys):
-    plan = plan_of(load(spark, one_day, RECORDS).where(on_days({"2023-12-30"})), capsys)
+@pytest.mark.parametrize(
+    ("variants", "passes"), [(["basic"], 2), (["directional"], 3), (["top_k"], 4), (list(VARIANTS), 4)]
+)
+def test_passes_over_the_constraint_records(spark, one_day, variants, passes):
+    market, read = load_market(spark, one_day), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = replace(market, records=market.records.mapInArrow(count_rows, market.records.schema))
+    build_matrices(counted, [VARIANTS[name] for name in variants])
+    assert read.value == passes * market.records.count()
+
+
+def test_a_tier_narrower_than_a_histogram_bin_keeps_its_column(spark):
+    rows = [("Other", "_LE", "A", 1000 + step / 1000) for step in range(200)]
+    schema = "category string, suffix string, constraintid string, marginalvalue double"
+    [encoding] = fit_encodings(small_table(spark, rows, schema), [VARIANTS["tiered"]])
+    assert encoding.categories == ("Other_High", "Other_Low", "Other_Med", "Other_Super_High")
+
+
+def test_the_pivot_for_many_categories_equals_that_for_few(spark, awkward, monkeypatch):
+    market = load_market(spark, awkward)
+    classified = classification.classify_records(market.records, market.lookup)
+    categories = ["unused", *classification.fit_vocabulary(classified)[1:], "also unused"]
+    few = classification.pivot_sum(classified, categories).collect()
+    monkeypatch.setattr(classification, "DENSE_CATEGORIES", 0)
+    assert_same_rows(classification.pivot_sum(classified, categories).collect(), few)
+
+
+def test_lags_shuffle_the_spine_once(spark, one_week, capsys):
+    lagged = series.lag_features(spark, one_week)
+    lagged.collect()
+    lagged.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    shuffles = re.findall(r"- Exchange \w+\((\w+)", final_plan)
+    # The shuffle by region carries only the edge rows of the blocks.
+    assert sorted(shuffles) == ["_block", "regionid"]
+
+
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_hot_interval_is_split_without_adaptive_execution(spark, monkeypatch, hot_side):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.shuffle.partitions", "24")
+    for name, value in {"SEARCHED_FROM_BYTES": 0, "HOT_KEY_ROWS": 1000, "SAMPLED_SHARE": 0.1}.items():
+        monkeypatch.setattr(joins, name, value)
+
+    def side(number, sequence):
+        minutes = "if(id >= 6000, 0, id)"
+        time = f"timestampadd(MINUTE, {minutes}, TIMESTAMP_NTZ '2024-01-01') AS settlementdate"
+        rows = plain.range(9000 if number == hot_side else 6000)
+        return rows.selectExpr(f"id AS {sequence}", "'R1' AS regionid", time)
+
+    spine = intervals.join_price_region(side(0, "price_seq"), side(1, "summary_seq"))
+    sizes = [row["count"] for row in spine.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 1000
+
+
+def test_a_choice_of_cells_reaches_the_scan(spark, one_day, tmp_path, capsys):
+    chosen = Store(spark, str(tmp_path), {}).in_cells({"2023-12-30_0"})
+    plan = plan_of(load(spark, one_day, RECORDS).where(chosen), capsys)
     assert "GreaterThanOrEqual(settlementdate,2023-12-30T00:00)" in plan
     assert "LessThan(settlementdate,2023-12-31T00:00)" in plan
 
