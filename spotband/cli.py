@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 from spotband.functions.regimes import Regimes
 from spotband.learning.settings import PRESETS, TrainerSettings
-from spotband.plans import experiments, regions, scoring, tuning
+from spotband.plans import experiments, recalibration, regions, scoring, tuning
 from spotband.plans.csv_run import Extracts, build_csv_matrix, run_to_report
 from spotband.plans.encoding import VARIANTS
-from spotband.plans.ingest import ExtractStore
+from spotband.plans.explanations import explain_spike_scores
+from spotband.plans.ingest import ExtractStore, ingest_tables
 from spotband.plans.matrix import (
     FeatureMatrix,
     MatrixSettings,
@@ -23,6 +24,7 @@ from spotband.plans.matrix import (
 )
 from spotband.plans.price_store import PriceStore
 from spotband.plans.refresh import MatrixStore
+from spotband.plans.restatement import TotalsStore
 from spotband.plans.training import read_report, train_and_evaluate
 from spotband.queries import catalogue
 from spotband.session import build_session
@@ -67,6 +69,17 @@ def score(spark: SparkSession, args: Namespace) -> None:
     scoring.score_market(_market(spark, args), args.model, args.output)
 
 
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Show how each feature moves a saved model's spike score, for every validation row."""
+    explain_spike_scores(_market(spark, args), args.model, args.output)
+
+
+def recalibrate(spark: SparkSession, args: Namespace) -> None:
+    """Correct the probabilities of outside models' later forecasts by their earlier ones."""
+    inputs = tables.load_all(spark, args.inputs, tables.FORECASTS, tables.PRICES)
+    recalibration.recalibrate(*inputs, args.output)
+
+
 def freeze(spark: SparkSession, args: Namespace) -> None:
     """Fit tiers and columns on the training period only, and build the later rows with them."""
     market = _market(spark, args)
@@ -97,8 +110,9 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
 
 
 def tune(spark: SparkSession, args: Namespace) -> None:
-    """Search depth, rate and spike weight on chronological folds, and keep the best model."""
-    grid = tuning.candidate_grid(_trainer(args), args.depths, args.rates, args.spike_weights)
+    """Search depth, rate, spike weight and leaf size on chronological folds; keep the best."""
+    choices = args.depths, args.rates, args.spike_weights, args.leaf_sizes
+    grid = tuning.candidate_grid(_trainer(args), *choices)
     tuning.tune(_matrix(spark, args), grid, args.output, args.folds).show(len(grid))
 
 
@@ -107,6 +121,18 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ExtractStore(spark, args.output).load_files(lines_of_folders(spark.read, _feed_folders(args)))
 
 
+def ingest_parquet(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite prices, summaries and constraint records with declared types and microsecond times."""
+    ingest_tables(spark, args.inputs, [tables.PRICES, tables.SUMMARIES, tables.RECORDS], args.output)
+
+
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Bring stored category totals in line with a revision of the register."""
+    store = TotalsStore(spark, args.output)
+    store.follow(args.delivery, *tables.load_all(spark, args.inputs, tables.RECORDS, tables.LOOKUP))
+    store.write_wide(args.output, "wide")
+
+
 def upsert_prices(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of prices into the stored current prices."""
     prices = tables.read_table(spark, args.prices, tables.PRICES)
@@ -164,6 +190,7 @@ SHAPE = {
     "--variant": {"choices": VARIANTS, "default": "basic"},
     "--steps": {"type": int, "default": MatrixSettings.steps, "help": "rows to lag by"},
     "--train-ratio": {"type": float, "default": MatrixSettings.train_ratio},
+    "--max-categories": {"type": int, "default": MatrixSettings.max_categories},
 }
 WRITTEN = {
     "--matrix": {"required": True, "help": "output of a matrix job, or a table of train rows"},
@@ -179,7 +206,9 @@ GRID = {
     "--depths": {"type": int, "nargs": "+", "default": [4, 8, 12]},
     "--rates": {"type": float, "nargs": "+", "default": [0.02, 0.1]},
     "--spike-weights": {"type": float, "nargs": "+", "default": [1.0, 5.0]},
+    "--leaf-sizes": {"type": int, "nargs": "+", "default": [1, 20]},
 }
+SAVED_MODEL = {"--model": {"required": True, "help": "folder of a saved model"}}
 DELIVERY = {"--delivery": {"required": True, "help": "a name that is applied only once"}}
 PACE = {
     "--every": {"help": "keep running with this trigger, such as '1 minute'; else just catch up"},
@@ -198,7 +227,9 @@ def build_parser() -> ArgumentParser:
         csv_matrix: {**EXTRACTS, **SHAPE},
         train: {**WRITTEN, **TRAINER},
         csv_report: {**EXTRACTS, **SHAPE, **TRAINER},
-        score: {**MARKET, "--model": {"required": True, "help": "folder of a saved model"}},
+        score: {**MARKET, **SAVED_MODEL},
+        explain: {**MARKET, **SAVED_MODEL},
+        recalibrate: INPUTS,
         freeze: {**MARKET, **SHAPE},
         transform: {**MARKET, "--layout": {"required": True, "help": "path of a layout.json"}},
         per_region: {**MARKET, **SHAPE, **TRAINER},
@@ -206,6 +237,8 @@ def build_parser() -> ArgumentParser:
         backtest: {**MARKET, **SHAPE, **TRAINER, "--folds": {"type": int, "default": 5}},
         tune: {**MARKET, **SHAPE, **TRAINER, **GRID, "--folds": {"type": int, "default": 3}},
         ingest: FOLDERS,
+        ingest_parquet: INPUTS,
+        restate: {**INPUTS, **DELIVERY},
         upsert_prices: {"--prices": {"required": True}, **DELIVERY},
         refresh: {**MARKET, **DELIVERY},
         stream_extracts: {**FOLDERS, **PACE},
@@ -247,7 +280,7 @@ def _matrix(spark: SparkSession, args: Namespace) -> FeatureMatrix:
 
 
 def _shape(args: Namespace) -> MatrixSettings:
-    return MatrixSettings(args.steps, args.train_ratio)
+    return MatrixSettings(args.steps, args.train_ratio, max_categories=args.max_categories)
 
 
 def _trainer(args: Namespace) -> TrainerSettings:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotband.functions.regimes import scheme_names
 from spotband.operators import forecasts, metrics
+from spotband.plans.recalibration import recalibrate
 from spotband.queries import sql
 from spotband.session import checkpoint, scratch_folder
 from spotband.sources.sinks import write_csv
@@ -131,6 +132,12 @@ SELECT model_name, classes, class_index, least(floor(chance * 10), 9)::INT AS ba
 FROM against_rest GROUP BY ALL"""
 
 
+def recalibrate_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The last fifth of each model's forecasts, with probabilities corrected by its earlier ones."""
+    output = scratch_folder(spark, "recalibration")
+    return recalibrate(*load_all(spark, folder, FORECASTS, PRICES), output)
+
+
 def spike_onset_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's recall of newly starting spikes and of spikes already under way."""
     return forecasts.recall_by_spike_phase(*load_all(spark, folder, FORECASTS, PRICES))
