@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from spotband.operators.joins import join_on_hash, join_salted
 from spotband.session import checkpoint
 
+# The graph shrinks with every step, and so does the number of tasks and files.
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the links (``a``, ``b``; integers) a ``component``: one of its members.
@@ -16,9 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     links = checkpoint(links)
-    while not merges or not links.isEmpty():
-        merges.append(checkpoint(_first_neighbours(links, seed=len(merges))))
-        links = checkpoint(_contract(links, merges[-1]))
+    while (remaining := links.count()) or not merges:
+        tasks = remaining // LINKS_PER_TASK + 1
+        merges.append(checkpoint(_first_neighbours(links, seed=len(merges)).coalesce(tasks)))
+        links = checkpoint(_contract(links, merges[-1]).coalesce(tasks))
 
     components = merges.pop()
     for merge in reversed(merges):

@@ -22,7 +22,7 @@ from spotband.functions.values import as_column, constant
 from spotband.llm.batches import ID, TEXT, Columns, annotate, unused_name, utf8
 from spotband.llm.components import connected_components
 from spotband.operators.joins import join_on_hash, join_salted
-from spotband.session import checkpoint
+from spotband.session import checkpoint, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -91,7 +91,9 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHash = DEFAULT_SIMHA
     """Pairs (``a``, ``b``) of distinct fingerprints within the distance, which connect all such."""
     mask = F.explode(_bit_patterns(_variant_masks(settings.max_distance))).alias("mask")
     variant = F.xxhash64("mask", F.col(FINGERPRINT).bitwiseAND(F.col("mask")))
-    index = fingerprints.select(FINGERPRINT, mask).select(variant.alias("signature"), FINGERPRINT)
+    # Adaptive execution would size these partitions without knowing that each row becomes 64.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), FINGERPRINT)
+    index = spread.select(FINGERPRINT, mask).select(variant.alias("signature"), FINGERPRINT)
     sizes = index.groupBy("signature").count().where("count > 1")
     shared = checkpoint(join_on_hash(index, sizes, ["signature"], "inner"))
     is_crowded = F.col("count") > settings.crowded_bucket
