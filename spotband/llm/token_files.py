@@ -11,12 +11,11 @@ Tasks write their parts independently. Where a part starts in the whole token st
 sum of the parts' sizes, so only one row per part leaves the executors.
 """
 
-import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
-from itertools import accumulate, batched, chain, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -37,31 +36,15 @@ from spotband.llm.batches import (
     map_batches,
     runs_within,
     slices,
-    utf8,
     valid_text,
 )
+from spotband.llm.text_encoder import TextEncoder
 from spotband.sources import files
 
 MANIFEST = "manifest.json"
 OFFSET_TYPE = "<u8"
-TOKENS_AT_ONCE = 1 << 20
-WORDS_AT_ONCE = 256
-# Words whose ids a Python worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
-
-# Normaliser and pre-tokeniser steps that are known never to look across white space.
-SPLIT_AT_SPACES = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-SPACE_DROPPING_STEPS = [{"type": "Whitespace"}, {"type": "WhitespaceSplit"}, SPLIT_AT_SPACES]
-WORD_LOCAL_STEPS = [
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
+ENCODED_AT_ONCE_BYTES = 24 << 20
+TOKENS_AT_ONCE = 1 << 18
 
 
 class Part(NamedTuple):
@@ -130,7 +113,7 @@ def write_token_files(
     uri = task_files.prepare_folder(spark, folder)
 
     def write_part(batches: Batches) -> Iterator[Columns]:
-        pieces = slices(batches, 1)
+        pieces = slices(batches, 1, ENCODED_AT_ONCE_BYTES)
         if first := next(pieces, None):
             encoder, name = _encoder(definition.value, token_type, end_id), task_files.attempt_name()
             n_docs, n_tokens = _write_part(f"{uri}/{name}", chain([first], pieces), encoder)
@@ -167,62 +150,12 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return stored.withColumnRenamed("key", manifest.key)
 
 
-class TextEncoder:
-    """Texts to packed ids. If the tokenizer treats every word alone, a word is encoded only once."""
-
-    def __init__(self, definition: str, token_type: str, end_id: int):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.token_type = np.dtype(token_type)
-        self.end = self._pack([end_id])
-        self.by_word = _treats_words_alone(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of the text and the end id, as they are stored."""
-        if not self.by_word:
-            encoding = self.tokenizer.encode(text.decode(), add_special_tokens=False)
-            return self._pack(encoding.ids) + self.end
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = text.split()
-        for new_words in batched(set(words).difference(self.known), WORDS_AT_ONCE):
-            self._learn(new_words)
-        return b"".join(map(self.known.__getitem__, words)) + self.end
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        encoding = self.tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        packed = self._pack(encoding.ids)
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.token_type.itemsize
-        pieces = [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
-        self.known.update(zip(words, pieces, strict=True))
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.token_type).tobytes()
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str, token_type: str, end_id: int) -> TextEncoder:
     """One encoder per Python worker, so that the words it knows outlast a task."""
     return TextEncoder(definition, token_type, end_id)
 
 
-def _treats_words_alone(definition: dict) -> bool:
-    def steps(stage: str, members: str) -> list[dict]:
-        return (step := definition.get(stage)) and step.get(members, [step]) or []
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        all(step in WORD_LOCAL_STEPS for step in steps("normalizer", "normalizers"))
-        and any(step in SPACE_DROPPING_STEPS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-    )
-
-
 def _write_part(
     stem: str, pieces: Iterator[tuple[pa.RecordBatch, pa.StringArray]], encoder: TextEncoder
 ) -> tuple[int, int]:
@@ -230,9 +163,8 @@ def _write_part(
     with task_files.create(f"{stem}.bin") as tokens, task_files.create(f"{stem}.idx") as offsets:
         offsets.write(np.zeros(1, OFFSET_TYPE))
         for batch, texts in pieces:
-            packed = [encoder.encode(text) for text in utf8(texts)]
-            ends = n_tokens + np.cumsum([len(ids) for ids in packed]) // encoder.token_type.itemsize
-            tokens.write(b"".join(packed))
+            sizes = [tokens.write(ids.as_buffer()) for ids in encoder.encode(texts)]
+            ends = n_tokens + np.cumsum(sizes) // encoder.token_type.itemsize
             offsets.write(ends.astype(OFFSET_TYPE))
             # A copy, because a view would keep the batch's texts in memory.
             keys.append(pa.concat_arrays([batch.column(0)]))
