@@ -64,9 +64,8 @@ def test_one_word_repeated_very_often(spark):
 
 
 def test_each_limit_rejects_only_beyond_it(spark):
-    phrase = prose(15, seed=5)
-    on_limits = [prose(50, 6), f"{phrase} {prose(30, 7)} {phrase}", with_repeat(200, 20), with_repeat(2000, 100)]
-    beyond = [prose(49, 6), f"{phrase} {prose(29, 7)} {phrase}", with_repeat(199, 20), with_repeat(2000, 101)]
+    on_limits = [prose(50, 6), with_repeat(60, 15), with_repeat(200, 20), with_repeat(2000, 100)]
+    beyond = [prose(49, 6), with_repeat(59, 15), with_repeat(199, 20), with_repeat(2000, 101)]
     rows = [(None, text) for text in [*on_limits, None, "", *beyond, *on_limits]]
     docs = with_extras(keyed(spark, rows), "kept", "n_words")
     kept = filter_quality(docs)

@@ -1,3 +1,4 @@
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ def codec(model_file):
 
 
 def merge_by_rescanning(word, merges):
-    while found := [(merges[p][0], at) for at in range(len(word)) if (p := tuple(word[at : at + 2])) in merges]:
+    while found := [(merges[pair][0], at) for at, pair in enumerate(pairwise(word)) if pair in merges]:
         at = min(found)[1]
         word = [*word[:at], merges[word[at], word[at + 1]][1], *word[at + 2 :]]
     return word

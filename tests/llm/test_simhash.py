@@ -62,7 +62,8 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 def test_groups_equal_those_of_comparing_all_texts(spark):
-    texts = [*ODD_TEXTS, *(f"{ORIGINAL} {prose(3 * n, n)}" for n in range(12)), prose(40_000, seed=2), *["two words"] * 30]
+    near_copies = [f"{ORIGINAL} {prose(3 * n, n)}" for n in range(12)]
+    texts = [*ODD_TEXTS, *near_copies, prose(40_000, seed=2), *["two words"] * 30]
     values = [plain_fingerprint(text) for text in texts]
     groups = groups_of(values, near_pairs(set(values), 2))
     found = by_id(near_duplicate_groups(with_extras(documents(spark, texts), "fingerprint", "key")))

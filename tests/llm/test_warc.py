@@ -75,7 +75,8 @@ def test_every_record_becomes_its_own_indexed_member(spark, tmp_path):
         cuts = [data[entry["offset"] :][: entry["length"]] for entry in map(json.loads, sidecar)]
         assert list(members(data)) == [*map(gzip.decompress, cuts)] == RECORDS
     fetched = warc.read_records(index.where("record_type = 'warcinfo'")).collect()
-    assert [(row.fields["note"], row.http, row.payload) for row in fetched] == [("folded line", None, b"")] * 3
+    contents = [(row.fields["note"], row.http, row.payload) for row in fetched]
+    assert contents == [("folded line", None, b"")] * 3
 
 
 def test_a_damaged_archive_is_named(spark, tmp_path):
