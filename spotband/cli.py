@@ -185,7 +185,12 @@ MARKET = {
     "--region": {"help": "region of constraint records that have no region column"},
 }
 FOLDERS = {f"--{feed.name}-files": {"required": True, "metavar": "FOLDER"} for feed in FEEDS}
-EXTRACTS = {**FOLDERS, "--lookup": {"required": True, "help": "CSV or Parquet path"}}
+EXTRACTS = {
+    **FOLDERS,
+    "--constraint-files": {"metavar": "FOLDER"},
+    "--records": {"help": "Parquet or CSV table of constraint records, in place of --constraint-files"},
+    "--lookup": {"required": True, "help": "CSV or Parquet path"},
+}
 SHAPE = {
     "--variant": {"choices": VARIANTS, "default": "basic"},
     "--steps": {"type": int, "default": MatrixSettings.steps, "help": "rows to lag by"},
@@ -294,7 +299,10 @@ def _feed_folders(args: Namespace) -> list[tuple[Feed, str]]:
 
 
 def _extracts(args: Namespace) -> Extracts:
-    return Extracts({feed.name: folder for feed, folder in _feed_folders(args)}, args.lookup)
+    if bool(args.constraint_files) == bool(args.records):
+        raise tables.InputError("Give either --constraint-files or --records")
+    folders = {feed.name: folder for feed, folder in _feed_folders(args) if folder}
+    return Extracts(folders, args.lookup, args.records)
 
 
 def _given(args: Namespace, *names: str) -> dict:

@@ -10,6 +10,7 @@ import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,8 +113,7 @@ class Store:
             change()
             self._state["applied"][delivery] = batch
             self._state["version"] += 1
-            path = f"{self.root}/versions/{self.version:012}.json"
-            files.publish_json(self.spark, path, self._state)
+            files.publish_json(self.spark, self._version_path(self.version), self._state)
         except BaseException:
             self._state = json.loads(before)
             raise
@@ -178,10 +178,20 @@ class Store:
         cells = (each.removeprefix(f"{CELL}=") for each in inside if each.startswith(f"{CELL}="))
         return {cell: f"{name}/{CELL}={cell}" for cell in cells}
 
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/versions/{version:012}.json"
+
     def _latest_state(self) -> dict | None:
-        folder = f"{self.root}/versions"
-        versions = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        return files.read_json(self.spark, f"{folder}/{versions[-1]}") if versions else None
+        """Versions have no gaps, so the latest is found by bisection rather than by listing them."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._version_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_absent)
+        return files.read_json(self.spark, self._version_path(latest)) if latest else None
 
 
 class StreamedStore(Store, ABC):

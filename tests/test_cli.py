@@ -98,10 +98,14 @@ def test_a_frozen_layout_can_be_applied_again(one_day, tmp_path):
     [
         ("score --inputs {tables} --model {model}", "scores"),
         ("backtest --inputs {tables} --folds 2 " + BRIEF, "report"),
-        ("tune --inputs {tables} --depths 1 2 --rates 0.1 --spike-weights 1 " + BRIEF, "trials"),
+        ("tune --inputs {tables} --depths 1 2 --rates 0.1 --spike-weights 1 --folds 2 " + BRIEF, "trials"),
         ("csv-matrix --lookup {csv}/lookup.csv " + FOLDERS, "quarantine"),
         ("csv-report --lookup {csv}/lookup.csv " + f"{FOLDERS} {BRIEF}", "evaluation"),
+        ("explain --inputs {tables} --model {model}", "mean_contributions"),
+        ("recalibrate --inputs {tables}", "corrections"),
         ("ingest " + FOLDERS, "audit"),
+        ("ingest-parquet --inputs {tables}", "dispatch_price.parquet"),
+        ("restate --inputs {tables} --delivery first", "wide"),
         ("stream-extracts " + FOLDERS, "audit"),
         ("upsert-prices --prices {tables}/dispatch_price.parquet --delivery monday", "prices"),
         ("refresh --inputs {tables} --delivery monday", "matrix"),
