@@ -38,7 +38,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         _count(F.col("items")).alias("n_items"),
         _digest(F.col("items")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
 
 

@@ -1,4 +1,4 @@
-"""The ready-made queries on the supplied tables, against SQL, plain Python or held-out labels."""
+"""The ready-made queries on the sample tables, against SQL, plain Python or held-out labels."""
 
 import hashlib
 import zlib
@@ -21,8 +21,8 @@ from tests.llm.test_simhash import groups_of, near_pairs, plain_fingerprint
 
 
 @pytest.fixture(scope="module")
-def docs(one_day):
-    return pq.read_table(f"{one_day}/documents.parquet").sort_by("doc_id").to_pylist()
+def docs(one_week):
+    return pq.read_table(f"{one_week}/documents.parquet").sort_by("doc_id").to_pylist()
 
 
 @pytest.fixture
@@ -41,28 +41,27 @@ def fold(doc, folds):
     return zlib.crc32(str(doc["doc_id"]).encode()) % folds
 
 
-def assert_starts_like_sql(result, statement, folder):
+def assert_equals_sql(result, statement, folder):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark", "pages"):
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = database.sql(statement)
-        width = len(expected.columns)
-        assert result[0][:width] == expected.columns
-        assert_same_rows((row[:width] for row in result[1]), expected.fetchall())
+        assert result[0] == expected.columns
+        assert_same_rows(result[1], expected.fetchall())
 
 
-@pytest.mark.runs(queries.benchmark_overlap, "one_day")
-def test_benchmark_overlap(result, one_day):
-    assert_starts_like_sql(result, query_sql.BENCHMARK_OVERLAP_SQL, one_day)
+@pytest.mark.runs(queries.benchmark_overlap, "one_week")
+def test_benchmark_overlap(result, one_week):
+    assert_equals_sql(result, query_sql.BENCHMARK_OVERLAP_SQL, one_week)
     assert any(row.contaminated for row in result[1])
 
 
-@pytest.mark.runs(queries.web_archive_round_trip, "one_day")
-def test_web_archive_round_trip(result, one_day):
-    assert_starts_like_sql(result, query_sql.ARCHIVED_PAGES_SQL, one_day)
+@pytest.mark.runs(queries.web_archive_round_trip, "one_week")
+def test_web_archive_round_trip(result, one_week):
+    assert_equals_sql(result, query_sql.ARCHIVED_PAGES_SQL, one_week)
 
 
-@pytest.mark.runs(queries.secret_findings, "one_day")
+@pytest.mark.runs(queries.secret_findings, "one_week")
 def test_secret_findings(pairs):
     for doc, row in pairs:
         secrets = full_scan(doc["text"])
@@ -71,7 +70,7 @@ def test_secret_findings(pairs):
     assert any(row.spans for _, row in pairs)
 
 
-@pytest.mark.runs(queries.token_stream, "one_day")
+@pytest.mark.runs(queries.token_stream, "one_week")
 def test_token_stream(pairs):
     library, start = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), 0
     for doc, row in pairs:
@@ -80,7 +79,7 @@ def test_token_stream(pairs):
         start += len(ids)
 
 
-@pytest.mark.runs(queries.language_model_scores, "one_day")
+@pytest.mark.runs(queries.language_model_scores, "one_week")
 def test_language_model_scores(pairs):
     assert all(row.held_out == (fold(doc, 10) == 0) for doc, row in pairs)
     trained, held_out = ([row for _, row in pairs if row.held_out == part] for part in (False, True))
@@ -90,7 +89,7 @@ def test_language_model_scores(pairs):
     assert fmean(row.bits_per_byte for row in held_out) < 3.2
 
 
-@pytest.mark.runs(queries.balanced_shards, "one_day")
+@pytest.mark.runs(queries.balanced_shards, "one_week")
 def test_balanced_shards(pairs):
     for doc, row in pairs:
         text = doc["text"].encode()
@@ -100,13 +99,13 @@ def test_balanced_shards(pairs):
     assert len(counts) == 16 and sorted((row.shard, row.slot) for _, row in pairs) == places
 
 
-@pytest.mark.runs(queries.language_predictions, "one_day")
+@pytest.mark.runs(queries.language_predictions, "one_week")
 def test_language_predictions(pairs):
     assert all(row.held_out == (fold(doc, 3) == 1) for doc, row in pairs)
     assert fmean(row.lang_pred == doc["lang"] for doc, row in pairs if row.held_out) > 0.97
 
 
-@pytest.mark.runs(queries.near_duplicates, "one_day")
+@pytest.mark.runs(queries.near_duplicates, "one_week")
 def test_near_duplicates(pairs):
     values = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc, _ in pairs}
     groups = groups_of(values.values(), near_pairs(set(values.values()), 2))
@@ -115,7 +114,7 @@ def test_near_duplicates(pairs):
         assert row[1:] == (f"{values[row.doc_id]:016x}", first)
 
 
-@pytest.mark.runs(queries.quality_verdicts, "one_day")
+@pytest.mark.runs(queries.quality_verdicts, "one_week")
 def test_quality_verdicts(pairs):
     for doc, row in pairs:
         assert row[1:6] == plain_measures(doc["text"])[:5]
@@ -123,7 +122,7 @@ def test_quality_verdicts(pairs):
         assert not (row.kept and row.base_failed)
 
 
-@pytest.mark.runs(queries.piece_round_trip, "one_day")
+@pytest.mark.runs(queries.piece_round_trip, "one_week")
 def test_piece_round_trip(pairs):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     for doc, row in pairs:
