@@ -64,13 +64,19 @@ class ContextTree:
             bits_per_token(coded).alias("bits_per_byte"),
         )
 
-    def table_for(self, docs: DataFrame, text: str = TEXT) -> TokenTable:
+    def table_for(self, docs: DataFrame, text: str = TEXT, with_training: bool = False) -> TokenTable:
         """The probability of the last byte of every distinct gram of the documents.
 
         Each of its bits takes its probability from the deepest node that the tree has for it.
+        ``with_training`` adds the grams of the training texts, which need not be read again for that.
         """
         tokens, bits = _grams(self.depth), [f"bit_{place}" for place in range(8)]
-        grams = count_tokens(docs, tokens, text).select("token", *(F.lit(None).alias(b) for b in bits))
+        grams = count_tokens(docs, tokens, text).select("token")
+        if with_training:
+            last_bits = self.levels[-1].where("(node & 128) != 0")
+            with_zero = F.expr("(node & -256) | shiftleft(node & 127, 1)")
+            grams = grams.union(last_bits.select(F.explode(F.array(with_zero, with_zero + 1)))).distinct()
+        grams = grams.select("token", *(F.lit(None).alias(bit) for bit in bits))
         deepest_first = [
             F.expr(f"coalesce({bit}, chances[shiftright((token & 255) | 256, {place})]) AS {bit}")
             for place, bit in enumerate(bits)

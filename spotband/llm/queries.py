@@ -71,8 +71,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _documents(spark, folder), _in_fold(0, of=10)
     training = docs.where(~held_out)
     unigrams = fit_unigrams(training)
-    tables = {"words": unigrams.table, "bytes": fit_context_tree(training).table_for(docs)}
-    return score_documents(docs, tables).select(
+    grams = fit_context_tree(training).table_for(docs.where(held_out), with_training=True)
+    return score_documents(docs, {"words": unigrams.table, "bytes": grams}).select(
         ID,
         held_out.alias("held_out"),
         F.col("words.n_tokens"),

@@ -1,9 +1,9 @@
 """Counting the tokens of a corpus, and summing log probabilities of tokens by document.
 
 A model's table of tokens grows with the corpus, so it is never broadcast; and a row per token
-occurrence would be far larger than the text. Instead documents are dealt into blocks. Each block
-asks once for each of its distinct tokens, a join answers, and the answers meet the block's texts. The
-most frequent token has just one row per block, so no key is hot.
+occurrence would be far larger than the text. Instead documents are compressed in small parcels, and
+these are dealt into blocks. Each block asks once for each of its distinct tokens, a join answers, and
+the answers meet the block's texts. The most frequent token has one row per block, so no key is hot.
 """
 
 import math
@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from spotband.functions.values import as_column
 from spotband.llm.batches import ID, ROW_BYTES, TEXT, Batches, Columns, map_batches, slices, valid_text
-from spotband.session import expose_library
+from spotband.session import checkpoint
 
 BLOCK_BYTES = 64 << 20
+PARCEL_COMPRESSION = "zstd"
 # Texts are split in slices that stay in the processor's cache, and hashed in much longer runs.
 SPLIT_AT_ONCE_BYTES = 64 << 10
-HASHED_AT_ONCE = 3_000_000
+HASHED_AT_ONCE = 1_500_000
 # A task hands on its partial counts when it holds so many distinct tokens.
 COUNTED_AT_ONCE = 1_000_000
+SCORE_FIELDS = ["n_tokens", "n_listed", "log10_p"]
 
 
 class Tokens(NamedTuple):
@@ -48,7 +50,7 @@ def count_tokens(docs: DataFrame, tokens: Tokens, text: str = TEXT) -> DataFrame
     """Every distinct ``token`` and its count ``n``; tasks add up their own before the shuffle."""
 
     def count_in_task(batches: Batches) -> Iterator[Columns]:
-        for counts in _partial_counts(batches, tokens):
+        for counts in _partial_counts(batches, tokens, COUNTED_AT_ONCE):
             yield from (batch.columns for batch in counts.to_batches(1 << 16))
 
     schema = f"token {tokens.data_type}, n bigint"
@@ -68,11 +70,13 @@ def score_documents(
     The struct holds ``n_tokens``, ``n_listed`` of them with a row, and their summed ``log10_p``. The
     texts are shuffled once, however many tables there are.
     """
-    expose_library(docs.sparkSession)
     rows = docs.select(valid_text(text).alias(TEXT), as_column(key).alias("key"))
-    size = rows.agg(F.sum(F.zeroifnull(F.octet_length(TEXT)) + ROW_BYTES)).first()[0] or 0
+    parcels = map_batches(rows, _pack_parcels, "parcel binary, size bigint")
+    parcels = checkpoint(parcels.withColumn("number", F.monotonically_increasing_id()))
+    size = parcels.agg(F.sum("size")).first()[0] or 0
     n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("key", TEXT), F.lit(n_blocks))).groupBy("block")
+    dealt = parcels.select(F.pmod(F.xxhash64("number"), F.lit(n_blocks)).alias("block"), "parcel")
+    blocks = dealt.groupBy("block")
     answers = reduce(
         lambda some, more: some.unionByName(more, allowMissingColumns=True),
         (_answers(blocks, table, f"token_{number}") for number, table in enumerate(tables.values())),
@@ -84,7 +88,8 @@ def score_documents(
             name: _block_scores(block, answered.select([f"token_{number}", "log10_p"]), *method)
             for number, (name, method) in enumerate(methods.items())
         }
-        return pa.table({"key": block["key"], **scores})
+        keys = [pa.concat_arrays([batch.column(1)]) for batch in _unpack_parcels(block)]
+        return pa.table({"key": pa.concat_arrays(keys), **scores})
 
     score_type = "struct<n_tokens: bigint, n_listed: bigint, log10_p: double>"
     schema = ", ".join([f"key {dict(rows.dtypes)['key']}", *(f"{name} {score_type}" for name in tables)])
@@ -92,14 +97,29 @@ def score_documents(
     return scored.withColumnRenamed("key", key)
 
 
+def _pack_parcels(batches: Batches) -> Iterator[Columns]:
+    """Each slice as a compressed Arrow stream, and its size before compression."""
+    options = pa.ipc.IpcWriteOptions(compression=PARCEL_COMPRESSION, use_threads=False)
+    for batch, _ in slices(batches, 0):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+            stream.write(batch)
+        yield [sink.getvalue().to_pybytes()], [batch.nbytes + ROW_BYTES * len(batch)]
+
+
+def _unpack_parcels(block: pa.Table) -> Batches:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for parcel in block["parcel"]:
+        yield from pa.ipc.open_stream(parcel.as_buffer(), options=options)
+
+
 def _answers(blocks: GroupedData, table: TokenTable, column: str) -> DataFrame:
     """The table's rows, once for each block that holds their token."""
     tokens = table.tokens
 
     def distinct_tokens(block: pa.Table) -> pa.Table:
-        counts = pa.concat_tables(_partial_counts(block.to_batches(), tokens))
-        wanted = pc.unique(counts["token"])
-        return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "token": wanted})
+        [counts] = _partial_counts(_unpack_parcels(block), tokens, at_once=math.inf)
+        return pa.table({"block": pa.repeat(block["block"][0], len(counts)), "token": counts["token"]})
 
     wanted = blocks.applyInArrow(distinct_tokens, f"block bigint, token {tokens.data_type}")
     return wanted.join(table.rows, "token").withColumnRenamed("token", column)
@@ -113,34 +133,44 @@ def _token_runs(batches: Batches, tokens: Tokens) -> Iterator[pa.ChunkedArray]:
         if (size := size + len(run[-1].values)) >= HASHED_AT_ONCE:
             yield pa.chunked_array(run)
             run, size = [], 0
+            # The allocator would otherwise keep the hash tables of several runs.
+            pa.default_memory_pool().release_unused()
     if run:
         yield pa.chunked_array(run)
 
 
-def _partial_counts(batches: Batches, tokens: Tokens) -> Iterator[pa.Table]:
+def _partial_counts(batches: Batches, tokens: Tokens, at_once: float) -> Iterator[pa.Table]:
     held = None
     for run in _token_runs(batches, tokens):
-        counts = pa.table(pc.value_counts(pc.list_flatten(run)).flatten(), ["token", "n"])
+        counts = pa.table(_value_counts(pc.list_flatten(run)), ["token", "n"])
         if held:
             both = pa.concat_tables([held, counts]).group_by("token", use_threads=False)
             counts = both.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-        if len(held := counts) > COUNTED_AT_ONCE:
+        if len(held := counts) > at_once:
             yield held
             held = None
     if held:
         yield held
 
 
+def _value_counts(values: pa.ChunkedArray) -> list:
+    """Integers are sorted several times faster than they are hashed."""
+    if pa.types.is_integer(values.type):
+        return list(np.unique(values, return_counts=True))
+    return pc.value_counts(values).flatten()
+
+
 def _block_scores(block: pa.Table, answered: pa.Table, tokens: Tokens, unlisted: float) -> pa.Array:
-    listed, values = (column.combine_chunks() for column in answered.drop_null().columns)
-    values = np.append(values.to_numpy(), unlisted)
-    scores = []
-    for run in _token_runs(block.to_batches(), tokens):
-        found = pc.index_in(pc.list_flatten(run), listed)
-        for split in run.chunks:
-            offsets = split.offsets.to_numpy().astype(np.int64)
-            places, found = found[: offsets[-1]].fill_null(len(listed)).to_numpy(), found[offsets[-1] :]
-            terms = (places < len(listed), values[places])
-            sums = [np.diff(offsets), *(np.add.reduceat(term, offsets[:-1]) for term in terms)]
-            scores.append(pa.StructArray.from_arrays(sums, ["n_tokens", "n_listed", "log10_p"]))
+    """The answers are looked up among a run's distinct tokens, which make the smaller hash table."""
+    answered, scores = answered.drop_null(), []
+    for run in _token_runs(_unpack_parcels(block), tokens):
+        coded = pc.list_flatten(run).dictionary_encode()
+        distinct = coded.chunk(0).dictionary
+        found = answered.set_column(0, "place", pc.index_in(answered[0], distinct)).drop_null()
+        is_listed, values = np.zeros(len(distinct), bool), np.full(len(distinct), unlisted)
+        is_listed[found["place"]], values[found["place"]] = True, found["log10_p"]
+        for split, codes in zip(run.chunks, coded.chunks, strict=True):
+            offsets, places = split.offsets.to_numpy().astype(np.int64), codes.indices.to_numpy()
+            sums = [np.add.reduceat(term.take(places), offsets[:-1]) for term in (is_listed, values)]
+            scores.append(pa.StructArray.from_arrays([np.diff(offsets), *sums], SCORE_FIELDS))
     return pa.concat_arrays(scores)
