@@ -5,7 +5,6 @@ import re
 import string
 import struct
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,8 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from spotband.llm.words import WordMemory
+
 # Words whose ids a Python worker remembers, at about 30 bytes each.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_500_000
 
 # Normaliser and pre-tokeniser steps that never look across white space, and that treat a run of
 # letters as one unit, letter by letter.
@@ -58,34 +59,28 @@ class TextEncoder:
         if self.by_word:
             self.spellings = _letter_spellings(self.tokenizer)
             self.is_plain = re.compile(f"[{''.join(map(chr, self.spellings))}]+").fullmatch
-            self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+            self.memory = WordMemory(self._encode_words, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         """The ids of each text, without special tokens, and then the end id."""
         if self.by_word:
             words = pc.ascii_split_whitespace(texts)
-            packed = pc.binary_join(pa.ListArray.from_arrays(words.offsets, self._recall(words.values)), b"")
+            ids = pa.ListArray.from_arrays(words.offsets, self.memory.look_up(words.values))
+            packed = pc.binary_join(ids, b"")
         else:
             packed = pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(packed, self.end, b"")
 
-    def _recall(self, words: pa.StringArray) -> pa.BinaryArray:
-        # Frequent words are met early, so the older half is the one to keep.
-        n_known = len(self.words) if len(self.words) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
-        coded = pa.concat_arrays([self.words[:n_known], words]).dictionary_encode()
-        self.words = coded.dictionary
-        new_ids = pa.array(self._encode_words(self.words[n_known:].to_pylist()), pa.binary())
-        self.word_ids = pa.concat_arrays([self.word_ids[:n_known], new_ids])
-        return self.word_ids.take(coded.indices[n_known:])
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
         tokenize, encode_marks = self.tokenizer.model.tokenize, lru_cache(self._encode_whole)
-        for word in words:
-            if self.is_plain(letters := word.rstrip(string.punctuation)):
-                tokens = tokenize(letters.translate(self.spellings))
-                yield self._pack([token.id for token in tokens]) + encode_marks(word[len(letters) :])
-            else:
-                yield self._encode_whole(word)
+
+        def encode_word(word: str) -> bytes:
+            if not self.is_plain(letters := word.rstrip(string.punctuation)):
+                return self._encode_whole(word)
+            tokens = tokenize(letters.translate(self.spellings))
+            return self._pack([token.id for token in tokens]) + encode_marks(word[len(letters) :])
+
+        return pa.array([encode_word(word) for word in words.to_numpy(zero_copy_only=False)], pa.binary())
 
     def _encode_whole(self, text: str) -> bytes:
         return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -43,7 +43,7 @@ from spotband.sources import files
 
 MANIFEST = "manifest.json"
 OFFSET_TYPE = "<u8"
-ENCODED_AT_ONCE_BYTES = 24 << 20
+ENCODED_AT_ONCE_BYTES = 8 << 20
 TOKENS_AT_ONCE = 1 << 18
 
 

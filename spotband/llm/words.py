@@ -1,8 +1,43 @@
-"""Splitting Arrow texts into words."""
+"""Splitting Arrow texts into words, and doing the work for a word only once."""
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+WORDS_AT_ONCE = 1 << 14
+
+
+class WordMemory:
+    """The values of words, of which ``capacity`` are remembered from one call to the next."""
+
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], capacity: int):
+        self.compute, self.capacity = compute, capacity
+        self.words = pa.array([""])
+        self.values = compute(self.words)
+
+    def look_up(self, words: pa.StringArray) -> pa.Array:
+        """The value of each word. Frequent words are met early, so the first ones are those to keep.
+
+        The remembered words are sought among the given ones, which make the smaller hash table.
+        """
+        coded = words.dictionary_encode()
+        places = pc.index_in(self.words, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1, np.int32)
+        slots[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        unknown = np.flatnonzero(slots < 0)
+        slots[unknown] = len(self.words) + np.arange(len(unknown))
+
+        new_words = coded.dictionary.take(unknown)
+        some = (new_words.slice(at, WORDS_AT_ONCE) for at in range(0, len(unknown), WORDS_AT_ONCE))
+        values = pa.concat_arrays([self.values, *map(self.compute, some)])
+        if len(values) <= self.capacity:
+            self.words, self.values = pa.concat_arrays([self.words, new_words]), values
+        # The allocator would otherwise keep the hash tables and the earlier copies.
+        pa.default_memory_pool().release_unused()
+        return values.take(slots).take(coded.indices)
+
 
 def words_and_end(texts: pa.StringArray) -> pa.ListArray:
     """The runs between ASCII white space in each text, and then '' to mark its end."""

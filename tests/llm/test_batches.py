@@ -1,11 +1,13 @@
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import strategies as st
 
 from spotband.llm.batches import annotate, runs_within
+from spotband.llm.words import WordMemory
 
 
 def with_lengths(docs):
@@ -35,3 +37,11 @@ def test_columns_of_any_type_pass_and_broken_bytes_are_replaced(spark):
 
 def test_a_text_column_of_untyped_nulls(spark):
     assert with_lengths(spark.range(1).selectExpr("NULL AS text")).collect() == [(None, 0)]
+
+
+@given(st.lists(st.lists(st.text("ab", max_size=3))), st.integers(1, 20))
+def test_a_word_memory_gives_the_right_values_at_any_capacity(calls, capacity):
+    memory = WordMemory(pc.utf8_upper, capacity)
+    for words in calls:
+        assert memory.look_up(pa.array(words, pa.string())).to_pylist() == [*map(str.upper, words)]
+        assert len(memory.words) <= capacity
