@@ -55,7 +55,7 @@ def full_scan(text):
     return [(DEFAULT_RULES[number].kind, start, end) for start, number, end in sorted(found)]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(patterns, st.lists(st.text("abcABé ", max_size=9), min_size=1, max_size=25))
 def test_a_query_never_loses_a_match(pattern, texts):
     if query := trigram_query(pattern):

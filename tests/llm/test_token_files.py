@@ -25,7 +25,7 @@ def word_encoder():
     return TextEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8"), "<u2", 2)
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(fragments).map("".join))
 def test_encoding_word_by_word_equals_encoding_the_text(word_encoder, text):
     assert word_encoder.by_word
