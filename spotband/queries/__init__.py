@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries by name: the public functions of ``(spark, folder)`` in this package."""
+    """The queries by name: the public functions here that need only ``(spark, folder)``."""
     found = {}
     for module in pkgutil.iter_modules(__path__, f"{__name__}."):
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+            parameters = inspect.signature(function).parameters.values()
+            takes_folder = [p.name for p in parameters if p.default is p.empty] == ["spark", "folder"]
             if function.__module__ == module.name and takes_folder and not name.startswith("_"):
                 found[name] = function
     return found
