@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
 import os
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -72,7 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
 
 
 @contextmanager
@@ -92,3 +93,15 @@ def concurrently(
     with ThreadPoolExecutor(at_most) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint keeps its plan's estimated size, and that of a join is the product of its inputs'.
+
+    In a loop of joins the number's digits would double with every step, until planning never ends.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() <= sys.maxsize:
+        return stored
+    fresh = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(fresh, spark)

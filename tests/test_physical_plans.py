@@ -168,6 +168,14 @@ def test_a_choice_of_cells_reaches_the_scan(spark, one_day, tmp_path, capsys):
     assert "LessThan(settlementdate,2023-12-31T00:00)" in plan
 
 
+def test_a_loop_of_joins_keeps_its_size_estimate_bounded(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = checkpoint(rows.join(rows.groupBy("id").count(), "id").drop("count"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     checkpoint(spark.range(1))
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark)
