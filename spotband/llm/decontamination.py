@@ -21,6 +21,7 @@ from spotband.llm.batches import TEXT, Columns, annotate, unused_name, utf8, val
 from spotband.llm.spans import merge_spans, replace_spans
 from spotband.llm.suffix_automaton import Item, SuffixAutomaton
 from spotband.session import checkpoint
+from spotband.sources.tables import schema_of
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -35,7 +36,8 @@ FINDINGS = {
     "spans": "array<struct<start: bigint, end: bigint>>",
     "remainder": "string",
 }
-FINDINGS_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in FINDINGS.items())}>"
+# ``rejoins`` says whether the remainder holds a leak of the items that were scanned for last.
+FINDINGS_TYPE = f"struct<{schema_of(FINDINGS)}, rejoins boolean>"
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,10 @@ def remove_leaks(
     automata = _automata(items, limits)
     found, remainder = unused_name(docs, "_leaks"), unused_name(docs, "_remainder")
     findings = F.col(found)
-    mendable = (
-        _scan(docs, text, automata, found)
-        .where(findings.n_hit <= findings.n_words * limits.document_coverage)
-        .withColumn(remainder, findings.remainder)
-        .drop(found)
-    )
-    clean = _scan(mendable, remainder, automata, found).where(findings.n_hit == 0)
+    is_mended = (findings.n_hit <= findings.n_words * limits.document_coverage) & ~findings.rejoins
+    clean = _scan(docs, text, automata, found).where(is_mended).withColumn(remainder, findings.remainder)
+    if other_parts := automata[:-1]:
+        clean = _scan(clean, remainder, other_parts, found).where(findings.n_hit == 0)
     return clean.withColumn(text, F.coalesce(remainder, as_column(text))).drop(found, remainder)
 
 
@@ -157,10 +156,12 @@ def _findings(automaton: SuffixAutomaton, encoded: bytes, earlier: dict | None)
         names.update(earlier["items"])
         longest = max(longest, earlier["longest_match"])
     if not spans and not word_spans:
-        return len(words), 0, longest, [], [], None
+        return len(words), 0, longest, [], [], None, False
 
     text = encoded.decode()
     places = [word.span() for word in WORD.finditer(text)]
     spans = merge_spans(spans + [(places[start][0], places[end - 1][1]) for start, end in word_spans])
     n_hit = sum(len(WORD.findall(text, start, end)) for start, end in spans)
-    return len(words), n_hit, longest, sorted(names), spans, replace_spans(text, spans, SEAM)
+    remainder = replace_spans(text, spans, SEAM)
+    rejoins = bool(automaton.match(normalised_words(remainder.encode())).spans)
+    return len(words), n_hit, longest, sorted(names), spans, remainder, rejoins

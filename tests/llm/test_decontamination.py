@@ -88,12 +88,13 @@ def test_a_run_that_covers_enough_of_its_item_leaks(spark):
     assert [found[0].n_hit, found[1].n_hit] == [0, 6]
 
 
-def test_removal_cuts_spans_and_drops_what_it_cannot_mend(spark):
+@pytest.mark.parametrize("automaton_words", [1000, 72])
+def test_removal_cuts_spans_and_drops_what_it_cannot_mend(spark, automaton_words):
     clean = prose(60, seed=4)
     nested = f"{clean} {part(OTHER, 0, 6)} {LONG} {part(OTHER, 6, 12)}"
     rows = [(1, clean), (1, clean), (None, None), (2, f"{clean}. {LONG}."), (3, LONG), (4, nested)]
     docs = with_extras(keyed(spark, rows), "_leaks", "_remainder", "n_hit")
-    kept = remove_leaks(docs, benchmark(spark))
+    kept = remove_leaks(docs, benchmark(spark), Limits(automaton_words=automaton_words))
     assert kept.columns == docs.columns
     extras = tuple(docs.columns[2:])
     expected = [(1, clean), (1, clean), (None, None), (2, f"{clean}. \n.")]
