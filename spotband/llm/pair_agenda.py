@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-LONG_WORD = 48
+LONG_WORD = 32
 # An agenda entry is the rank of a piece's score in the high half and its symbol in the low half.
 SYMBOL_BITS = 32
 SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
@@ -42,9 +42,11 @@ class PairAgenda:
             new = symbols[starts[joining, None] + np.arange(length)]
             words, rows = np.append(words, joining), np.append(rows, new).reshape(-1, length)
             agendas = np.append(agendas, self._entries(new[:, :-1], new[:, 1:])).reshape(-1, length - 1)
-            busy, rows, agendas = self._merge_best(rows, agendas)
-            words = words[busy]
-            symbols[starts[words, None] + np.arange(length - 1)], left[words] = rows, length - 1
+            busy, shorter, agendas = self._merge_best(rows, agendas)
+            done = words[~busy]
+            symbols[starts[done, None] + np.arange(length)], left[done] = rows[~busy], length
+            words, rows = words[busy], shorter
+        symbols[starts[words]], left[words] = rows.ravel(), 1
 
         is_final = np.arange(len(symbols)) < np.repeat(starts + left, lengths)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(left)), symbols[is_final])

@@ -1,6 +1,6 @@
 """Encoding and decoding with merge-type (BPE) SentencePiece vocabularies, in Arrow batches.
 
-The distinct words of a batch are merged once each by :mod:`spotband.llm.pair_agenda`. The
+The words that a worker has not met yet are merged by :mod:`spotband.llm.pair_agenda`. The
 ``sentencepiece`` library supplies the vocabulary and its normalisation, and by default every text of
 every batch is checked against the library's own result: a difference fails the job. Texts are
 encoded where they lie, and only the model file is broadcast.
@@ -24,11 +24,12 @@ from sentencepiece import SentencePieceProcessor
 from spotband.functions.values import as_column
 from spotband.llm.batches import TEXT, Columns, annotate, runs_within
 from spotband.llm.pair_agenda import PairAgenda
-from spotband.llm.words import expand_words
+from spotband.llm.words import WordMemory, join_lists
 from spotband.session import expose_library
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-ENCODED_AT_ONCE_BYTES = 1 << 20
+ENCODED_AT_ONCE_BYTES = 4 << 20
+REMEMBERED_WORDS = 800_000
 DECODED_AT_ONCE_IDS = 1 << 20
 
 # The library gives one replacement character for each byte that is not part of a character.
@@ -110,16 +111,13 @@ class PieceCodec:
         self.is_control = np.array([library.is_control(id_) for id_ in range(self.size)])
         adds_space = library.normalize("a").startswith(SPACE)
         self.opening = {id_ for name, id_ in self.pieces.items() if adds_space and name[0] == SPACE}
+        self.memory = WordMemory(self._encode_words, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The piece ids of each text."""
         originals = texts.to_pylist()
         words = self._words([self.library.normalize(text) for text in originals])
-        coded = words.values.dictionary_encode()
-        characters = "".join(coded.dictionary.to_pylist()).encode("utf-32-le")
-        lengths = pc.utf8_length(coded.dictionary).to_numpy()
-        merged = self.agenda.merge_words(self.symbols[np.frombuffer(characters, "<u4")], lengths)
-        ids = expand_words(words, coded.indices, self._piece_ids(merged))
+        ids = join_lists(words, self.memory.look_up(words.values))
         if self.verify:
             expected = self.library.encode(originals, out_type="numpy", num_threads=1)
             _require_equal(ids, pa.array(expected, ids.type), "encoding")
@@ -138,7 +136,7 @@ class PieceCodec:
             texts.append("".join(stretches[start:stop])[first in self.opening :])
         decoded = pa.array(texts, pa.string())
         if self.verify:
-            expected = [self.library.decode(row) if len(row) else "" for row in rows]
+            expected = self.library.decode(rows, num_threads=1)
             _require_equal(decoded, pa.array(expected, pa.string()), "decoding")
         return decoded
 
@@ -162,20 +160,25 @@ class PieceCodec:
         marked = [text.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in normalised]
         return pc.split_pattern(pa.array(marked, pa.string()), " ")
 
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        code_points = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+        lengths = pc.utf8_length(words).to_numpy()
+        return self._piece_ids(self.agenda.merge_words(self.symbols[code_points], lengths))
+
     def _piece_ids(self, merged: pa.ListArray) -> pa.ListArray:
         """Spell characters that are no piece in bytes; without such pieces a run of them is unknown."""
-        coded = merged.values.dictionary_encode()
-        spellings = [self._spelling(symbol) for symbol in coded.dictionary.to_pylist()]
-        places = coded.indices.to_numpy().copy()
+        symbols = merged.values.to_numpy()
+        spelled = pa.ListArray.from_arrays(np.arange(len(symbols) + 1), symbols.astype(np.int32))
+        foreign, places = np.flatnonzero(symbols >= self.size), np.arange(len(symbols))
+        distinct, numbers = np.unique(symbols[foreign], return_inverse=True)
+        places[foreign] = len(symbols) + numbers
         if not self.byte_ids:
-            unknown = merged.values.to_numpy() >= self.size
-            same_word = np.diff(merged.value_parent_indices()) == 0
-            places[1:][unknown[1:] & unknown[:-1] & same_word] = len(spellings)
-        return expand_words(merged, places, pa.array([*spellings, []], pa.list_(pa.int32())))
+            continues = np.isin(foreign - 1, foreign) & ~np.isin(foreign, merged.offsets)
+            places[foreign[continues]] = len(symbols) + len(distinct)
+        others = pa.array([*map(self._spelling, distinct), []], spelled.type)
+        return join_lists(merged, pa.concat_arrays([spelled, others]).take(places))
 
     def _spelling(self, symbol: int) -> list[int]:
-        if symbol < self.size:
-            return [symbol]
         if not self.byte_ids:
             return [self.library.unk_id()]
         return [self.byte_ids[value] for value in chr(symbol - self.size).encode()]

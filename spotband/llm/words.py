@@ -45,7 +45,6 @@ def words_and_end(texts: pa.StringArray) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
 
 
-def expand_words(words: pa.ListArray, indices: pa.Array, expansions: pa.ListArray) -> pa.ListArray:
-    """For each list of words, the ``expansions`` at their ``indices``, joined into one list."""
-    by_word = expansions.take(indices)
-    return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+def join_lists(groups: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """Given a list for every member of the groups, the concatenation of each group's lists."""
+    return pa.ListArray.from_arrays(lists.offsets.take(groups.offsets), lists.values)
