@@ -23,7 +23,7 @@ TYPE_COLUMNS = ("limittype", "constrainttype")
 # Every category becomes a column, so by default more than this are taken for a broken register.
 MAX_CATEGORIES = 10_000
 # Up to so many categories, a sum for each is cheaper than a second shuffle.
-DENSE_CATEGORIES = 32
+DENSE_CATEGORIES = 64
 
 
 def resolve_type_column(lookup: DataFrame) -> DataFrame:
