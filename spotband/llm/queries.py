@@ -145,10 +145,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
     model_file = tokenizer_file(PIECE_MODEL)
+    # Twice as fast as making a string of every id and joining those.
+    listed_ids = F.btrim(F.to_json("ids"), F.lit("[]"))
     return encode_pieces(_documents(spark, folder), model_file, keep=[ID], round_trip=True).select(
         ID,
         _count(F.col("ids")).alias("n_tokens"),
-        _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

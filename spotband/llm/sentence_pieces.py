@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from spotband.functions.values import as_column
 from spotband.llm.batches import TEXT, Columns, annotate, runs_within
 from spotband.llm.pair_agenda import PairAgenda
-from spotband.llm.words import WordMemory, join_lists
+from spotband.llm.words import WordMemory, join_bytes, join_lists
 from spotband.session import expose_library
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -128,7 +128,7 @@ class PieceCodec:
         flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
         # A control id shows nothing, but the bytes on its two sides do not form one character.
         cuts = np.union1d(offsets, np.flatnonzero(self.is_control[flat]))
-        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, self.surfaces.take(flat)), b"")
+        joined = join_bytes(self.surfaces.take(flat), cuts)
         stretches = [stretch.decode(errors="replace_each_byte") for stretch in joined.to_pylist()]
         rows, texts = np.split(flat, offsets[1:-1]), []
         for row, (start, stop) in zip(rows, pairwise(np.searchsorted(cuts, offsets)), strict=True):
@@ -136,8 +136,8 @@ class PieceCodec:
             texts.append("".join(stretches[start:stop])[first in self.opening :])
         decoded = pa.array(texts, pa.string())
         if self.verify:
-            expected = self.library.decode(rows, num_threads=1)
-            _require_equal(decoded, pa.array(expected, pa.string()), "decoding")
+            expected = self.library.decode(rows, out_type=bytes, num_threads=1)
+            _require_equal(decoded.cast(pa.binary()), pa.array(expected, pa.binary()), "decoding")
         return decoded
 
     def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:

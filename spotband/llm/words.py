@@ -48,3 +48,10 @@ def words_and_end(texts: pa.StringArray) -> pa.ListArray:
 def join_lists(groups: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
     """Given a list for every member of the groups, the concatenation of each group's lists."""
     return pa.ListArray.from_arrays(lists.offsets.take(groups.offsets), lists.values)
+
+
+def join_bytes(parts: pa.BinaryArray, cuts: np.ndarray) -> pa.BinaryArray:
+    """The concatenation of the parts from each cut to the next; they share the parts' memory."""
+    _, offsets, data = parts.buffers()
+    starts = np.frombuffer(offsets, np.int32)[parts.offset + cuts]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(starts), data])
