@@ -42,6 +42,7 @@ from spotband.sources.sinks import write_parquet
 ARCHIVE_BYTES = 1 << 30
 SPLIT_BYTES = 64 << 20
 RECORDS_AT_ONCE = 256
+PAYLOAD_BYTES_AT_ONCE = 8 << 20
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_MEMBER = 16 + zlib.MAX_WBITS
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -135,7 +136,8 @@ def read_records(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Fetch the records of any rows of an index, in tasks of about ``split_bytes`` compressed.
 
     ``fields`` are the WARC fields and ``http`` the HTTP fields, null if the block is no HTTP message;
-    both have lower-case names. ``payload`` is the rest of the block, as it was transferred.
+    both have lower-case names. ``payload`` is the rest of the block, as it was transferred. A task
+    holds a few megabytes of payloads at a time, plus one record.
     """
     size = index.agg(F.sum("length")).first()[0] or 0
     tasks = max(math.ceil(size / split_bytes), index.sparkSession.sparkContext.defaultParallelism)
@@ -145,7 +147,7 @@ def read_records(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
         for archive, members in groupby(places, itemgetter(0)):
             with task_files.open_file(archive) as file:
                 records = ((archive, at, *_parse(file.read_at(size, at))) for _, at, size in members)
-                yield from (zip(*some, strict=True) for some in batched(records, RECORDS_AT_ONCE))
+                yield from (zip(*some, strict=True) for some in _in_bounded_batches(records))
 
     places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return map_batches(places.sortWithinPartitions("archive", "offset"), fetch_records, RECORD_SCHEMA)
@@ -232,6 +234,19 @@ def _rewrite(source: str, target: str, level: int) -> Iterator[IndexEntry]:
             offset += length
 
 
+def _in_bounded_batches(records: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Batches of records that end in their payload, whose size is known only once it is inflated."""
+    some, size = [], 0
+    for record in records:
+        some.append(record)
+        size += len(record[-1])
+        if len(some) == RECORDS_AT_ONCE or size >= PAYLOAD_BYTES_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _parse(member: bytes) -> tuple[dict[str, str], dict[str, str] | None, bytes]:
     stream = io.BytesIO(zlib.decompress(member, GZIP_MEMBER))
     header = read_header(stream)

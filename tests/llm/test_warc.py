@@ -89,3 +89,10 @@ def test_a_damaged_archive_is_named(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     archives = warc.write_archives(pages(spark, []), str(tmp_path / "whole"))
     assert warc.read_records(warc.normalise_archives(archives, str(tmp_path / "split"))).collect() == []
+
+
+def test_large_payloads_are_fetched_a_few_at_a_time():
+    large, small = [(bytes(warc.PAYLOAD_BYTES_AT_ONCE // 2),)] * 4, [(b"",)] * (warc.RECORDS_AT_ONCE + 1)
+    batches = list(warc._in_bounded_batches(iter(large + small)))
+    assert [len(batch) for batch in batches] == [2, 2, warc.RECORDS_AT_ONCE, 1]
+    assert sum(batches, []) == large + small
