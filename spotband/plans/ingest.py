@@ -66,9 +66,14 @@ class ExtractStore(StreamedStore):
             if changed := known.where("offered != digest").first():
                 raise InputError(f"{changed.file_name} has changed since it was loaded")
             lines = join_side_table(lines, known.select(*FILE), FILE, "left_anti")
-        self.apply_once("files", partial(self.add, lines), batch=self.version)
+        self.apply_once("files", partial(self._add_lines, lines), batch=self.version)
 
-    def add(self, lines: DataFrame) -> None:
+    def add(self, batch: DataFrame) -> None:
+        """Read a stream's batch once, however many feeds and headers are sought in it."""
+        with cached(batch) as lines:
+            self._add_lines(lines)
+
+    def _add_lines(self, lines: DataFrame) -> None:
         """Parse lines once and add them to all tables, as part of a delivery."""
         lines, feeds = read_headers(lines.withColumn("digest", _line_digest()), self.feeds)
         with cached(parse_lines(lines, feeds)) as parsed:

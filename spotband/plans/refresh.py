@@ -4,12 +4,12 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotband.columns import DAY, INTERVAL, REGION, ROW_KEY, TIME
 from spotband.functions.times import day_of
-from spotband.functions.values import zero_fill
+from spotband.functions.values import constant, zero_fill
 from spotband.operators.constraints import classify_records, fit_vocabulary, pivot_sum, totals_array
 from spotband.operators.intervals import has_interval
 from spotband.plans.encoding import ConstraintEncoding
@@ -22,11 +22,12 @@ from spotband.plans.matrix import (
     select_features,
 )
 from spotband.session import concurrently
-from spotband.sources.store import Store, undated
+from spotband.sources.store import Store, days_of, undated
 from spotband.sources.tables import INTERVAL_SCHEMA, InputError, Market
 
 CALENDAR = "calendar"
-CALENDAR_SCHEMA = f"{REGION} string, {DAY} date"
+FIRST_DAY, LAST_DAY = "first_day", "last_day"
+CALENDAR_SCHEMA = f"{REGION} string, {FIRST_DAY} date, {LAST_DAY} date"
 MATRIX_TABLES = {
     "prices": f"price_seq bigint, {INTERVAL_SCHEMA}, rrp double",
     "summaries": f"summary_seq bigint, {INTERVAL_SCHEMA}",
@@ -47,23 +48,46 @@ class Scope(NamedTuple):
 def plan_refresh(store: Store, new_rows: DataFrame, touched: Collection[str]) -> Scope:
     """Note the days of ``new_rows`` in the store's calendar, and find what ``touched`` affects.
 
-    The calendar lists the days on which each region has rows; only the touched buckets of it are read.
-    A changed day also changes the lag at the start of the region's next listed day, however late.
+    A changed day also changes the lag at the start of the region's next day with rows, however late.
+    The calendar holds each region's unbroken runs of such days, so it grows with the gaps and not with
+    the length of the history. Only its touched buckets are read.
     """
-    buckets = undated(touched)
-    present = new_rows.select(REGION, day_of(TIME).alias(DAY)).distinct()
-    store.append(CALENDAR, present.join(store.read(CALENDAR, buckets), [REGION, DAY], "left_anti"))
-
-    cell = store.cell_of(F.col(DAY), F.col(REGION))
-    cell_before = F.lag(cell).over(Window.partitionBy(REGION).orderBy(DAY))
-    links = store.read(CALENDAR, buckets).select(cell_before.alias("earlier"), cell.alias("later"))
-
-    def with_linked(cells: Collection[str], given: str) -> set[str]:
-        linked = links.where(F.col(given).isin(sorted(cells))).drop(given).dropna().distinct()
-        return {*cells, *(found for (found,) in linked.collect())}
-
-    stale = with_linked(touched, "earlier")
-    return Scope(stale, with_linked(stale, "later"))
+    buckets, day = undated(touched), day_of(TIME)
+    new_days = new_rows.select(REGION, day.alias(FIRST_DAY), day.alias(LAST_DAY)).distinct()
+    store.replace(CALENDAR, _merge_runs(store.read(CALENDAR, buckets).union(new_days)))
+    runs, in_order = store.read(CALENDAR, buckets), Window.partitionBy(REGION).orderBy(FIRST_DAY)
+
+    def with_neighbours(cells: Collection[str], step: int, across_gap: Column) -> set[str]:
+        days = constant(sorted(days_of(cells)), "array<string>").cast("array<date>")
+        adjacent = F.date_add(DAY, step)
+        neighbour = F.when(_is_in_run(adjacent), adjacent).otherwise(F.col("across_gap"))
+        found = (
+            runs.withColumn("across_gap", across_gap.over(in_order))
+            .withColumn(DAY, F.explode(F.filter(days, _is_in_run)))
+            .where(store.cell_of(F.col(DAY), F.col(REGION)).isin(sorted(cells)))
+            .select(store.cell_of(neighbour, F.col(REGION)))
+        )
+        return {*cells, *(cell for (cell,) in found.toDF("cell").dropna().distinct().collect())}
+
+    stale = with_neighbours(touched, 1, F.lead(FIRST_DAY))
+    return Scope(stale, with_neighbours(stale, -1, F.lag(LAST_DAY)))
+
+
+def _is_in_run(day: Column) -> Column:
+    return day.between(F.col(FIRST_DAY), F.col(LAST_DAY))
+
+
+def _merge_runs(runs: DataFrame) -> DataFrame:
+    """Join each region's runs of days that overlap or follow one another."""
+    in_order = Window.partitionBy(REGION).orderBy(FIRST_DAY)
+    reached = F.max(LAST_DAY).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("after_gap", F.date_diff(FIRST_DAY, reached) > 1)
+        .withColumn("gaps", F.count_if("after_gap").over(in_order))
+        .groupBy(REGION, "gaps")
+        .agg(F.min(FIRST_DAY).alias(FIRST_DAY), F.max(LAST_DAY).alias(LAST_DAY))
+        .drop("gaps")
+    )
 
 
 class MatrixStore(Store):

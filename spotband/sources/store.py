@@ -33,6 +33,11 @@ UNDATED = "undated"
 MAX_FOLDERS_PER_CELL = 16
 
 
+def days_of(cells: Collection[str]) -> set[str]:
+    """The days of the cells, as text."""
+    return {cell.partition("_")[0] for cell in cells}
+
+
 def undated(cells: Collection[str]) -> set[str]:
     """The cells of the same buckets in a table without a time column."""
     return {f"{UNDATED}_{cell.partition('_')[2]}" for cell in cells}

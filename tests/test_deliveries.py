@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from spotband.plans.ingest import ExtractStore
 from spotband.plans.matrix import build_matrix
 from spotband.plans.price_store import CURRENT, QUARANTINE, PriceStore
-from spotband.plans.refresh import MatrixStore
+from spotband.plans.refresh import CALENDAR, CALENDAR_SCHEMA, MatrixStore, plan_refresh
 from spotband.plans.restatement import TOTALS, TotalsStore
 from spotband.queries import matrices, prices, series, streams
 from spotband.sources import files
 from spotband.sources import store as store_module
-from spotband.sources.store import Store
+from spotband.sources.store import Store, days_of
 from spotband.sources.tables import (
+    LINES,
     LOOKUP,
     PRICES,
     RECORDS,
@@ -25,7 +26,7 @@ from spotband.sources.tables import (
     load_market,
     small_table,
 )
-from spotband.streaming.runner import catch_up
+from spotband.streaming.runner import catch_up, deliver, stream_folder
 from spotband.streaming.tables import (
     CategoryTotalsTable,
     ConfusionTable,
@@ -150,6 +151,21 @@ def test_one_late_row_leaves_other_buckets_untouched(spark, tmp_path):
     assert len(before[1] - files_of(current, CURRENT)) == 1
 
 
+def test_the_calendar_keeps_runs_of_days_and_finds_neighbours_across_gaps(spark, tmp_path):
+    store = Store(spark, str(tmp_path), {CALENDAR: CALENDAR_SCHEMA})
+
+    def deliver(*days):
+        rows = small_table(spark, [("R1", datetime(2024, 3, day), 0) for day in days], EVENTS["events"])
+        scope = plan_refresh(store, rows, store.cells_of(rows))
+        runs = sorted((run.first_day.day, run.last_day.day) for run in store.read(CALENDAR).collect())
+        return runs, *(sorted(int(day[-2:]) for day in days_of(cells)) for cells in scope)
+
+    assert deliver(*range(1, 11), 12, *range(20, 31))[0] == [(1, 10), (12, 12), (20, 30)]
+    assert deliver(1, 5) == ([(1, 10), (12, 12), (20, 30)], [1, 2, 5, 6], [1, 2, 4, 5, 6])
+    assert deliver(16) == ([(1, 10), (12, 12), (16, 16), (20, 30)], [16, 20], [12, 16, 20])
+    assert deliver(11, 31) == ([(1, 12), (16, 16), (20, 31)], [11, 12, 31], [10, 11, 12, 30, 31])
+
+
 def test_a_refresh_lags_further_columns_whenever_they_appear(spark, worked, tmp_path):
     market = load_market(spark, worked)
     friday = market.prices.where("price_seq < 12")
@@ -183,6 +199,13 @@ def test_a_revised_register_restates_totals_once(spark, worked, tmp_path, monkey
     assert (first.records, first.Constraint_Voltage_Stability, first.Constraint_Thermal) == (3, -3, 0)
 
 
+def test_a_batch_of_extract_lines_is_read_once_for_all_feeds(spark, awkward, tmp_path):
+    query = deliver(stream_folder(spark, awkward, [LINES]), ExtractStore(spark, str(tmp_path)))
+    query.awaitTermination()
+    read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert read == load(spark, awkward, LINES).count() > 0
+
+
 STREAMS = {
     "extracts": (ExtractStore, ExtractStore.audit, streams.FILE_AUDIT_SQL),
     "spine": (SpineTable, lambda kept: kept.read("spine"), series.SPINE_SQL),
