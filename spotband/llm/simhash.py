@@ -95,13 +95,14 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHash = DEFAULT_SIMHA
     spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), FINGERPRINT)
     index = spread.select(FINGERPRINT, mask).select(variant.alias("signature"), FINGERPRINT)
     sizes = index.groupBy("signature").count().where("count > 1")
-    shared = checkpoint(join_on_hash(index, sizes, ["signature"], "inner"))
+    # For the same reason Spark would take the index for small, and broadcast it through the driver.
+    shared = checkpoint(join_on_hash(index, sizes.hint("merge"), ["signature"], "inner"))
     is_crowded = F.col("count") > settings.crowded_bucket
 
     roomy = shared.where(~is_crowded).select("signature", FINGERPRINT)
     verified = (
         roomy.toDF("signature", "a")
-        .join(roomy.toDF("signature", "b"), "signature")
+        .join(roomy.toDF("signature", "b").hint("merge"), "signature")
         .where((F.col("a") < F.col("b")) & (F.expr("bit_count(a ^ b)") <= settings.max_distance))
     )
     crowd = shared.where(is_crowded).select(FINGERPRINT).distinct()

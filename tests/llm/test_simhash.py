@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from spotband.llm import simhash
 from spotband.llm.components import connected_components
 from spotband.llm.simhash import (
     SimHash,
@@ -13,7 +14,8 @@ from spotband.llm.simhash import (
     fingerprint_links,
     near_duplicate_groups,
 )
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, keyed, prose, table, with_extras
+from spotband.session import checkpoint
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, keyed, plan_of, prose, table, with_extras
 
 ORIGINAL = prose(3000, seed=1)
 
@@ -36,6 +38,27 @@ def groups_of(nodes, pairs):
     return groups
 
 
+@pytest.fixture
+def signature_plans(monkeypatch):
+    """The plans by which tables of signatures get stored."""
+    plans = []
+
+    def recorded(rows):
+        stored = checkpoint(rows)
+        if "signature" in rows.columns:
+            plans.append(plan_of(rows))
+        return stored
+
+    monkeypatch.setattr(simhash, "checkpoint", recorded)
+    return plans
+
+
+def test_grouping_never_broadcasts_the_signatures(spark, signature_plans):
+    groups = near_duplicate_groups(documents(spark, ["one", "ONE", "two"]))
+    assert sorted(row.component_id for row in groups.collect()) == [0, 0, 2]
+    assert signature_plans and not any("Broadcast" in plan for plan in signature_plans)
+
+
 def test_a_single_shingle_is_its_spark_hash(spark):
     assert fingerprint("É A\tb".encode(), 3) == spark.range(1).select(F.xxhash64(F.lit("É a b"))).first()[0]
 
