@@ -5,6 +5,8 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``
 compared cheaply. Files go to a new folder below ``spark.checkpoint.dir``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from spotband.llm.decontamination import find_leaks
 from spotband.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
 from spotband.llm.languages import fit_languages, identify_languages
 from spotband.llm.quality import judge_quality
-from spotband.llm.secret_scan import GENERIC_RULES, find_secrets
+from spotband.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, find_secrets
 from spotband.llm.sentence_pieces import encode_pieces
 from spotband.llm.sharding import ShardSet, record_size
 from spotband.llm.simhash import near_duplicate_groups
@@ -42,7 +44,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic kinds.
+
+    A generic kind spans its whole match, so an assignment starts at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -51,7 +56,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return find_secrets(_documents(spark, folder), keep=[ID]).select(
+    rules = [*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    return find_secrets(_documents(spark, folder), rules, keep=[ID]).select(
         ID,
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in generic),
         _digest(labels(of_kinds(*generic))).alias("base_sha256"),

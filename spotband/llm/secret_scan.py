@@ -45,12 +45,14 @@ class Rule:
     """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``min_length``.
 
     Patterns are compiled with ``re.ASCII``: case and classes such as ``\\w`` know only ASCII.
+    With ``whole_match``, the span also covers what the pattern matched around the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -182,7 +184,8 @@ class _Scanner:
                 for match in pattern.finditer(texts[number]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[number].append((rule.kind, start, end))
+                        span = match.span() if rule.whole_match else (start, end)
+                        found[number].append((rule.kind, *span))
         return [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
 
 

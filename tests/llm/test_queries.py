@@ -64,7 +64,7 @@ def test_web_archive_round_trip(result, one_week):
 @pytest.mark.runs(queries.secret_findings, "one_week")
 def test_secret_findings(pairs):
     for doc, row in pairs:
-        secrets = full_scan(doc["text"])
+        secrets = full_scan(doc["text"], whole=["assign"])
         kinds, spans = Counter(kind for kind, *_ in secrets), ",".join("{}:{}:{}".format(*s) for s in secrets)
         assert row[1:] == (kinds["assign"], kinds["access"], kinds["hex"], digest(spans), spans)
     assert any(row.spans for _, row in pairs)

@@ -1,9 +1,11 @@
+import hashlib
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spotband.llm.queries import secret_findings
 from spotband.llm.secret_scan import (
     DEFAULT_RULES,
     FORMAT_RULES,
@@ -45,9 +47,9 @@ patterns = st.recursive(
 )
 
 
-def full_scan(text):
+def full_scan(text, whole=()):
     found = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind in whole else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(DEFAULT_RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -84,6 +86,20 @@ def test_the_index_finds_what_a_full_scan_finds(spark):
     assert "Exchange" not in plan_of(secrets)
 
 
+def test_findings_span_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        PLANTED["assign"]: (1, 0, 0, "assign:2:27"),
+        f'é TOKEN="{HEX}" {PLANTED["access"]}': (1, 1, 1, "assign:2:41,hex:9:41,access:43:63"),
+        "password = short": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for number, (*counts, spans) in enumerate(expected.values()):
+        assert found[number][1:] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_redaction_replaces_overlapping_secrets_once(spark):
     rows = [(1, f'é token="{HEX}" é'), (2, "clean"), (2, "clean"), (None, None)]
     docs = with_extras(keyed(spark, rows), "_redacted")
