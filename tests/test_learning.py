@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from spotband.learning.model import FEATURES, RegimeModel, feature_gains
 from spotband.learning.regional import fit_regional_nodes, predict_regional, split_each_region
 from spotband.learning.settings import AGGRESSIVE, STANDARD
 from spotband.operators import joins
+from spotband.operators.weights import by_label
 from spotband.session import checkpoint
 from spotband.sources.tables import small_table
 from tests.compare import assert_same_rows
@@ -109,6 +111,38 @@ def test_probabilities_sum_to_one_when_training_lacks_labels(train, labels, expe
     assert np.isfinite(fit.curve).all()
 
 
+def jobs_of(spark, name, action):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(name))
+
+
+def test_more_labels_take_no_more_passes(spark, train):
+    def jobs(labels):
+        rows = train.where(F.col("label") < labels)
+        return jobs_of(spark, f"{labels} labels", lambda: fit_model(rows, None, NAMES, SHORT.shortened(2, 2)))
+
+    assert jobs(3) == jobs(2) > 0
+
+
+def test_a_booster_equals_that_of_mllib_with_more_values_than_bins(spark):
+    rng = np.random.default_rng(7)
+    rows = examples(spark, [(*r[:5], (r[5] + rng.normal(size=3)).tolist()) for r in made_up("R1", 900, 7)])
+    fit = fit_model(rows, None, NAMES, replace(SHORT, rounds=2, depth=3, bins=16, min_leaf_rows=20))
+    trainer = GBTClassifier(maxIter=2, maxDepth=3, maxBins=16, minInstancesPerNode=20, stepSize=SHORT.rate)
+    marked = rows.withColumns({"weight": by_label(fit.weights), "spike": (F.col("label") == 2).cast("int")})
+    boosters = fit.model.boosters[2], trainer.setLabelCol("spike").setWeightCol("weight").fit(marked)
+    found, expected = ([row.probability[1] for row in each.transform(rows).collect()] for each in boosters)
+    assert found == pytest.approx(expected, abs=1e-9)
+    found, expected = (each.featureImportances.toArray() for each in boosters)
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 def regional_scores(spark, rows, settings):
     split = split_each_region(small_table(spark, rows, SCHEMA))
     nodes = checkpoint(fit_regional_nodes(split, settings))
