@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from spotband.functions.regimes import log_loss
-from spotband.learning import boosting, regional
+from spotband.learning import blocks, boosting, regional
 from spotband.learning.boosting import early_stopping, fit_model
 from spotband.learning.model import FEATURES, RegimeModel, feature_gains
 from spotband.learning.regional import fit_regional_nodes, predict_regional, split_each_region
@@ -188,3 +188,19 @@ def test_regional_fitting_ends_with_the_last_region_s_patience(spark):
     calm = [(*row[:4], 0, row[5]) for row in made_up("calm", 30, seed=5)]
     scores = regional_scores(spark, calm, replace(STANDARD, depth=1, patience=1))
     assert {tuple(row.probability) for row in scores} == {(1, 0, 0)}
+
+
+def test_regional_rounds_store_no_copies_of_the_rows(spark, monkeypatch):
+    def measured(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    split, sizes = split_each_region(small_table(spark, made_up("R1", 500, seed=3), SCHEMA)), []
+    monkeypatch.setattr(regional, "checkpoint", measured)
+    whole = fit_regional_nodes(split, SHORT.shortened(2, 2)).collect()
+    assert sum(sizes) < 100
+
+    monkeypatch.setattr(regional, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 200)
+    assert set(fit_regional_nodes(split, SHORT.shortened(2, 2)).collect()) == set(whole)
