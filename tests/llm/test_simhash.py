@@ -59,6 +59,12 @@ def test_grouping_never_broadcasts_the_signatures(spark, signature_plans):
     assert signature_plans and not any("Broadcast" in plan for plan in signature_plans)
 
 
+def test_dropping_copies_never_broadcasts_the_signatures(spark, signature_plans):
+    survivors = drop_near_duplicates(documents(spark, ["one", "ONE", "two"]))
+    assert sorted(row.doc_id for row in survivors.collect()) == [0, 2]
+    assert signature_plans and not any("Broadcast" in plan for plan in signature_plans)
+
+
 def test_a_single_shingle_is_its_spark_hash(spark):
     assert fingerprint("É A\tb".encode(), 3) == spark.range(1).select(F.xxhash64(F.lit("É a b"))).first()[0]
 
