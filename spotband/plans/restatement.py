@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotband.columns import INTERVAL
+from spotband.functions.values import zero_fill
 from spotband.operators.constraints import (
     classify_records,
     fit_vocabulary,
@@ -15,7 +16,6 @@ from spotband.operators.constraints import (
     sum_by_category,
 )
 from spotband.operators.intervals import has_interval
-from spotband.operators.joins import broadcast_if_small, join_on_hash
 from spotband.session import checkpoint, concurrently
 from spotband.sources.sinks import write_parquet
 from spotband.sources.store import Store
@@ -43,7 +43,7 @@ class TotalsStore(Store):
         """Bring the totals of ``records`` in line with a named revision of the register.
 
         The first revision computes all totals. A later one, given the same records, sums again only
-        the intervals in which a record changes its category. False if it was applied before.
+        the cells in which a record changes its category. False if it was applied before.
         """
         update = partial(self._restate, revision) if self.version else self._load
 
@@ -70,23 +70,24 @@ class TotalsStore(Store):
     def _restate(self, revision: str, records: DataFrame, lookup: DataFrame) -> None:
         earlier = classify_records(records, self.read(REGISTER)).withColumnRenamed("category", "earlier")
         classified = classify_records(earlier.drop("suffix"), lookup, "earlier")
-        moves = checkpoint(_count_moves(classified.where("category != earlier")))
-        intervals = broadcast_if_small(checkpoint(moves.select(*INTERVAL).distinct()))
-        stored = self.read(TOTALS, self.cells_of(moves))
-        fresh = checkpoint(sum_by_category(join_on_hash(classified, intervals, INTERVAL, "left_semi")))
-
-        changes = moves.withColumn("revision", F.lit(revision))
-        for name, totals in (("total_before", stored), ("total_after", fresh)):
-            changes = changes.join(totals.select(*TOTAL_KEY, F.col("total").alias(name)), TOTAL_KEY, "left")
-        unchanged = join_on_hash(stored, intervals, INTERVAL, "left_anti")
-        writes = [
-            partial(self.append, RESTATED, changes.fillna(0.0)),
-            partial(self.replace, TOTALS, unchanged.union(fresh)),
-        ]
+        cells = self.cells_of(classified.where("category != earlier"))
+        sums = checkpoint(_sum_before_and_after(classified.where(self.in_cells(cells))))
+
+        changes = sums.where("moved_out + moved_in > 0").withColumn("revision", F.lit(revision))
+        totals = sums.where("records > 0").withColumnRenamed("total_after", "total")
+        writes = [partial(self.append, RESTATED, changes), partial(self.replace, TOTALS, totals)]
         concurrently(self.spark, writes)
 
 
-def _count_moves(moved: DataFrame) -> DataFrame:
-    ends = moved.select(*INTERVAL, F.posexplode(F.array("earlier", "category")).alias("end", "category"))
-    counts = F.count_if(F.col("end") == 0).alias("moved_out"), F.sum("end").alias("moved_in")
-    return ends.groupBy(*TOTAL_KEY).agg(*counts)
+def _sum_before_and_after(classified: DataFrame) -> DataFrame:
+    """The moves and both totals from one aggregate; a record that moves enters it in both categories."""
+    ends = classified.withColumnRenamed("category", "later")
+    ends = ends.withColumn("category", F.explode(F.array_distinct(F.array("earlier", "later"))))
+    before, after = (F.col(end) == F.col("category") for end in ("earlier", "later"))
+    return ends.groupBy(*TOTAL_KEY).agg(
+        F.count_if(after).alias("records"),
+        F.count_if(before & ~after).alias("moved_out"),
+        F.count_if(after & ~before).alias("moved_in"),
+        F.sum(zero_fill(F.when(before, F.col("marginalvalue")))).alias("total_before"),
+        F.sum(zero_fill(F.when(after, F.col("marginalvalue")))).alias("total_after"),
+    )

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from spotband.plans import restatement
 from spotband.plans.ingest import ExtractStore
 from spotband.plans.matrix import build_matrix
 from spotband.plans.price_store import CURRENT, QUARANTINE, PriceStore
 from spotband.plans.refresh import CALENDAR, CALENDAR_SCHEMA, MatrixStore, plan_refresh
 from spotband.plans.restatement import TOTALS, TotalsStore
 from spotband.queries import matrices, prices, series, streams
+from spotband.session import checkpoint
 from spotband.sources import files
 from spotband.sources import store as store_module
 from spotband.sources.store import Store, days_of
@@ -199,6 +201,19 @@ def test_a_revised_register_restates_totals_once(spark, worked, tmp_path, monkey
     assert (first.records, first.Constraint_Voltage_Stability, first.Constraint_Thermal) == (3, -3, 0)
 
 
+def test_a_revision_takes_one_shuffle_before_its_writes(spark, worked, tmp_path, monkeypatch):
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    records, lookup = load(spark, worked, RECORDS), load(spark, worked, LOOKUP)
+    store, plans = TotalsStore(spark, str(tmp_path)), []
+    store.follow("first", records, lookup.where("lookup_seq != 4"))
+    monkeypatch.setattr(restatement, "checkpoint", recorded)
+    store.follow("second", records, lookup)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
 def test_a_batch_of_extract_lines_is_read_once_for_all_feeds(spark, awkward, tmp_path):
     query = deliver(stream_folder(spark, awkward, [LINES]), ExtractStore(spark, str(tmp_path)))
     query.awaitTermination()
