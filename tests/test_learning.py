@@ -1,5 +1,6 @@
 """The trainer on small made-up examples with a known signal."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -143,6 +144,15 @@ def test_a_booster_equals_that_of_mllib_with_more_values_than_bins(spark):
     assert found == pytest.approx(expected, abs=1e-9)
 
 
+def test_tasks_multiply_with_the_examples(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
+    rows = examples(spark, [(*row[:4], 0, row[5]) for row in made_up("R1", 600, seed=1)]).coalesce(1)
+    with closing(boosting.BinnedExamples(rows, None, {0: 600}, {0: 1.0}, SHORT)) as binned:
+        sizes = binned._held[-1].map(lambda block: len(block.labels)).glom().map(sum).collect()
+    assert sizes == [50] * 12
+
+
 def regional_scores(spark, rows, settings):
     split = split_each_region(small_table(spark, rows, SCHEMA))
     nodes = checkpoint(fit_regional_nodes(split, settings))
