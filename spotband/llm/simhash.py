@@ -22,7 +22,8 @@ from spotband.functions.values import as_column, constant
 from spotband.llm.batches import ID, TEXT, Columns, annotate, unused_name, utf8
 from spotband.llm.components import connected_components
 from spotband.operators.joins import join_on_hash, join_salted
-from spotband.session import checkpoint, shuffle_partitions
+from spotband.session import checkpoint, scratch_folder, shuffle_partitions
+from spotband.sources.sinks import write_parquet
 
 BITS = 64
 HASH_SEED = 42
@@ -65,13 +66,24 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, unchanged: that with the smallest key, null last.
 
     Among rows with the same key the hash of the text decides, and of repeated rows any one stays.
+    The texts meet only the keys of dropped and repeated rows, and are not shuffled if those are few.
     """
     row = unused_name(docs, "_row")
     identity = F.struct(as_column(key).isNull(), as_column(key).alias("key"), F.xxhash64(as_column(text)))
     groups = _groups(docs.select(identity.alias("key"), as_column(text).alias(TEXT)), settings)
-    survivors = groups.where("key = first_key").select(F.col("key").alias(row))
-    distinct = docs.withColumn(row, identity).dropDuplicates([row])
-    return distinct.join(survivors.distinct(), row, "left_semi").drop(row)
+    verdicts = groups.groupBy(F.col("key").alias(row)).agg(
+        F.bool_or(F.col("key") == F.col("first_key")).alias("stays"), F.count("*").alias("repeats")
+    )
+    # In files the keys have a true size, by which Spark decides whether it may broadcast them.
+    folder = scratch_folder(docs.sparkSession, "copies")
+    affected = write_parquet(verdicts.where("NOT stays OR repeats > 1"), folder, "affected")
+    repeated = write_parquet(affected.where("stays"), folder, "repeated")
+
+    marked = docs.withColumn(row, identity)
+    kept = marked.join(affected, row, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(marked.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.drop(row)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

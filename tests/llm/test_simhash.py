@@ -111,5 +111,21 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(((row.doc_id, row.text) for row in survivors.collect()), key=str) == sorted(kept, key=str)
 
 
+def test_dropping_a_few_copies_neither_shuffles_nor_sorts_the_texts(spark):
+    survivors = drop_near_duplicates(documents(spark, [prose(40, seed=n % 5) for n in range(7)]))
+    plan = plan_of(survivors)
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
+    assert sorted(row.doc_id for row in survivors.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_copies_are_dropped_without_a_broadcast_where_the_session_allows_none(spark):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = [(1, "once"), (2, "twice"), (None, "no id")]
+    survivors = drop_near_duplicates(keyed(strict, [*kept, *kept[1:], (3, "once"), (None, "once")]))
+    assert "Broadcast" not in plan_of(survivors)
+    assert sorted(((row.doc_id, row.text) for row in survivors.collect()), key=str) == kept
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
