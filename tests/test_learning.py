@@ -131,6 +131,27 @@ def test_more_labels_take_no_more_passes(spark, train):
     assert jobs(3) == jobs(2) > 0
 
 
+def test_a_family_gets_the_models_of_single_fits_in_the_passes_of_one(spark, train):
+    def trees(model):
+        return {n: (b.toDebugString.partition("\n")[2], b.treeWeights) for n, b in model.boosters.items()}
+
+    def fit_together():
+        together.extend(boosting.fit_models(train, NAMES, family))
+
+    deepest, together, alone = SHORT.shortened(2, 2), [], []
+    changes = [{}, {"depth": 1}, {"rate": 0.5}, {"min_leaf_rows": 150}, {"min_leaf_rows": 2}]
+    family = [replace(deepest, **change) for change in changes]
+    passes = [
+        jobs_of(spark, str(each), lambda each=each: alone.append(fit_model(train, None, NAMES, each).model))
+        for each in family
+    ]
+    assert jobs_of(spark, "family", fit_together) == max(passes)
+    assert list(map(trees, together)) == list(map(trees, alone))
+    assert [model is together[0] for model in together] == [True, False, False, False, True]
+    with pytest.raises(ValueError, match="one family"):
+        boosting.fit_models(train, NAMES, [deepest, replace(deepest, spike_weight=5)])
+
+
 def test_a_booster_equals_that_of_mllib_with_more_values_than_bins(spark):
     rng = np.random.default_rng(7)
     rows = examples(spark, [(*r[:5], (r[5] + rng.normal(size=3)).tolist()) for r in made_up("R1", 900, 7)])
