@@ -235,3 +235,18 @@ def test_regional_rounds_store_no_copies_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr(regional, "BLOCK_ROWS", 64)
     monkeypatch.setattr(blocks, "ROWS_PER_TASK", 200)
     assert set(fit_regional_nodes(split, SHORT.shortened(2, 2)).collect()) == set(whole)
+
+
+def test_regional_levels_sum_only_the_smaller_of_two_siblings(spark, monkeypatch):
+    summed = spark.sparkContext.accumulator(0)
+
+    def counted(first, second):
+        summed.add(len(first | second))
+        return blocks.add_histograms(first, second)
+
+    # The train rows fill two blocks, so every level adds histograms once.
+    monkeypatch.setattr(regional, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(regional, "add_histograms", counted)
+    split = split_each_region(small_table(spark, made_up("R1", 500, seed=3), SCHEMA))
+    nodes = fit_regional_nodes(split, SHORT.shortened(1, 2))
+    assert nodes.where("node < 4").count() == 9 and summed.value == 6
