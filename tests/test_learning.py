@@ -131,6 +131,14 @@ def test_more_labels_take_no_more_passes(spark, train):
     assert jobs(3) == jobs(2) > 0
 
 
+def test_the_curve_takes_no_pass_of_its_own_between_rounds(spark, train):
+    def jobs(rounds):
+        settings = SHORT.shortened(rounds, 2)
+        return jobs_of(spark, f"{rounds} rounds", lambda: fit_model(train, train, NAMES, settings))
+
+    assert jobs(2) - jobs(1) == 2
+
+
 def test_a_family_gets_the_models_of_single_fits_in_the_passes_of_one(spark, train):
     def trees(model):
         return {n: (b.toDebugString.partition("\n")[2], b.treeWeights) for n, b in model.boosters.items()}
