@@ -1,8 +1,10 @@
 """Stored category totals that follow revisions of the constraint register."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotband.columns import INTERVAL
@@ -16,12 +18,14 @@ from spotband.operators.constraints import (
     sum_by_category,
 )
 from spotband.operators.intervals import has_interval
-from spotband.session import checkpoint, concurrently
+from spotband.session import checkpoint, concurrently, shuffle_partitions
 from spotband.sources.sinks import write_parquet
-from spotband.sources.store import Store
+from spotband.sources.store import CELL, Store
 from spotband.sources.tables import INTERVAL_SCHEMA, LOOKUP
 
 TOTALS, REGISTER, RESTATED = "totals", "register", "restated"
+# A task sums about so many records at most, and a cell with more is crowded.
+RECORDS_PER_TASK = 2_000_000
 TOTAL_KEY = [*INTERVAL, "category"]
 SCHEMAS = {
     TOTALS: f"{INTERVAL_SCHEMA}, category string, records bigint, total double",
@@ -65,26 +69,48 @@ class TotalsStore(Store):
         return write_parquet(wide, output, name)
 
     def _load(self, records: DataFrame, lookup: DataFrame) -> None:
-        self.replace(TOTALS, sum_by_category(classify_records(records, lookup)))
+        sizes = self._cell_sizes(records, F.lit(True))
+        totals, gathered = self._sum_cells(classify_records(records, lookup), sizes, sum_by_category)
+        self.replace(TOTALS, totals, gathered)
 
     def _restate(self, revision: str, records: DataFrame, lookup: DataFrame) -> None:
         earlier = classify_records(records, self.read(REGISTER)).withColumnRenamed("category", "earlier")
         classified = classify_records(earlier.drop("suffix"), lookup, "earlier")
-        cells = self.cells_of(classified.where("category != earlier"))
-        sums = checkpoint(_sum_before_and_after(classified.where(self.in_cells(cells))))
+        sizes = self._cell_sizes(classified, F.col("category") != F.col("earlier"))
+        sums, gathered = self._sum_cells(classified.where(self.in_cells(sizes)), sizes, _sum_before_and_after)
+        sums = checkpoint(sums)
 
         changes = sums.where("moved_out + moved_in > 0").withColumn("revision", F.lit(revision))
         totals = sums.where("records > 0").withColumnRenamed("total_after", "total")
         writes = [partial(self.append, RESTATED, changes), partial(self.replace, TOTALS, totals)]
-        concurrently(self.spark, writes)
+        concurrently(self.spark, (partial(write, gathered) for write in writes))
 
+    def _cell_sizes(self, records: DataFrame, concerned: Column) -> dict[str, int]:
+        """The number of all records in each cell that holds a ``concerned`` one."""
+        cells = records.groupBy(self._cell(records)).agg(F.count("*"), F.bool_or(concerned).alias("wanted"))
+        return dict(cells.where("wanted").drop("wanted").collect())
 
-def _sum_before_and_after(classified: DataFrame) -> DataFrame:
+    def _sum_cells(
+        self, classified: DataFrame, sizes: Mapping[str, int], aggregate: Callable[..., DataFrame]
+    ) -> tuple[DataFrame, bool]:
+        """The aggregate of the records, and whether its rows lie gathered by cell.
+
+        A total has so few records that summing before the shuffle saves little, so one shuffle by cell
+        serves both the sums and their files. With a crowded cell, each gets a shuffle that spreads it.
+        """
+        if not sizes or max(sizes.values()) > RECORDS_PER_TASK:
+            return aggregate(classified), False
+        tasks = max(shuffle_partitions(self.spark), ceil(sum(sizes.values()) / RECORDS_PER_TASK))
+        placed = classified.withColumn(CELL, self._cell(classified)).repartition(tasks, CELL)
+        return aggregate(placed, CELL).drop(CELL), True
+
+
+def _sum_before_and_after(classified: DataFrame, *by: str) -> DataFrame:
     """The moves and both totals from one aggregate; a record that moves enters it in both categories."""
     ends = classified.withColumnRenamed("category", "later")
     ends = ends.withColumn("category", F.explode(F.array_distinct(F.array("earlier", "later"))))
     before, after = (F.col(end) == F.col("category") for end in ("earlier", "later"))
-    return ends.groupBy(*TOTAL_KEY).agg(
+    return ends.groupBy(*by, *TOTAL_KEY).agg(
         F.count_if(after).alias("records"),
         F.count_if(before & ~after).alias("moved_out"),
         F.count_if(after & ~before).alias("moved_in"),

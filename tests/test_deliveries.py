@@ -214,6 +214,31 @@ def test_a_revision_takes_one_shuffle_before_its_writes(spark, worked, tmp_path,
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
 
 
+def test_totals_are_shuffled_again_for_their_files_only_if_a_cell_is_crowded(
+    spark, worked, tmp_path, monkeypatch
+):
+    def recorded(rows, name, *columns):
+        hints.append(name)
+        return hint(rows, name, *columns)
+
+    def restated(folder):
+        store = TotalsStore(spark, f"{tmp_path}/{folder}")
+        store.follow("first", records, lookup.where("lookup_seq != 4"))
+        store.follow("second", records, lookup)
+        assert_matches_sql(store.read(TOTALS), streams.CATEGORY_TOTALS_SQL, worked)
+        return sorted(store.restated("second").collect())
+
+    records, lookup = load(spark, worked, RECORDS), load(spark, worked, LOOKUP)
+    hint, hints = type(records).hint, []
+    monkeypatch.setattr(type(records), "hint", recorded)
+    roomy = restated("roomy")
+    assert len(roomy) == 2 and hints == []
+    assert {len(list(cell.glob("*.parquet"))) for cell in tmp_path.glob("roomy/*/*/cell=*")} == {1}
+
+    monkeypatch.setattr(restatement, "RECORDS_PER_TASK", 1)
+    assert restated("crowded") == roomy and hints == ["rebalance"] * 3
+
+
 def test_a_batch_of_extract_lines_is_read_once_for_all_feeds(spark, awkward, tmp_path):
     query = deliver(stream_folder(spark, awkward, [LINES]), ExtractStore(spark, str(tmp_path)))
     query.awaitTermination()
