@@ -4,6 +4,7 @@ from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -182,6 +183,42 @@ def test_tasks_multiply_with_the_examples(spark, monkeypatch):
     assert sizes == [50] * 12
 
 
+def sparse_block(size, seed=0):
+    """Features that are never, often, mostly and always 3; label 2 occurs only outside training."""
+    rng = np.random.default_rng(seed)
+    values = np.where(rng.random((size, 4)) < [0, 0.6, 0.95, 1], 3.0, rng.integers(4, 12, (size, 4)))
+    labels = rng.integers(0, 3, size)
+    trains = (labels < 2) & (rng.random(size) < 0.8)
+    rows = pa.table({"label": labels, "trains": trains, "values": values.tolist()})
+    return blocks.Block.of(rows, [np.arange(12) + 0.5] * 4, {0: 1.0, 1: 2.0})
+
+
+def test_margins_are_kept_once_for_rows_that_share_their_leaves():
+    block = blocks.Block.merged([sparse_block(700), sparse_block(300, seed=1)])
+    # Each level splits off one bin, down to where rows are no longer found by masks.
+    rights = tuple((0, cut, True) for cut in range(4, 11))
+    leaves = (*(((*rights[:n], (0, n + 4, False)), n + 4.0) for n in range(7)), (rights, 11.0))
+    moved = block.moved([(0, leaves), (1, (((), 0.5),))]).moved([(0, leaves), (1, leaves)])
+    assert moved.margins.shape == (2, 2 * 3 * 8)
+    assert np.array_equal(moved.margins[:, moved.cohorts], [block.bins[0] * 2, block.bins[0] + 0.5])
+
+
+@pytest.mark.parametrize("size", [1, 1000])
+def test_packed_blocks_give_the_same_sums_without_visiting_usual_bins(size):
+    left, right = ((1, 5, False),), ((1, 5, True),)
+    block = sparse_block(size).moved([(margin, ((left, 0.3), (right, -0.7))) for margin in (0, 1)])
+    wanted = [(path, margin) for path in ((), left, right) for margin in (blocks.SIZES, 0, 1)]
+    packed = block.packed(16)
+    np.testing.assert_equal(packed.sums(wanted, 1, 16, 1 << 30), block.sums(wanted, 1, 16, 1 << 30))
+    assert packed.losses(1 << 30) == block.losses(1 << 30)
+    assert sum(map(len, packed._cells(np.arange(size), 17))) < 1.6 * size
+
+
+def test_feature_arrays_train_like_vectors(train):
+    arrays, settings = train.withColumn(FEATURES, F.col("values")), SHORT.shortened(2, 2)
+    assert fit_model(arrays, arrays, NAMES, settings).curve == fit_model(train, train, NAMES, settings).curve
+
+
 def regional_scores(spark, rows, settings):
     split = split_each_region(small_table(spark, rows, SCHEMA))
     nodes = checkpoint(fit_regional_nodes(split, settings))
