@@ -34,8 +34,11 @@ def score_market(
     Nothing is fitted. ``split`` tells which rows a model built on this history trained on.
     """
     forecaster = Forecaster.load(market.prices.sparkSession, model_folder)
-    rows = chronological_split(transform_market(market, forecaster.layout), train_ratio).rows
-    return write_parquet(forecaster.score(rows, "split"), output, "scores")
+    # Scoring comes first, so that the sort carries no features and its sampling repeats no work.
+    scored = checkpoint(forecaster.score(transform_market(market, forecaster.layout)))
+    rows = chronological_split(scored, train_ratio).rows
+    arranged = rows.select(*ROW_KEY, "split", "label", "prediction", "probability")
+    return write_parquet(arranged, output, "scores")
 
 
 def freeze_and_transform(

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from spotband.learning.settings import AGGRESSIVE, SIX_BANDS, STANDARD
+from spotband.plans import scoring
 from spotband.plans.encoding import VARIANTS
 from spotband.plans.experiments import fit_on_matrix
 from spotband.plans.explanations import explain_spike_scores
@@ -241,6 +242,18 @@ def test_scores_from_raw_tables_equal_those_before_saving(spark, awkward, saved,
     assert_same_rows(again.collect(), forecaster.score(matrix.rows, "split").collect())
 
 
+def test_scoring_sorts_no_features(spark, awkward, saved, tmp_path, monkeypatch):
+    carried, split = [], scoring.chronological_split
+
+    def recorded(rows, ratio):
+        carried.extend(rows.columns)
+        return split(rows, ratio)
+
+    monkeypatch.setattr(scoring, "chronological_split", recorded)
+    scores = score_market(load_market(spark, awkward), saved[2], str(tmp_path))
+    assert carried == scores.drop("split").columns
+
+
 def test_the_stream_forecasts_what_the_batch_scores(spark, awkward, saved, tmp_path):
     matrix, forecaster, folder = saved
     for number, delivery in enumerate(in_deliveries(awkward_rows())):
