@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from spotband.operators import constraints as classification
 from spotband.operators import intervals, joins
-from spotband.plans.encoding import VARIANTS, fit_encodings
+from spotband.plans import matrix
+from spotband.plans.encoding import VARIANTS, Variant, fit_encodings
 from spotband.plans.matrix import build_matrices
 from spotband.queries import constraints, forecasts, inputs, prices, series, spikes
 from spotband.session import SHARED_FOLDER_SETTING, checkpoint, scratch_folder, shared_folder
@@ -115,6 +116,19 @@ def test_passes_over_the_constraint_records(spark, one_day, variants, passes):
     assert read.value == passes * market.records.count()
 
 
+def test_columns_without_tiers_are_fitted_on_one_record_per_id(spark, awkward, monkeypatch):
+    market, variants, sizes = load_market(spark, awkward), [Variant(), Variant(directional=True)], []
+
+    def counted(classified, *arguments):
+        sizes.append(classified.count())
+        return fit_encodings(classified, *arguments)
+
+    monkeypatch.setattr(matrix, "fit_encodings", counted)
+    found = [each.layout.encoding for each in build_matrices(market, variants)]
+    assert found == fit_encodings(classification.classify_records(market.records, market.lookup), variants)
+    assert sum(sizes) == market.records.select("constraintid").distinct().count() < market.records.count()
+
+
 def test_a_tier_narrower_than_a_histogram_bin_keeps_its_column(spark):
     rows = [("Other", "_LE", "A", 1000 + step / 1000) for step in range(200)]
     schema = "category string, suffix string, constraintid string, marginalvalue double"
