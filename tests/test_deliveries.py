@@ -276,3 +276,13 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
                 catch_up(open_store(), folder)
         catch_up(open_store(), folder)
         assert_matches_sql(result(open_store()), statement, folder)
+
+
+def test_rows_are_matched_to_cells_without_formatting_their_dates(spark, tmp_path):
+    time = "timestampadd(HOUR, id, TIMESTAMP_NTZ '1969-12-29') AS settlementdate"
+    rows = spark.range(150).selectExpr("id", time, "nullif(concat('R', id % 7), 'R0') AS regionid")
+    store = Store(spark, str(tmp_path), {})
+    cells = sorted(store.cells_of(rows))[::3]
+    by_name = store.cell_of(rows.settlementdate.cast("date"), rows.regionid).isin(cells)
+    assert rows.where(store.in_cells(cells)).collect() == rows.where(by_name).collect() != []
+    assert "STRING" not in str(store.in_cells(cells)).upper()
