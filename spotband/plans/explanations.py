@@ -5,17 +5,22 @@ move is credited to the split's feature (Saabas, 2014). The moves of all trees a
 roots add up to the score exactly.
 """
 
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotband.columns import ROW_KEY
 from spotband.functions.values import constant
-from spotband.learning.trees import LEAF, VALUES, as_trees, follow_trees
-from spotband.operators.intervals import TRAIN_RATIO, VALIDATION, chronological_split
+from spotband.learning.blocks import task_count
+from spotband.learning.trees import LEAF, VALUES, as_trees
+from spotband.operators.intervals import TRAIN_RATIO, VALIDATION, chronological_split, train_size
 from spotband.plans.matrix import transform_market
 from spotband.plans.training import Forecaster
+from spotband.session import expose_library
 from spotband.sources.sinks import write_parquet, write_report
 from spotband.sources.tables import Market
 
@@ -36,22 +41,22 @@ def explain_spike_scores(
     model, layout, top = forecaster.model, forecaster.layout, forecaster.model.regimes.top
     nodes = model.saved_nodes(spark, model_folder).where(F.col("label") == top)
     base = LOG_ODDS_PER_MARGIN * (nodes.where("node = 0").agg(F.sum("value")).first()[0] or 0.0)
-    depth = max(tree.depth for tree in model.boosters[top].trees) if top in model.boosters else 0
 
-    rows = chronological_split(transform_market(market, layout), train_ratio).rows
+    rows, size = chronological_split(transform_market(market, layout), train_ratio)
     values = F.array(*layout.feature_columns()).cast("array<double>").alias(VALUES)
     examples = rows.where(F.col("split") == VALIDATION).select(*ROW_KEY, values)
-    credits = _credits(examples.withColumn("tree_label", F.lit(top)), as_trees(nodes), max(depth, 1))
+    # The validation rows lie in the last few partitions, and each becomes a row per feature.
+    tasks = task_count(spark, (size - train_size(size, train_ratio)) * len(model.features))
     explained = (
-        examples.join(credits, list(ROW_KEY), "left")
+        _credits(examples.repartition(max(tasks, 1)), as_trees(nodes))
         .select("*", F.posexplode(VALUES).alias("number", "value"))
         .select(
             *ROW_KEY,
             F.get(constant(list(model.features), "array<string>"), "number").alias("feature"),
             "value",
-            F.zeroifnull(F.col("credits")[F.col("number")]).alias("contribution"),
+            F.col("credits")[F.col("number")].alias("contribution"),
             F.lit(base).alias("base_score"),
-            (base + F.zeroifnull("total")).alias("spike_score"),
+            (base + F.col("total")).alias("spike_score"),
         )
     )
     written = write_parquet(explained, output, "contributions")
@@ -61,21 +66,35 @@ def explain_spike_scores(
     return written
 
 
-def _credits(examples: DataFrame, trees: DataFrame, depth: int) -> DataFrame:
-    """Per row, a map from feature number to contribution. The settings bound the size of the trees."""
-    followed, path = follow_trees(examples.join(F.broadcast(trees), "tree_label"), depth)
-    moves = (
-        F.struct(node.feature.alias("feature"), (child.value - node.value).alias("move"))
-        for node, child in pairwise(path)
-    )
-    return (
-        followed.select(*ROW_KEY, F.inline(F.array(*moves)))
-        .where(F.col("feature") != LEAF)
-        .groupBy(*ROW_KEY, "feature")
-        .agg((F.sum("move") * LOG_ODDS_PER_MARGIN).alias("credit"))
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("feature", "credit"))).alias("credits"),
-            F.sum("credit").alias("total"),
-        )
-    )
+def _credits(examples: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add the ``credits`` of a row's features and their ``total``, without a shuffle.
+
+    Every task gets the trees, whose size the settings bound.
+    """
+    spark, fields = examples.sparkSession, ("feature", "threshold", "left", "right", "value")
+    expose_library(spark)
+    columns = trees.select(*(F.col("tree")[name].alias(name) for name in fields)).toArrow().columns
+    forest = spark.sparkContext.broadcast(list(zip(*(each.to_numpy() for each in columns), strict=True)))
+
+    def credit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = pc.list_flatten(batch[VALUES]).to_numpy().reshape(len(batch), -1)
+            credits = LOG_ODDS_PER_MARGIN * _moves(values, forest.value)
+            lists = pa.FixedSizeListArray.from_arrays(credits.ravel(), credits.shape[1])
+            credited = batch.append_column("credits", lists.cast(pa.list_(pa.float64())))
+            yield credited.append_column("total", pa.array(credits.sum(1)))
+
+    return examples.mapInArrow(credit, f"{examples.schema.toDDL()}, credits array<double>, total double")
+
+
+def _moves(values: np.ndarray, trees: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """By row and feature, the summed moves on the row's ways down the trees."""
+    moves = np.zeros(values.shape)
+    for feature, threshold, left, right, value in trees:
+        rows, nodes = np.arange(len(values)), np.zeros(len(values), np.intp)
+        while (forks := feature[nodes] != LEAF).any():
+            rows, parents = rows[forks], nodes[forks]
+            cells = rows, feature[parents]
+            nodes = np.where(values[cells] <= threshold[parents], left[parents], right[parents])
+            moves[cells] += value[nodes] - value[parents]
+    return moves

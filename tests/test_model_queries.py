@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from spotband.learning import blocks
 from spotband.learning.settings import AGGRESSIVE, SIX_BANDS, STANDARD
 from spotband.plans import scoring
 from spotband.plans.encoding import VARIANTS
@@ -295,6 +296,14 @@ def test_contributions_add_up_to_the_spike_score_of_mllib(spark, awkward, saved,
     assert set() < set(explained["feature"][explained["contribution"] != 0]) <= used
 
 
+def test_contributions_are_written_by_many_tasks(spark, awkward, saved, tmp_path, monkeypatch):
+    matrix, _, folder = saved
+    written = (matrix.size - matrix.train_size) * len(matrix.layout.feature_names)
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", written // 6)
+    explained = explain_spike_scores(load_market(spark, awkward), folder, str(tmp_path))
+    assert explained.count() == written and len(explained.inputFiles()) >= 6
+
+
 def test_the_scoring_stream_carries_further_price_columns(spark, worked, tmp_path):
     market = load_market(spark, worked)
     market = replace(market, prices=market.prices.withColumn("eep", F.col("rrp") / 2))
