@@ -183,6 +183,12 @@ def test_tasks_multiply_with_the_examples(spark, monkeypatch):
     assert sizes == [50] * 12
 
 
+def test_narrow_rows_take_fewer_tasks_than_wide_ones(spark):
+    cores = spark.sparkContext.defaultParallelism
+    waves = [blocks.task_count(spark, cores * 2_000_000, width) / cores for width in (5, 25, 100, 2000)]
+    assert waves == [1, 1, 4, 80]
+
+
 def sparse_block(size, seed=0):
     """Features that are never, often, mostly and always 3; label 2 occurs only outside training."""
     rng = np.random.default_rng(seed)
@@ -203,6 +209,17 @@ def test_margins_are_kept_once_for_rows_that_share_their_leaves():
     assert np.array_equal(moved.margins[:, moved.cohorts], [block.bins[0] * 2, block.bins[0] + 0.5])
 
 
+@pytest.mark.parametrize(("trees", "renumberings"), [(3, 1), (70, 2)])
+def test_cohorts_are_renumbered_once_unless_their_keys_would_overflow(monkeypatch, trees, renumberings):
+    block, calls, renumbered = sparse_block(1000), [], blocks._renumbered
+    monkeypatch.setattr(blocks, "_renumbered", lambda keys: calls.append(keys) or renumbered(keys))
+    splits = [(1, 5), *((0, 4 + n % 7) for n in range(trees - 1))]
+    moved = block.moved([(0, ((((*split, False),), 0.0), (((*split, True),), 1.0))) for split in splits])
+    assert len(calls) == renumberings
+    assert np.array_equal(moved.margins[:, moved.cohorts], [block.bins[n] > cut for n, cut in splits])
+    assert np.array_equal(moved.cohort_labels[moved.cohorts], block.labels)
+
+
 @pytest.mark.parametrize("size", [1, 1000])
 def test_packed_blocks_give_the_same_sums_without_visiting_usual_bins(size):
     left, right = ((1, 5, False),), ((1, 5, True),)
