@@ -113,6 +113,18 @@ def test_probabilities_sum_to_one_when_training_lacks_labels(train, labels, expe
     assert np.isfinite(fit.curve).all()
 
 
+def test_scoring_is_compiled_and_scales_the_chances_of_the_boosters(train, capsys):
+    model = fit_model(train, None, NAMES, SHORT.shortened(2, 2)).model
+    scored = model.predict(train)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "lambdafunction" not in plan
+    assert all("*(" in line for line in plan.splitlines() if "Project" in line)
+    alone = (booster.transform(train).collect() for booster in model.boosters.values())
+    chances = np.array([[row.probability[1] for row in rows] for rows in alone])
+    assert np.array_equal([row.probability for row in scored.collect()], (chances / chances.sum(0)).T)
+
+
 def jobs_of(spark, name, action):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", name)
