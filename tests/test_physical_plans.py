@@ -7,11 +7,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from spotband.learning import blocks, boosting
+from spotband.learning.settings import STANDARD
 from spotband.operators import constraints as classification
 from spotband.operators import intervals, joins
-from spotband.plans import matrix
+from spotband.plans import experiments, matrix
 from spotband.plans.encoding import VARIANTS, Variant, fit_encodings
 from spotband.plans.matrix import build_matrices
+from spotband.plans.training import training_examples
 from spotband.queries import constraints, forecasts, inputs, prices, series, spikes
 from spotband.session import SHARED_FOLDER_SETTING, checkpoint, scratch_folder, shared_folder
 from spotband.sources.store import Store
@@ -116,6 +119,42 @@ def test_passes_over_the_constraint_records(spark, one_day, variants, passes):
     assert read.value == passes * market.records.count()
 
 
+@pytest.fixture(scope="module")
+def basic_matrix(spark, one_day):
+    return matrix.build_matrix(load_market(spark, one_day))
+
+
+def test_a_fit_reads_both_parts_of_a_matrix_in_the_same_scans(spark, basic_matrix):
+    rows, layout, read = basic_matrix.rows, basic_matrix.layout, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    trainer = STANDARD.shortened(2, 2)
+    counted = replace(basic_matrix, rows=rows.mapInArrow(count_rows, rows.schema))
+    found = experiments.fit_on_matrix(counted, trainer, first_row=200)
+    assert read.value == 3 * basic_matrix.size
+    parts = basic_matrix.part("train").where("position >= 200"), basic_matrix.part("validation")
+    examples = (training_examples(part, layout, trainer.regimes) for part in parts)
+    expected = boosting.fit_model(*examples, layout.feature_names, trainer)
+    assert (found.counts, found.curve) == (expected.counts, expected.curve)
+
+
+def test_a_short_history_takes_only_its_share_of_the_cores(spark, basic_matrix, monkeypatch):
+    def recorded(*arguments):
+        tasks.append(blocks.task_count(*arguments))
+        return tasks[-1]
+
+    tasks = []
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 5)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(boosting, "task_count", recorded)
+    experiments.compare_histories(basic_matrix, STANDARD.shortened(1, 1), {"full": 1.0, "short": 0.25})
+    assert sorted(tasks) == [2, 5]
+
+
 def test_columns_without_tiers_are_fitted_on_one_record_per_id(spark, awkward, monkeypatch):
     market, variants, sizes = load_market(spark, awkward), [Variant(), Variant(directional=True)], []
 
